@@ -51,10 +51,13 @@ def amount_total(value: Column | str) -> Column:
 def integer_from_text(name: str) -> Column:
     """Text read as a decimal number in ASCII digits and rounded; null for anything else or beyond bigint."""
     text = f"trim({name})"
-    return F.expr(f"""
-        CASE WHEN NOT {text} RLIKE r'{ANY_NUMBER}' THEN NULL
+    rounded = f"try_cast({text} AS DECIMAL(19, 0))"
+    # The range is tested outright: Spark's optimizer assumes that a try_cast between number types never gives null.
+    return F.expr(rf"""
+        CASE WHEN {name} RLIKE r'^[0-9]{{1,18}}\z' THEN CAST({name} AS BIGINT)
+             WHEN NOT {text} RLIKE r'{ANY_NUMBER}' THEN NULL
              WHEN {text} RLIKE r'{_VANISHING_NUMBER}' THEN 0L
-             ELSE try_cast(try_cast({text} AS DECIMAL(19, 0)) AS BIGINT)
+             WHEN {rounded} BETWEEN {-(2**63)} AND {2**63 - 1} THEN CAST({rounded} AS BIGINT)
         END""")
 
 

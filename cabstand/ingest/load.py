@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.functions.numbers import PLAIN_NUMBER
+from cabstand.functions.numbers import PLAIN_NUMBER, integer_from_text
 from cabstand.functions.times import time_from_text
 from cabstand.ingest.convert import Lake, LakeMonth
 from cabstand.operators.joins import union_all
@@ -117,12 +117,9 @@ class RawLoader:
 
 def _converted(name: str, kind: str) -> Column:
     """A text column that has passed :func:`_is_bad` in its declared type."""
-    text = f"trim({name})"
-    if kind == "string":
-        return F.expr(f"nullif({text}, '')")
     if kind == "bigint":
-        text = f"try_cast({text} AS DECIMAL(19, 0))"
-    return F.expr(f"CASE WHEN trim({name}) != '' THEN try_cast({text} AS {kind}) END")
+        return integer_from_text(name)
+    return F.expr(f"CAST(nullif(trim({name}), '') AS {kind})")
 
 
 def _is_bad(name: str, kind: str) -> Column:
@@ -132,7 +129,7 @@ def _is_bad(name: str, kind: str) -> Column:
     else:
         valid = F.expr(f"{text} RLIKE r'{PLAIN_NUMBER}'")
     if kind == "bigint":
-        valid &= F.expr(f"octet_length({name}) < 19") | _converted(name, kind).isNotNull()
+        valid &= F.expr(f"octet_length({name}) < 19") | integer_from_text(name).isNotNull()
     return F.expr(f"coalesce({text} != '', false)") & ~valid
 
 

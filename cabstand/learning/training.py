@@ -91,7 +91,8 @@ class TripModel:
 
     def _encoders(self) -> list:
         features = [f"double({value}) AS _{name}" for name, value in self.numbers.items()]
-        features += [f"string({value}) AS _{name}" for name, value in self.categories.items()]
+        # The encoder refuses empty text as the name of a category.
+        features += [f"concat('=', string({value})) AS _{name}" for name, value in self.categories.items()]
         stages = [SQLTransformer(statement=f"SELECT *, {', '.join(features)} FROM __THIS__")]
         texts, indices, flags = ([f"_{name}{form}" for name in self.categories] for form in ("", "_index", "_flags"))
         if self.categories:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.times import within
 from cabstand.models.dimensions import vendor_dimension, zone_dimension
-from cabstand.models.fact import trip_fact
+from cabstand.models.fact import fact_rows, trip_fact
 from cabstand.models.revenue import monthly_revenue
 from cabstand.models.staging import stage_trips, union_services
 from cabstand.models.trips import deduplicate_trips
@@ -24,7 +24,7 @@ from cabstand.operators.joins import union_all
 from cabstand.plans.fact_store import FactStore
 from cabstand.quality.data_tests import SuiteResult, run_data_tests
 from cabstand.quality.suite import WAREHOUSE_TESTS
-from cabstand.schemas import GREEN, LOOKUP_COLUMNS, SERVICES, YELLOW
+from cabstand.schemas import GREEN, LOOKUP_COLUMNS, SERVICES, YELLOW, Service
 from cabstand.sources.raw import Sources
 from cabstand.sources.tables import replace_table
 
@@ -123,6 +123,13 @@ class Warehouse:
         if failed:
             raise BuildError(failed, skipped) from next(iter(failed.values()))
 
+    def backfill(self, service: Service, months: Collection[date]) -> None:
+        """Rebuild some pickup months of one service in the fact from the raw tables, then the models that read it."""
+        self.fact.backfill(self._in_scope(fact_rows(self.sources)), service, months)
+        for model in MODELS:
+            if "fct_trips" in model.reads:
+                self._build_model(model, full_refresh=False)
+
     def table(self, name: str) -> DataFrame:
         """A raw table, lookup or model by name, also in a later session than the one that built it."""
         for service in SERVICES:
@@ -167,9 +174,10 @@ class Warehouse:
 
     def _define(self, model: Model) -> DataFrame:
         rows = model.define(*map(self.table, model.reads))
-        if model.stored_as == "view" and self.target.pickups:
-            return rows.where(within("pickup_datetime", *self.target.pickups))
-        return rows
+        return self._in_scope(rows) if model.stored_as == "view" else rows
+
+    def _in_scope(self, trips: DataFrame) -> DataFrame:
+        return trips.where(within("pickup_datetime", *self.target.pickups)) if self.target.pickups else trips
 
     def _path(self, name: str) -> str:
         return f"{self.target.output}/{name}"

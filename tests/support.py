@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -53,3 +57,23 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls first."""
     rows = (frame.select(*columns) if columns else frame).collect()
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at(owner: type, method: str, call: int = 1, after: bool = False) -> Iterator[None]:
+    """Raise :class:`Stopped` just before, or just ``after``, the given call of a method that returns nothing."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def stop_or_run(*args, **kwargs) -> None:
+        stops = next(calls) == call
+        if after or not stops:
+            original(*args, **kwargs)
+        if stops:
+            raise Stopped
+
+    with mock.patch.object(owner, method, stop_or_run):
+        yield
