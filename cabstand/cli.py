@@ -16,6 +16,7 @@ from cabstand.ingest.convert import Lake, convert_deliveries
 from cabstand.ingest.deliveries import SCHEDULE, Expected, Inbox
 from cabstand.ingest.load import RawLoader
 from cabstand.plans.end_to_end import deliveries_to_report
+from cabstand.plans.months import touched_months
 from cabstand.plans.revenue_job import run_revenue_job
 from cabstand.plans.warehouse import PRODUCTION, Target, Warehouse
 from cabstand.quality.freshness import freshness
@@ -82,16 +83,38 @@ def build(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild some pickup months of one service in the fact, to take in late rows."""
-    _warehouse(spark, args).backfill(_SERVICES[args.service], args.months)
+    _warehouse(spark, args).backfill({(_SERVICES[args.service].label, month) for month in args.months})
+
+
+def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the pickup months of the fact that the newer monthly files touch."""
+    warehouse = _warehouse(spark, args)
+    warehouse.backfill(touched_months(warehouse.sources.files_after(args.files_after)))
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Join the small folders that incremental loads leave in the fact, and list those no longer in use."""
+    fact = _warehouse(spark, args).fact
+    fact.compact()
+    print(*fact.unused_folders(), sep="\n")
 
 
 def test(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Run the data tests on a built target."""
-    results, passed = _warehouse(spark, args).test()
+    """Run the data tests on a built target, or on what a build would give."""
+    warehouse = _warehouse(spark, args)
+    if args.preview:
+        warehouse.preview()
+    results, passed = warehouse.test()
     _show(results.orderBy("status", "model_name", "test_name"))
     return passed
 
 
+def sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run Spark SQL over the models of a built target; show the first rows, or save them all."""
+    _warehouse(spark, args).register_views()
+    _show_or_save(spark.sql(args.statement), args.save)
+
+
 def fresh(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Check the age of each raw table's newest pickup."""
     ages = freshness(Sources(spark, args.sources), [args.at or datetime.now()]).collect()
@@ -122,11 +145,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query; show its first rows, or save them all."""
-    result = named_queries()[args.name](spark, args.sources)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        _show(result)
+    _show_or_save(named_queries()[args.name](spark, args.sources), args.save)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -145,7 +164,8 @@ def build_parser() -> argparse.ArgumentParser:
     for options in (command(convert, "inbox", "lake"), command(run, "inbox", "lookups", "output")):
         options.add_argument("--expect", type=_expected, action="extend", help="wanted files, as green:2019-01:2020-12")
 
-    targeted = {action: command(action, "sources", "warehouse") for action in (build, backfill, test)}
+    on_a_target = (build, backfill, refresh, compact, test, sql)
+    targeted = {action: command(action, "sources", "warehouse") for action in on_a_target}
     for options in targeted.values():
         options.add_argument("--lookups", metavar="LOCATION", help="if not kept with the sources")
         options.add_argument("--target", default=PRODUCTION)
@@ -153,6 +173,9 @@ def build_parser() -> argparse.ArgumentParser:
     targeted[build].add_argument("--full-refresh", action="store_true", help="rebuild the fact from scratch")
     targeted[backfill].add_argument("--service", required=True, choices=_SERVICES)
     targeted[backfill].add_argument("--months", required=True, nargs="+", type=_month, metavar="YYYY-MM")
+    targeted[refresh].add_argument("--files-after", required=True, type=_month, metavar="YYYY-MM")
+    targeted[test].add_argument("--preview", action="store_true", help="test the sources as they are now, unpublished")
+    targeted[sql].add_argument("statement")
 
     command(fresh, "sources").add_argument("--at", type=datetime.fromisoformat, help="wall-clock time; default now")
     options = command(revenue, "green", "yellow", "output")
@@ -166,7 +189,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = command(query, "sources")
     options.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
-    options.add_argument("--save", metavar="LOCATION", help="a new folder for the whole result, as Parquet")
+    for saving in (options, targeted[sql]):
+        saving.add_argument("--save", metavar="LOCATION", help="a new folder for the whole result, as Parquet")
     return parser
 
 
@@ -187,6 +211,13 @@ def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)
 
 
+def _show_or_save(rows: DataFrame, location: str | None) -> None:
+    if location:
+        rows.write.parquet(location)
+    else:
+        _show(rows)
+
+
 def _month(text: str) -> date:
     return date.fromisoformat(f"{text}-01")
 

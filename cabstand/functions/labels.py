@@ -22,8 +22,7 @@ def code_label(name: str, labels: Mapping[int, str]) -> Column:
     return F.coalesce(*(F.when(F.col(name) == code, label) for code, label in labels.items()))
 
 
-def names_that_hold(conditions: Mapping[str, Column]) -> Column:
-    """The names of the true conditions, in the order given. A null condition does not hold."""
-    return F.flatten(
-        F.array(*(F.when(holds, F.array(F.lit(name))).otherwise(F.array()) for name, holds in conditions.items()))
-    )
+def names_that_hold(conditions: Mapping[str, str]) -> Column:
+    """The names of the true SQL conditions, in the order given. A null condition does not hold."""
+    names = ", ".join(f"IF({condition}, '{name}', '')" for name, condition in conditions.items())
+    return F.expr(f"array_remove(array({names}), '')")

@@ -9,9 +9,11 @@ from cabstand.schemas import AMOUNT_SUM
 
 WHOLE_NUMBER = r"^-?[0-9]+\z"
 PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
-ANY_NUMBER = r"^[+-]?(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]+))?\z"
+ANY_NUMBER = r"^ *[+-]?(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]+))? *\z"
+# What nearly every code looks like: '2', or '2.0' after a trip through a floating-point column.
+_USUAL_CODE = r"^[0-9]{1,18}(\.0)?\z"
 # Zero with any exponent, or anything with an exponent so low that expanding it would stall the task.
-_VANISHING_NUMBER = r"^[+-]?[0.]+[eE]|[eE]-0*[1-9][0-9]{5,}\z"
+_VANISHING_NUMBER = r"^ *[+-]?[0.]+[eE]|[eE]-0*[1-9][0-9]{5,} *\z"
 
 
 def finite(name: str) -> Column:
@@ -22,15 +24,13 @@ def finite(name: str) -> Column:
 def amount(name: str, precision: int = 18) -> Column:
     """A double as a decimal with three places. NaN and infinities become null; a value that does not fit fails.
 
-    Spark casts a double to a decimal by way of its text, which is slow. Values that are nowhere near a rounding tie,
-    nearly all in practice, are converted by way of their whole thousandths instead.
+    This is what a plain cast gives, but Spark casts a double by way of its text. A value that needs no rounding goes
+    by way of an interval instead, which is integer arithmetic and three times as fast.
     """
-    return F.expr(f"""
-        CASE WHEN abs({name}) < 1e9 AND abs({name} * 1e3 - rint({name} * 1e3)) < 0.49D
-             THEN CAST(CAST(rint({name} * 1e3) AS BIGINT) AS DECIMAL(14, 0)) * 0.001
-             WHEN abs({name}) < 1e{precision - 3} THEN CAST({name} AS DECIMAL({precision}, 3))
-             WHEN abs({name}) < double('inf') THEN raise_error('{name} does not fit decimal({precision},3)')
-        END""")
+    decimal = f"DECIMAL({precision}, 3)"
+    needs_no_rounding = f"abs({name}) < 1e9 AND rint({name} * 1e3) / 1e3 = {name}"
+    as_interval = f"{name} * INTERVAL '1' SECOND"
+    return F.expr(f"IF({needs_no_rounding}, CAST({as_interval} AS {decimal}), CAST({name} AS {decimal}))")
 
 
 def wide_amount(name: str) -> Column:
@@ -50,20 +50,18 @@ def amount_total(value: Column | str) -> Column:
 
 def integer_from_text(name: str) -> Column:
     """Text read as a decimal number in ASCII digits and rounded; null for anything else or beyond bigint."""
-    text = f"trim({name})"
-    rounded = f"try_cast({text} AS DECIMAL(19, 0))"
-    # The range is tested outright: Spark's optimizer assumes that a try_cast between number types never gives null.
-    return F.expr(rf"""
-        CASE WHEN {name} RLIKE r'^[0-9]{{1,18}}\z' THEN CAST({name} AS BIGINT)
-             WHEN NOT {text} RLIKE r'{ANY_NUMBER}' THEN NULL
-             WHEN {text} RLIKE r'{_VANISHING_NUMBER}' THEN 0L
-             WHEN {rounded} BETWEEN {-(2**63)} AND {2**63 - 1} THEN CAST({rounded} AS BIGINT)
+    # The last cast starts from text again: the optimizer assumes that a try_cast between numbers never gives null.
+    return F.expr(f"""
+        CASE WHEN {name} RLIKE r'{_USUAL_CODE}' THEN CAST(substring_index({name}, '.', 1) AS BIGINT)
+             WHEN NOT {name} RLIKE r'{ANY_NUMBER}' THEN NULL
+             WHEN {name} RLIKE r'{_VANISHING_NUMBER}' THEN 0L
+             ELSE try_cast(string(try_cast({name} AS DECIMAL(19, 0))) AS BIGINT)
         END""")
 
 
 def has_fraction(name: str) -> Column:
     """Whether a number written as text is not whole. Decided on its digits, so no precision limit applies."""
-    whole, fraction, exponent = (F.regexp_extract(F.trim(name), ANY_NUMBER, group) for group in (1, 2, 3))
+    whole, fraction, exponent = (F.regexp_extract(name, ANY_NUMBER, group) for group in (1, 2, 3))
     significant = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
     return (significant > 0) & (significant - F.length(whole) > F.coalesce(exponent.try_cast("double"), F.lit(0.0)))
 

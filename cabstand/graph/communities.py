@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.graph import SMALL_GRAPH_ROWS
-from cabstand.operators.ranking import top_per_group
+from cabstand.operators.ranking import first_per_group
 from cabstand.sources.tables import collect_if_small, local_table, materialize
 
 # The in-memory search holds a dense matrix of this many rows and columns at most.
@@ -86,11 +86,11 @@ def _improve_with_joins(edges: DataFrame, start: DataFrame, min_gain: float) ->
     edges = edges.select(F.col("source").alias("node"), "target", (F.col("weight") / total).alias("weight"))
     degrees = edges.groupBy("node").agg(F.sum("weight").alias("degree"))
     members = materialize(start.select("node", "community").join(degrees, "node"), "communities")
-    best_first = [F.desc("gain"), F.asc("node"), F.asc("other")]
+    best_first = ["gain DESC", "node", "other"]
     while True:
-        moves = top_per_group(_gains(edges, members).where(F.col("gain") > min_gain), ["node"], best_first, 1, "rank")
+        moves = first_per_group(_gains(edges, members).where(F.col("gain") > min_gain), ["node"], best_first)
         claims = moves.withColumn("claimed", F.explode(F.array("community", "other")))
-        won = top_per_group(claims, ["claimed"], best_first, 1, "rank").groupBy("node", "other").count()
+        won = first_per_group(claims, ["claimed"], best_first).groupBy("node", "other").count()
         accepted = materialize(won.where("count = 2"), "moves")
         if accepted.isEmpty():
             return members.drop("degree")

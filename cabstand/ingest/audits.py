@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.functions.numbers import PLAIN_NUMBER, WHOLE_NUMBER, amount_sum, wide_amount
-from cabstand.ingest.deliveries import SCHEDULE, Deliveries, Expected, fields_of, has_text
+from cabstand.ingest.deliveries import SCHEDULE, Deliveries, Expected, field_count, fields_of, has_text
 from cabstand.schemas import SERVICES
 from cabstand.sources.lake import Salvage
 from cabstand.sources.tables import local_table
@@ -43,7 +43,7 @@ def inferred_types(deliveries: Deliveries) -> DataFrame:
     Blank lines and lines wider than the header are ignored.
     """
     headers, lines = deliveries.open(deliveries.files)
-    widths = headers.select("file_id", F.size(fields_of("header_line")).alias("width"))
+    widths = headers.select("file_id", field_count("header_line").alias("width"))
     value = F.trim("value")
     kind = (
         F.when(value == "", "missing")
@@ -54,7 +54,7 @@ def inferred_types(deliveries: Deliveries) -> DataFrame:
     counts = (
         lines.where(has_text("line_text"))
         .join(widths, "file_id")
-        .where(F.size(fields_of("line_text")) <= F.col("width"))
+        .where(field_count("line_text") <= F.col("width"))
         .select("file_id", F.posexplode(fields_of("line_text")).alias("place", "value"))
         .withColumn("kind", kind)
         .groupBy("file_id", "place")

@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
+import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.functions.numbers import floor_div
-from cabstand.ingest.deliveries import SCHEDULE, Deliveries, Expected, fields_of, has_text
-from cabstand.operators.ranking import running_totals
-from cabstand.schemas import ddl
+from cabstand.ingest.deliveries import SCHEDULE, Deliveries, Expected, field_count, fields_of, has_text
+from cabstand.schemas import ddl, quoted
 from cabstand.sources.files import Journal
-from cabstand.sources.tables import local_table, materialize, replace_partitions
+from cabstand.sources.tables import local_table, replace_partitions
+
+log = logging.getLogger(__name__)
 
 _ORIGIN_COLUMNS = {"line_id": "bigint", "line_number": "bigint", "service": "string", "file_month": "date"}
-_LINES_PER_BLOCK = 1 << 20
+_REPORT_COLUMNS = {"file_id": "bigint", "file_name": "string", "status": "string", "row_count": "bigint"}
 
 
 class LakeMonth(NamedTuple):
@@ -71,84 +72,81 @@ def lake_columns(header_line: str) -> list[str]:
     return names
 
 
-def convert_deliveries(deliveries: Deliveries, lake: Lake, schedule: Sequence[Expected] = SCHEDULE) -> DataFrame:
-    """Convert the first sound delivery of each wanted month that the lake lacks, and report on all deliveries.
+class Conversion(NamedTuple):
+    """What converting some deliveries comes to. Nothing is written yet."""
 
-    The report has ``file_id``, ``file_name``, the ``row_count`` written and a ``status``: 'unlisted' (name not in
-    the schedule), 'skipped' (month converted before), 'failed' (unreadable, no header, or a line with more fields
-    than the header) or 'converted'. Deliveries that are unlisted or were converted by an earlier run are not opened.
-    """
-    done = {month.file_name for month in lake.months()}
-    wanted = local_table(
-        lake.spark,
-        [(month.file_name, *month, month.file_name in done) for month in set(schedule)],
-        {"file_name": "string", "service": "string", "file_month": "date", "done": "boolean"},
-    )
-    files = deliveries.files.join(wanted, "file_name", "left")
-    headers, lines = deliveries.open(files.where("NOT done"))
-    report = materialize(_judge(files.join(headers, "file_id", "left"), lines), "conversion-report")
+    report: DataFrame
+    """Per delivery its ``file_id``, ``file_name``, ``status`` and the ``row_count`` it adds to the lake."""
+    months: dict[int, LakeMonth]
+    """The deliveries to convert, by ``file_id``."""
+    lines: DataFrame
+    """All lines of those."""
 
-    # At most one row per month of the schedule.
-    chosen = {
-        row.file_id: LakeMonth(row.file_name, row.service, row.file_month, lake_columns(row.header_line), row.row_count)
-        for row in report.where("status = 'converted'").collect()
-    }
-    if chosen:
-        lake.add(list(chosen.values()), _lake_rows(lines, chosen))
-    return report.select("file_id", "file_name", "status", "row_count")
 
+def plan_conversion(
+    deliveries: Deliveries, schedule: Sequence[Expected] = SCHEDULE, done: Collection[str] = ()
+) -> Conversion:
+    """Choose the first sound delivery of each wanted month whose file name is not ``done``.
 
-def _judge(files: DataFrame, lines: DataFrame) -> DataFrame:
+    A delivery's status is 'unlisted' (name not in the schedule), 'skipped' (month converted before), 'failed'
+    (unreadable, no header, or a line with more fields than the header) or 'converted'. Deliveries that are unlisted
+    or done are not opened.
+    """
+    spark = deliveries.files.sparkSession
+    wanted = {month.file_name: month for month in schedule}
+    headers, lines = deliveries.open(deliveries.files.where(F.col("file_name").isin([*wanted.keys() - set(done)])))
     sizes = (
         lines.where(has_text("line_text"))
         .groupBy("file_id")
-        .agg(F.count("*").alias("lines"), F.max(F.size(fields_of("line_text"))).alias("widest"))
-    )
-    sound = has_text("header_line") & (F.col("widest") <= F.size(fields_of("header_line")))
-    earlier = (
-        Window.partitionBy("file_name").orderBy("arrived_at", "file_id").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    status = (
-        F.when(F.col("service").isNull(), "unlisted")
-        .when(F.col("done") | (F.count_if(sound).over(earlier) > 0), "skipped")
-        .when(sound, "converted")
-        .otherwise("failed")
-    )
-    return (
-        files.join(sizes, "file_id", "left")
-        .fillna(0, ["lines", "widest"])
-        .withColumn("status", status)
-        .withColumn("row_count", F.when(F.col("status") == "converted", F.col("lines")))
+        .agg(F.count("*").alias("lines"), F.max(field_count("line_text")).alias("widest"))
     )
+    # One short row per file, like the listing of a folder.
+    files = deliveries.files.join(headers, "file_id", "left").join(sizes, "file_id", "left").fillna(0).collect()
+
+    taken, months, report = set(done), {}, []
+    for file in sorted(files, key=lambda file: (file.arrived_at, file.file_id)):
+        header = file.header_line or ""
+        if file.file_name not in wanted:
+            status = "unlisted"
+        elif file.file_name in taken:
+            status = "skipped"
+        elif not header.strip(" ") or file.widest > header.count(",") + 1:
+            status = "failed"
+            log.warning("cannot convert %s (delivery %d)", file.file_name, file.file_id)
+        else:
+            status = "converted"
+            taken.add(file.file_name)
+            months[file.file_id] = LakeMonth(file.file_name, *wanted[file.file_name], lake_columns(header), file.lines)
+        report.append((file.file_id, file.file_name, status, file.lines if status == "converted" else None))
+    return Conversion(local_table(spark, report, _REPORT_COLUMNS), months, lines.where(F.col("file_id").isin([*months])))
+
+
+def convert_deliveries(deliveries: Deliveries, lake: Lake, schedule: Sequence[Expected] = SCHEDULE) -> DataFrame:
+    """Add the wanted months that the lake lacks, and report on every delivery; see :func:`plan_conversion`."""
+    report, months, lines = plan_conversion(deliveries, schedule, {month.file_name for month in lake.months()})
+    if months:
+        names = dict.fromkeys(name for month in months.values() for name in month.columns)
+        lake.add(list(months.values()), split_lines(deliveries.numbered(lines), months, list(names)))
+    return report
 
 
-def _lake_rows(lines: DataFrame, chosen: dict[int, LakeMonth]) -> DataFrame:
-    """Split the lines of all chosen deliveries in one pass, each by the column order of its own header."""
-    names = list(dict.fromkeys(name for month in chosen.values() for name in month.columns))
+def split_lines(lines: DataFrame, months: Mapping[int, LakeMonth], names: Sequence[str]) -> DataFrame:
+    """Each line that is not blank with the named fields as text columns, and its ``service`` and ``file_month``.
+
+    All deliveries are split in one pass, each by the order of its own header. A field that a line lacks is null.
+    """
     layouts = local_table(
         lines.sparkSession,
         [
-            (file_id, m.service, m.file_month, [m.columns.index(name) if name in m.columns else None for name in names])
-            for file_id, m in chosen.items()
+            (file_id, m.service, m.file_month, [m.columns.index(name) if name in m.columns else -1 for name in names])
+            for file_id, m in months.items()
         ],
-        {"file_id": "bigint", "service": "string", "file_month": "date", "places": "array<int>"},
-    )
-    numbered = running_totals(
-        lines.where(F.col("file_id").isin(list(chosen))),
-        group=["file_id"],
-        order="line_id",
-        block=floor_div("line_id", _LINES_PER_BLOCK),
-        weights={"lines_after_header": F.lit(1)},
+        {"file_id": "bigint", "service": "string", "file_month": "date", "_places": "array<int>"},
     )
+    origin = [name for name in _ORIGIN_COLUMNS if name in (*lines.columns, *layouts.columns)]
     return (
-        numbered.where(has_text("line_text"))
-        .withColumn("fields", fields_of("line_text"))
+        lines.where(has_text("line_text"))
+        .withColumn("_fields", fields_of("line_text"))
         .join(layouts, "file_id")
-        .selectExpr(
-            "line_id",
-            "lines_after_header + 1 AS line_number",
-            *(f"get(fields, places[{index}]) AS `{name}`" for index, name in enumerate(names)),
-            "service",
-            "file_month",
-        )
+        .selectExpr(*origin, *(f"get(_fields, _places[{i}]) AS {quoted(name)}" for i, name in enumerate(names)))
     )

@@ -8,17 +8,18 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 from typing import NamedTuple, Protocol
+from urllib.parse import unquote
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.functions.numbers import floor_div
 from cabstand.functions.times import months_from
+from cabstand.operators.ranking import running_totals
 from cabstand.schemas import GREEN, YELLOW
+from cabstand.session import JOB_ERRORS, side_by_side
 from cabstand.sources.files import Folder
 from cabstand.sources.raw import Sources
 from cabstand.sources.tables import local_table, materialize, read_table
@@ -30,8 +31,8 @@ HEADER_COLUMNS = {"file_id": "bigint", "header_line": "string"}
 LINE_COLUMNS = {"file_id": "bigint", "line_id": "bigint", "line_text": "string"}
 MANIFEST = "_manifest"
 
-_LINE_IDS_PER_PART = 1 << 33
-_PROBE_THREADS = 8
+_LINE_IDS_PER_BLOCK = 1 << 18
+_PART_COLUMNS = {"uri": "string", "file_id": "bigint", "header_at": "bigint", "lines_before": "bigint"}
 
 
 class Expected(NamedTuple):
@@ -57,7 +58,12 @@ def has_text(name: str) -> Column:
 
 
 def fields_of(name: str) -> Column:
-    return F.split(name, ",")
+    return F.expr(f"split({name}, ',')")
+
+
+def field_count(name: str) -> Column:
+    """The number of fields in a line, without splitting it."""
+    return F.expr(f"octet_length({name}) - octet_length(replace({name}, ',')) + 1")
 
 
 class Contents(NamedTuple):
@@ -74,6 +80,9 @@ class Deliveries(Protocol):
     def open(self, wanted: DataFrame) -> Contents:
         """The contents of the deliveries whose ``file_id`` is in ``wanted``."""
 
+    def numbered(self, lines: DataFrame) -> DataFrame:
+        """All lines of some deliveries with their ``line_number``, the header being 1."""
+
 
 class CapturedDeliveries:
     """Deliveries that a transfer tool has stored line by line, in ``trip_csv_files`` and ``trip_csv_lines``."""
@@ -88,6 +97,12 @@ class CapturedDeliveries:
         headers = self._files.select(*HEADER_COLUMNS).join(ids, "file_id", "left_semi")
         return Contents(headers, self._lines.join(ids, "file_id", "left_semi"))
 
+    def numbered(self, lines: DataFrame) -> DataFrame:
+        """The ids have gaps, so the lines are counted: block by block, which spreads a large file over many tasks."""
+        block = floor_div("line_id", _LINE_IDS_PER_BLOCK)
+        counted = running_totals(lines, ["file_id"], "line_id", block, {"place": F.lit(1)})
+        return counted.selectExpr(*LINE_COLUMNS, "place + 1 AS line_number")
+
 
 class Inbox:
     """A folder of gzip CSV files, each starting with a header line.
@@ -123,49 +138,59 @@ class Inbox:
         parts = {entry.file_id: self._parts[entry.entry] for entry in entries if self._parts[entry.entry]}
         try:
             return self._unpack(parts)
-        except (PySparkException, Py4JJavaError) as error:
+        except JOB_ERRORS as error:
             if not _is_read_failure(error):
                 raise
         # Spark's own skipping of corrupt files would keep the first half of a file that was cut off.
-        with ThreadPoolExecutor(_PROBE_THREADS) as pool:
-            readable = dict(zip(parts, pool.map(self._is_readable, parts.values())))
+        readable = dict(zip(parts, side_by_side(self._spark, self._is_readable, parts.values())))
         return self._unpack({file_id: names for file_id, names in parts.items() if readable[file_id]})
 
+    def numbered(self, lines: DataFrame) -> DataFrame:
+        return lines.withColumn("line_number", F.col("line_id"))
+
     def _unpack(self, parts: dict[int, list[str]]) -> Contents:
-        """Decompress once into splittable scratch Parquet, so that all later passes are fully parallel."""
-        listed = [(file_id, name) for file_id, names in parts.items() for name in names]
-        if not listed:
+        """Decompress once into splittable scratch Parquet, so that all later passes are fully parallel.
+
+        One task reads a whole file, so its lines get consecutive positions. Their numbers follow from the first
+        position of each file, and no line is shuffled.
+        """
+        if not parts:
             return Contents(local_table(self._spark, [], HEADER_COLUMNS), local_table(self._spark, [], LINE_COLUMNS))
-        owners = local_table(
-            self._spark,
-            [(f"{self._folder.uri}/{name}", file_id, part) for part, (file_id, name) in enumerate(listed)],
-            {"path": "string", "file_id": "bigint", "part": "bigint"},
-        )
-        text = self._read([name for _, name in listed]).select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.monotonically_increasing_id().alias("position"),
-            F.regexp_replace("value", r"\r\z", "").alias("line_text"),
+        text = self._read([name for names in parts.values() for name in names]).selectExpr(
+            "_metadata.file_path AS uri",
+            "monotonically_increasing_id() AS position",
+            r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
         )
         text = materialize(text, "delivered-lines")
-        starts = text.groupBy("uri").agg(F.min("position").alias("start"))
-        path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-        text = text.join(materialize(starts.withColumn("path", path).join(owners, "path"), "delivered-parts"), "uri")
+        text = text.join(self._locate_parts(text, parts), "uri")
 
         # Parts that disagree on the header cannot be read as one delivery.
-        header = F.when(F.min("line_text") == F.max("line_text"), F.min("line_text")).alias("header_line")
-        line_id = (F.col("part") * _LINE_IDS_PER_PART + F.col("position") - F.col("start")).alias("line_id")
+        header = F.expr("IF(min(line_text) = max(line_text), min(line_text), NULL) AS header_line")
+        line_id = "lines_before + position - header_at + 1 AS line_id"
         return Contents(
-            text.where("position = start").groupBy("file_id").agg(header),
-            text.where("position > start").select("file_id", line_id, "line_text"),
+            text.where("position = header_at").groupBy("file_id").agg(header),
+            text.where("position > header_at").selectExpr("file_id", line_id, "line_text"),
         )
 
+    def _locate_parts(self, text: DataFrame, parts: dict[int, list[str]]) -> DataFrame:
+        """For each file that is not empty, the position of its header and the lines of its delivery's earlier parts."""
+        spans = text.groupBy("uri").agg(F.min("position"), F.max("position")).collect()
+        by_path = {unquote(uri): (uri, first, last) for uri, first, last in spans}
+        located = []
+        for file_id, names in parts.items():
+            lines_before = 0
+            for uri, first, last in filter(None, (by_path.get(f"{self._folder.uri}/{name}") for name in names)):
+                located.append((uri, file_id, first, lines_before))
+                lines_before += last - first
+        return local_table(self._spark, located, _PART_COLUMNS)
+
     def _read(self, names: list[str]) -> DataFrame:
         return self._spark.read.text([f"{self._folder.uri}/{name}" for name in names], lineSep="\n")
 
     def _is_readable(self, names: list[str]) -> bool:
         try:
             self._read(names).count()
-        except (PySparkException, Py4JJavaError) as error:
+        except JOB_ERRORS as error:
             if not _is_read_failure(error):
                 raise
             log.warning("cannot read %s/%s", self._folder.uri, names[0])

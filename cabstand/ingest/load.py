@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
+from itertools import chain
+from operator import call
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.functions.numbers import PLAIN_NUMBER, integer_from_text
-from cabstand.functions.times import time_from_text
-from cabstand.ingest.convert import Lake, LakeMonth
+from cabstand.functions.times import TIME_TEXT
+from cabstand.ingest.convert import Conversion, Lake, LakeMonth, split_lines
 from cabstand.operators.joins import union_all
+from cabstand.operators.layout import cluster_by
 from cabstand.schemas import SERVICES, Service, quoted
+from cabstand.session import side_by_side
 from cabstand.sources.files import Folder, Journal
 from cabstand.sources.tables import local_table, read_table, replace_partitions
 
@@ -39,6 +43,18 @@ LEDGER_COLUMNS = {
     "rejected_rows": "bigint",
 }
 
+_NO_PLAIN_NUMBER = r"NOT text RLIKE r'^ *(-?[0-9]+(\.[0-9]+)?)? *\z'"
+_BEYOND_BIGINT = f"(try_cast(text AS DECIMAL(19, 0)) BETWEEN {-(2**63)} AND {2**63 - 1}) IS NOT TRUE"
+
+# When a field's ``text`` cannot be loaded into a column of each type. Nothing but spaces is a missing value, no fault.
+_FAULT_BY_TYPE = {
+    "double": _NO_PLAIN_NUMBER,
+    "bigint": f"{_NO_PLAIN_NUMBER} OR octet_length(trim(text)) > 18 AND {_BEYOND_BIGINT}",
+    "timestamp_ntz": (
+        f"trim(text) != '' AND (NOT trim(text) RLIKE r'{TIME_TEXT}' OR try_cast(text AS TIMESTAMP_NTZ) IS NULL)"
+    ),
+}
+
 
 class RawLoader:
     """Fills ``folder`` with one raw table per service and a quarantine, all partitioned by file month.
@@ -65,12 +81,8 @@ class RawLoader:
             Folder(self._spark, self._path(name)).create()
 
         if pending:
-            rejected = union_all(_rejected_lines(lake, service, months) for service, months in by_service.items())
-            rejected = rejected.hint("rebalance", "service", "file_month")
-            replace_partitions(rejected, self._path("rejected_lines"), "service", "file_month")
-            for service, months in by_service.items():
-                rows = _typed_rows(lake.read(months, service.columns), self.rejected(), service)
-                replace_partitions(rows, self._path(service.table), "file_month")
+            writes = [partial(self._store_trips, lake, *batch) for batch in by_service.items()]
+            side_by_side(self._spark, call, [*writes, partial(self._store_rejected, lake, by_service)])
             ledger = {**ledger, **self._ledger_entries(pending)}
             self._journal.write(number + 1, ledger)
 
@@ -97,6 +109,16 @@ class RawLoader:
         )
         return local_table(self._spark, ([entry[name] for name in LEDGER_COLUMNS] for entry in entries), LEDGER_COLUMNS)
 
+    def _store_trips(self, lake: Lake, service: Service, months: Sequence[LakeMonth]) -> None:
+        good_lines = lake.read(months, service.columns).where(f"NOT array_contains({_faults(service)}, true)")
+        values = (f"{_converted(name, service)} AS {name}" for name in service.columns)
+        replace_partitions(good_lines.selectExpr("line_id", *values, "file_month"), self._path(service.table), "file_month")
+
+    def _store_rejected(self, lake: Lake, by_service: Mapping[Service, Sequence[LakeMonth]]) -> None:
+        rejected = union_all(_rejected_lines(lake, service, months) for service, months in by_service.items())
+        partition_by = ("service", "file_month")
+        replace_partitions(cluster_by(rejected, *partition_by), self._path("rejected_lines"), *partition_by)
+
     def _ledger_entries(self, months: Sequence[LakeMonth]) -> dict[str, dict]:
         """Counts are taken from the stored tables, so the ledger states what really arrived."""
         stored = union_all(
@@ -115,66 +137,73 @@ class RawLoader:
         return f"{self._folder}/{table}.parquet"
 
 
-def _converted(name: str, kind: str) -> Column:
-    """A text column that has passed :func:`_is_bad` in its declared type."""
-    if kind == "bigint":
-        return integer_from_text(name)
-    return F.expr(f"CAST(nullif(trim({name}), '') AS {kind})")
+def expected_ledger(conversion: Conversion) -> DataFrame:
+    """The ledger that converting and loading would leave, worked out without writing anything."""
+    counts = []
+    for service in SERVICES:
+        months = {file_id: month for file_id, month in conversion.months.items() if month.service == service.name}
+        lines = split_lines(conversion.lines, months, list(service.columns))
+        rejected = F.expr(f"count_if(array_contains({_faults(service)}, true)) AS rejected_rows")
+        counts.append(lines.groupBy("service", "file_month").agg(rejected))
+    converted = local_table(
+        conversion.lines.sparkSession,
+        [(month.service, month.file_month, month.row_count) for month in conversion.months.values()],
+        {name: LEDGER_COLUMNS[name] for name in ("service", "file_month", "converted_rows")},
+    )
+    return (
+        converted.join(union_all(counts), ["service", "file_month"], "left")
+        .fillna(0)
+        .withColumn("loaded_rows", F.expr("converted_rows - rejected_rows"))
+        .select(*LEDGER_COLUMNS)
+    )
+
+
+def _checked_columns(service: Service) -> dict[str, list[str]]:
+    """The service's columns that can hold a bad value, by type."""
+    return {kind: [name for name, own in service.columns.items() if own == kind] for kind in _FAULT_BY_TYPE}
 
 
-def _is_bad(name: str, kind: str) -> Column:
-    text = f"trim({name})"
-    if kind == "timestamp_ntz":
-        valid = time_from_text(text).isNotNull()
-    else:
-        valid = F.expr(f"{text} RLIKE r'{PLAIN_NUMBER}'")
-    if kind == "bigint":
-        valid &= F.expr(f"octet_length({name}) < 19") | integer_from_text(name).isNotNull()
-    return F.expr(f"coalesce({text} != '', false)") & ~valid
+def _faults(service: Service) -> str:
+    """SQL for an array that tells for each of :func:`_checked_columns` whether its text is bad; null counts as good."""
+    per_type = (
+        f"transform(array({', '.join(names)}), text -> {_FAULT_BY_TYPE[kind]})"
+        for kind, names in _checked_columns(service).items()
+    )
+    return f"transform(concat({', '.join(per_type)}), bad -> bad IS TRUE)"
 
 
-def _typed_rows(lines: DataFrame, rejected: DataFrame, service: Service) -> DataFrame:
-    """The lines that are not in the quarantine, so that no field is validated twice."""
-    place = ["file_month", "line_number"]
-    accepted = lines.join(rejected.where(F.col("service") == service.name).select(*place), place, "left_anti")
-    stored_types = service.raw_columns
-    values = (_converted(name, kind).cast(stored_types[name]).alias(name) for name, kind in service.columns.items())
-    return accepted.select("line_id", *values, "file_month")
+def _converted(name: str, service: Service) -> str:
+    """SQL for a text column without faults as the raw table holds it."""
+    value = f"IF(trim({name}) = '', NULL, trim({name}))"
+    if service.columns[name] == "bigint":
+        value = f"CAST({value} AS DECIMAL(19, 0))"
+    return f"CAST({value} AS {service.raw_columns[name]})"
 
 
 def _rejected_lines(lake: Lake, service: Service, months: Sequence[LakeMonth]) -> DataFrame:
     """The bad lines of the months, put together again in the order of their own headers."""
-    checked = {name: kind for name, kind in service.columns.items() if kind != "string"}
+    checked = chain.from_iterable(_checked_columns(service).values())
     names = list(dict.fromkeys([*checked, *(name for month in months for name in month.columns)]))
     layouts = local_table(
         lake.spark,
         [(m.file_month, m.file_name, m.columns, [names.index(name) for name in m.columns]) for m in months],
-        {"file_month": "date", "file_name": "string", "header": "array<string>", "order": "array<int>"},
+        {"file_month": "date", "file_name": "string", "header": "array<string>", "places": "array<int>"},
     )
-    bad_lines = (
+    origin = ("line_id", "line_number", "service", "file_month")
+    first_bad = "int(array_position(bad, true))"
+    return (
         lake.read(months, names)
-        .withColumn("_bad", F.array(*(_is_bad(name, kind) for name, kind in checked.items())))
-        .where("array_contains(_bad, true)")
+        .selectExpr(*origin, f"{_faults(service)} AS faults", f"array({', '.join(map(quoted, names))}) AS texts")
+        .where("array_contains(faults, true)")
+        .join(layouts, "file_month")
+        .selectExpr("*", "transform(places, i -> texts[i]) AS fields", "transform(places, i -> get(faults, i)) AS bad")
         .selectExpr(
-            "line_id", "line_number", "service", "file_month", "_bad", f"array({', '.join(map(quoted, names))}) AS _all"
-        )
-    )
-    first_bad = F.array_position("bad", True).cast("int")
-    return (
-        bad_lines.join(layouts, "file_month")
-        .withColumns(
-            {
-                "fields": F.transform("order", lambda index: F.get("_all", index)),
-                "bad": F.transform("order", lambda index: F.get("_bad", index)),
-            }
-        )
-        .withColumns(
-            {
-                "bad_fields": F.size(F.array_remove("_bad", False)),
-                "bad_column": F.element_at("header", first_bad),
-                "bad_value": F.trim(F.element_at("fields", first_bad)),
-                "line_text": F.array_join("fields", ","),
-            }
+            *origin,
+            "file_name",
+            "size(array_remove(faults, false)) AS bad_fields",
+            f"element_at(header, {first_bad}) AS bad_column",
+            f"trim(element_at(fields, {first_bad})) AS bad_value",
+            "array_join(fields, ',') AS line_text",
         )
-        .select(*REJECTED_COLUMNS)
+        .selectExpr(*REJECTED_COLUMNS)
     )

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.ingest import audits
-from cabstand.ingest.convert import Lake, convert_deliveries
+from cabstand.ingest.convert import Lake, convert_deliveries, plan_conversion
 from cabstand.ingest.deliveries import CapturedDeliveries
-from cabstand.ingest.load import RawLoader
+from cabstand.ingest.load import RawLoader, expected_ledger
 from cabstand.schemas import GREEN, SERVICES
 from cabstand.sources.files import scratch_folder
 from cabstand.sources.lake import read_lake_trips
@@ -25,7 +25,7 @@ def load_raw_trips(spark: SparkSession, location: str, output: str | None = None
         for service in SERVICES
     )
     columns = (GREEN.time_names.get(name, name) for name in GREEN.columns)
-    return green.unionByName(yellow, allowMissingColumns=True).select("line_id", "service", "file_month", *columns)
+    return green.unionByName(yellow, allowMissingColumns=True).selectExpr("line_id", "service", "file_month", *columns)
 
 
 def load_rejected_rows(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -33,10 +33,10 @@ def load_rejected_rows(spark: SparkSession, location: str, output: str | None =
     return _convert_and_load(spark, location, output).rejected().drop("service", "file_month")
 
 
-def ingest_month_coverage(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Convert and load the captured deliveries; tell for every expected month what became of it."""
-    ledger = _convert_and_load(spark, location, output).ledger()
-    return audits.month_coverage(CapturedDeliveries(Sources(spark, location)), ledger)
+def ingest_month_coverage(spark: SparkSession, location: str) -> DataFrame:
+    """Tell for every expected month whether it arrived, and how many of its lines convert, load and are rejected."""
+    deliveries = CapturedDeliveries(Sources(spark, location))
+    return audits.month_coverage(deliveries, expected_ledger(plan_conversion(deliveries)))
 
 
 def csv_type_inference(spark: SparkSession, location: str) -> DataFrame:

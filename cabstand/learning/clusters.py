@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.session import side_by_side
 from cabstand.sources.tables import materialize
 
 HOURS = range(24)
@@ -36,8 +39,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, attempts: int = 3)
         assigned = profiles.withColumn("cluster", F.col("profile"))
     else:
         points = profiles.withColumn("features", array_to_vector("profile"))
-        kmeans = KMeans(k=clusters, predictionCol="cluster", initSteps=4, tol=0.0, maxIter=300)
-        models = (kmeans.setSeed(seed).fit(points) for seed in range(attempts))
+        kmeans = partial(KMeans, k=clusters, predictionCol="cluster", initSteps=4, tol=0.0, maxIter=300)
+        models = side_by_side(points.sparkSession, lambda seed: kmeans(seed=seed).fit(points), range(attempts))
         best = min(models, key=lambda m: (-sum(map(bool, m.summary.clusterSizes)), m.summary.trainingCost))
         assigned = best.transform(points)
     names = assigned.groupBy("cluster").agg(F.min("location_id").alias("cluster_id"))

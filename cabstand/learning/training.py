@@ -83,8 +83,8 @@ class TripModel:
             scored = later.withColumn(self.output, F.lit(self.untrained))
         scores = replace_table(scored.selectExpr("trip_id", self.truth, self.output), f"{folder}/scores")
 
-        judged = self.evaluate(scores.toDF("trip_id", "truth", "prediction"), earlier.selectExpr(self.truth).toDF("truth"))
-        metrics = {"training_trips": size, **judged}
+        learned_from = earlier.selectExpr(self.truth).toDF("truth")
+        metrics = {"training_trips": size, **self.evaluate(scores.toDF("trip_id", "truth", "prediction"), learned_from)}
         Journal(trips.sparkSession, f"{folder}/metrics").append(metrics)
         log.info("%s: %s", type(self).__name__, metrics)
         return Trial(scores, metrics)

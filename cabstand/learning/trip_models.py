@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from pyspark.ml import Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabstand.functions.numbers import share
 from cabstand.learning.training import TripModel
 from cabstand.reports.payments import TIPPABLE
 
 _METERED = "trip_distance > 0 AND trip_distance <= 100 AND trip_duration_minutes BETWEEN 1 AND 180"
 
-# Only zones with a name get an effect of their own, which bounds the size of a model by the zone list.
 _PLACE_AND_TIME = {
     "service": "service_type",
     "hour": "hour(pickup_datetime)",
@@ -23,9 +22,8 @@ _PLACE_AND_TIME = {
     "from_borough": "pickup_borough",
     "to_borough": "dropoff_borough",
     "boroughs": "concat(pickup_borough, ' to ', dropoff_borough)",
-    "from_zone": "IF(pickup_zone IS NULL, NULL, pickup_location_id)",
-    "to_zone": "IF(dropoff_zone IS NULL, NULL, dropoff_location_id)",
 }
+_PROBABILITY_BINS = 10_000
 
 
 class _Regression(TripModel):
@@ -72,7 +70,7 @@ class FareModel(_Regression):
 
 
 class DurationModel(_Regression):
-    """A power of the distance, times factors for the hour and both ends. Uses only what is known at pickup."""
+    """A power of the distance, times factors for the hour and the boroughs. Uses what is known at pickup."""
 
     eligible = _METERED
     truth = "trip_duration_minutes"
@@ -83,7 +81,7 @@ class DurationModel(_Regression):
     untrained = 1.0
 
     def estimate(self, training: DataFrame, size: int) -> Transformer:
-        """One pass. The penalty weighs as much as a few trips, so only the factors of quiet zones are held back."""
+        """One pass. The penalty weighs as much as a few trips, so only the factors of rare cases are held back."""
         return LinearRegression(regParam=2 / size, standardization=False).fit(training)
 
     def prediction(self) -> Column:
@@ -101,12 +99,13 @@ class TipModel(TripModel):
         "log_miles": "log1p(least(greatest(trip_distance, 0), 100))",
         "log_minutes": "log1p(least(greatest(trip_duration_minutes, 0), 180))",
     }
-    # Tips are often round sums, so the exact fare matters beyond its size.
+    # Only zones with a name and small codes get an effect of their own, which bounds the size of the model.
     categories = {
         **_PLACE_AND_TIME,
+        "from_zone": "IF(pickup_zone IS NULL, NULL, pickup_location_id)",
+        "to_zone": "IF(dropoff_zone IS NULL, NULL, dropoff_location_id)",
         "vendor": "IF(vendor_id BETWEEN 0 AND 99, vendor_id, NULL)",
         "rate_code": "IF(rate_code_id BETWEEN 0 AND 99, rate_code_id, NULL)",
-        "half_dollars": "floor(2 * least(fare_amount, 60))",
     }
     output = "probability"
     untrained = 0.5
@@ -119,5 +118,10 @@ class TipModel(TripModel):
         return vector_to_array("probability")[1]
 
     def evaluate(self, scores: DataFrame, training: DataFrame) -> dict[str, float | None]:
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol="prediction")
-        return {"area_under_roc": evaluator.evaluate(scores.withColumn("label", F.col("truth").cast("double")))}
+        """The area under the ROC curve, from counts in narrow bins of probability rather than a sort of all trips."""
+        bins = scores.groupBy(F.floor(F.col("prediction") * _PROBABILITY_BINS).alias("bin")).agg(
+            F.expr("double(count_if(truth)) AS generous"), F.expr("double(count_if(NOT truth)) AS others")
+        )
+        outranked = F.sum("others").over(Window.orderBy("bin")) - F.col("others") / 2
+        area = share(F.expr("sum(generous * outranked)"), F.expr("sum(generous) * sum(others)"))
+        return {"area_under_roc": bins.withColumn("outranked", outranked).agg(area).first()[0]}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.functions.labels import code_label
-from cabstand.operators.ranking import top_per_group
+from cabstand.operators.ranking import first_per_group
 from cabstand.schemas import ZONE_LABELS
 
 # The meter providers, by their code in the feeds.
@@ -36,7 +36,7 @@ def zone_history(zones: DataFrame, revisions: DataFrame) -> DataFrame:
 
     A null date is an open end. Of several edits on one day the one with the greatest ``revision_id`` counts.
     """
-    edits = top_per_group(revisions, ["location_id", "valid_from"], [F.desc("revision_id")], 1, "_latest")
+    edits = first_per_group(revisions, ["location_id", "valid_from"], ["revision_id DESC"])
     versions = zones.withColumn("valid_from", F.lit(None).cast("date")).unionByName(
         edits.select("location_id", *ZONE_LABELS, "valid_from")
     )

@@ -47,10 +47,11 @@ def trip_fact(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return named.selectExpr(*FACT_COLUMNS, *further)
 
 
-def fact_rows(sources: Sources, extra_columns: tuple[str, ...] = ()) -> DataFrame:
-    """The fact straight from the raw tables, as one lazy plan with a single shuffle.
+def fact_rows(sources: Sources, extra_columns: tuple[str, ...] = (), clustered: bool = True) -> DataFrame:
+    """The fact straight from the raw tables, as one lazy plan.
 
-    Filters on the service or the pickup time pass through deduplication down to the raw scan.
+    Filters on the service or the pickup time pass through deduplication down to the raw scan. The rows come month by
+    month, ready to be stored; an analysis can do without ``clustered`` and saves a shuffle.
     """
-    trips = deduplicate_trips(staged_trips(sources, extra_columns), sources.payment_types, extra_columns)
+    trips = deduplicate_trips(staged_trips(sources, extra_columns), sources.payment_types, extra_columns, clustered)
     return trip_fact(trips, sources.zones)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.numbers import amount_sum, finite, share, wide_amount
@@ -26,21 +26,24 @@ def report_trips(sources: Sources) -> DataFrame:
     return with_zone_names(clean_trips(sources, "passenger_count", "trip_distance", *CHARGES), sources.zones, "pickup")
 
 
-def monthly_revenue(fact: DataFrame) -> DataFrame:
-    """Revenue, trips and averages per pickup zone name, month and service.
+def per_zone_and_month(trips: DataFrame, *aggregates: Column) -> DataFrame:
+    """The aggregates per pickup zone name, month and service.
 
     Zones that share a name merge. Trips without a zone name are shown as 'Unknown Zone', but stay apart from a zone
     that really has that name.
     """
-    return (
-        fact.groupBy("pickup_zone", month_of("pickup_datetime").alias("revenue_month"), "service_type")
-        .agg(
-            *(amount_sum(charge).alias(revenue_column(charge)) for charge in CHARGES),
-            F.count("*").alias("total_monthly_trips"),
-            F.avg("passenger_count").alias("avg_monthly_passenger_count"),
-            share(F.sum("trip_distance"), F.count("trip_distance")).alias("avg_monthly_trip_distance"),
-        )
-        .fillna({"pickup_zone": UNKNOWN_ZONE})
+    groups = trips.groupBy("pickup_zone", month_of("pickup_datetime").alias("revenue_month"), "service_type")
+    return groups.agg(*aggregates).withColumn("pickup_zone", F.coalesce("pickup_zone", F.lit(UNKNOWN_ZONE)))
+
+
+def monthly_revenue(fact: DataFrame) -> DataFrame:
+    """The main report: revenue, trips and averages :func:`per_zone_and_month`."""
+    return per_zone_and_month(
+        fact,
+        *(amount_sum(charge).alias(revenue_column(charge)) for charge in CHARGES),
+        F.count("*").alias("total_monthly_trips"),
+        F.avg("passenger_count").alias("avg_monthly_passenger_count"),
+        share(F.sum("trip_distance"), F.count("trip_distance")).alias("avg_monthly_trip_distance"),
     )
 
 

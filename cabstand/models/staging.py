@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from cabstand.functions.numbers import amount, integer_from_text
 from cabstand.schemas import AMOUNT, GREEN, YELLOW, Service
@@ -51,26 +50,24 @@ def stage_trips(raw: DataFrame, service: Service, extra_columns: tuple[str, ...]
     Distances and amounts become exact decimals. A code sent as text is read tolerantly: junk gives null and keeps
     the row. ``extra_columns`` carries further raw columns along.
     """
+    conversions = {name: amount(name) for name, kind in service.columns.items() if kind == "double"}
+    conversions |= {name: integer_from_text(name) for name in service.text_codes}
     renamed = {**STAGED_NAMES, **service.time_names}
     raw_names = {renamed.get(name, name): name for name in service.columns}
-
-    def staged(name: str) -> Column:
-        if name in service.text_codes:
-            return integer_from_text(name)
-        return amount(name) if service.columns[name] == "double" else F.expr(name)
-
-    wanted = [name for name in (*STAGED_COLUMNS, *extra_columns) if name in raw_names]
-    return raw.where("vendorid IS NOT NULL").select(*(staged(raw_names[name]).alias(name) for name in wanted))
+    wanted = (f"{raw_names[name]} AS {name}" for name in (*STAGED_COLUMNS, *extra_columns) if name in raw_names)
+    return raw.where("vendorid IS NOT NULL").withColumns(conversions).selectExpr(*wanted)
 
 
 def union_services(green: DataFrame, yellow: DataFrame) -> DataFrame:
     """Both staged services in one table. Yellow cabs are always hailed in the street and charge no booking fee."""
-    yellow_constants = {
-        "trip_type": F.lit(STREET_HAIL).cast("bigint"),
-        "ehail_fee": F.lit(0).cast(AMOUNT),
-        "service_type": F.lit(YELLOW.label),
-    }
-    return green.withColumn("service_type", F.lit(GREEN.label)).unionByName(yellow.withColumns(yellow_constants))
+    green = green.selectExpr("*", f"'{GREEN.label}' AS service_type")
+    yellow = yellow.selectExpr(
+        "*",
+        f"CAST({STREET_HAIL} AS BIGINT) AS trip_type",
+        f"CAST(0 AS {AMOUNT}) AS ehail_fee",
+        f"'{YELLOW.label}' AS service_type",
+    )
+    return green.unionByName(yellow)
 
 
 def staged_trips(sources: Sources, extra_columns: tuple[str, ...] = ()) -> DataFrame:

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.labels import surrogate_key
+from cabstand.functions.times import month_of
 from cabstand.models.staging import CHARGES, staged_trips
-from cabstand.operators.ranking import top_per_group
+from cabstand.operators.layout import cluster_by
+from cabstand.operators.ranking import first_per_group
 from cabstand.sources.raw import Sources
 
 TRIP_KEY = ("vendor_id", "pickup_datetime", "pickup_location_id", "service_type")
@@ -61,8 +63,7 @@ def trip_id() -> Column:
 
 def keep_preferred(records: DataFrame, preference: Sequence[str] = PREFERENCE) -> DataFrame:
     """One whole record per trip. Copies are dropped before the shuffle too, so a stuck meter overloads no task."""
-    order = [F.expr(name).asc_nulls_last() for name in preference]
-    return top_per_group(records, _KEY_FOR_SORTING, order, 1, "_choice").drop("_choice")
+    return first_per_group(records, _KEY_FOR_SORTING, [f"{name} NULLS LAST" for name in preference])
 
 
 def clean_trips(sources: Sources, *columns: str) -> DataFrame:
@@ -73,22 +74,36 @@ def clean_trips(sources: Sources, *columns: str) -> DataFrame:
     decisive = PREFERENCE[: max((PREFERENCE.index(name) + 1 for name in columns), default=0)]
     records = staged_trips(sources)
     if not decisive:
-        return records.select(*TRIP_KEY).distinct()
-    return keep_preferred(records, decisive).select(*TRIP_KEY, *columns)
+        return records.selectExpr(*TRIP_KEY).distinct()
+    return keep_preferred(records, decisive).selectExpr(*TRIP_KEY, *columns)
+
+
+def by_month(trips: DataFrame) -> DataFrame:
+    """Bring each service's months together, as a table partitioned by them needs.
+
+    Do this before adding the id and the labels: they more than double the bytes to shuffle.
+    """
+    return cluster_by(trips, "service_type", derived={"month": month_of("pickup_datetime")})
 
 
 def describe_trips(trips: DataFrame, payment_types: DataFrame) -> DataFrame:
     """Add the trip id and the payment label. A missing payment code becomes 0. Further columns pass through."""
-    labels = payment_types.select("payment_type", F.col("description").alias("payment_type_description"))
+    labels = payment_types.selectExpr("payment_type", "description AS _label")
+    label = f"coalesce(_label, '{UNKNOWN_PAYMENT_LABEL}') AS payment_type_description"
     further = [name for name in trips.columns if name not in TRIP_COLUMNS]
     return (
-        trips.withColumns({"trip_id": trip_id(), "payment_type": F.coalesce("payment_type", F.lit(UNSTATED_PAYMENT))})
+        trips.withColumns({"trip_id": trip_id(), "payment_type": F.expr(f"ifnull(payment_type, {UNSTATED_PAYMENT})")})
         .join(labels, "payment_type", "left")
-        .fillna({"payment_type_description": UNKNOWN_PAYMENT_LABEL})
-        .selectExpr(*TRIP_COLUMNS, *further)
+        .selectExpr(*TRIP_COLUMNS[:-1], label, *further)
     )
 
 
-def deduplicate_trips(staged: DataFrame, payment_types: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataFrame:
-    """The clean trips in full. ``extra_columns`` of the staged rows settle the ties that remain."""
-    return describe_trips(keep_preferred(staged, PREFERENCE + extra_columns), payment_types)
+def deduplicate_trips(
+    staged: DataFrame, payment_types: DataFrame, extra_columns: tuple[str, ...] = (), clustered: bool = False
+) -> DataFrame:
+    """The clean trips in full, with ``clustered`` in the order of :func:`by_month`.
+
+    ``extra_columns`` of the staged rows settle the ties that remain.
+    """
+    trips = keep_preferred(staged, PREFERENCE + extra_columns)
+    return describe_trips(by_month(trips) if clustered else trips, payment_types)

@@ -61,7 +61,7 @@ def align_by_name(rows: DataFrame, declared: Columns) -> DataFrame:
     """
     found = {name.lower(): (quoted(name), kind) for name, kind in rows.dtypes}
 
-    def aligned(name: str, wanted: str) -> Column:
+    def converted(name: str, wanted: str) -> Column:
         if name.lower() not in found:
             return F.lit(None).cast(wanted)
         source, kind = found[name.lower()]
@@ -71,4 +71,5 @@ def align_by_name(rows: DataFrame, declared: Columns) -> DataFrame:
             return _CONVERSIONS[kind, wanted](source)
         return F.col(source).cast("string").try_cast(wanted)
 
-    return rows.select(*(aligned(name, kind).alias(name) for name, kind in declared.items()))
+    differing = {name: converted(name, kind) for name, kind in declared.items() if (name, kind) not in rows.dtypes}
+    return rows.withColumns(differing).selectExpr(*map(quoted, declared))

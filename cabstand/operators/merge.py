@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -27,48 +27,34 @@ class Merge:
     updated: int
 
 
-def prepare_merge(
-    table: PublishedTable,
-    batch: DataFrame,
-    key: Sequence[str],
-    combine: Callable[[DataFrame], DataFrame] | None = None,
-) -> Merge:
-    """Write what the table will hold once the batch is merged into it. The key must determine a row's partition.
+def prepare_merge(table: PublishedTable, batch: DataFrame, key: Sequence[str]) -> Merge:
+    """Write what the table will hold once the batch has replaced the rows it matches and added the others.
 
-    An unmatched batch row is added. A matched one replaces the stored row, unless ``combine`` is given: that gets
-    stored and new rows together and returns one row per key.
-
-    The batch is computed once. Matches are found on the key columns alone, in the partitions that the batch touches,
-    and only the folders that hold a match are rewritten.
+    The key must determine a row's partition. The batch is computed and written once. Matches are found on the key
+    columns alone, in the partitions that the batch touches, and only the folders that hold a match are rewritten.
     """
     before = table.current()
     staged = table.stage(batch)
     both = before.plus(staged)
     candidates = both.only(before.overlapping(staged).folders)
-    new_keys = table.read(staged).select(*key)
 
-    folder = F.struct(*(F.col(name).cast("string") for name in (WRITE_COLUMN, *table.partition_by)))
-    stored_keys = table.scan(candidates).select(*key, folder.alias("_folder"))
+    folder = ", ".join(f"string({name})" for name in (WRITE_COLUMN, *table.partition_by))
+    stored_keys = table.scan(candidates).selectExpr(*key, f"array({folder}) AS _folder")
+    new_keys = table.read(staged).groupBy(*key).count()
     per_folder = (
-        join_null_safe(new_keys.groupBy(*key).agg(F.count("*").alias("_copies")), stored_keys, key, "left")
-        .groupBy("_folder")
-        .agg(F.count("*"), F.max("_copies"))
-        .collect()
+        join_null_safe(new_keys, stored_keys, key, "left").groupBy("_folder").agg(F.count("*"), F.max("count")).collect()
     )
     if any(copies > 1 for _, _, copies in per_folder):
         raise DuplicateKeyError(f"the batch holds a {', '.join(key)} more than once")
     matches = {tuple(values): keys for values, keys, _ in per_folder if values is not None}
     inserted = sum(keys for values, keys, _ in per_folder if values is None)
 
-    stale = candidates.only(name for name in candidates.folders if folder_values(name) in matches)
-    if not matches:
-        after = both
-    elif combine is None:
-        survivors = join_null_safe(table.read(stale), new_keys, key, "left_anti")
-        after = both.without(stale).plus(table.stage(survivors))
-    else:
-        contested = stale.plus(staged.overlapping(stale))
-        after = both.without(contested).plus(table.stage(combine(table.read(contested))))
+    after = both
+    if matches:
+        stale = candidates.only(name for name in candidates.folders if folder_values(name) in matches)
+        restated = table.read(staged.overlapping(stale)).select(*key)
+        survivors = join_null_safe(table.read(stale), restated, key, "left_anti")
+        after = both.without(stale).plus(table.stage(table.clustered(survivors)))
     return Merge(before, staged, after, inserted, sum(matches.values()))
 
 
@@ -81,8 +67,17 @@ def merge_into(table: PublishedTable, batch: DataFrame, key: Sequence[str]) -> M
 
 def merge_actions(table: PublishedTable, merge: Merge, key: Sequence[str]) -> DataFrame:
     """The table after :func:`merge_into`, each row with its ``merge_action``: 'inserted', 'updated' or 'kept'."""
-    kept = table.read(merge.after.without(merge.batch)).withColumn("merge_action", F.lit("kept"))
     replaced = merge.after.only(merge.before.folders - merge.after.folders)
-    old_keys = table.read(replaced).select(*key, F.lit("updated").alias("merge_action"))
-    merged = join_null_safe(table.read(merge.after.only(merge.batch.folders)), old_keys, key, "left")
-    return kept.unionByName(merged.fillna({"merge_action": "inserted"}))
+    batch = merge.after.only(merge.batch.folders)
+    contested = batch.overlapping(replaced)
+
+    def labelled(version: Version, action: str) -> DataFrame:
+        return table.read(version).withColumn("merge_action", F.lit(action))
+
+    old_keys = labelled(replaced, "updated").select(*key, "merge_action")
+    return (
+        join_null_safe(table.read(contested), old_keys, key, "left")
+        .fillna({"merge_action": "inserted"})
+        .unionByName(labelled(batch.without(contested), "inserted"))
+        .unionByName(labelled(merge.after.without(batch), "kept"))
+    )

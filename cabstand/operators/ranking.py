@@ -8,14 +8,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column], count: int, rank: str) -> DataFrame:
-    """The first ``count`` rows of each group, numbered from 1 in the column ``rank``. Null keys are equal.
+def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str], count: int, rank: str) -> DataFrame:
+    """The first ``count`` rows of each group by the SQL sort keys in ``order``, numbered from 1 in the column ``rank``.
 
-    Spark applies a small limit on both sides of the shuffle, so a group that holds most of the table sends only
-    ``count`` rows per task.
+    Null keys are equal. Spark applies a small limit on both sides of the shuffle, so a group that holds most of the
+    table sends only ``count`` rows per task.
     """
-    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    return numbered.where(F.col(rank) <= count)
+    number = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {', '.join(order)})"
+    return rows.selectExpr("*", f"{number} AS {rank}").where(f"{rank} <= {count}")
+
+
+def first_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One whole row per group: the first, as in :func:`top_per_group`."""
+    return top_per_group(rows, group, order, 1, "_rank").drop("_rank")
 
 
 def running_totals(

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
-from datetime import date
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.functions.labels import names_that_hold
-from cabstand.functions.times import in_months, month_of, wall_clock
+from cabstand.functions.times import month_of, wall_clock
 from cabstand.models.dimensions import with_zone_names
 from cabstand.models.fact import FACT_COLUMNS
 from cabstand.operators.conform import SchemaMismatchError, enforce_schema
 from cabstand.operators.merge import Merge, merge_into
-from cabstand.schemas import SERVICES, Columns, Service
+from cabstand.plans.months import ServiceMonth, in_service_months, replace_months
+from cabstand.schemas import SERVICES, Columns
+from cabstand.session import side_by_side
 from cabstand.sources.published import PublishedTable
 from cabstand.sources.tables import local_table, materialize
 
@@ -34,7 +36,8 @@ class FactStore(PublishedTable):
     """The fact at ``path``, partitioned by service and pickup month.
 
     Both are part of the trip id, so a trip never moves between partitions and an update touches only its own.
-    Every change checks the column names and types first, and becomes visible at once or not at all.
+    Every change checks the column names and types first, and becomes visible at once or not at all. New rows are
+    written as they come, so they should come month by month, as :func:`~cabstand.models.fact.fact_rows` gives them.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -65,12 +68,14 @@ class FactStore(PublishedTable):
         else:
             self.merge(enforce_schema(fact, columns).where(self._after_marks(per_service)), columns)
 
-    def backfill(self, fact: DataFrame, service: Service, months: Collection[date]) -> None:
-        """Rebuild the given pickup months of one service from ``fact``. No other partition is read or written."""
-        months = {month.replace(day=1) for month in months}
-        chosen = {(service.label, str(month)) for month in months}
-        wanted = (F.col("service_type") == service.label) & in_months("pickup_datetime", months)
-        self.replace_partitions(enforce_schema(fact, FACT_COLUMNS).where(wanted), chosen.__contains__)
+    def backfill(self, fact: DataFrame, months: Collection[ServiceMonth]) -> None:
+        """Rebuild the given services and pickup months from ``fact``. No other partition is read or written.
+
+        Given the :func:`~cabstand.plans.months.touched_months` of each new delivery, this is an incremental load that
+        loses no late trip: the table stays equal to a full rebuild.
+        """
+        rows = enforce_schema(fact, FACT_COLUMNS).where(in_service_months("pickup_datetime", months))
+        replace_months(self, rows, months)
 
     def relabel(self, zones: DataFrame) -> DataFrame:
         """Give every trip the names in ``zones``, and return the trips that changed, with their new names.
@@ -84,19 +89,18 @@ class FactStore(PublishedTable):
             for end in _ENDS
         }
         changes = materialize(
-            with_zone_names(self.scan(version).withColumnsRenamed(old_names), zones, *_ENDS)
+            with_zone_names(self.read(version).withColumnsRenamed(old_names), zones, *_ENDS)
             .withColumns(changed)
             .where(" OR ".join(changed))
-            .select(*FACT_KEY, *_ZONE_NAMES, *changed, *self.partition_by),
+            .selectExpr(*FACT_KEY, *_ZONE_NAMES, *changed, "service_type", "pickup_datetime"),
             "relabelled-trips",
         )
-        partitions = changes.select(*(F.col(name).cast("string") for name in self.partition_by)).distinct()
-        affected = set(map(tuple, partitions.collect()))
+        affected = self.partitions_of(changes)
         if affected:
             stored = self.read(version.where(affected.__contains__))
-            renamed = with_zone_names(stored.drop(*_ZONE_NAMES), zones, *_ENDS).select(*stored.columns)
-            self.replace_partitions(renamed, affected.__contains__, rebalance=False)
-        return changes.drop(*self.partition_by)
+            renamed = with_zone_names(stored.drop(*_ZONE_NAMES), zones, *_ENDS).selectExpr(*stored.columns)
+            self.replace_partitions(renamed, affected.__contains__)
+        return changes.drop("service_type", "pickup_datetime")
 
     def newest_pickups(self) -> dict[str, str]:
         """The greatest stored pickup time of each service that has one. Reads only each service's last month."""
@@ -112,8 +116,9 @@ class FactStore(PublishedTable):
         if not per_service:
             return pickup > F.array_max(F.array(*marks.values())) if marks else F.lit(False)
         newer = F.lit(False)
-        for label in (service.label for service in SERVICES):
-            newer |= (F.col("service_type") == label) & (pickup > marks[label] if label in marks else pickup.isNotNull())
+        for service in SERVICES:
+            after_mark = pickup > marks[service.label] if service.label in marks else pickup.isNotNull()
+            newer |= (F.col("service_type") == service.label) & after_mark
         return newer
 
 
@@ -127,34 +132,34 @@ def offer_candidates(spark: SparkSession, candidates: Mapping[str, DataFrame], f
     An accepted candidate has one row, with the number of rows stored. A refused one has a row for each column that
     differs from the declared ones, and its target is not touched.
     """
-    outcomes = []
-    for name, candidate in candidates.items():
+
+    def offer(name: str) -> list[tuple]:
         target = FactStore(spark, f"{folder}/{name}")
         try:
-            target.rebuild(candidate)
+            target.rebuild(candidates[name])
         except SchemaMismatchError as refusal:
-            outcomes += [(name, False, *difference, 0) for difference in refusal.differences]
-        else:
-            outcomes.append((name, True, None, None, target.read().count()))
-    return local_table(spark, outcomes, _OUTCOME_COLUMNS)
+            return [(name, False, *difference, 0) for difference in refusal.differences]
+        return [(name, True, None, None, target.read().count())]
+
+    return local_table(spark, chain.from_iterable(side_by_side(spark, offer, candidates)), _OUTCOME_COLUMNS)
 
 
 def missed_trips(rebuilt: DataFrame, stored: DataFrame) -> DataFrame:
     """The trips of a full rebuild that the stored fact lacks ('missing') or holds with other values ('stale')."""
     compared = sorted(set(FACT_COLUMNS) - set(FACT_KEY))
-    stored = stored.select(*FACT_KEY, F.struct(*compared).alias("stored"))
-    missing = F.col("stored").isNull()
-    changed = names_that_hold({name: F.expr(f"stored IS NOT NULL AND NOT {name} <=> stored.{name}") for name in compared})
+    values = f"struct({', '.join(compared)})"
+    changed = {name: f"stored IS NOT NULL AND NOT {name} <=> stored.{name}" for name in compared}
     return (
-        rebuilt.join(stored, list(FACT_KEY), "left")
-        .where(~F.struct(*compared).eqNullSafe(F.col("stored")))
-        .select(
+        rebuilt.join(stored.selectExpr(*FACT_KEY, f"{values} AS stored"), list(FACT_KEY), "left")
+        .where(f"NOT {values} <=> stored")
+        .withColumn("changed_columns", names_that_hold(changed))
+        .selectExpr(
             *FACT_KEY,
-            F.when(missing, "missing").otherwise("stale").alias("finding"),
+            "IF(stored IS NULL, 'missing', 'stale') AS finding",
             "service_type",
             "pickup_datetime",
-            changed.alias("changed_columns"),
-            F.col("total_amount").alias("rebuilt_total"),
-            F.col("stored.total_amount").alias("stored_total"),
+            "changed_columns",
+            "total_amount AS rebuilt_total",
+            "stored.total_amount AS stored_total",
         )
     )

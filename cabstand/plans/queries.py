@@ -18,7 +18,8 @@ from cabstand.models.fact import FACT_COLUMNS, fact_rows
 from cabstand.operators.merge import merge_actions
 from cabstand.plans.batch_ledger import BatchLoader
 from cabstand.plans.fact_store import FACT_KEY, FactStore, missed_trips
-from cabstand.plans.report_store import ReportStore, in_service_months
+from cabstand.plans.months import in_service_months, touched_months
+from cabstand.plans.report_store import ReportStore
 from cabstand.plans.revenue_job import run_revenue_job
 from cabstand.plans.warehouse import DEVELOPMENT, DEVELOPMENT_PICKUPS, PRODUCTION, Target, Warehouse
 from cabstand.schemas import AMOUNT, GREEN, YELLOW, Service
@@ -35,19 +36,25 @@ def revenue_by_zone_id(spark: SparkSession, location: str, output: str | None =
 
 def build_all_models(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Build the production warehouse and list its models with their sizes."""
-    return _built_warehouse(spark, location, output, PRODUCTION).inventory()
+    warehouse = _warehouse(spark, location, output, PRODUCTION)
+    warehouse.build()
+    return warehouse.inventory()
 
 
 def build_dev_target(
     spark: SparkSession, location: str, output: str | None = None, pickups: tuple[date, date] = DEVELOPMENT_PICKUPS
 ) -> DataFrame:
     """Build the development warehouse, which keeps a short range of pickups, and return its revenue report."""
-    return _built_warehouse(spark, location, output, DEVELOPMENT, pickups).table("monthly_zone_revenue")
+    warehouse = _warehouse(spark, location, output, DEVELOPMENT, pickups)
+    warehouse.build()
+    return warehouse.table("monthly_zone_revenue")
 
 
 def data_test_suite(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Build the production warehouse, run all declared data tests and return each one's violations."""
-    return _built_warehouse(spark, location, output, PRODUCTION).test().results
+    """Build the models without publishing them, run all declared data tests and return each one's violations."""
+    warehouse = _warehouse(spark, location, output, PRODUCTION)
+    warehouse.preview()
+    return warehouse.test().results
 
 
 def fct_trips(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -72,7 +79,7 @@ def fct_trips_incremental(
 
 def fact_missed_late_trips(spark: SparkSession, location: str) -> DataFrame:
     """List the trips that the replayed routine load loses or leaves stale, compared with a full rebuild."""
-    return missed_trips(fact_rows(Sources(spark, location)), fct_trips_incremental(spark, location))
+    return missed_trips(fact_rows(Sources(spark, location), clustered=False), fct_trips_incremental(spark, location))
 
 
 def fact_incremental_per_service(
@@ -126,7 +133,22 @@ def fact_month_backfill(
     """Store the fact of the earlier files, then rebuild some pickup months of one service to take in late rows."""
     sources, fact = Sources(spark, location), _fact_store(spark, output)
     fact.rebuild(fact_rows(sources.files_through(stored_through)))
-    fact.backfill(fact_rows(sources), service, months)
+    fact.backfill(fact_rows(sources), {(service.label, month) for month in months})
+    return fact.read()
+
+
+def fact_refresh_touched_months(
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    earlier_runs: Sequence[date] = (date(2019, 3, 1), date(2019, 6, 1)),
+) -> DataFrame:
+    """Replay a load that rebuilds just the pickup months its new files touch, and so loses no late trip."""
+    sources, fact = Sources(spark, location), _fact_store(spark, output)
+    runs = [*map(sources.files_through, earlier_runs), sources]
+    fact.rebuild(fact_rows(runs[0]))
+    for loaded_through, seen in zip(earlier_runs, runs[1:]):
+        fact.backfill(fact_rows(seen), touched_months(seen.files_after(loaded_through)))
     return fact.read()
 
 
@@ -168,7 +190,8 @@ def monthly_revenue_refresh(
     sources = Sources(spark, location)
     report = ReportStore(spark, output or scratch_folder(spark, "monthly_zone_revenue"))
     report.rebuild(sources.files_through(stored_through))
-    touched = report.refresh(sources, sources.files_after(stored_through))
+    touched = touched_months(sources.files_after(stored_through))
+    report.refresh(sources, touched)
     return report.read().withColumn("refreshed", in_service_months("revenue_month", touched).eqNullSafe(True))
 
 
@@ -176,9 +199,7 @@ def _fact_store(spark: SparkSession, output: str | None) -> FactStore:
     return FactStore(spark, output or scratch_folder(spark, "fct_trips"))
 
 
-def _built_warehouse(
+def _warehouse(
     spark: SparkSession, location: str, output: str | None, target: str, pickups: tuple[date, date] | None = None
 ) -> Warehouse:
-    warehouse = Warehouse(spark, Target.named(target, location, output or scratch_folder(spark, "warehouse"), pickups))
-    warehouse.build()
-    return warehouse
+    return Warehouse(spark, Target.named(target, location, output or scratch_folder(spark, "warehouse"), pickups))

@@ -3,19 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import date
 
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from cabstand.functions.times import in_months, month_of
 from cabstand.models.revenue import monthly_revenue, report_trips
-from cabstand.models.staging import staged_trips
+from cabstand.plans.months import ServiceMonth, in_service_months, replace_months
 from cabstand.sources.published import PublishedTable
 from cabstand.sources.raw import Sources
 
-ServiceMonth = tuple[str, date | None]
-
 
 class ReportStore(PublishedTable):
     """The report at ``path``, partitioned by service and month."""
@@ -24,27 +19,12 @@ class ReportStore(PublishedTable):
         super().__init__(spark, path, ["service_type", "revenue_month"])
 
     def rebuild(self, sources: Sources) -> None:
-        self.replace(monthly_revenue(report_trips(sources)))
+        self.replace(self.clustered(monthly_revenue(report_trips(sources))))
 
-    def refresh(self, sources: Sources, arrivals: Sources) -> set[ServiceMonth]:
-        """Redo the services and pickup months in which ``arrivals``, the new part of ``sources``, has trips.
+    def refresh(self, sources: Sources, months: Collection[ServiceMonth]) -> None:
+        """Recompute the given months from all their raw rows, so that a trip sent again still counts once.
 
-        Those months are recomputed from all their raw rows, so a trip sent again still counts once. The other months
-        are neither read nor written. Returns the months redone.
+        The other months are neither read nor written.
         """
-        months = staged_trips(arrivals).select("service_type", month_of("pickup_datetime")).distinct()
-        touched = set(map(tuple, months.collect()))
-        if touched:
-            trips = report_trips(sources).where(in_service_months("pickup_datetime", touched))
-            partitions = {(label, month and str(month)) for label, month in touched}
-            self.replace_partitions(monthly_revenue(trips), partitions.__contains__)
-        return touched
-
-
-def in_service_months(time: str, chosen: Collection[ServiceMonth]) -> Column:
-    """Whether a row's ``service_type`` and the month of its ``time`` are among the chosen pairs."""
-    condition = F.lit(False)
-    for label in sorted({label for label, _ in chosen}):
-        months = [month for other, month in chosen if other == label]
-        condition |= (F.col("service_type") == label) & in_months(time, months)
-    return condition
+        trips = report_trips(sources).where(in_service_months("pickup_datetime", months))
+        replace_months(self, self.clustered(monthly_revenue(trips)), months)

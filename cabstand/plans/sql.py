@@ -127,6 +127,8 @@ FACT_MONTH_BACKFILL = f"""
     UNION ALL
     FROM ({FCT_TRIPS}) WHERE {_BACKFILLED}"""
 
+FACT_REFRESH_TOUCHED_MONTHS = FCT_TRIPS
+
 FACT_RESTART_AFTER_STOP = f"""
     WITH sent AS (
         SELECT 1 AS batch, trip_id, total_amount FROM ({fact_of_files("file_month < '2019-03-01'")})

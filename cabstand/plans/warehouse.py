@@ -7,12 +7,10 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cabstand.functions.times import within
 from cabstand.models.dimensions import vendor_dimension, zone_dimension
@@ -20,13 +18,14 @@ from cabstand.models.fact import fact_rows, trip_fact
 from cabstand.models.revenue import monthly_revenue
 from cabstand.models.staging import stage_trips, union_services
 from cabstand.models.trips import deduplicate_trips
-from cabstand.operators.joins import union_all
 from cabstand.plans.fact_store import FactStore
+from cabstand.plans.months import ServiceMonth
 from cabstand.quality.data_tests import SuiteResult, run_data_tests
 from cabstand.quality.suite import WAREHOUSE_TESTS
-from cabstand.schemas import GREEN, LOOKUP_COLUMNS, SERVICES, YELLOW, Service
+from cabstand.schemas import GREEN, LOOKUP_COLUMNS, SERVICES, YELLOW
+from cabstand.session import JOB_ERRORS, side_by_side
 from cabstand.sources.raw import Sources
-from cabstand.sources.tables import replace_table
+from cabstand.sources.tables import local_table, materialize, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +33,8 @@ PRODUCTION = "prod"
 DEVELOPMENT = "dev"
 DEVELOPMENT_PICKUPS = (date(2019, 1, 1), date(2019, 2, 1))
 
+_INVENTORY_COLUMNS = {"model_name": "string", "stored_as": "string", "column_count": "int", "row_count": "bigint"}
+
 
 @dataclass(frozen=True)
 class Target:
@@ -63,21 +64,34 @@ class Target:
 class Model(NamedTuple):
     name: str
     stored_as: str
-    reads: tuple[str, ...]
-    define: Callable[..., DataFrame]
-
-
-MODELS = (
-    Model("stg_green_trips", "view", (GREEN.table,), partial(stage_trips, service=GREEN)),
-    Model("stg_yellow_trips", "view", (YELLOW.table,), partial(stage_trips, service=YELLOW)),
-    Model("trips_unioned", "table", ("stg_green_trips", "stg_yellow_trips"), union_services),
-    Model("trips_deduplicated", "table", ("trips_unioned", "payment_type_lookup"), deduplicate_trips),
-    Model("dim_zones", "table", ("taxi_zone_lookup",), zone_dimension),
-    Model("fct_trips", "incremental", ("trips_deduplicated", "dim_zones"), trip_fact),
-    Model("dim_vendors", "table", ("fct_trips",), vendor_dimension),
-    Model("monthly_zone_revenue", "table", ("fct_trips",), monthly_revenue),
+    """'view', 'table' (rebuilt in full), 'incremental', or 'lookup' for a list that is copied from the sources."""
+    reads: tuple[str, ...] = ()
+    define: Callable[..., DataFrame] | None = None
+    costly: bool = False
+    """Whether it takes a shuffle or an aggregation, so that it should never be computed twice."""
+
+
+LOOKUPS = tuple(Model(name, "lookup") for name in LOOKUP_COLUMNS)
+STAGING = tuple(Model(f"stg_{s.name}_trips", "view", (s.table,), partial(stage_trips, service=s)) for s in SERVICES)
+UNIONED = Model("trips_unioned", "table", (f"stg_{GREEN.name}_trips", f"stg_{YELLOW.name}_trips"), union_services)
+ZONES = Model("dim_zones", "table", ("taxi_zone_lookup",), zone_dimension)
+TRIPS = Model(
+    "trips_deduplicated",
+    "table",
+    (UNIONED.name, "payment_type_lookup"),
+    partial(deduplicate_trips, clustered=True),
+    costly=True,
+)
+FACT = Model("fct_trips", "incremental", (TRIPS.name, ZONES.name), trip_fact)
+MARTS = (
+    Model("dim_vendors", "table", (FACT.name,), vendor_dimension, costly=True),
+    Model("monthly_zone_revenue", "table", (FACT.name,), monthly_revenue, costly=True),
 )
-"""In build order: each model comes after those it reads."""
+
+LAYERS = ((*LOOKUPS, *STAGING), (UNIONED, ZONES), (TRIPS,), (FACT,), MARTS)
+"""The build order. A model reads only from earlier layers, so those of one layer are built side by side."""
+
+MODELS = {model.name: model for model in chain.from_iterable(LAYERS)}
 
 
 class BuildError(RuntimeError):
@@ -96,7 +110,7 @@ class Warehouse:
         self._spark = spark
         self.target = target
         self.sources = Sources(spark, target.sources, target.lookups)
-        self.fact = FactStore(spark, self._path("fct_trips"))
+        self.fact = FactStore(spark, self._path(FACT.name))
         self._built: dict[str, DataFrame] = {}
 
     def build(self, full_refresh: bool = False) -> None:
@@ -105,30 +119,27 @@ class Warehouse:
         The fact takes only trips newer than those it holds, unless ``full_refresh`` is set. A failure stops just the
         models downstream of it; :class:`BuildError` is raised at the end.
         """
-        steps = [(name, (), partial(self._load_lookup, name)) for name in LOOKUP_COLUMNS]
-        steps += [(model.name, model.reads, partial(self._build_model, model, full_refresh)) for model in MODELS]
-        failed: dict[str, Exception] = {}
-        skipped: list[str] = []
         self._built.clear()
-        for name, reads, run in steps:
-            if any(parent in failed or parent in skipped for parent in reads):
-                skipped.append(name)
-                continue
-            try:
-                run()
-                log.info("built %s", name)
-            except (PySparkException, Py4JJavaError, ValueError, OSError) as error:
-                log.error("could not build %s: %s", name, error)
-                failed[name] = error
-        if failed:
-            raise BuildError(failed, skipped) from next(iter(failed.values()))
+        self._run(LAYERS, partial(self._store, full_refresh=full_refresh))
+
+    def preview(self) -> None:
+        """Compute what a full refresh would give, without touching a stored model.
+
+        Until the next build, :meth:`table` and :meth:`test` see these results, so new data can be tested before
+        anyone reads it.
+        """
+
+        def compute(model: Model) -> DataFrame:
+            return materialize(self._define(model), model.name) if model.costly else self._define(model)
 
-    def backfill(self, service: Service, months: Collection[date]) -> None:
-        """Rebuild some pickup months of one service in the fact from the raw tables, then the models that read it."""
-        self.fact.backfill(self._in_scope(fact_rows(self.sources)), service, months)
-        for model in MODELS:
-            if "fct_trips" in model.reads:
-                self._build_model(model, full_refresh=False)
+        self._built.clear()
+        self._run(LAYERS, compute)
+
+    def backfill(self, months: Collection[ServiceMonth]) -> None:
+        """Rebuild some services and pickup months of the fact from the raw tables, then the models that read it."""
+        self.fact.backfill(self._in_scope(fact_rows(self.sources)), months)
+        self._built.clear()
+        self._run([MARTS], self._store)
 
     def table(self, name: str) -> DataFrame:
         """A raw table, lookup or model by name, also in a later session than the one that built it."""
@@ -137,44 +148,63 @@ class Warehouse:
                 return self.sources.trips(service)
         if name in self._built:
             return self._built[name]
-        for model in MODELS:
-            if name == model.name and model.stored_as != "table":
-                return self._define(model) if model.stored_as == "view" else self.fact.read()
-        return self._spark.read.parquet(self._path(name))
+        model = MODELS[name]
+        if model.stored_as == "view":
+            return self._define(model)
+        return self.fact.read() if model is FACT else self._spark.read.parquet(self._path(name))
+
+    def register_views(self) -> None:
+        """Make every lookup and model available to ``spark.sql``, under the target's name for it."""
+        for name in MODELS:
+            self.table(name).createOrReplaceTempView(self.target.view_name(name))
 
     def inventory(self) -> DataFrame:
         """One row per model: how it is stored, and its numbers of columns and rows."""
-        tables = {model: self.table(model.name) for model in MODELS}
-        return union_all(
-            rows.agg(
-                F.lit(model.name).alias("model_name"),
-                F.lit(model.stored_as).alias("stored_as"),
-                F.lit(len(rows.columns)).alias("column_count"),
-                F.count("*").alias("row_count"),
-            )
-            for model, rows in tables.items()
-        )
+
+        def describe(model: Model) -> tuple:
+            rows = self.table(model.name)
+            return model.name, model.stored_as, len(rows.columns), rows.count()
+
+        models = [model for model in MODELS.values() if model not in LOOKUPS]
+        return local_table(self._spark, side_by_side(self._spark, describe, models), _INVENTORY_COLUMNS)
 
     def test(self) -> SuiteResult:
-        """Run the declared data tests on the built models and keep their results beside them."""
-        return run_data_tests(WAREHOUSE_TESTS, self.table, self._path("data_test_results"))
+        """Run the declared data tests on the models and keep their results beside them."""
+        return run_data_tests(self._spark, WAREHOUSE_TESTS, self.table, self._path("data_test_results"))
 
-    def _load_lookup(self, name: str) -> None:
-        self._built[name] = replace_table(self.sources.lookup(name), self._path(name))
+    def _run(self, layers: Collection[Collection[Model]], make: Callable[[Model], DataFrame]) -> None:
+        failed: dict[str, Exception] = {}
+        skipped: list[str] = []
+
+        def attempt(model: Model) -> None:
+            try:
+                self._built[model.name] = make(model)
+                log.info("built %s", model.name)
+            except (*JOB_ERRORS, ValueError, OSError) as error:
+                log.error("could not build %s: %s", model.name, error)
+                failed[model.name] = error
+
+        for layer in layers:
+            skipped += [model.name for model in layer if {*failed, *skipped}.intersection(model.reads)]
+            side_by_side(self._spark, attempt, (model for model in layer if model.name not in skipped))
+        if failed:
+            raise BuildError(failed, skipped) from next(iter(failed.values()))
 
-    def _build_model(self, model: Model, full_refresh: bool) -> None:
+    def _store(self, model: Model, full_refresh: bool = False) -> DataFrame:
         rows = self._define(model)
         if model.stored_as == "view":
             rows.createOrReplaceTempView(self.target.view_name(model.name))
-            self._built[model.name] = rows
-        elif model.stored_as == "incremental":
+            return rows
+        if model is FACT:
             self.fact.load_newer(rows, full_refresh=full_refresh)
-        else:
-            self._built[model.name] = replace_table(rows, self._path(model.name))
+            return self.fact.read()
+        return replace_table(rows, self._path(model.name))
 
     def _define(self, model: Model) -> DataFrame:
+        if model in LOOKUPS:
+            return self.sources.lookup(model.name)
         rows = model.define(*map(self.table, model.reads))
-        return self._in_scope(rows) if model.stored_as == "view" else rows
+        return self._in_scope(rows) if model in STAGING else rows
 
     def _in_scope(self, trips: DataFrame) -> DataFrame:
         return trips.where(within("pickup_datetime", *self.target.pickups)) if self.target.pickups else trips

@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
+from itertools import chain
 from typing import ClassVar, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.operators.joins import union_all
-from cabstand.sources.tables import replace_table
+from cabstand.session import JOB_ERRORS, side_by_side
+from cabstand.sources.tables import local_table, replace_table
+
+log = logging.getLogger(__name__)
+
+_RESULT_COLUMNS = {
+    "model_name": "string",
+    "test_name": "string",
+    "column_name": "string",
+    "violations": "bigint",
+    "status": "string",
+}
 
 Tables = Callable[[str], DataFrame]
 """Finds a table by name."""
@@ -91,29 +103,32 @@ def repeated(rows: DataFrame, columns: Sequence[str], *aggregates: Column) -> Da
 
 class SuiteResult(NamedTuple):
     results: DataFrame
-    """One row per test: ``model_name``, ``test_name``, ``column_name``, ``violations`` and ``status``."""
+    """One row per test, with its ``violations`` and a ``status``: 'pass', 'fail', or 'error' if it could not run."""
     passed: bool
 
 
-def count_violations(tests: Sequence[DataTest], tables: Tables) -> DataFrame:
-    """One plan that counts the violations of all tests side by side. A model's not-null tests share one scan."""
-    tables = cache(tables)
-
-    def result(test: DataTest, violations: Column) -> Column:
-        labels = {"model_name": test.model, "test_name": test.name, "column_name": test.column}
-        return F.struct(*(F.lit(text).alias(name) for name, text in labels.items()), violations.alias("violations"))
-
-    null_counts, parts = defaultdict(list), []
+def run_data_tests(spark: SparkSession, tests: Sequence[DataTest], tables: Tables, output: str) -> SuiteResult:
+    """Run all tests side by side, whichever of them fail or cannot run, and store their results at ``output``."""
+    sharing_a_scan = defaultdict(list)
     for test in tests:
-        if isinstance(test, NotNull):
-            null_counts[test.model].append(result(test, F.count_if(test.broken())))
-        else:
-            parts.append(test.violations(tables).agg(F.array(result(test, F.count("*"))).alias("results")))
-    parts += [tables(model).agg(F.array(*counts).alias("results")) for model, counts in null_counts.items()]
-    return union_all(parts).select(F.inline("results")).withColumn("status", F.expr("IF(violations = 0, 'pass', 'fail')"))
-
-
-def run_data_tests(tests: Sequence[DataTest], tables: Tables, output: str) -> SuiteResult:
-    """Run all tests, whichever of them fail, and store their results at ``output``."""
-    results = replace_table(count_violations(tests, tables).hint("rebalance"), output)
-    return SuiteResult(results, results.where("status = 'fail'").isEmpty())
+        sharing_a_scan[test.model if isinstance(test, NotNull) else test].append(test)
+    groups = list(sharing_a_scan.values())
+    counts = side_by_side(spark, partial(_count_violations, tables=cache(tables)), groups)
+    results = [
+        (test.model, test.name, test.column, violations, {None: "error", 0: "pass"}.get(violations, "fail"))
+        for test, violations in zip(chain.from_iterable(groups), chain.from_iterable(counts))
+    ]
+    stored = replace_table(local_table(spark, results, _RESULT_COLUMNS).coalesce(1), output)
+    return SuiteResult(stored, all(status == "pass" for *_, status in results))
+
+
+def _count_violations(group: Sequence[DataTest], tables: Tables) -> Sequence[int | None]:
+    """The counts for one test, or for all not-null tests of one model; ``None`` where they cannot be had."""
+    first = group[0]
+    try:
+        if isinstance(first, NotNull):
+            return tables(first.model).agg(*(F.count_if(test.broken()) for test in group)).first()
+        return [first.violations(tables).count()]
+    except (*JOB_ERRORS, OSError) as error:
+        log.error("could not test %s: %s", first.model, error)
+        return [None] * len(group)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.labels import names_that_hold
-from cabstand.models.dimensions import VENDOR_NAMES
-from cabstand.models.revenue import REPORT_GRAIN
+from cabstand.models.dimensions import VENDOR_NAMES, with_zone_names
+from cabstand.models.revenue import REPORT_GRAIN, per_zone_and_month
 from cabstand.models.trips import ROUTE, TRIP_KEY, trip_id
 from cabstand.quality.data_tests import repeated
 from cabstand.quality.suite import REQUIRED_TRIP_COLUMNS
@@ -24,7 +24,7 @@ ACCEPTED_CODES = {
 def missing_values(trips: DataFrame) -> DataFrame:
     """One row per clean trip and required column that is null in it."""
     # The id is a hash, so it cannot be null and is computed for the failing trips only.
-    missing = {name: F.isnull(name) for name in REQUIRED_TRIP_COLUMNS if name != "trip_id"}
+    missing = {name: f"{name} IS NULL" for name in REQUIRED_TRIP_COLUMNS if name != "trip_id"}
     return trips.select(
         trip_id(),
         F.explode(names_that_hold(missing)).alias("column_name"),
@@ -82,7 +82,7 @@ def orphan_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def repeated_report_rows(report: DataFrame) -> DataFrame:
-    """The zone, month and service combinations that the revenue report shows more than once."""
-    combinations = repeated(report, REPORT_GRAIN, F.sum("total_monthly_trips").alias("trips"))
-    return combinations.withColumnRenamed("row_count", "report_rows")
+def repeated_report_rows(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """The zone, month and service combinations that the revenue report of the clean trips shows more than once."""
+    report = per_zone_and_month(with_zone_names(trips, zones, "pickup"), F.count("*").alias("trips"))
+    return repeated(report, REPORT_GRAIN, F.sum("trips").alias("trips")).withColumnRenamed("row_count", "report_rows")

@@ -31,8 +31,7 @@ class Screening(NamedTuple):
 
 def screen_trips(trips: DataFrame, output: str, rules: dict[str, str] = RULES) -> Screening:
     """Write each trip to the table ``output/verdict=plausible`` or ``output/verdict=quarantined``, in one pass."""
-    reasons = names_that_hold({name: F.expr(broken) for name, broken in rules.items()})
-    judged = trips.withColumn("reasons", reasons)
+    judged = trips.withColumn("reasons", names_that_hold(rules))
     judged = judged.withColumn("verdict", F.expr("IF(size(reasons) = 0, 'plausible', 'quarantined')"))
     judged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("verdict").parquet(output)
     stored = trips.sparkSession.read.schema(judged.schema).parquet(output)

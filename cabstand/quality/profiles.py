@@ -61,6 +61,32 @@ def arrival_lags(records: DataFrame) -> DataFrame:
     )
 
 
+def file_volumes(records: DataFrame, months_back: int = 3, tolerance: float = 0.4) -> DataFrame:
+    """Per monthly file, its rows beside the mean of the files of the ``months_back`` months before it.
+
+    The status is the first that applies: 'gaps' (days of its month without any pickup), 'drop' or 'surge' (off that
+    mean by more than ``tolerance`` of it), 'ok'. It catches a delivery that was cut short, or loaded twice.
+    """
+    own_day = "IF(trunc(CAST(pickup_datetime AS DATE), 'MM') = file_month, shiftleft(1L, day(pickup_datetime)), 0)"
+    earlier = Window.partitionBy("service_type").orderBy(month_number("file_month")).rangeBetween(-months_back, -1)
+    status = (
+        F.when(F.col("missing_days") > 0, "gaps")
+        .when(F.col("change") < -tolerance, "drop")
+        .when(F.col("change") > tolerance, "surge")
+        .otherwise("ok")
+    )
+    return (
+        records.groupBy(*FILE)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.expr(f"day(last_day(file_month)) - bit_count(bit_or({own_day})) AS missing_days"),
+        )
+        .withColumn("usual_rows", F.avg("row_count").over(earlier))
+        .withColumn("change", share(F.expr("row_count - usual_rows"), "usual_rows"))
+        .withColumn("status", status)
+    )
+
+
 def distribution_drift(records: DataFrame) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance of each file's fares, totals and distances from the month before.
 

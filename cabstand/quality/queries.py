@@ -49,7 +49,8 @@ def check_zone_relationships(spark: SparkSession, location: str) -> DataFrame:
 
 def check_report_grain(spark: SparkSession, location: str) -> DataFrame:
     """List the zone, month and service combinations that the revenue report shows more than once."""
-    return findings.repeated_report_rows(monthly_revenue(report_trips(Sources(spark, location))))
+    sources = Sources(spark, location)
+    return findings.repeated_report_rows(clean_trips(sources), sources.zones)
 
 
 def layer_reconciliation(spark: SparkSession, location: str) -> DataFrame:
@@ -64,6 +65,13 @@ def revenue_reports_reconciliation(spark: SparkSession, location: str) -> DataFr
     return reconciliation.reconcile_reports(sources.records, monthly_revenue(report_trips(sources)), sources.zones)
 
 
+def revenue_restatements(spark: SparkSession, location: str) -> DataFrame:
+    """Show how far each month's revenue moved after its own file was in, to tell when a month can be closed."""
+    sources = Sources(spark, location)
+    first, final = (clean_trips(seen, "total_amount") for seen in (sources.filed_on_time(), sources))
+    return reconciliation.restatements(first, final)
+
+
 def fare_total_audit(spark: SparkSession, location: str) -> DataFrame:
     """Check per vendor and file whether the charged totals equal the sum of their items."""
     return fares.audit_totals(Sources(spark, location).records)
@@ -102,6 +110,11 @@ def late_arrival_profile(spark: SparkSession, location: str) -> DataFrame:
     return profiles.arrival_lags(Sources(spark, location).records)
 
 
+def file_volume_check(spark: SparkSession, location: str) -> DataFrame:
+    """Flag the monthly files that lack whole days, or hold far fewer or more rows than the files before them."""
+    return profiles.file_volumes(Sources(spark, location).records)
+
+
 def fare_distribution_drift(spark: SparkSession, location: str) -> DataFrame:
     """Measure how far each monthly file's fares, totals and distances have shifted from the month before."""
     return profiles.distribution_drift(Sources(spark, location).records)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.functions.numbers import amount_total, wide_amount
+from cabstand.functions.numbers import amount_total, share, wide_amount
 from cabstand.functions.times import month_of
 from cabstand.models.dimensions import with_zone_names
 from cabstand.models.revenue import REPORT_GRAIN, UNKNOWN_ZONE
@@ -46,6 +46,26 @@ def reconcile_layers(records: DataFrame, trips: DataFrame) -> DataFrame:
     )
 
 
+def restatements(first_trips: DataFrame, final_trips: DataFrame) -> DataFrame:
+    """Per service and pickup month, the trips and revenue as first reported beside those after all late rows.
+
+    A late row adds a trip or, if it wins deduplication, changes the total of one. So revenue can also fall.
+    """
+    group = ("service_type", month_of("pickup_datetime").alias("pickup_month"))
+    first, final = (
+        trips.where("pickup_datetime IS NOT NULL")
+        .groupBy(*group)
+        .agg(F.count("*").alias(f"{stage}_trips"), amount_total("total_amount").alias(f"{stage}_revenue"))
+        for stage, trips in (("first", first_trips), ("final", final_trips))
+    )
+    return (
+        first.join(final, ["service_type", "pickup_month"], "right")
+        .fillna(0)
+        .withColumn("revision", F.expr(f"CAST(final_revenue - first_revenue AS {AMOUNT_SUM})"))
+        .withColumn("revision_share", share("revision", "first_revenue"))
+    )
+
+
 def reconcile_reports(records: DataFrame, report: DataFrame, zones: DataFrame) -> DataFrame:
     """The zone names, months and services whose raw revenue differs from the clean report's, or that it lacks."""
     raw = (

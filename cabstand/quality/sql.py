@@ -4,9 +4,11 @@ from cabstand.models.sql import (
     MONTH,
     MONTHLY_ZONE_REVENUE,
     RAW_RECORDS,
+    REVENUE,
     TRIPS_DEDUPLICATED,
     TRIPS_UNIONED,
     amount,
+    fact_of_files,
     text_code,
     text_number,
 )
@@ -89,6 +91,18 @@ REVENUE_REPORTS_RECONCILIATION = f"""
 
 _ITEMS = "fare_amount extra mta_tax tip_amount tolls_amount improvement_surcharge congestion_surcharge ehail_fee".split()
 
+REVENUE_RESTATEMENTS = f"""
+    WITH first_report AS (
+        SELECT service_type, {MONTH} AS pickup_month, count(*) AS trips, {REVENUE} AS revenue
+        FROM ({fact_of_files("file_month <= lpep_pickup_datetime", "file_month <= tpep_pickup_datetime")}) GROUP BY ALL),
+    final_report AS (
+        SELECT service_type, {MONTH} AS pickup_month, count(*) AS final_trips, {REVENUE} AS final_revenue
+        FROM ({TRIPS_DEDUPLICATED}) WHERE pickup_datetime IS NOT NULL GROUP BY ALL)
+    SELECT service_type, pickup_month, coalesce(trips, 0) AS first_trips, coalesce(revenue, 0) AS first_revenue,
+           final_trips, final_revenue, final_revenue - first_revenue AS revision,
+           IF(first_revenue > 0, revision / first_revenue, NULL) AS revision_share
+    FROM final_report LEFT JOIN first_report USING (service_type, pickup_month)"""
+
 FARE_TOTAL_AUDIT = f"""
     SELECT service_type, vendorid AS vendor_id, file_month,
            CASE WHEN gap IS NULL THEN 'no_total' WHEN gap BETWEEN -0.01 AND 0.01 THEN 'balanced'
@@ -170,6 +184,21 @@ LATE_ARRIVAL_PROFILE = f"""
     FROM lags l JOIN lags o USING (service_type, file_month)
     GROUP BY l.service_type, l.file_month, l.lag_months, l.row_count"""
 
+FILE_VOLUME_CHECK = f"""
+    WITH files AS (
+        SELECT service_type, file_month, count(*) AS row_count,
+               day(last_day(file_month)) - count(DISTINCT day(pickup_datetime)) FILTER (WHERE {MONTH} = file_month)
+                   AS missing_days
+        FROM ({RAW_RECORDS}) GROUP BY 1, 2),
+    compared AS (
+        SELECT *, (SELECT avg(row_count) FROM files e WHERE e.service_type = f.service_type
+                   AND date_diff('month', e.file_month, f.file_month) BETWEEN 1 AND 3) AS usual_rows
+        FROM files f)
+    SELECT *, (row_count - usual_rows) / usual_rows AS change,
+           CASE WHEN missing_days > 0 THEN 'gaps' WHEN change < -0.4 THEN 'drop' WHEN change > 0.4 THEN 'surge'
+                ELSE 'ok' END AS status
+    FROM compared"""
+
 FARE_DISTRIBUTION_DRIFT = f"""
     WITH cells AS (
         FROM (UNPIVOT (SELECT service_type, file_month, fare_amount, total_amount, trip_distance FROM ({RAW_RECORDS}))

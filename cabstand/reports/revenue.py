@@ -28,20 +28,23 @@ def trips_and_revenue() -> tuple[Column, Column]:
 def rollup(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Totals at every depth of service, month, borough and zone; depth 0 is the grand total.
 
-    The rollup multiplies its input by five, so it gets daily totals rather than trips.
+    The subtotals multiply their input by five, so they get one row per zone and month, with its active days as the
+    bits of a number. Those bits only combine within a month, so the months are added up last.
     """
-    daily = with_zone_names(_daily_totals(trips, amount_total("tip_amount").alias("tips")), zones, "pickup")
+    monthly = trips.groupBy("service_type", "pickup_location_id", revenue_month()).agg(
+        *trips_and_revenue(),
+        amount_total("tip_amount").alias("tips"),
+        F.expr("bit_or(shiftleft(1L, day(pickup_datetime))) AS days"),
+    )
+    sums = (F.sum("trips").alias("trips"), amount_sum("revenue").alias("revenue"), amount_sum("tips").alias("tips"))
+    levels = [["month", *HIERARCHY[:depth]] for depth in range(len(HIERARCHY) + 1)]
     return (
-        daily.withColumn("revenue_month", month_of("day"))
-        .rollup(*HIERARCHY)
-        .agg(
-            (len(HIERARCHY) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.sum("trips").alias("trips"),
-            amount_sum("revenue").alias("revenue"),
-            amount_sum("tips").alias("tips"),
-            F.count_distinct("day").alias("active_days"),
-        )
-        .select("depth", *HIERARCHY, "trips", "revenue", "tips", "active_days")
+        with_zone_names(monthly, zones, "pickup")
+        .withColumn("month", F.col("revenue_month"))
+        .groupingSets(levels, "month", *HIERARCHY)
+        .agg(F.expr(f"{len(HIERARCHY)} - bit_count(grouping_id()) AS depth"), *sums, F.bit_or("days").alias("days"))
+        .groupBy("depth", *HIERARCHY)
+        .agg(*sums, F.expr("sum(ifnull(bit_count(days), 0)) AS active_days"))
     )
 
 
@@ -83,7 +86,7 @@ def top_zones(trips: DataFrame, zones: DataFrame, count: int = 3) -> DataFrame:
         .where("pickup_borough IS NOT NULL")
         .withColumn("borough_share", share("revenue", F.sum("revenue").over(Window.partitionBy(*contest))))
     )
-    ranked = top_per_group(candidates, contest, [F.desc("revenue"), F.asc("pickup_location_id")], count, "zone_rank")
+    ranked = top_per_group(candidates, contest, ["revenue DESC", "pickup_location_id"], count, "zone_rank")
     return ranked.select(*contest, "zone_rank", "pickup_location_id", "pickup_zone", "revenue", "borough_share")
 
 
@@ -134,7 +137,8 @@ def revenue_as_named_then(trips: DataFrame, history: DataFrame) -> DataFrame:
         AND (valid_from IS NULL OR valid_from <= day)
         AND (valid_to IS NULL OR day IS NULL OR day < valid_to)""")
     return (
-        _daily_totals(trips)
+        trips.groupBy("service_type", "pickup_location_id", day_of("pickup_datetime").alias("day"))
+        .agg(*trips_and_revenue())
         .join(history, in_force, "left")
         .groupBy("borough", "zone", month_of("day").alias("revenue_month"), "service_type")
         .agg(F.sum("trips").alias("trips"), amount_sum("revenue").alias("revenue"))
@@ -156,8 +160,3 @@ def surcharge_by_flow(records: DataFrame, zones: DataFrame) -> DataFrame:
         )
         .withColumn("surcharge_share", share("surcharge", "revenue"))
     )
-
-
-def _daily_totals(trips: DataFrame, *further: Column) -> DataFrame:
-    daily = trips.groupBy("service_type", "pickup_location_id", day_of("pickup_datetime").alias("day"))
-    return daily.agg(*trips_and_revenue(), *further)

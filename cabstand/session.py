@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    # An amount too large for its column must fail the job, not turn into null.
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -15,6 +26,11 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+JOB_ERRORS = (PySparkException, Py4JJavaError)
+"""What Spark raises when a plan is invalid or its tasks fail."""
+
+_JOBS_AT_ONCE = 8
+
 
 def build_session(
     app_name: str = "cabstand", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -24,3 +40,24 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for the length of a ``with`` block, where Spark offers no option on the reader or writer."""
+    earlier = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, earlier)
+
+
+def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run independent Spark actions at the same time, so that small ones do not leave the cluster idle.
+
+    They keep the caller's job group and tags. The results come in the order of ``items``.
+    """
+    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [future.result() for future in started]

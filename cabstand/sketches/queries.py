@@ -32,6 +32,7 @@ def approx_heavy_routes(spark: SparkSession, location: str) -> DataFrame:
 def stratified_trip_sample(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Store a weighted 1% sample of whole trips that covers every service, month and borough, and list it."""
     strata = ("service_type", "pickup_month", "pickup_borough")
-    trips = fact_rows(Sources(spark, location)).withColumn("pickup_month", month_of("pickup_datetime"))
-    sample = replace_table(stratified_sample(trips, strata, "trip_id"), output or scratch_folder(spark, "trip-sample"))
-    return sample.select("trip_id", *strata, "total_amount", "weight")
+    trips = fact_rows(Sources(spark, location), clustered=False)
+    sample = stratified_sample(trips.withColumn("pickup_month", month_of("pickup_datetime")), strata, "trip_id")
+    stored = replace_table(sample, output or scratch_folder(spark, "trip-sample"))
+    return stored.select("trip_id", *strata, "total_amount", "weight")

@@ -16,7 +16,11 @@ def stratified_sample(
     ``key`` must be a unique hexadecimal hash. No stratum is sorted: its rows are counted in buckets of keys, which
     tells the buckets that lie wholly inside the quota and the one in which it ends. Only these are ranked, each alone.
     """
-    bucketed = rows.withColumn("_bucket", F.struct(*strata, F.substring(key, 1, bucket_digits).alias("_digits")))
+    # Hashes are spread evenly, so only a small stratum's quota reaches far into the keys. One bucket holds that rest.
+    buckets_in_all = 16**bucket_digits
+    last_bucket = f"{min(2 * buckets_in_all // one_in + 1, buckets_in_all - 1):0{bucket_digits}x}"
+    digits = F.expr(f"least(left({key}, {bucket_digits}), '{last_bucket}') AS _digits")
+    bucketed = rows.withColumn("_bucket", F.struct(*strata, digits))
     stratum = Window.partitionBy(*(f"_bucket.{name}" for name in strata))
     buckets = (
         bucketed.groupBy("_bucket")

@@ -47,6 +47,11 @@ class Folder:
         found = self._system.globStatus(self._child(pattern)) or []
         return sorted(self._relative(entry) for entry in found)
 
+    def last(self, pattern: str) -> str | None:
+        """The last entry that :meth:`glob` would give, without fetching the names of the others."""
+        found = self._system.globStatus(self._child(pattern))
+        return self._relative(found[len(found) - 1]) if found else None
+
     def modification_times(self) -> dict[str, int]:
         """Every file at any depth, relative to this folder, with its modification time in epoch milliseconds."""
         times, waiting = {}, [self._child("")]
@@ -95,10 +100,8 @@ class Journal:
 
     def latest(self) -> tuple[int, dict[str, Any]]:
         """The number and content of the newest record; ``(0, {})`` if there is none."""
-        names = self._folder.glob("[0-9]*.json")
-        if not names:
-            return 0, {}
-        return int(names[-1].removesuffix(".json")), json.loads(self._folder.read_text(names[-1]))
+        name = self._folder.last("[0-9]*.json")
+        return (int(name.removesuffix(".json")), json.loads(self._folder.read_text(name))) if name else (0, {})
 
     def write(self, number: int, record: dict[str, Any]) -> None:
         """Add a record. Raises ``FileExistsError`` if another run has taken the number meanwhile."""

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from collections.abc import Mapping
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -18,10 +16,10 @@ from pyspark.sql import functions as F
 from cabstand.operators.conform import align_by_name
 from cabstand.operators.joins import union_all
 from cabstand.schemas import GREEN, YELLOW, Columns, ddl
+from cabstand.session import session_setting, side_by_side
 from cabstand.sources.tables import local_table, materialize, replace_table
 
 _NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
-_FOOTER_THREADS = 8
 # A Parquet file without rows is little more than a footer, so a larger one that yields none is damaged.
 _LARGEST_EMPTY_FILE = 1 << 20
 
@@ -51,8 +49,8 @@ def read_drifting(
         writes[folder if name.startswith("part-") else file].append(file)
 
     groups = defaultdict(list)
-    with _session_setting(spark, _NANOS_AS_LONG, "true"), ThreadPoolExecutor(_FOOTER_THREADS) as pool:
-        for schema, files in zip(pool.map(stored_schema, writes.values()), writes.values()):
+    with session_setting(spark, _NANOS_AS_LONG, "true"):
+        for schema, files in zip(side_by_side(spark, stored_schema, writes.values()), writes.values()):
             groups[schema] += files
     if len(groups) <= 1:
         groups = {next(iter(groups), ddl(columns)): [path]}
@@ -128,13 +126,3 @@ def _empty_files(spark: SparkSession, files: list[str]) -> list[str]:
 def _as_in_metadata(uri: str) -> str:
     """A listed file as the ``_metadata.file_path`` column spells it."""
     return uri.replace(":///", ":/", 1)
-
-
-@contextmanager
-def _session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    earlier = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, earlier)

@@ -11,6 +11,7 @@ that lists the folders now making up the table. Nothing is ever overwritten or d
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from typing import Any
@@ -18,6 +19,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from cabstand.operators.layout import cluster_by
 from cabstand.schemas import Columns, ddl, quoted
 from cabstand.sources.files import Folder, Journal
 from cabstand.sources.tables import local_table
@@ -103,30 +105,36 @@ class PublishedTable:
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the published one. Folders older than a column read it as null."""
-        return self.scan(version).drop(WRITE_COLUMN, *self._derived)
+        return self._open(version or self.current(), hidden=(WRITE_COLUMN, *self._derived))
 
     def scan(self, version: Version | None = None) -> DataFrame:
         """Like :meth:`read`, with the derived partition columns, so that filters on them skip whole folders."""
-        version = version or self.current()
-        if not version.columns:
-            raise FileNotFoundError(f"no table has been published at {self.path}")
-        columns = {**version.columns, WRITE_COLUMN: "string"}
-        if not version.folders:
-            return local_table(self.spark, [], columns)
-        reader = self.spark.read.schema(ddl(columns)).option("basePath", self._data.uri)
-        rows = reader.parquet(*(f"{self._data.uri}/{folder}" for folder in sorted(version.folders)))
-        return rows.selectExpr(*map(quoted, columns))
+        return self._open(version or self.current(), hidden=())
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """The rows brought together by partition, so that they are written as few files of even size."""
+        own_columns = (name for name in self.partition_by if name not in self._derived)
+        return cluster_by(rows, *own_columns, derived=self._derived)
+
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions in which the rows would lie."""
+        values = rows.withColumns(self._derived).selectExpr(*(f"string({name})" for name in self.partition_by))
+        return set(map(tuple, values.distinct().collect()))
+
+    def folders_touched_by(self, rows: DataFrame) -> Version:
+        """The part of the published version that lies in the same partitions as the rows."""
+        current = self.current()
+        return current.where(self.partitions_of(rows).__contains__) if current.folders else current
 
-    def stage(self, rows: DataFrame, rebalance: bool = True) -> Version:
+    def stage(self, rows: DataFrame) -> Version:
         """Write rows into new folders that no reader sees yet.
 
-        Rebalancing gives evenly sized files: small partitions get one, and a hot partition is split over many tasks.
-        Skip it for rows that come straight from the table and so are laid out well already.
+        Each task makes a file for every partition it has rows of, so they should be :meth:`clustered` or come in that
+        order anyway.
         """
         write = f"{WRITE_COLUMN}={uuid.uuid4().hex}"
-        rows = rows.withColumns(self._derived) if self._derived else rows
-        laid_out = rows.hint("rebalance", *self.partition_by) if rebalance else rows
-        laid_out.write.partitionBy(*self.partition_by).parquet(f"{self._data.uri}/{write}")
+        rows = rows.withColumns(self._derived)
+        rows.write.partitionBy(*self.partition_by).parquet(f"{self._data.uri}/{write}")
         return Version(columns=dict(rows.dtypes), folders=frozenset(self._folders_of(write)))
 
     def publish(self, version: Version) -> None:
@@ -139,19 +147,39 @@ class PublishedTable:
         number = self.current().number
         self.publish(replace(self.stage(rows), number=number, note=note))
 
-    def replace_partitions(self, rows: DataFrame, chosen: Callable[[Partition], bool], rebalance: bool = True) -> None:
+    def replace_partitions(self, rows: DataFrame, chosen: Callable[[Partition], bool]) -> None:
         """Swap the chosen partitions for ``rows``; one that gets no rows ends up empty. Others are not rewritten."""
         current = self.current()
-        staged = self.stage(rows, rebalance)
+        staged = self.stage(rows)
         strays = [partition for partition in staged.partitions if not chosen(partition)]
         if strays:
             raise ValueError(f"rows fall outside the partitions being replaced: {strays}")
         self.publish(current.without(current.where(chosen)).plus(staged))
 
+    def compact(self) -> set[Partition]:
+        """Rewrite each partition that several writes have added to as one folder, and return those partitions."""
+        current = self.current()
+        folder_counts = Counter(map(partition_of, current.folders))
+        scattered = current.where(lambda partition: folder_counts[partition] > 1)
+        if scattered.folders:
+            self.publish(current.without(scattered).plus(self.stage(self.clustered(self.read(scattered)))))
+        return scattered.partitions
+
     def unused_folders(self) -> list[str]:
         """Folders that were superseded or never published. They can be expired while no job uses the table."""
         unused = set(self._folders_of(f"{WRITE_COLUMN}=*")) - self.current().folders
         return [f"{self._data.uri}/{folder}" for folder in sorted(unused)]
 
+    def _open(self, version: Version, hidden: tuple[str, ...]) -> DataFrame:
+        if not version.columns:
+            raise FileNotFoundError(f"no table has been published at {self.path}")
+        columns = {**version.columns, WRITE_COLUMN: "string"}
+        if version.folders:
+            reader = self.spark.read.schema(ddl(columns)).option("basePath", self._data.uri)
+            rows = reader.parquet(*(f"{self._data.uri}/{folder}" for folder in sorted(version.folders)))
+        else:
+            rows = local_table(self.spark, [], columns)
+        return rows.selectExpr(*(quoted(name) for name in columns if name not in hidden))
+
     def _folders_of(self, write: str) -> list[str]:
         return self._data.glob("/".join([write, *(f"{name}=*" for name in self.partition_by)]))

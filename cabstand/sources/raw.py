@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.functions.times import month_of
 from cabstand.schemas import GREEN, LOOKUP_COLUMNS, SERVICES, YELLOW, ZONE_REVISION_COLUMNS, Columns, Service
 from cabstand.sources.tables import read_table
 
@@ -74,6 +75,11 @@ class Sources:
         """Only the rows brought by monthly files later than ``month``."""
         return self._where(F.col("file_month") > month, SERVICES)
 
+    def filed_on_time(self) -> Sources:
+        """Only the rows that had arrived when the file of their own pickup month was in."""
+        on_time = ((s, F.col("file_month") <= month_of(f"{s.time_prefix}_pickup_datetime")) for s in SERVICES)
+        return replace(self, filters=(*self.filters, *on_time))
+
     def _where(self, condition: Column, services: tuple[Service, ...]) -> Sources:
         return replace(self, filters=self.filters + tuple((service, condition) for service in services))
 

@@ -9,13 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from cabstand.functions.numbers import amount_total, wide_amount
 from cabstand.functions.times import month_number
 from cabstand.models.dimensions import with_zone_names
-from cabstand.operators.merge import prepare_merge
 from cabstand.sources.published import PublishedTable, Version
 from cabstand.sources.tables import materialize
 from cabstand.streaming.landing import Landing, once_per_batch, rewrite
 
-_WINDOW_KEY = ("window_start", "pickup_borough")
-
 
 class BoroughWindows:
     """Each borough's pickups and revenue in windows of ``steps`` times ``step_minutes``, one starting every step."""
@@ -38,12 +35,13 @@ class BoroughWindows:
         steps = pickups.groupBy(F.window("pickup_datetime", self._step).start.alias("step"), "pickup_borough").agg(
             F.count("*").alias("pickups"), amount_total(wide_amount("total_amount")).alias("revenue")
         )
+        steps = materialize(steps, "demand-steps")
         windows = steps.withColumn("window_start", F.window("step", self._length, self._step).start)
-        return prepare_merge(self.table, _sum_windows(windows), _WINDOW_KEY, _sum_windows).after
-
+        return rewrite(self.table, self.table.folders_touched_by(windows), windows.drop("step"), self._sum_windows)
 
-def _sum_windows(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_WINDOW_KEY).agg(F.sum("pickups").alias("pickups"), amount_total("revenue").alias("revenue"))
+    def _sum_windows(self, parts: DataFrame) -> DataFrame:
+        sums = F.sum("pickups").alias("pickups"), amount_total("revenue").alias("revenue")
+        return self.table.clustered(parts.groupBy("window_start", "pickup_borough").agg(*sums))
 
 
 class BusyPeriods:
@@ -82,7 +80,7 @@ class BusyPeriods:
     def _join_periods(self, pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("location_id").orderBy("first_pickup")
         latest_so_far = F.max("last_pickup").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        return (
+        return self.table.clustered(
             pieces.withColumn("after_gap", F.col("first_pickup") > latest_so_far + F.expr(self._gap))
             .withColumn("period", F.count_if("after_gap").over(in_order))
             .groupBy("location_id", "period")

@@ -8,36 +8,39 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cabstand.models.fact import FACT_COLUMNS, trip_fact
 from cabstand.models.staging import stage_trips, union_services
-from cabstand.models.trips import PREFERENCE, deduplicate_trips, keep_preferred
+from cabstand.models.trips import deduplicate_trips
 from cabstand.operators.conform import enforce_schema
-from cabstand.operators.merge import prepare_merge
-from cabstand.plans.fact_store import FACT_KEY, FactStore
+from cabstand.plans.fact_store import FactStore
 from cabstand.schemas import GREEN, YELLOW
 from cabstand.sources.published import Version
-from cabstand.streaming.landing import Landing, once_per_batch
+from cabstand.streaming.landing import Landing, once_per_batch, rewrite
 
 # The fact shows a missing payment code as 0, which would sort first instead of last against a later record.
 _PAYMENT_AS_SENT = "payment_type_as_sent"
-_STORED_PREFERENCE = tuple(_PAYMENT_AS_SENT if name == "payment_type" else name for name in PREFERENCE)
 
 
 class LiveFact:
     """Always equal to a full build over all rows landed so far, however they fell into batches.
 
-    A new record replaces a stored trip only if deduplication would have preferred it, not because it came later.
+    Each batch is deduplicated together with the stored trips of the months it touches. So a new record replaces a
+    stored one only if a full build would have preferred it, not because it came later.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = FactStore(spark, path)
 
     def start(self, landing: Landing, zones: DataFrame, payment_types: DataFrame) -> StreamingQuery:
+        def fact_of(records: DataFrame) -> DataFrame:
+            as_sent = records.withColumn("payment_type", F.col(_PAYMENT_AS_SENT))
+            fact = trip_fact(deduplicate_trips(as_sent, payment_types, clustered=True), zones)
+            return enforce_schema(fact, {**FACT_COLUMNS, _PAYMENT_AS_SENT: "bigint"})
+
         def upsert(batch: DataFrame) -> Version:
-            trips = deduplicate_trips(batch.withColumn(_PAYMENT_AS_SENT, F.col("payment_type")), payment_types)
-            fact = enforce_schema(trip_fact(trips, zones), {**FACT_COLUMNS, _PAYMENT_AS_SENT: "bigint"})
-            return prepare_merge(self.table, fact, FACT_KEY, lambda rows: keep_preferred(rows, _STORED_PREFERENCE)).after
+            return rewrite(self.table, self.table.folders_touched_by(batch), batch, fact_of)
 
         staged = union_services(stage_trips(landing.trips(GREEN), GREEN), stage_trips(landing.trips(YELLOW), YELLOW))
-        return landing.start(staged.writeStream.foreachBatch(once_per_batch({self.table: upsert})), self.table.path)
+        records = staged.withColumnRenamed("payment_type", _PAYMENT_AS_SENT)
+        return landing.start(records.writeStream.foreachBatch(once_per_batch({self.table: upsert})), self.table.path)
 
     def read(self) -> DataFrame:
         return self.table.read().drop(_PAYMENT_AS_SENT)

@@ -62,7 +62,10 @@ def once_per_batch(updates: Mapping[PublishedTable, Update]) -> Callable[[DataFr
 def rewrite(
     table: PublishedTable, affected: Version, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
 ) -> Version:
-    """The table with its ``affected`` folders replaced by ``combine`` of their rows and the new ones."""
+    """The table with its ``affected`` folders replaced by ``combine`` of the new rows and theirs.
+
+    Only the columns that the new rows have are read back.
+    """
     if affected.folders:
-        rows = rows.unionByName(table.read(affected))
+        rows = rows.union(table.read(affected).selectExpr(*rows.columns))
     return table.current().without(affected).plus(table.stage(combine(rows)))

@@ -36,7 +36,8 @@ class QualityMonitor:
         return self.counts.read().withColumn("failed_share", share("failed_rows", "row_count"))
 
     def _set_aside(self, tested: DataFrame) -> Version:
-        return self.quarantine.current().plus(self.quarantine.stage(tested.where("size(failed_tests) > 0")))
+        failing = self.quarantine.clustered(tested.where("size(failed_tests) > 0"))
+        return self.quarantine.current().plus(self.quarantine.stage(failing))
 
     def _count(self, tested: DataFrame) -> Version:
         counts = tested.groupBy(*FILE).agg(
@@ -53,5 +54,4 @@ def _test_records(records: DataFrame, zones: DataFrame) -> DataFrame:
     for name in ("pulocationid", "dolocationid"):
         listed = zones.selectExpr(f"location_id AS listed_{name}")
         looked_up = looked_up.join(listed, F.expr(f"{name} = listed_{name}"), "left")
-    failed_tests = names_that_hold({name: F.expr(fails) for name, fails in FAILURES.items()})
-    return looked_up.select(*records.columns, failed_tests.alias("failed_tests"))
+    return looked_up.withColumn("failed_tests", names_that_hold(FAILURES)).selectExpr(*records.columns, "failed_tests")

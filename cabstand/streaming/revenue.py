@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cabstand.models.revenue import raw_monthly_revenue
+from cabstand.session import session_setting
 from cabstand.sources.published import PublishedTable
 from cabstand.streaming.landing import Landing
 
+# A query keeps its first number of shuffle partitions for good, and commits a state store for each in every batch.
+_STATE_PARTITIONS = 8
+
 
 class LiveRevenue:
     """The batch job's aggregation, run as a stream.
@@ -22,7 +26,8 @@ class LiveRevenue:
 
     def start(self, landing: Landing) -> StreamingQuery:
         writer = raw_monthly_revenue(landing.records).writeStream.outputMode("complete")
-        return landing.start(writer.foreachBatch(self._publish), self.table.path)
+        with session_setting(landing.spark, "spark.sql.shuffle.partitions", str(_STATE_PARTITIONS)):
+            return landing.start(writer.foreachBatch(self._publish), self.table.path)
 
     def read(self) -> DataFrame:
         return self.table.read()

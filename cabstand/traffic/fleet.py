@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.functions.numbers import floor_div
@@ -12,50 +12,60 @@ from cabstand.traffic.routes import trip_ends
 
 _STAND = ("location_id", "pickup_date", "service_type")
 _WAITS_PER_BLOCK = 6
-_UNLIMITED = 1 << 60
 
+# The state of a queue: its handovers so far, and its supply, which is those plus the vehicles still waiting.
+_NO_VEHICLES = "named_struct('handovers', 0L, 'supply', 0L)"
+_UNLIMITED_VEHICLES = "named_struct('handovers', 0L, 'supply', shiftleft(1L, 60))"
+_AFTER_INSTANT = """(queue, now) -> named_struct(
+    'handovers', least(queue.supply + now.arrivals, queue.handovers + least(now.recent_arrivals, now.departures)),
+    'supply', least(queue.supply + now.arrivals, queue.handovers + now.recent_arrivals))"""
+_AFTER_PIECE = """(queue, piece) -> named_struct(
+    'handovers', least(queue.supply + piece.if_empty.handovers, queue.handovers + piece.if_full.handovers),
+    'supply', least(queue.supply + piece.if_empty.supply, queue.handovers + piece.if_full.supply))"""
 
-def minimum_chains(trips: DataFrame, max_wait: int = 30 * MINUTE) -> DataFrame:
+
+def minimum_chains(trips: DataFrame, max_wait: int = 30 * MINUTE, piece_size: int = 10_000) -> DataFrame:
     """Per service and pickup date, the trips and the true minimum number of chains that hold each exactly once.
 
     A trip may follow one that ended in its pickup zone at most ``max_wait`` microseconds earlier. Every such handover
     saves a chain, and zones do not compete for vehicles, so each zone is a queue of its own. Giving each departure
     the vehicle that has waited longest yields the most handovers.
 
-    A queue is sequential, yet it is run in parallel blocks of time. Each block is run twice: opening with no vehicle
-    and with unlimited ones. Opening with ``w``, each outcome is the smaller of the first plus ``w`` and the second,
-    so a day's few blocks can be chained exactly afterwards.
+    A queue is sequential, yet it is run in pieces of at most ``piece_size`` instants. Each piece is run twice: opening
+    with no vehicle and with unlimited ones. Opening with ``w``, each outcome is the smaller of the first plus ``w``
+    and the second, so the pieces can be chained exactly afterwards.
     """
-    instants = F.array_sort(F.collect_list(F.struct("time", "arrivals", "departures", "recent_arrivals")))
-    blocks = (
+    instants = "sort_array(collect_list(struct(time, arrivals, departures, recent_arrivals))) AS instants"
+    pieces = (
         _queue_events(trips, max_wait)
-        .groupBy("block", *_STAND)
-        .agg(F.sum("departures").alias("trips"), instants.alias("instants"))
-        .withColumns(
-            {
-                "empty": F.aggregate("instants", _queue(F.lit(0), F.lit(0)), _after_instant),
-                "full": F.aggregate("instants", _queue(F.lit(0), F.lit(_UNLIMITED)), _after_instant),
-            }
+        .groupBy("block", *_STAND, F.expr(f"place DIV {piece_size} AS piece"))
+        .agg(F.expr("sum(departures) AS trips"), F.expr(instants))
+        .selectExpr(
+            "*",
+            f"aggregate(instants, {_NO_VEHICLES}, {_AFTER_INSTANT}) AS if_empty",
+            f"aggregate(instants, {_UNLIMITED_VEHICLES}, {_AFTER_INSTANT}) AS if_full",
         )
     )
-    outcomes = F.array_sort(F.collect_list(F.struct("block", "empty", "full")))
-    stands = blocks.groupBy(*_STAND).agg(
-        F.sum("trips").alias("trips"),
-        F.aggregate(outcomes, _queue(F.lit(0), F.lit(0)), _after_block).handovers.alias("handovers"),
-    )
+    outcomes = "sort_array(collect_list(struct(block, piece, if_empty, if_full)))"
+    handovers = f"aggregate({outcomes}, {_NO_VEHICLES}, {_AFTER_PIECE}).handovers AS handovers"
+    stands = pieces.groupBy(*_STAND).agg(F.expr("sum(trips) AS trips"), F.expr(handovers))
     return stands.groupBy("service_type", "pickup_date").agg(
-        F.sum("trips").alias("trips"), F.expr("sum(trips - handovers)").alias("chains")
+        F.expr("sum(trips) AS trips"), F.expr("sum(trips - handovers) AS chains")
     )
 
 
 def _queue_events(trips: DataFrame, max_wait: int) -> DataFrame:
-    """Per queue and instant, the arrivals, the departures, and the arrivals of the last ``max_wait``."""
+    """Per queue and instant, the arrivals, the departures, and the arrivals of the last ``max_wait``.
+
+    Each queue is cut into blocks of time that are sorted in parallel; ``place`` numbers the instants of a block.
+    """
     width = max_wait * _WAITS_PER_BLOCK
     arrives = F.col("direction") == "to"
     # An arrival late in a block is still recent early in the next one.
     last_block = F.when(arrives, floor_div(f"(time + {max_wait})", width)).otherwise(floor_div("time", width))
     in_order = Window.partitionBy("block", *_STAND).orderBy("time")
     expired = F.sum("arrivals").over(in_order.rangeBetween(Window.unboundedPreceding, -max_wait - 1))
+    recent_arrivals = F.sum("arrivals").over(in_order) - F.coalesce(expired, F.lit(0))
     usable = trips.dropna(subset=ROUTE).where("dropoff_datetime > pickup_datetime")
     return (
         trip_ends(usable.withColumn("pickup_date", day_of("pickup_datetime")))
@@ -63,23 +73,6 @@ def _queue_events(trips: DataFrame, max_wait: int) -> DataFrame:
         .withColumn("block", F.explode(F.sequence(floor_div("time", width), last_block)))
         .groupBy("block", *_STAND, "time")
         .agg(F.count_if(arrives).alias("arrivals"), F.count_if(~arrives).alias("departures"))
-        .withColumn("recent_arrivals", F.sum("arrivals").over(in_order) - F.coalesce(expired, F.lit(0)))
+        .withColumns({"recent_arrivals": recent_arrivals, "place": F.row_number().over(in_order)})
         .where(F.col("block") == floor_div("time", width))
     )
-
-
-def _queue(handovers: Column, supply: Column) -> Column:
-    """The state of a queue. ``supply`` counts the vehicles handed over so far plus those still waiting."""
-    return F.struct(handovers.cast("bigint").alias("handovers"), supply.cast("bigint").alias("supply"))
-
-
-def _after_instant(queue: Column, instant: Column) -> Column:
-    supply = F.least(queue.supply + instant.arrivals, queue.handovers + instant.recent_arrivals)
-    return _queue(F.least(queue.handovers + instant.departures, supply), supply)
-
-
-def _after_block(queue: Column, block: Column) -> Column:
-    return _queue(
-        F.least(queue.supply + block.empty.handovers, queue.handovers + block.full.handovers),
-        F.least(queue.supply + block.empty.supply, queue.handovers + block.full.supply),
-    )

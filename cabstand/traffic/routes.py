@@ -26,7 +26,7 @@ def busiest_routes(trips: DataFrame, zones: DataFrame, count: int = 10) -> DataF
         .groupBy("service_type", month_of("pickup_datetime").alias("pickup_month"), *ROUTE)
         .agg(*trips_and_revenue())
     )
-    ranked = top_per_group(monthly, contest, [F.desc("trips"), *map(F.asc, ROUTE)], count, "route_rank")
+    ranked = top_per_group(monthly, contest, ["trips DESC", *ROUTE], count, "route_rank")
     named = with_zone_names(ranked, zones, "pickup", "dropoff")
     return named.select(*contest, "route_rank", *ROUTE, "pickup_zone", "dropoff_zone", "trips", "revenue")
 

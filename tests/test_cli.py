@@ -25,6 +25,30 @@ def test_a_backfill_reaches_the_report_and_failed_tests_set_the_exit_status(spar
     assert main(f"test {target}".split()) == 1
 
 
+def test_late_files_can_be_previewed_then_taken_in_and_queried(spark, tmp_path):
+    target = f"--sources {tmp_path}/raw --warehouse {tmp_path}/warehouse".split()
+    write_tables(tmp_path / "raw", yellow_tripdata=[trip()])
+    assert main(["build", *target]) == 0
+    late = trip(datetime(2019, 1, 2), total_amount=None, file_month=date(2019, 2, 1))
+    write_tables(tmp_path / "raw", yellow_tripdata=[trip(), late])
+    assert main(["test", "--preview", *target]) == 1
+    assert main(["test", *target]) == 0
+    assert main(["refresh", "--files-after", "2019-01", *target]) == 0
+    statement = "SELECT vendor_name, count(*) AS trips FROM fct_trips JOIN dim_vendors USING (vendor_id) GROUP BY 1"
+    assert main(["sql", statement, "--save", f"{tmp_path}/answer", *target]) == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/answer"), "trips") == [(2,)]
+
+
+def test_compaction_lists_the_folders_it_made_redundant(spark, tmp_path, capsys):
+    target = f"--sources {tmp_path}/raw --warehouse {tmp_path}/warehouse".split()
+    for days in ([1], [1, 2]):
+        write_tables(tmp_path / "raw", yellow_tripdata=[trip(datetime(2019, 1, day)) for day in days])
+        assert main(["build", *target]) == 0
+    capsys.readouterr()
+    assert main(["compact", *target]) == 0
+    assert capsys.readouterr().out.count("pickup_month=2019-01-01") == 2
+
+
 def test_stale_sources_set_the_exit_status(sources_of):
     assert main(["fresh", "--sources", sources_of([trip()]).location]) == 1
 

@@ -7,8 +7,9 @@ from cabstand.models.revenue import monthly_revenue
 from cabstand.operators.conform import SchemaMismatchError
 from cabstand.plans.batch_ledger import BatchLoader
 from cabstand.plans.fact_store import FactStore, offer_candidates
+from cabstand.plans.months import touched_months
 from cabstand.plans.report_store import ReportStore
-from cabstand.schemas import GREEN, YELLOW
+from cabstand.schemas import GREEN
 from cabstand.sources.published import partition_of
 from tests.made_up import NOON, trip
 from tests.support import Stopped, assert_equal_frames, rows_of, stopping_at
@@ -76,7 +77,7 @@ def test_backfill_rewrites_only_the_chosen_months(fact, fact_of):
     fact.rebuild(fact_of([trip(), trip(MARCH)], [trip(MARCH, service=GREEN)]))
     before = fact.current().folders
     restated = fact_of([trip(vendorid=2), trip(MARCH, vendorid=3)], [trip(MARCH, service=GREEN, vendorid=4)])
-    fact.backfill(restated, YELLOW, [date(2019, 3, 1)])
+    fact.backfill(restated, [("Yellow", date(2019, 3, 1))])
     assert vendors(fact) == [1, 1, 3]
     assert {partition_of(folder) for folder in before ^ fact.current().folders} == {("Yellow", "2019-03-01")}
 
@@ -114,6 +115,8 @@ def test_report_refresh_redoes_only_touched_months(spark, tmp_path, sources_of):
     report = ReportStore(spark, str(tmp_path / "report"))
     report.rebuild(sources.files_through(date(2019, 3, 1)))
     before = report.current().folders
-    assert report.refresh(sources, sources.files_after(date(2019, 3, 1))) == {("Yellow", date(2019, 1, 1)), ("Yellow", None)}
+    touched = touched_months(sources.files_after(date(2019, 3, 1)))
+    assert touched == {("Yellow", date(2019, 1, 1)), ("Yellow", None)}
+    report.refresh(sources, touched)
     assert {partition_of(folder) for folder in before & report.current().folders} == {("Yellow", "2019-03-01")}
     assert_equal_frames(report.read(), monthly_revenue(fact_rows(sources)))

@@ -5,7 +5,6 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from cabstand.functions import labels, numbers, times
 from cabstand.sources.tables import local_table
@@ -35,7 +34,7 @@ def test_amounts_that_are_no_numbers_become_null(evaluate):
 
 
 def test_an_amount_that_does_not_fit_fails_unless_wide(evaluate):
-    with pytest.raises(PySparkException, match="does not fit"):
+    with pytest.raises(PySparkException, match="NUMERIC_VALUE_OUT_OF_RANGE"):
         evaluate(numbers.amount("x"), "double", [1e15])
     assert evaluate(numbers.wide_amount("x"), "double", [1e20]) == [Decimal(10**20)]
 
@@ -115,5 +114,5 @@ def test_unlisted_codes_have_no_label(evaluate):
 
 
 def test_names_of_true_conditions_keep_their_order(evaluate):
-    names = labels.names_that_hold({"small": F.col("x") < 5, "odd": F.col("x") % 2 == 1})
+    names = labels.names_that_hold({"small": "x < 5", "odd": "x % 2 = 1"})
     assert evaluate(names, "bigint", [1, 7, 8, None]) == [["small", "odd"], ["odd"], [], []]

@@ -7,9 +7,9 @@ from decimal import Decimal
 import pytest
 
 from cabstand.ingest.audits import month_coverage
-from cabstand.ingest.convert import Lake, convert_deliveries, lake_columns
+from cabstand.ingest.convert import Lake, convert_deliveries, lake_columns, plan_conversion
 from cabstand.ingest.deliveries import FILE_COLUMNS, MANIFEST, Inbox
-from cabstand.ingest.load import RawLoader
+from cabstand.ingest.load import RawLoader, expected_ledger
 from cabstand.plans.end_to_end import deliveries_to_report
 from cabstand.plans.revenue_job import run_revenue_job
 from cabstand.schemas import GREEN
@@ -100,6 +100,7 @@ def test_stopped_runs_count_for_nothing_and_reruns_add_nothing(spark, tmp_path,
     assert faults == [(4, 2, "vendorid", "x", bad_line)]
     coverage = month_coverage(Inbox(spark, str(inbox)), loader.ledger()).where("status != 'missing'")
     assert rows_of(coverage) == [("green", date(2019, 1, 1), 1, "loaded", 3, 2, 1)]
+    assert rows_of(expected_ledger(plan_conversion(Inbox(spark, str(inbox))))) == rows_of(loader.ledger())
 
 
 def test_from_deliveries_to_both_reports(spark, tmp_path, inbox, sources_of):

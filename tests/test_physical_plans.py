@@ -8,11 +8,14 @@ import pytest
 from cabstand.cli import named_queries
 from cabstand.functions.times import in_months
 from cabstand.models.fact import fact_rows
-from cabstand.models.revenue import monthly_revenue, report_trips
+from cabstand.models.revenue import monthly_revenue, raw_monthly_revenue, report_trips
 from cabstand.models.trips import clean_trips
 from cabstand.sources.raw import Sources
 from tests.support import assert_equal_frames
 
+# HotSpot only interprets a method of more bytes than this, which makes a scan several times slower.
+LARGEST_COMPILED_METHOD = 8000
+
 
 @pytest.fixture
 def plan_of(capsys):
@@ -28,10 +31,25 @@ def count(operator: str, plan: str) -> int:
 
 
 def test_the_fact_takes_one_shuffle_and_drops_copies_before_it(spark, tables, plan_of):
-    plan = plan_of(fact_rows(Sources(spark, tables)))
+    plan = plan_of(fact_rows(Sources(spark, tables), clustered=False))
     assert (count("Exchange", plan), count("BroadcastHashJoin", plan), count("WindowGroupLimit", plan)) == (1, 3, 2)
 
 
+def test_the_fact_is_arranged_by_month_before_it_gets_its_id_and_labels(spark, tables, plan_of):
+    plan = plan_of(fact_rows(Sources(spark, tables)))
+    shuffled_columns = re.findall(r"^\(\d+\) Exchange\nInput .*", plan, re.MULTILINE)
+    assert len(shuffled_columns) == 2
+    assert not re.search("trip_id|_zone|_description", " ".join(shuffled_columns))
+
+
+@pytest.mark.parametrize("build", [fact_rows, lambda sources: raw_monthly_revenue(sources.records)], ids=["fact", "raw"])
+def test_generated_code_is_small_enough_for_the_jvm_to_compile(spark, tables, capsys, build):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    build(Sources(session, tables)).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < LARGEST_COMPILED_METHOD
+
+
 def test_the_report_adds_one_shuffle_and_hashes_nothing(spark, tables, plan_of):
     plan = plan_of(monthly_revenue(report_trips(Sources(spark, tables))))
     assert count("Exchange", plan) == 2

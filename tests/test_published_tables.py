@@ -35,12 +35,14 @@ def test_merge_updates_inserts_and_rewrites_only_folders_with_a_match(spark, tab
     assert {partition_of(folder) for folder in merge.before.folders & merge.after.folders} == {("b/ c",)}
 
 
-def test_merge_can_combine_matching_rows(spark, table):
-    def add_up(rows):
-        return rows.groupBy("id", "part").agg(F.sum("value").alias("value"))
-
-    table.publish(prepare_merge(table, local_table(spark, [(1, "a", 5), (6, "d", 6)], COLUMNS), ["id"], add_up).after)
-    assert rows_of(table.read()) == [(1, "a", 15), *STORED[1:], (6, "d", 6)]
+def test_compaction_joins_the_folders_of_a_partition_and_changes_no_row(spark, table):
+    added = [(5, "a", 50), (6, None, 60), (7, "d", 70)]
+    before = merge_into(table, local_table(spark, added, COLUMNS), ["id"]).after
+    assert table.compact() == {("a",), (None,)}
+    assert rows_of(table.read()) == STORED + added
+    assert len(table.current().folders) == 4
+    assert {partition_of(folder) for folder in before.folders & table.current().folders} == {("b/ c",), ("d",)}
+    assert table.compact() == set()
 
 
 def test_a_refused_or_failed_merge_leaves_the_table_as_it_was(spark, table):

@@ -11,6 +11,8 @@ from cabstand.quality.echoes import echo_groups
 from cabstand.quality.fares import match_reversals
 from cabstand.quality.freshness import freshness
 from cabstand.quality.plausibility import screen_trips
+from cabstand.quality.profiles import file_volumes
+from cabstand.quality.queries import revenue_restatements
 from cabstand.quality.suite import WAREHOUSE_TESTS
 from cabstand.sources.tables import local_table
 from tests.made_up import trip
@@ -35,13 +37,20 @@ def test_each_kind_of_data_test_finds_exactly_its_violations(spark, tmp_path):
     }
     for test, expected in violations.items():
         assert rows_of(test.violations(tables.get)) == expected
-    results, passed = run_data_tests(list(violations), tables.get, str(tmp_path / "results"))
+    results, passed = run_data_tests(spark, list(violations), tables.get, str(tmp_path / "results"))
     assert not passed
     assert rows_of(results) == sorted(
         (test.model, test.name, test.column, len(found), "fail" if found else "pass") for test, found in violations.items()
     )
 
 
+def test_a_test_that_cannot_run_is_an_error_and_stops_no_other(spark, tmp_path):
+    tests = [NotNull("numbers", "no_such_column"), Unique("numbers", "id")]
+    results, passed = run_data_tests(spark, tests, {"numbers": spark.range(3)}.get, str(tmp_path / "results"))
+    assert not passed
+    assert rows_of(results, "test_name", "violations", "status") == [("not_null", None, "error"), ("unique", 0, "pass")]
+
+
 def test_freshness_thresholds(sources_of):
     newest = datetime(2019, 1, 31, 12)
     ages = {24: "pass", 24.001: "warn", 48: "warn", 49: "error"}
@@ -52,6 +61,26 @@ def test_freshness_thresholds(sources_of):
     ]
 
 
+def test_files_that_are_cut_short_thin_or_doubled_are_flagged(sources_of):
+    days_and_copies = {1: (31, 2), 2: (27, 2), 3: (31, 1), 4: (30, 4), 9: (30, 9)}
+    rows = [
+        trip(datetime(2019, month, day + 1))
+        for month, (days, copies) in days_and_copies.items()
+        for day in range(days)
+        for _ in range(copies)
+    ]
+    rows.append(trip(datetime(2019, 1, 28), file_month=date(2019, 2, 1)))
+    volumes = rows_of(file_volumes(sources_of(rows).records), "file_month", "missing_days", "status")
+    assert [row[1:] for row in volumes] == [(0, "ok"), (1, "gaps"), (0, "drop"), (0, "surge"), (0, "ok")]
+
+
+def test_late_rows_restate_a_month_by_adding_and_by_replacing_trips(spark, sources_of):
+    late = {"file_month": date(2019, 3, 1)}
+    rows = [trip(), trip(minutes=5, total_amount=4.0, **late), trip(vendorid=2, total_amount=1.0, **late), trip(None)]
+    restated = revenue_restatements(spark, sources_of(rows).location)
+    assert rows_of(restated) == [("Yellow", date(2019, 1, 1), 1, 10, 2, 5, -5, -0.5)]
+
+
 def test_no_charge_is_cancelled_twice(sources_of):
     sent = [(10.0, 3), (10.0, 1), (-10.0, 2), (-10.0004, 2), (-10.0, 4), (7.0, 1), (0.0, 1), (-0.0004, 1)]
     records = sources_of([trip(total_amount=total, file_month=date(2019, m, 1), vendorid=None) for total, m in sent]).records

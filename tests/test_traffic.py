@@ -65,7 +65,7 @@ def test_chains_are_the_true_minimum_on_busy_days(trips_of):
         for _ in range(count)
     ]
     trips = trips_of(rows)
-    assert rows_of(minimum_chains(trips)) == fewest_chains(trips)
+    assert rows_of(minimum_chains(trips)) == rows_of(minimum_chains(trips, piece_size=3)) == fewest_chains(trips)
 
 
 def test_chains_are_the_true_minimum_on_odd_rows(spark, tables):
