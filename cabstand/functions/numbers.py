@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from cabstand.schemas import AMOUNT_SUM
 
-WHOLE_NUMBER = r"^-?[0-9]+\z"
-PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
-ANY_NUMBER = r"^ *[+-]?(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]+))? *\z"
+_ANY_NUMBER = r"^ *[+-]?(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]+))? *\z"
 # What nearly every code looks like: '2', or '2.0' after a trip through a floating-point column.
 _USUAL_CODE = r"^[0-9]{1,18}(\.0)?\z"
 # Zero with any exponent, or anything with an exponent so low that expanding it would stall the task.
@@ -53,7 +51,7 @@ def integer_from_text(name: str) -> Column:
     # The last cast starts from text again: the optimizer assumes that a try_cast between numbers never gives null.
     return F.expr(f"""
         CASE WHEN {name} RLIKE r'{_USUAL_CODE}' THEN CAST(substring_index({name}, '.', 1) AS BIGINT)
-             WHEN NOT {name} RLIKE r'{ANY_NUMBER}' THEN NULL
+             WHEN NOT {name} RLIKE r'{_ANY_NUMBER}' THEN NULL
              WHEN {name} RLIKE r'{_VANISHING_NUMBER}' THEN 0L
              ELSE try_cast(string(try_cast({name} AS DECIMAL(19, 0))) AS BIGINT)
         END""")
@@ -61,7 +59,7 @@ def integer_from_text(name: str) -> Column:
 
 def has_fraction(name: str) -> Column:
     """Whether a number written as text is not whole. Decided on its digits, so no precision limit applies."""
-    whole, fraction, exponent = (F.regexp_extract(name, ANY_NUMBER, group) for group in (1, 2, 3))
+    whole, fraction, exponent = (F.regexp_extract(name, _ANY_NUMBER, group) for group in (1, 2, 3))
     significant = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
     return (significant > 0) & (significant - F.length(whole) > F.coalesce(exponent.try_cast("double"), F.lit(0.0)))
 

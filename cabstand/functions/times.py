@@ -17,9 +17,8 @@ SECOND = 1_000_000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 
-TIME_TEXT = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
-
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+_TIME_TEXT = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _MAX_PUSHED_RANGES = 32
 
 
@@ -71,7 +70,12 @@ def time_from_nanos(name: str) -> Column:
 
 def time_from_text(name: str) -> Column:
     """A valid time written exactly ``yyyy-MM-dd HH:mm:ss``; null for any other text."""
-    return F.expr(f"CASE WHEN {name} RLIKE r'{TIME_TEXT}' THEN try_cast({name} AS TIMESTAMP_NTZ) END")
+    return F.expr(time_from_text_sql(name))
+
+
+def time_from_text_sql(text: str) -> str:
+    """:func:`time_from_text` for use inside a larger SQL expression."""
+    return f"CASE WHEN {text} RLIKE r'{_TIME_TEXT}' THEN try_cast({text} AS TIMESTAMP_NTZ) END"
 
 
 def within(name: str, start: date | datetime, end: date | datetime) -> Column:

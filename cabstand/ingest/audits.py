@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabstand.functions.numbers import PLAIN_NUMBER, WHOLE_NUMBER, amount_sum, wide_amount
+from cabstand.functions.numbers import amount_sum, wide_amount
 from cabstand.ingest.deliveries import SCHEDULE, Deliveries, Expected, field_count, fields_of, has_text
 from cabstand.schemas import SERVICES
 from cabstand.sources.lake import Salvage
@@ -44,23 +44,25 @@ def inferred_types(deliveries: Deliveries) -> DataFrame:
     """
     headers, lines = deliveries.open(deliveries.files)
     widths = headers.select("file_id", field_count("header_line").alias("width"))
+    # With every run of digits written as 0, the lines fall into few shapes, and only those are taken apart.
+    shapes = lines.groupBy("file_id", F.regexp_replace("line_text", "[0-9]+", "0").alias("shape")).count()
     value = F.trim("value")
     kind = (
         F.when(value == "", "missing")
-        .when(value.rlike(WHOLE_NUMBER), "whole")
-        .when(value.rlike(PLAIN_NUMBER), "fraction")
+        .when(value.isin("0", "-0"), "whole")
+        .when(value.isin("0.0", "-0.0"), "fraction")
         .otherwise("text")
     )
     counts = (
-        lines.where(has_text("line_text"))
+        shapes.where(has_text("shape"))
         .join(widths, "file_id")
-        .where(field_count("line_text") <= F.col("width"))
-        .select("file_id", F.posexplode(fields_of("line_text")).alias("place", "value"))
+        .where(field_count("shape") <= F.col("width"))
+        .select("file_id", "count", F.posexplode(fields_of("shape")).alias("place", "value"))
         .withColumn("kind", kind)
         .groupBy("file_id", "place")
         .agg(
-            F.count("*").alias("present"),
-            *(F.count_if(F.col("kind") == name).alias(f"{name}_values") for name in ("whole", "fraction", "text")),
+            F.sum("count").alias("present"),
+            *(F.expr(f"sum(IF(kind = '{name}', count, 0)) AS {name}_values") for name in ("whole", "fraction", "text")),
         )
     )
     inferred = (

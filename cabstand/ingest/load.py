@@ -12,7 +12,7 @@ from operator import call
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.functions.times import TIME_TEXT
+from cabstand.functions.times import time_from_text_sql
 from cabstand.ingest.convert import Conversion, Lake, LakeMonth, split_lines
 from cabstand.operators.joins import union_all
 from cabstand.operators.layout import cluster_by
@@ -43,16 +43,15 @@ LEDGER_COLUMNS = {
     "rejected_rows": "bigint",
 }
 
+_SHORT_PLAIN_NUMBERS = r"^(?:(?:-?[0-9]{1,18}+(?:\.[0-9]++)?+)?+(?:,|\z))*+\z"
 _NO_PLAIN_NUMBER = r"NOT text RLIKE r'^ *(-?[0-9]+(\.[0-9]+)?)? *\z'"
 _BEYOND_BIGINT = f"(try_cast(text AS DECIMAL(19, 0)) BETWEEN {-(2**63)} AND {2**63 - 1}) IS NOT TRUE"
 
 # When a field's ``text`` cannot be loaded into a column of each type. Nothing but spaces is a missing value, no fault.
 _FAULT_BY_TYPE = {
     "double": _NO_PLAIN_NUMBER,
-    "bigint": f"{_NO_PLAIN_NUMBER} OR octet_length(trim(text)) > 18 AND {_BEYOND_BIGINT}",
-    "timestamp_ntz": (
-        f"trim(text) != '' AND (NOT trim(text) RLIKE r'{TIME_TEXT}' OR try_cast(text AS TIMESTAMP_NTZ) IS NULL)"
-    ),
+    "bigint": f"{_NO_PLAIN_NUMBER} OR trim(text) != '' AND {_BEYOND_BIGINT}",
+    "timestamp_ntz": f"trim(text) != '' AND {time_from_text_sql('trim(text)')} IS NULL",
 }
 
 
@@ -110,9 +109,10 @@ class RawLoader:
         return local_table(self._spark, ([entry[name] for name in LEDGER_COLUMNS] for entry in entries), LEDGER_COLUMNS)
 
     def _store_trips(self, lake: Lake, service: Service, months: Sequence[LakeMonth]) -> None:
-        good_lines = lake.read(months, service.columns).where(f"NOT array_contains({_faults(service)}, true)")
+        good_lines = lake.read(months, service.columns).where(f"NOT {_is_bad(service)}")
         values = (f"{_converted(name, service)} AS {name}" for name in service.columns)
-        replace_partitions(good_lines.selectExpr("line_id", *values, "file_month"), self._path(service.table), "file_month")
+        trips = good_lines.selectExpr("line_id", *values, "file_month")
+        replace_partitions(trips, self._path(service.table), "file_month")
 
     def _store_rejected(self, lake: Lake, by_service: Mapping[Service, Sequence[LakeMonth]]) -> None:
         rejected = union_all(_rejected_lines(lake, service, months) for service, months in by_service.items())
@@ -143,7 +143,7 @@ def expected_ledger(conversion: Conversion) -> DataFrame:
     for service in SERVICES:
         months = {file_id: month for file_id, month in conversion.months.items() if month.service == service.name}
         lines = split_lines(conversion.lines, months, list(service.columns))
-        rejected = F.expr(f"count_if(array_contains({_faults(service)}, true)) AS rejected_rows")
+        rejected = F.expr(f"count_if({_is_bad(service)}) AS rejected_rows")
         counts.append(lines.groupBy("service", "file_month").agg(rejected))
     converted = local_table(
         conversion.lines.sparkSession,
@@ -172,6 +172,14 @@ def _faults(service: Service) -> str:
     return f"transform(concat({', '.join(per_type)}), bad -> bad IS TRUE)"
 
 
+def _is_bad(service: Service) -> str:
+    """SQL for whether a line has a fault. One match clears an ordinary line; only the others are gone through."""
+    columns = _checked_columns(service)
+    ordinary = [f"concat_ws(',', {', '.join(columns['double'] + columns['bigint'])}) RLIKE r'{_SHORT_PLAIN_NUMBERS}'"]
+    ordinary += [f"{time_from_text_sql(name)} IS NOT NULL" for name in columns["timestamp_ntz"]]
+    return f"IF({' AND '.join(ordinary)}, false, array_contains({_faults(service)}, true))"
+
+
 def _converted(name: str, service: Service) -> str:
     """SQL for a text column without faults as the raw table holds it."""
     value = f"IF(trim({name}) = '', NULL, trim({name}))"
@@ -193,8 +201,8 @@ def _rejected_lines(lake: Lake, service: Service, months: Sequence[LakeMonth]) -
     first_bad = "int(array_position(bad, true))"
     return (
         lake.read(months, names)
+        .where(_is_bad(service))
         .selectExpr(*origin, f"{_faults(service)} AS faults", f"array({', '.join(map(quoted, names))}) AS texts")
-        .where("array_contains(faults, true)")
         .join(layouts, "file_month")
         .selectExpr("*", "transform(places, i -> texts[i]) AS fields", "transform(places, i -> get(faults, i)) AS bad")
         .selectExpr(

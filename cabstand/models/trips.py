@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cabstand.functions.labels import surrogate_key
 from cabstand.functions.times import month_of
 from cabstand.models.staging import CHARGES, staged_trips
-from cabstand.operators.layout import cluster_by
+from cabstand.operators.layout import cluster_by, salt
 from cabstand.operators.ranking import first_per_group
 from cabstand.sources.raw import Sources
 
@@ -83,7 +83,8 @@ def by_month(trips: DataFrame) -> DataFrame:
 
     Do this before adding the id and the labels: they more than double the bytes to shuffle.
     """
-    return cluster_by(trips, "service_type", derived={"month": month_of("pickup_datetime")})
+    derived = {"month": month_of("pickup_datetime"), "salt": salt(trips, *TRIP_KEY)}
+    return cluster_by(trips, "service_type", derived=derived)
 
 
 def describe_trips(trips: DataFrame, payment_types: DataFrame) -> DataFrame:

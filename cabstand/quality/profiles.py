@@ -9,6 +9,7 @@ from cabstand.functions.numbers import has_fraction, integer_from_text, magnitud
 from cabstand.functions.times import month_number, month_of
 from cabstand.operators.ranking import running_totals
 from cabstand.schemas import GREEN, YELLOW
+from cabstand.sources.tables import materialize
 
 FILE = ("service_type", "file_month")
 MEASURES = ("fare_amount", "total_amount", "trip_distance")
@@ -101,7 +102,8 @@ def distribution_drift(records: DataFrame) -> DataFrame:
     )
     roles = "stack(2, file_month, count, 0L, add_months(file_month, 1), 0L, count) AS (file_month, now, before)"
     paired = (
-        counts.selectExpr("service_type", "column_name", "value", roles)
+        materialize(counts, "value-counts")
+        .selectExpr("service_type", "column_name", "value", roles)
         .groupBy(*group, "value")
         .agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
     )

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.functions.times import month_of
-from cabstand.models.fact import fact_rows
+from cabstand.models.dimensions import with_zone_names
+from cabstand.models.fact import trip_fact
+from cabstand.models.staging import staged_trips
+from cabstand.models.trips import clean_trips, deduplicate_trips, trip_id
 from cabstand.sketches import summaries
-from cabstand.sketches.sampling import stratified_sample
+from cabstand.sketches.sampling import StratifiedSample
 from cabstand.sources.files import scratch_folder
 from cabstand.sources.raw import Sources
-from cabstand.sources.tables import replace_table
+from cabstand.sources.tables import materialize, replace_table
 
 
 def approx_distinct_trips_routes(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -31,8 +34,16 @@ def approx_heavy_routes(spark: SparkSession, location: str) -> DataFrame:
 
 def stratified_trip_sample(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Store a weighted 1% sample of whole trips that covers every service, month and borough, and list it."""
-    strata = ("service_type", "pickup_month", "pickup_borough")
-    trips = fact_rows(Sources(spark, location), clustered=False)
-    sample = stratified_sample(trips.withColumn("pickup_month", month_of("pickup_datetime")), strata, "trip_id")
-    stored = replace_table(sample, output or scratch_folder(spark, "trip-sample"))
-    return stored.select("trip_id", *strata, "total_amount", "weight")
+    sources = Sources(spark, location)
+    sample, zones = StratifiedSample(("service_type", "pickup_month", "pickup_borough"), "trip_id"), sources.zones
+
+    def with_strata(rows: DataFrame) -> DataFrame:
+        keyed = rows.select("*", trip_id(), month_of("pickup_datetime").alias("pickup_month"))
+        return with_zone_names(keyed, zones, "pickup")
+
+    # A trip's id and stratum follow from its key, so only the few records that may be drawn are deduplicated in full.
+    quotas = materialize(sample.quotas(with_strata(clean_trips(sources))), "sample-quotas")
+    records = sample.candidates(with_strata(staged_trips(sources)), quotas).drop("pickup_borough", "pickup_zone")
+    drawn = sample.draw(trip_fact(deduplicate_trips(records, sources.payment_types), zones))
+    stored = replace_table(drawn, output or scratch_folder(spark, "trip-sample"))
+    return stored.select("trip_id", *sample.strata, "total_amount", "weight")

@@ -3,41 +3,50 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def stratified_sample(
-    rows: DataFrame, strata: Sequence[str], key: str, one_in: int = 100, bucket_digits: int = 4
-) -> DataFrame:
-    """From each stratum of ``n`` rows the ``ceil(n / one_in)`` with the smallest ``key``, each with its ``weight``.
+@dataclass(frozen=True)
+class StratifiedSample:
+    """From each stratum of ``n`` items the ``ceil(n / one_in)`` with the smallest ``key``, a hexadecimal hash.
 
-    ``key`` must be a unique hexadecimal hash. No stratum is sorted: its rows are counted in buckets of keys, which
-    tells the buckets that lie wholly inside the quota and the one in which it ends. Only these are ranked, each alone.
+    No stratum is sorted. Its keys are counted in buckets, which tells the buckets that lie wholly inside the quota
+    and the one in which it ends. Only the rows in these are kept, and each bucket is ranked alone.
     """
-    # Hashes are spread evenly, so only a small stratum's quota reaches far into the keys. One bucket holds that rest.
-    buckets_in_all = 16**bucket_digits
-    last_bucket = f"{min(2 * buckets_in_all // one_in + 1, buckets_in_all - 1):0{bucket_digits}x}"
-    digits = F.expr(f"least(left({key}, {bucket_digits}), '{last_bucket}') AS _digits")
-    bucketed = rows.withColumn("_bucket", F.struct(*strata, digits))
-    stratum = Window.partitionBy(*(f"_bucket.{name}" for name in strata))
-    buckets = (
-        bucketed.groupBy("_bucket")
-        .count()
-        .withColumns(
-            {
-                "size": F.sum("count").over(stratum),
-                "before": F.sum("count").over(stratum.orderBy("_bucket._digits")) - F.col("count"),
-            }
+
+    strata: Sequence[str]
+    key: str
+    one_in: int = 100
+    bucket_digits: int = 4
+
+    def quotas(self, items: DataFrame) -> DataFrame:
+        """The buckets that the sample reaches, given the strata and the key of every item, once each."""
+        stratum = Window.partitionBy(*(f"_bucket.{name}" for name in self.strata))
+        before = F.sum("count").over(stratum.orderBy("_bucket._digits")) - F.col("count")
+        return (
+            items.groupBy(self._bucket())
+            .count()
+            .withColumns({"size": F.sum("count").over(stratum), "before": before})
+            .withColumn("quota", F.expr(f"(size + {self.one_in - 1}) DIV {self.one_in}"))
+            .where("before < quota")
+            .selectExpr("_bucket", "quota - before AS _room", "size / quota AS weight")
         )
-        .withColumn("quota", F.expr(f"(size + {one_in - 1}) DIV {one_in}"))
-        .where("before < quota")
-        .selectExpr("_bucket", "quota - before AS _room", "size / quota AS weight")
-    )
-    return (
-        bucketed.join(buckets, "_bucket")
-        .withColumn("_place", F.row_number().over(Window.partitionBy("_bucket").orderBy(key)))
-        .where("_place <= _room")
-        .drop("_bucket", "_room", "_place")
-    )
+
+    def candidates(self, rows: DataFrame, quotas: DataFrame) -> DataFrame:
+        """The rows in those buckets, with their ``weight``. An item may still have several rows here."""
+        return rows.select("*", self._bucket()).join(quotas, "_bucket")
+
+    def draw(self, candidates: DataFrame) -> DataFrame:
+        """The sample, from candidates with one row per item."""
+        place = F.row_number().over(Window.partitionBy("_bucket").orderBy(self.key))
+        return candidates.withColumn("_place", place).where("_place <= _room").drop("_bucket", "_room", "_place")
+
+    def _bucket(self) -> Column:
+        """Hashes are spread evenly, so only a small stratum's quota reaches far. One bucket holds all far keys."""
+        buckets = 16**self.bucket_digits
+        last = f"{min(2 * buckets // self.one_in + 1, buckets - 1):0{self.bucket_digits}x}"
+        digits = f"least(left({self.key}, {self.bucket_digits}), '{last}') AS _digits"
+        return F.expr(f"struct({', '.join(self.strata)}, {digits}) AS _bucket")

@@ -4,7 +4,7 @@ from collections import defaultdict
 
 from cabstand.quality.profiles import MEASURES
 from cabstand.sketches.queries import approx_distinct_trips_routes
-from cabstand.sketches.sampling import stratified_sample
+from cabstand.sketches.sampling import StratifiedSample
 from cabstand.sketches.summaries import PERCENTILES, distinct_estimates, distinct_sketches, quantile_estimates
 from cabstand.sources.raw import Sources
 from tests.support import data_folder, rows_of
@@ -54,6 +54,7 @@ def test_quantile_estimates_are_values_close_to_their_rank(spark, tables):
 def test_the_sample_takes_the_smallest_keys_across_buckets(spark):
     rows = spark.range(1001).selectExpr("md5(string(id)) AS key", "IF(id = 0, 'lone', NULL) AS stratum")
     crowd = sorted(key for key, stratum in rows.collect() if stratum is None)
-    sample = rows_of(stratified_sample(rows, ["stratum"], "key", one_in=3, bucket_digits=1), "stratum", "key", "weight")
+    design = StratifiedSample(["stratum"], "key", one_in=3, bucket_digits=1)
+    sample = rows_of(design.draw(design.candidates(rows, design.quotas(rows))), "stratum", "key", "weight")
     assert sample[:-1] == [(None, key, 1000 / 334) for key in crowd[:334]]
     assert sample[-1][::2] == ("lone", 1)
