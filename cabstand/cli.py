@@ -77,7 +77,7 @@ def seed(spark: SparkSession, args: argparse.Namespace) -> None:
 def build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build all models of a target."""
     warehouse = _warehouse(spark, args)
-    warehouse.build(args.full_refresh)
+    warehouse.build(args.full_refresh, args.per_service, datetime.now() if args.ignore_future else None)
     _show(warehouse.inventory())
 
 
@@ -144,7 +144,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a named query; show its first rows, or save them all."""
+    """Run a named query on raw tables or on warehouse:FOLDER; show its first rows, or save them all."""
     _show_or_save(named_queries()[args.name](spark, args.sources), args.save)
 
 
@@ -170,7 +170,10 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("--lookups", metavar="LOCATION", help="if not kept with the sources")
         options.add_argument("--target", default=PRODUCTION)
         options.add_argument("--pickups", nargs=2, type=date.fromisoformat, metavar=("FROM", "BEFORE"))
+        options.add_argument("--whole-amounts", action="store_true", help="round amounts and distances to integers")
     targeted[build].add_argument("--full-refresh", action="store_true", help="rebuild the fact from scratch")
+    targeted[build].add_argument("--per-service", action="store_true", help="load each service from its own mark")
+    targeted[build].add_argument("--ignore-future", action="store_true", help="future pickups do not move the mark")
     targeted[backfill].add_argument("--service", required=True, choices=_SERVICES)
     targeted[backfill].add_argument("--months", required=True, nargs="+", type=_month, metavar="YYYY-MM")
     targeted[refresh].add_argument("--files-after", required=True, type=_month, metavar="YYYY-MM")
@@ -204,7 +207,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     pickups = tuple(args.pickups) if args.pickups else None
-    return Warehouse(spark, Target.named(args.target, args.sources, args.warehouse, pickups, args.lookups))
+    target = Target.named(args.target, args.sources, args.warehouse, pickups, args.lookups, args.whole_amounts)
+    return Warehouse(spark, target)
 
 
 def _show(rows: DataFrame) -> None:

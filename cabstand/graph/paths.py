@@ -17,7 +17,7 @@ _LEG_SCALE = 1 << 28
 
 
 def shortest_paths(links: DataFrame, small_graph_rows: int = SMALL_GRAPH_ROWS) -> DataFrame:
-    """For ``links`` from ``source`` to ``target`` with a positive whole ``length``, the best path between any two nodes.
+    """For ``links`` from ``source`` to ``target`` with a positive whole ``length``, each pair's best path.
 
     Returns ``source``, ``target``, the smallest ``length`` and the fewest ``legs`` that reach it. Unreachable pairs
     have no row.

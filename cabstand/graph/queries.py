@@ -1,4 +1,4 @@
-"""Analyses of the zone graph over the raw tables at ``location``."""
+"""Analyses of the zone graph over the raw tables or the built target at ``location``."""
 
 from __future__ import annotations
 
@@ -20,21 +20,21 @@ MAX_LINK_MINUTES = 180
 
 def zone_flow_rank(spark: SparkSession, location: str) -> DataFrame:
     """Rank the zones by where a vehicle that keeps following passenger flows would spend its trips."""
-    sources = Sources(spark, location)
+    sources = Sources.at(spark, location)
     flows = _flows(sources)
     totals = (
         flows.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, departures, arrivals)")
         .groupBy("node")
         .agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"))
     )
-    scores = pagerank(sources.zones.selectExpr("location_id AS node"), flows)
-    return scores.join(totals, "node", "left").fillna(0).selectExpr("node AS location_id", "departures", "arrivals", "score")
+    scores = pagerank(sources.zones.selectExpr("location_id AS node"), flows).join(totals, "node", "left")
+    return scores.fillna(0).selectExpr("node AS location_id", "departures", "arrivals", "score")
 
 
 def zone_fastest_paths(spark: SparkSession, location: str) -> DataFrame:
     """Complete the zone-to-zone travel times with the fastest connection over routes, each at its median duration."""
     timed = (
-        clean_trips(Sources(spark, location), "dropoff_datetime", "dropoff_location_id")
+        clean_trips(Sources.at(spark, location), "dropoff_datetime", "dropoff_location_id")
         .where("pickup_location_id != dropoff_location_id")
         .select(*ROUTE, trip_duration_minutes())
         .toDF("source", "target", "minutes")
@@ -51,7 +51,7 @@ def zone_fastest_paths(spark: SparkSession, location: str) -> DataFrame:
 
 def zone_communities(spark: SparkSession, location: str) -> DataFrame:
     """Group the zones into service areas that keep most of their traffic inside, at least as well as boroughs do."""
-    sources = Sources(spark, location)
+    sources = Sources.at(spark, location)
     edges = (
         _flows(sources)
         .where("source != target")

@@ -6,7 +6,8 @@ ZONE_FLOW_RANK = f"""
     WITH RECURSIVE flows AS (
         SELECT pickup_location_id AS source, dropoff_location_id AS target, count(*) AS weight
         FROM ({FCT_TRIPS})
-        WHERE source IN (SELECT locationid FROM taxi_zone_lookup) AND target IN (SELECT locationid FROM taxi_zone_lookup)
+        WHERE source IN (SELECT locationid FROM taxi_zone_lookup)
+          AND target IN (SELECT locationid FROM taxi_zone_lookup)
         GROUP BY ALL),
     zones AS (
         SELECT locationid AS location_id, count(*) OVER () AS n,

@@ -120,6 +120,43 @@ def header_drift(deliveries: Deliveries) -> DataFrame:
     )
 
 
+def redelivery_changes(deliveries: Deliveries) -> DataFrame:
+    """For each delivery of a name that came before, how it differs from the delivery of that name just before it.
+
+    Conversion skips a month that it already has, so a corrected file would otherwise go unnoticed. Lines that are not
+    blank are compared as exact text, in any order, each copy counting.
+    """
+    same_name = Window.partitionBy("file_name").orderBy("arrived_at", "file_id")
+    files = deliveries.files.withColumns(
+        {"previous_file_id": F.lag("file_id").over(same_name), "next_file_id": F.lead("file_id").over(same_name)}
+    ).where("previous_file_id IS NOT NULL OR next_file_id IS NOT NULL")
+    headers, lines = deliveries.open(files)
+
+    sides = "stack(2, nvl2(previous_file_id, file_id, NULL), 1, next_file_id, 0) AS (file_id, is_later)"
+    changes = (
+        lines.where(has_text("line_text"))
+        .join(files, "file_id")
+        .selectExpr("line_text", sides)
+        .where("file_id IS NOT NULL")
+        .groupBy("file_id", "line_text")
+        .agg(F.expr("sum(is_later) AS later"), F.expr("sum(1 - is_later) AS earlier"))
+        .groupBy("file_id")
+        .agg(
+            F.expr("sum(least(later, earlier)) AS lines_kept"),
+            F.expr("sum(greatest(later - earlier, 0)) AS lines_added"),
+            F.expr("sum(greatest(earlier - later, 0)) AS lines_removed"),
+        )
+    )
+    header_changed = ~F.col("header_line").eqNullSafe(F.lag("header_line").over(same_name))
+    return (
+        files.join(headers, "file_id", "left")
+        .select("file_id", "file_name", "previous_file_id", header_changed.alias("header_changed"))
+        .where("previous_file_id IS NOT NULL")
+        .join(changes, "file_id", "left")
+        .fillna(0)
+    )
+
+
 def salvage_by_month(salvage: Salvage) -> DataFrame:
     """Per ``file_month=`` folder of a damaged lake, the rows and revenue that were saved.
 

@@ -118,7 +118,8 @@ def plan_conversion(
             taken.add(file.file_name)
             months[file.file_id] = LakeMonth(file.file_name, *wanted[file.file_name], lake_columns(header), file.lines)
         report.append((file.file_id, file.file_name, status, file.lines if status == "converted" else None))
-    return Conversion(local_table(spark, report, _REPORT_COLUMNS), months, lines.where(F.col("file_id").isin([*months])))
+    chosen_lines = lines.where(F.col("file_id").isin([*months]))
+    return Conversion(local_table(spark, report, _REPORT_COLUMNS), months, chosen_lines)
 
 
 def convert_deliveries(deliveries: Deliveries, lake: Lake, schedule: Sequence[Expected] = SCHEDULE) -> DataFrame:

@@ -49,6 +49,11 @@ def csv_header_drift(spark: SparkSession, location: str) -> DataFrame:
     return audits.header_drift(CapturedDeliveries(Sources(spark, location)))
 
 
+def csv_redelivery_changes(spark: SparkSession, location: str) -> DataFrame:
+    """Tell for each file that was delivered again whether it is a plain copy or carries corrections."""
+    return audits.redelivery_changes(CapturedDeliveries(Sources(spark, location)))
+
+
 def lake_type_alignment(spark: SparkSession, location: str) -> DataFrame:
     """Read the lake files with nanosecond times, text times and floating codes into one typed trip table."""
     return read_lake_trips(spark, f"{location}/green_lake_nanos.parquet", f"{location}/yellow_lake_text.parquet")

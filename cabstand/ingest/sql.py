@@ -39,7 +39,8 @@ _HEADER_FIELDS = """
            len(names) AS width
     FROM (SELECT *, string_split(header_line, ',') AS names FROM trip_csv_files)"""
 
-_HEADER_NAMES = f"SELECT file_id, file_name, lower(field) AS name, min(place) AS place FROM ({_HEADER_FIELDS}) GROUP BY ALL"
+_HEADER_NAMES = f"""
+    SELECT file_id, file_name, lower(field) AS name, min(place) AS place FROM ({_HEADER_FIELDS}) GROUP BY ALL"""
 
 _CELLS = f"""
     SELECT line_id, name, place, nullif(trim(fields[place], ' '), '') AS value,
@@ -104,6 +105,23 @@ CSV_TYPE_INFERENCE = rf"""
           FROM ({_HEADER_FIELDS}) h LEFT JOIN ({_LINES}) l ON l.file_id = h.file_id AND len(fields) <= width)
     GROUP BY file_id, place, field"""
 
+_LATER_LINES = f"SELECT file_id, line_text FROM resent JOIN ({_LINES}) USING (file_id)"
+_EARLIER_LINES = f"SELECT r.file_id, line_text FROM resent r JOIN ({_LINES}) l ON l.file_id = previous_file_id"
+
+CSV_REDELIVERY_CHANGES = f"""
+    WITH resent AS (
+        SELECT file_id, file_name, lag(file_id) OVER same_name AS previous_file_id,
+               header_line IS DISTINCT FROM lag(header_line) OVER same_name AS header_changed
+        FROM trip_csv_files WINDOW same_name AS (PARTITION BY file_name ORDER BY arrived_at, file_id)
+        QUALIFY previous_file_id IS NOT NULL),
+    kept AS ({_LATER_LINES} INTERSECT ALL {_EARLIER_LINES}),
+    added AS ({_LATER_LINES} EXCEPT ALL {_EARLIER_LINES}),
+    removed AS ({_EARLIER_LINES} EXCEPT ALL {_LATER_LINES})
+    SELECT *, (SELECT count(*) FROM kept WHERE file_id = resent.file_id) AS lines_kept,
+           (SELECT count(*) FROM added WHERE file_id = resent.file_id) AS lines_added,
+           (SELECT count(*) FROM removed WHERE file_id = resent.file_id) AS lines_removed
+    FROM resent"""
+
 CSV_HEADER_DRIFT = f"""
     WITH expected AS (
         SELECT file_id, file_name, name

@@ -76,7 +76,8 @@ def anomaly_scores(trips: DataFrame, min_peers: int = 20) -> DataFrame:
         own_norms = norms.toDF(f"{name}_peers_{level}", f"{name}_norm_{level}")
         measured = measured.join(own_norms, f"{name}_peers_{level}", "left")
 
-    deviations = {f"{name}_deviation": _deviation(name, [lvl for own, lvl in groups if own == name]) for name in SIGNALS}
+    levels = sorted({level for _, level in groups})
+    deviations = {f"{name}_deviation": _deviation(name, levels) for name in SIGNALS}
     sizes = {name: F.coalesce(F.abs(f"{name}_deviation"), F.lit(0.0)) for name in SIGNALS}
     largest = F.greatest(*(F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in sizes.items()))
     return measured.withColumns(deviations).select(

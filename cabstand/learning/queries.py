@@ -1,4 +1,7 @@
-"""Train and apply the models on the raw tables at ``location``. What they store goes to ``output`` or a scratch path."""
+"""Train and apply the models on the raw tables or the built target at ``location``.
+
+What they store goes to ``output``, by default a scratch path.
+"""
 
 from __future__ import annotations
 
@@ -29,7 +32,7 @@ def fare_estimate_model(
     spark: SparkSession, location: str, output: str | None = None, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """Learn what a trip should cost, and set that beside the charged fare of each trip from ``cutoff`` on."""
-    trips = _fact_columns(Sources(spark, location), "rate_code_id", "fare_amount")
+    trips = _fact_columns(Sources.at(spark, location), "rate_code_id", "fare_amount")
     return FareModel().run_trial(trips, cutoff, output or scratch_folder(spark, "fare-model")).scores
 
 
@@ -37,7 +40,7 @@ def trip_duration_model(
     spark: SparkSession, location: str, output: str | None = None, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """Learn how long a trip takes, and predict at pickup the duration of each trip from ``cutoff`` on."""
-    trips = _fact_columns(Sources(spark, location))
+    trips = _fact_columns(Sources.at(spark, location))
     return DurationModel().run_trial(trips, cutoff, output or scratch_folder(spark, "duration-model")).scores
 
 
@@ -45,7 +48,7 @@ def generous_tip_model(
     spark: SparkSession, location: str, output: str | None = None, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """Learn which card payments bring a generous tip, and give that probability for each one from ``cutoff`` on."""
-    trips = _fact_columns(Sources(spark, location), "rate_code_id", "fare_amount", "tip_amount", "payment_type")
+    trips = _fact_columns(Sources.at(spark, location), "rate_code_id", "fare_amount", "tip_amount", "payment_type")
     return TipModel().run_trial(trips, cutoff, output or scratch_folder(spark, "tip-model")).scores
 
 
@@ -58,7 +61,7 @@ def zone_demand_forecast(
     days: int = 28,
 ) -> DataFrame:
     """Forecast each zone's daily yellow pickups, beside the actual ones, and record the error and the baseline's."""
-    sources, output = Sources(spark, location), output or scratch_folder(spark, "demand-forecast")
+    sources, output = Sources.at(spark, location), output or scratch_folder(spark, "demand-forecast")
     last_day = forecast_from + timedelta(days=days - 1)
     daily = daily_pickups(stage_trips(sources.yellow, YELLOW), sources.zones, history_from, last_day)
     forecast = replace_table(forecast_pickups(daily, forecast_from), f"{output}/forecast")
@@ -70,14 +73,14 @@ def zone_demand_forecast(
 
 def zone_profile_clusters(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Split the busier zones into four groups by their daily rhythm, and store each group's mean profile."""
-    clustered = cluster_profiles(hourly_profiles(clean_trips(Sources(spark, location))))
+    clustered = cluster_profiles(hourly_profiles(clean_trips(Sources.at(spark, location))))
     replace_table(mean_profiles(clustered), output or scratch_folder(spark, "cluster-profiles"))
     return clustered.drop("profile")
 
 
 def trip_anomaly_scores(spark: SparkSession, location: str) -> DataFrame:
     """Score every trip by how unusual its fare, duration and distance are for its route and time."""
-    return anomaly_scores(_fact_columns(Sources(spark, location), "rate_code_id", "fare_amount"))
+    return anomaly_scores(_fact_columns(Sources.at(spark, location), "rate_code_id", "fare_amount"))
 
 
 def _fact_columns(sources: Sources, *further: str) -> DataFrame:

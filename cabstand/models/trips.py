@@ -67,10 +67,12 @@ def keep_preferred(records: DataFrame, preference: Sequence[str] = PREFERENCE) -
 
 
 def clean_trips(sources: Sources, *columns: str) -> DataFrame:
-    """One row per trip, with its key and the given staged columns.
+    """One row per trip, with its key and the given staged columns; from the stored fact if the sources have one.
 
     Tie-breakers after the last wanted column cannot change the answer, so they are neither read nor shuffled.
     """
+    if sources.stored_fact is not None:
+        return sources.stored_fact.selectExpr(*TRIP_KEY, *columns)
     decisive = PREFERENCE[: max((PREFERENCE.index(name) + 1 for name in columns), default=0)]
     records = staged_trips(sources)
     if not decisive:
@@ -108,3 +110,10 @@ def deduplicate_trips(
     """
     trips = keep_preferred(staged, PREFERENCE + extra_columns)
     return describe_trips(by_month(trips) if clustered else trips, payment_types)
+
+
+def whole_trips(sources: Sources) -> DataFrame:
+    """The clean trips with all their columns; from the stored fact if the sources have one."""
+    if sources.stored_fact is not None:
+        return sources.stored_fact.selectExpr(*TRIP_COLUMNS)
+    return deduplicate_trips(staged_trips(sources), sources.payment_types)

@@ -1,7 +1,8 @@
 """Joins and unions.
 
-No join in this library carries a broadcast hint. Spark broadcasts a side only after checking its size against
-``spark.sql.autoBroadcastJoinThreshold``; a larger side is shuffled, and adaptive execution splits its hot keys.
+A join in this library carries a broadcast hint only where the rows of that side were counted first. Elsewhere Spark
+checks a side's size against ``spark.sql.autoBroadcastJoinThreshold``; a larger side is shuffled, and adaptive execution
+splits its hot keys.
 """
 
 from __future__ import annotations

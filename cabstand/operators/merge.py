@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from cabstand.operators.joins import join_null_safe
 from cabstand.sources.published import WRITE_COLUMN, PublishedTable, Version, folder_values
 
+# Some 50 MB of trip ids.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 class DuplicateKeyError(ValueError):
     """A batch holds a key more than once, so the outcome of merging it would be arbitrary."""
@@ -27,11 +30,14 @@ class Merge:
     updated: int
 
 
-def prepare_merge(table: PublishedTable, batch: DataFrame, key: Sequence[str]) -> Merge:
+def prepare_merge(
+    table: PublishedTable, batch: DataFrame, key: Sequence[str], max_broadcast_keys: int = MAX_BROADCAST_KEYS
+) -> Merge:
     """Write what the table will hold once the batch has replaced the rows it matches and added the others.
 
     The key must determine a row's partition. The batch is computed and written once. Matches are found on the key
     columns alone, in the partitions that the batch touches, and only the folders that hold a match are rewritten.
+    With at most ``max_broadcast_keys`` matches these folders are filtered as they are copied; with more, shuffled.
     """
     before = table.current()
     staged = table.stage(batch)
@@ -41,21 +47,24 @@ def prepare_merge(table: PublishedTable, batch: DataFrame, key: Sequence[str]) -
     folder = ", ".join(f"string({name})" for name in (WRITE_COLUMN, *table.partition_by))
     stored_keys = table.scan(candidates).selectExpr(*key, f"array({folder}) AS _folder")
     new_keys = table.read(staged).groupBy(*key).count()
-    per_folder = (
-        join_null_safe(new_keys, stored_keys, key, "left").groupBy("_folder").agg(F.count("*"), F.max("count")).collect()
-    )
+    located = join_null_safe(new_keys, stored_keys, key, "left")
+    per_folder = located.groupBy("_folder").agg(F.count("*"), F.max("count")).collect()
     if any(copies > 1 for _, _, copies in per_folder):
         raise DuplicateKeyError(f"the batch holds a {', '.join(key)} more than once")
     matches = {tuple(values): keys for values, keys, _ in per_folder if values is not None}
     inserted = sum(keys for values, keys, _ in per_folder if values is None)
-
-    after = both
-    if matches:
-        stale = candidates.only(name for name in candidates.folders if folder_values(name) in matches)
-        restated = table.read(staged.overlapping(stale)).select(*key)
-        survivors = join_null_safe(table.read(stale), restated, key, "left_anti")
-        after = both.without(stale).plus(table.stage(table.clustered(survivors)))
-    return Merge(before, staged, after, inserted, sum(matches.values()))
+    updated = sum(matches.values())
+    if not updated:
+        return Merge(before, staged, both, inserted, updated)
+
+    stale = candidates.only(name for name in candidates.folders if folder_values(name) in matches)
+    stored, restated = table.read(stale), table.read(staged.overlapping(stale)).select(*key)
+    if updated <= max_broadcast_keys:
+        replaced = join_null_safe(stored.select(*key), restated, key, "left_semi")
+        survivors = join_null_safe(stored, F.broadcast(replaced), key, "left_anti")
+    else:
+        survivors = table.clustered(join_null_safe(stored, restated, key, "left_anti"))
+    return Merge(before, staged, both.without(stale).plus(table.stage(survivors)), inserted, updated)
 
 
 def merge_into(table: PublishedTable, batch: DataFrame, key: Sequence[str]) -> Merge:

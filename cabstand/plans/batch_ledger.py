@@ -49,7 +49,8 @@ class BatchLoader:
 
     def ledger(self) -> DataFrame:
         """One row per finished batch: the trips it inserted and updated, and the table's size and revenue after it."""
-        entries = ({**entry, "table_revenue": Decimal(entry["table_revenue"])} for entry in _entries(self._fact.current()))
+        recorded = _entries(self._fact.current())
+        entries = ({**entry, "table_revenue": Decimal(entry["table_revenue"])} for entry in recorded)
         return local_table(self._fact.spark, ([entry[n] for n in LEDGER_COLUMNS] for entry in entries), LEDGER_COLUMNS)
 
     def _totals(self, merge: Merge) -> tuple[int, Decimal]:

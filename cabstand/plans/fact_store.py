@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection, Mapping
+from datetime import datetime
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,18 +57,24 @@ class FactStore(PublishedTable):
         return merge_into(self, enforce_schema(batch, columns), FACT_KEY)
 
     def load_newer(
-        self, fact: DataFrame, columns: Columns = FACT_COLUMNS, per_service: bool = False, full_refresh: bool = False
+        self,
+        fact: DataFrame,
+        columns: Columns = FACT_COLUMNS,
+        per_service: bool = False,
+        full_refresh: bool = False,
+        now: datetime | None = None,
     ) -> None:
         """The routine run: create the table if there is none, else merge the trips picked up after its newest pickup.
 
         The mark reaches the scan behind ``fact`` as a literal, so history is not read again. The price is that late
         trips are never taken; :meth:`backfill` mends that. With one mark over both services, a service delivered
-        later than the other is skipped as well; ``per_service`` gives each its own.
+        later than the other is skipped as well; ``per_service`` gives each its own. One wrong clock far in the
+        future stops all further loading, unless ``now`` is given: pickups after it do not move the mark.
         """
         if full_refresh or not self.current().number:
             self.rebuild(fact, columns)
         else:
-            self.merge(enforce_schema(fact, columns).where(self._after_marks(per_service)), columns)
+            self.merge(enforce_schema(fact, columns).where(self._after_marks(per_service, now)), columns)
 
     def backfill(self, fact: DataFrame, months: Collection[ServiceMonth]) -> None:
         """Rebuild the given services and pickup months from ``fact``. No other partition is read or written.
@@ -102,16 +110,23 @@ class FactStore(PublishedTable):
             self.replace_partitions(renamed, affected.__contains__)
         return changes.drop("service_type", "pickup_datetime")
 
-    def newest_pickups(self) -> dict[str, str]:
-        """The greatest stored pickup time of each service that has one. Reads only each service's last month."""
+    def newest_pickups(self, until: datetime | None = None) -> dict[str, str]:
+        """The greatest stored pickup time up to ``until`` of each service that has one.
+
+        Reads only the month of ``until`` and each service's last month before it.
+        """
         version = self.current()
+        open_month = [until.year, until.month, 1] if until else [math.inf]
         dated = sorted((partition for partition in version.partitions if partition[1]), key=_month_order)
-        last_months = set(dict(dated).items())
-        rows = self.read(version.where(last_months.__contains__))
+        last_closed = dict(partition for partition in dated if _month_order(partition) < open_month)
+        wanted = {*last_closed.items(), *(partition for partition in dated if _month_order(partition) == open_month)}
+        rows = self.read(version.where(wanted.__contains__))
+        if until:
+            rows = rows.where(F.col("pickup_datetime") <= wall_clock(until))
         return dict(rows.groupBy("service_type").agg(F.max("pickup_datetime").cast("string")).collect())
 
-    def _after_marks(self, per_service: bool) -> Column:
-        marks = {label: wall_clock(time) for label, time in self.newest_pickups().items()}
+    def _after_marks(self, per_service: bool, now: datetime | None) -> Column:
+        marks = {label: wall_clock(time) for label, time in self.newest_pickups(now).items()}
         pickup = F.col("pickup_datetime")
         if not per_service:
             return pickup > F.array_max(F.array(*marks.values())) if marks else F.lit(False)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.models.revenue import raw_monthly_revenue
 from cabstand.sources.lake import read_lake_trips
+from cabstand.sources.tables import replace_table
 
 
 def run_revenue_job(
@@ -22,10 +23,8 @@ def run_revenue_job(
     for source in (green_input, yellow_input):
         if _contains(output, source) or _contains(source, output):
             raise ValueError(f"the output {output} overlaps the input {source}")
-    storage = storage or {}
     report = raw_monthly_revenue(read_lake_trips(spark, green_input, yellow_input, storage))
-    report.write.options(**storage).mode("overwrite").parquet(output)
-    return spark.read.options(**storage).schema(report.schema).parquet(output)
+    return replace_table(report, output, storage=storage)
 
 
 def _contains(folder: str, path: str) -> bool:

@@ -26,7 +26,8 @@ _MODELS = {
 }
 
 BUILD_ALL_MODELS = " UNION ALL ".join(
-    f"SELECT '{name}' AS model_name, '{kind}' AS stored_as, {columns} AS column_count, count(*) AS row_count FROM ({rows})"
+    f"SELECT '{name}' AS model_name, '{kind}' AS stored_as, {columns} AS column_count,"
+    f" count(*) AS row_count FROM ({rows})"
     for name, (kind, columns, rows) in _MODELS.items()
 )
 
@@ -54,7 +55,9 @@ _DATA_TESTS = (
     ("unique_combination", "monthly_zone_revenue", "pickup_zone,revenue_month,service_type"),
 )
 
-DATA_TEST_SUITE = f"WITH {', '.join(f'{name} AS ({model[2]})' for name, model in _MODELS.items())} " + " UNION ALL ".join(
+_ALL_MODELS = ", ".join(f"{name} AS ({model[2]})" for name, model in _MODELS.items())
+
+DATA_TEST_SUITE = f"WITH {_ALL_MODELS} " + " UNION ALL ".join(
     f"""SELECT '{model}' AS model_name, '{test}' AS test_name, '{column}' AS column_name, count(*) AS violations,
                IF(violations = 0, 'pass', 'fail') AS status
         FROM ({_VIOLATIONS[test].format(model=model, column=column)})"""

@@ -4,28 +4,28 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
-from datetime import date
+from dataclasses import asdict, dataclass
+from datetime import date, datetime
 from functools import partial
 from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabstand.functions.times import within
 from cabstand.models.dimensions import vendor_dimension, zone_dimension
 from cabstand.models.fact import fact_rows, trip_fact
 from cabstand.models.revenue import monthly_revenue
 from cabstand.models.staging import stage_trips, union_services
 from cabstand.models.trips import deduplicate_trips
 from cabstand.plans.fact_store import FactStore
-from cabstand.plans.months import ServiceMonth
+from cabstand.plans.months import ServiceMonth, in_service_months
 from cabstand.quality.data_tests import SuiteResult, run_data_tests
 from cabstand.quality.suite import WAREHOUSE_TESTS
 from cabstand.schemas import GREEN, LOOKUP_COLUMNS, SERVICES, YELLOW
 from cabstand.session import JOB_ERRORS, side_by_side
-from cabstand.sources.raw import Sources
-from cabstand.sources.tables import local_table, materialize, replace_table
+from cabstand.sources.files import Journal
+from cabstand.sources.raw import BUILD_LOG, FACT_TABLE, Sources
+from cabstand.sources.tables import local_table, materialize, refresh_table, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -45,17 +45,24 @@ class Target:
     output: str
     pickups: tuple[date, date] | None = None
     lookups: str | None = None
+    whole_amounts: bool = False
 
     @classmethod
     def named(
-        cls, name: str, sources: str, root: str, pickups: tuple[date, date] | None = None, lookups: str | None = None
+        cls,
+        name: str,
+        sources: str,
+        root: str,
+        pickups: tuple[date, date] | None = None,
+        lookups: str | None = None,
+        whole_amounts: bool = False,
     ) -> Target:
         """A target that writes to ``root/NAME``. ``{target}`` in ``sources`` stands for its name.
 
         The development target keeps one month of pickups unless told otherwise; the others keep all.
         """
         pickups = pickups or (DEVELOPMENT_PICKUPS if name == DEVELOPMENT else None)
-        return cls(name, sources.replace("{target}", name), f"{root}/{name}", pickups, lookups)
+        return cls(name, sources.replace("{target}", name), f"{root}/{name}", pickups, lookups, whole_amounts)
 
     def view_name(self, model: str) -> str:
         return model if self.name == PRODUCTION else f"{self.name}_{model}"
@@ -82,13 +89,11 @@ TRIPS = Model(
     partial(deduplicate_trips, clustered=True),
     costly=True,
 )
-FACT = Model("fct_trips", "incremental", (TRIPS.name, ZONES.name), trip_fact)
-MARTS = (
-    Model("dim_vendors", "table", (FACT.name,), vendor_dimension, costly=True),
-    Model("monthly_zone_revenue", "table", (FACT.name,), monthly_revenue, costly=True),
-)
+FACT = Model(FACT_TABLE, "incremental", (TRIPS.name, ZONES.name), trip_fact)
+VENDORS = Model("dim_vendors", "table", (FACT.name,), vendor_dimension, costly=True)
+REPORT = Model("monthly_zone_revenue", "table", (FACT.name,), monthly_revenue, costly=True)
 
-LAYERS = ((*LOOKUPS, *STAGING), (UNIONED, ZONES), (TRIPS,), (FACT,), MARTS)
+LAYERS = ((*LOOKUPS, *STAGING), (UNIONED, ZONES), (TRIPS,), (FACT,), (VENDORS, REPORT))
 """The build order. A model reads only from earlier layers, so those of one layer are built side by side."""
 
 MODELS = {model.name: model for model in chain.from_iterable(LAYERS)}
@@ -109,18 +114,19 @@ class Warehouse:
     def __init__(self, spark: SparkSession, target: Target):
         self._spark = spark
         self.target = target
-        self.sources = Sources(spark, target.sources, target.lookups)
+        sources = Sources(spark, target.sources, target.lookups, target.whole_amounts)
+        self.sources = sources.picked_up(*target.pickups) if target.pickups else sources
         self.fact = FactStore(spark, self._path(FACT.name))
+        self._log = Journal(spark, self._path(BUILD_LOG))
         self._built: dict[str, DataFrame] = {}
 
-    def build(self, full_refresh: bool = False) -> None:
+    def build(self, full_refresh: bool = False, per_service: bool = False, now: datetime | None = None) -> None:
         """Load the lookups, then build every model. Each step can be repeated, so a rerun completes a stopped build.
 
-        The fact takes only trips newer than those it holds, unless ``full_refresh`` is set. A failure stops just the
-        models downstream of it; :class:`BuildError` is raised at the end.
+        The fact takes only trips newer than those it holds; see :meth:`FactStore.load_newer` for the arguments. A
+        failure stops just the models downstream of it; :class:`BuildError` is raised at the end.
         """
-        self._built.clear()
-        self._run(LAYERS, partial(self._store, full_refresh=full_refresh))
+        self._run_and_log(LAYERS, partial(self._store, full_refresh=full_refresh, per_service=per_service, now=now))
 
     def preview(self) -> None:
         """Compute what a full refresh would give, without touching a stored model.
@@ -132,14 +138,22 @@ class Warehouse:
         def compute(model: Model) -> DataFrame:
             return materialize(self._define(model), model.name) if model.costly else self._define(model)
 
-        self._built.clear()
         self._run(LAYERS, compute)
 
     def backfill(self, months: Collection[ServiceMonth]) -> None:
-        """Rebuild some services and pickup months of the fact from the raw tables, then the models that read it."""
-        self.fact.backfill(self._in_scope(fact_rows(self.sources)), months)
-        self._built.clear()
-        self._run([MARTS], self._store)
+        """Rebuild some services and pickup months of the fact from the raw tables, then the models that read it.
+
+        Of the report only those months are recomputed, unless a stopped run has left it behind the fact.
+        """
+
+        def patched_report(fact: DataFrame) -> DataFrame:
+            kept = self.table(REPORT.name).where(~in_service_months("revenue_month", months).eqNullSafe(True))
+            return kept.unionByName(monthly_revenue(fact.where(in_service_months("pickup_datetime", months))))
+
+        _, last_run = self._log.latest()
+        in_step = REPORT.name in last_run.get("built", ()) and last_run["fact_version"] == self.fact.current().number
+        self.fact.backfill(fact_rows(self.sources), months)
+        self._run_and_log([(VENDORS, REPORT._replace(define=patched_report) if in_step else REPORT)], self._store)
 
     def table(self, name: str) -> DataFrame:
         """A raw table, lookup or model by name, also in a later session than the one that built it."""
@@ -172,7 +186,17 @@ class Warehouse:
         """Run the declared data tests on the models and keep their results beside them."""
         return run_data_tests(self._spark, WAREHOUSE_TESTS, self.table, self._path("data_test_results"))
 
+    def _run_and_log(self, layers: Collection[Collection[Model]], make: Callable[[Model], DataFrame]) -> None:
+        """Record the target's settings before the run, and after it the models built and the version of the fact."""
+        settings = {**asdict(self.target), "pickups": [str(day) for day in self.target.pickups or ()]}
+        self._log.append(settings)
+        try:
+            self._run(layers, make)
+        finally:
+            self._log.append({**settings, "built": sorted(self._built), "fact_version": self.fact.current().number})
+
     def _run(self, layers: Collection[Collection[Model]], make: Callable[[Model], DataFrame]) -> None:
+        self._built.clear()
         failed: dict[str, Exception] = {}
         skipped: list[str] = []
 
@@ -190,24 +214,22 @@ class Warehouse:
         if failed:
             raise BuildError(failed, skipped) from next(iter(failed.values()))
 
-    def _store(self, model: Model, full_refresh: bool = False) -> DataFrame:
+    def _store(self, model: Model, **loading) -> DataFrame:
         rows = self._define(model)
         if model.stored_as == "view":
             rows.createOrReplaceTempView(self.target.view_name(model.name))
             return rows
         if model is FACT:
-            self.fact.load_newer(rows, full_refresh=full_refresh)
+            self.fact.load_newer(rows, **loading)
             return self.fact.read()
-        return replace_table(rows, self._path(model.name))
+        # Only the build itself reads the two large tables, so they are not worth writing twice.
+        store = replace_table if model in (UNIONED, TRIPS) else refresh_table
+        return store(rows, self._path(model.name))
 
     def _define(self, model: Model) -> DataFrame:
         if model in LOOKUPS:
             return self.sources.lookup(model.name)
-        rows = model.define(*map(self.table, model.reads))
-        return self._in_scope(rows) if model in STAGING else rows
-
-    def _in_scope(self, trips: DataFrame) -> DataFrame:
-        return trips.where(within("pickup_datetime", *self.target.pickups)) if self.target.pickups else trips
+        return model.define(*map(self.table, model.reads))
 
     def _path(self, name: str) -> str:
         return f"{self.target.output}/{name}"

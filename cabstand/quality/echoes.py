@@ -31,7 +31,9 @@ def echo_groups(trips: DataFrame, tolerance: int = 5 * SECOND) -> DataFrame:
         .join(components, "run", "left")
         .withColumn("component", F.coalesce("component", "run"))
     )
-    groups = runs.groupBy("component").agg(F.min_by("run", "start").alias("group_id"), F.sum("trips").alias("group_size"))
+    groups = runs.groupBy("component").agg(
+        F.min_by("run", "start").alias("group_id"), F.sum("trips").alias("group_size")
+    )
     grouped_runs = runs.select("run", "component").join(groups.where("group_size > 1"), "component")
     return candidates.join(grouped_runs, "run").select("trip_id", "group_id", "group_size")
 
@@ -57,7 +59,8 @@ def _runs(trips: DataFrame, tolerance: int) -> DataFrame:
         .withColumns({"candidate": close_behind | close_ahead | at_block_edge, "continues_run": continues_run})
         .where("candidate")
         .select("*", trip_id())
-        .select("trip_id", *_SAME_RIDE, "start", "end", F.last(run_opener, ignorenulls=True).over(in_order).alias("run"))
+        .withColumn("run", F.last(run_opener, ignorenulls=True).over(in_order))
+        .select("trip_id", *_SAME_RIDE, "start", "end", "run")
     )
 
 

@@ -35,7 +35,11 @@ def audit_totals(records: DataFrame) -> DataFrame:
         records.withColumns({name: wide_amount(name) for name in (*ITEMS, "total_amount")})
         .withColumn("gap", gap.cast(AMOUNT_SUM))
         .groupBy("service_type", F.col("vendorid").alias("vendor_id"), "file_month", verdict.alias("verdict"))
-        .agg(F.count("*").alias("row_count"), amount_sum("gap").alias("net_gap"), F.max(F.abs("gap")).alias("largest_gap"))
+        .agg(
+            F.count("*").alias("row_count"),
+            amount_sum("gap").alias("net_gap"),
+            F.max(F.abs("gap")).alias("largest_gap"),
+        )
     )
 
 
@@ -67,7 +71,10 @@ def match_reversals(records: DataFrame) -> DataFrame:
     )
     match = F.array_min(F.filter("charge_ranges", lambda charge: charge.last_charge >= F.col("reversal_number")))
     return explode_range(ranges, "first_reversal", "last_reversal", "reversal_number").select(
-        *_SAME_CHARGE, "reversal_number", F.col("file_month").alias("reversal_month"), match.file_month.alias("charge_month")
+        *_SAME_CHARGE,
+        "reversal_number",
+        F.col("file_month").alias("reversal_month"),
+        match.file_month.alias("charge_month"),
     )
 
 

@@ -35,7 +35,7 @@ def freshness(
 
 
 def _newest_pickups(raw: DataFrame, service: Service, check_times: Sequence[datetime]) -> DataFrame:
-    per_file = raw.withColumnsRenamed(service.time_names).groupBy("file_month").agg(F.max("pickup_datetime").alias("at"))
+    per_file = raw.groupBy("file_month").agg(F.max(service.pickup_time).alias("at"))
     checks = (
         F.struct(
             wall_clock(time).alias("checked_at"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.labels import names_that_hold
+from cabstand.sources.tables import replace_table
 
 RULES = {
     "pickup_time": "pickup_datetime IS NULL OR year(pickup_datetime) NOT BETWEEN 2019 AND 2020",
@@ -33,8 +34,7 @@ def screen_trips(trips: DataFrame, output: str, rules: dict[str, str] = RULES) -
     """Write each trip to the table ``output/verdict=plausible`` or ``output/verdict=quarantined``, in one pass."""
     judged = trips.withColumn("reasons", names_that_hold(rules))
     judged = judged.withColumn("verdict", F.expr("IF(size(reasons) = 0, 'plausible', 'quarantined')"))
-    judged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("verdict").parquet(output)
-    stored = trips.sparkSession.read.schema(judged.schema).parquet(output)
+    stored = replace_table(judged, output, "verdict")
     return Screening(
         plausible=stored.where("verdict = 'plausible'").drop("verdict", "reasons"),
         quarantined=stored.where("verdict = 'quarantined'").drop("verdict"),

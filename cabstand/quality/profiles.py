@@ -28,7 +28,8 @@ def column_profile(records: DataFrame) -> DataFrame:
         f"'{name}', double({name}), {name}" if kind == "bigint" else f"'{name}', nanvl({name}, NULL), bigint(NULL)"
         for name, kind in _NUMERIC_IN_BOTH.items()
     )
-    values = records.selectExpr(*FILE, f"stack({len(_NUMERIC_IN_BOTH)}, {', '.join(slots)}) AS (column_name, value, id)")
+    one_row_per_column = f"stack({len(_NUMERIC_IN_BOTH)}, {', '.join(slots)}) AS (column_name, value, id)"
+    values = records.selectExpr(*FILE, one_row_per_column)
     kinds = {"null_count": "value IS NULL", "zero_count": "value = 0", "negative_count": "value < 0"}
     return (
         values.groupBy(*values.columns)

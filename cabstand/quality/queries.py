@@ -1,4 +1,4 @@
-"""Checks, reconciliations and profiles over the raw tables at ``location``."""
+"""Checks, reconciliations and profiles over the raw tables or the built target at ``location``."""
 
 from __future__ import annotations
 
@@ -8,8 +8,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.models.revenue import monthly_revenue, report_trips
-from cabstand.models.staging import staged_trips
-from cabstand.models.trips import clean_trips, deduplicate_trips
+from cabstand.models.staging import CHARGES, staged_trips
+from cabstand.models.trips import clean_trips, whole_trips
 from cabstand.quality import fares, findings, profiles, reconciliation
 from cabstand.quality.echoes import echo_groups
 from cabstand.quality.freshness import freshness
@@ -22,109 +22,118 @@ CHECK_TIMES = (datetime(2019, 7, 1, 12), datetime(2019, 7, 2, 12), datetime(2019
 
 def source_freshness(spark: SparkSession, location: str, check_times: Sequence[datetime] = CHECK_TIMES) -> DataFrame:
     """Tell whether each raw table was fresh at the check times: a warning after 24 hours, an error after 48."""
-    return freshness(Sources(spark, location), check_times)
+    return freshness(Sources.at(spark, location), check_times)
 
 
 def check_not_null_rows(spark: SparkSession, location: str) -> DataFrame:
     """List the clean trips that lack a required value."""
-    return findings.missing_values(clean_trips(Sources(spark, location), "total_amount"))
+    return findings.missing_values(clean_trips(Sources.at(spark, location), "total_amount"))
 
 
 def check_unique_trip_keys(spark: SparkSession, location: str) -> DataFrame:
     """List the trip keys that occur more than once before deduplication, telling copies from conflicts."""
-    return findings.repeated_trip_keys(staged_trips(Sources(spark, location)))
+    return findings.repeated_trip_keys(staged_trips(Sources.at(spark, location)))
 
 
 def check_accepted_codes(spark: SparkSession, location: str) -> DataFrame:
     """List the values in the staged trips that are outside the documented code lists."""
-    sources = Sources(spark, location)
+    sources = Sources.at(spark, location)
     return findings.unlisted_codes(staged_trips(sources), sources.payment_types)
 
 
 def check_zone_relationships(spark: SparkSession, location: str) -> DataFrame:
     """List the clean trips that point to a zone missing from the zone dimension."""
-    sources = Sources(spark, location)
+    sources = Sources.at(spark, location)
     return findings.orphan_zones(clean_trips(sources, "dropoff_location_id"), sources.zones)
 
 
 def check_report_grain(spark: SparkSession, location: str) -> DataFrame:
     """List the zone, month and service combinations that the revenue report shows more than once."""
-    sources = Sources(spark, location)
+    sources = Sources.at(spark, location)
     return findings.repeated_report_rows(clean_trips(sources), sources.zones)
 
 
 def layer_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """Account for every raw row and dollar: dropped for no vendor, removed as a repeat, or kept."""
-    sources = Sources(spark, location)
+    sources = Sources.at(spark, location).raw_only
     return reconciliation.reconcile_layers(sources.records, clean_trips(sources, "total_amount"))
 
 
 def revenue_reports_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """Show where the raw revenue by zone id and the clean revenue by zone name disagree."""
-    sources = Sources(spark, location)
+    sources = Sources.at(spark, location)
     return reconciliation.reconcile_reports(sources.records, monthly_revenue(report_trips(sources)), sources.zones)
 
 
 def revenue_restatements(spark: SparkSession, location: str) -> DataFrame:
     """Show how far each month's revenue moved after its own file was in, to tell when a month can be closed."""
-    sources = Sources(spark, location)
+    sources = Sources.at(spark, location).raw_only
     first, final = (clean_trips(seen, "total_amount") for seen in (sources.filed_on_time(), sources))
     return reconciliation.restatements(first, final)
 
 
+def incremental_mark_losses(spark: SparkSession, location: str) -> DataFrame:
+    """Count per monthly file the trips that a load of newer pickups only would lose, to choose a loading policy."""
+    return reconciliation.mark_losses(Sources.at(spark, location).records)
+
+
+def revenue_rounding_impact(spark: SparkSession, location: str) -> DataFrame:
+    """Show how far each charge's monthly revenue is off in a warehouse that stores amounts without decimals."""
+    return reconciliation.rounding_impact(clean_trips(Sources.at(spark, location), *CHARGES))
+
+
 def fare_total_audit(spark: SparkSession, location: str) -> DataFrame:
     """Check per vendor and file whether the charged totals equal the sum of their items."""
-    return fares.audit_totals(Sources(spark, location).records)
+    return fares.audit_totals(Sources.at(spark, location).records)
 
 
 def fare_reversal_matching(spark: SparkSession, location: str) -> DataFrame:
     """Pair each reversal with the charge it cancels, one to one, and expose those that have none."""
-    return fares.match_reversals(Sources(spark, location).records)
+    return fares.match_reversals(Sources.at(spark, location).records)
 
 
 def fare_outliers_by_route(spark: SparkSession, location: str) -> DataFrame:
     """List the trips whose fare lies far outside the usual range of their route."""
-    return fares.route_outliers(clean_trips(Sources(spark, location), "dropoff_location_id", "fare_amount"))
+    return fares.route_outliers(clean_trips(Sources.at(spark, location), "dropoff_location_id", "fare_amount"))
 
 
 def trip_plausibility_quarantine(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Store the plausible trips and a quarantine of the others; list the latter with every rule they break."""
-    sources = Sources(spark, location)
-    trips = deduplicate_trips(staged_trips(sources), sources.payment_types)
+    trips = whole_trips(Sources.at(spark, location))
     screening = screen_trips(trips, output or scratch_folder(spark, "screened-trips"))
     return screening.quarantined.select("trip_id", "service_type", "pickup_datetime", "reasons")
 
 
 def near_duplicate_trip_groups(spark: SparkSession, location: str) -> DataFrame:
     """Group the clean trips that a meter sent again with times a few seconds off."""
-    return echo_groups(clean_trips(Sources(spark, location), "dropoff_datetime", "dropoff_location_id"))
+    return echo_groups(clean_trips(Sources.at(spark, location), "dropoff_datetime", "dropoff_location_id"))
 
 
 def raw_column_profile(spark: SparkSession, location: str) -> DataFrame:
     """Profile the numeric columns of every monthly file."""
-    return profiles.column_profile(Sources(spark, location).records)
+    return profiles.column_profile(Sources.at(spark, location).records)
 
 
 def late_arrival_profile(spark: SparkSession, location: str) -> DataFrame:
     """Measure how many months after their pickup rows arrive, to choose how far back a reload must reach."""
-    return profiles.arrival_lags(Sources(spark, location).records)
+    return profiles.arrival_lags(Sources.at(spark, location).records)
 
 
 def file_volume_check(spark: SparkSession, location: str) -> DataFrame:
     """Flag the monthly files that lack whole days, or hold far fewer or more rows than the files before them."""
-    return profiles.file_volumes(Sources(spark, location).records)
+    return profiles.file_volumes(Sources.at(spark, location).records)
 
 
 def fare_distribution_drift(spark: SparkSession, location: str) -> DataFrame:
     """Measure how far each monthly file's fares, totals and distances have shifted from the month before."""
-    return profiles.distribution_drift(Sources(spark, location).records)
+    return profiles.distribution_drift(Sources.at(spark, location).records)
 
 
 def safe_cast_losses(spark: SparkSession, location: str) -> DataFrame:
     """Show which raw green code texts staging keeps, rounds or silently turns into null."""
-    return profiles.code_readings(Sources(spark, location).green)
+    return profiles.code_readings(Sources.at(spark, location).green)
 
 
 def vendor_scorecard(spark: SparkSession, location: str) -> DataFrame:
     """Compare the meter vendors month by month."""
-    return profiles.score_vendors(Sources(spark, location).records)
+    return profiles.score_vendors(Sources.at(spark, location).records)

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.functions.numbers import amount_total, share, wide_amount
 from cabstand.functions.times import month_of
 from cabstand.models.dimensions import with_zone_names
 from cabstand.models.revenue import REPORT_GRAIN, UNKNOWN_ZONE
+from cabstand.models.staging import CHARGES, STAGED_NAMES
+from cabstand.models.trips import TRIP_KEY
 from cabstand.operators.joins import join_null_safe
+from cabstand.quality.profiles import FILE
 from cabstand.schemas import AMOUNT_SUM
+from cabstand.sources.tables import materialize
 
 
 def reconcile_layers(records: DataFrame, trips: DataFrame) -> DataFrame:
@@ -66,6 +70,53 @@ def restatements(first_trips: DataFrame, final_trips: DataFrame) -> DataFrame:
     )
 
 
+def mark_losses(records: DataFrame) -> DataFrame:
+    """Per monthly file, the timed trips that it is the first to bring, and those a monthly incremental load skips.
+
+    Such a load takes only pickups after its mark, the newest pickup in the files of earlier months: ``shared_mark``
+    over both services, or ``own_mark`` over the file's own. One wrong clock far in the future makes it skip them all.
+    """
+    timed = records.withColumnsRenamed(STAGED_NAMES).dropna(subset=["vendor_id", "pickup_datetime"])
+    earlier_files = Window.orderBy(F.unix_date("file_month")).rangeBetween(Window.unboundedPreceding, -1)
+    marks = {
+        "shared_mark": F.max("newest").over(earlier_files),
+        "own_mark": F.max("newest").over(earlier_files.partitionBy("service_type")),
+    }
+    files = timed.groupBy(*FILE).agg(F.max("pickup_datetime").alias("newest")).withColumns(marks)
+    return (
+        timed.groupBy(*TRIP_KEY)
+        .agg(F.min("file_month").alias("file_month"))
+        .join(materialize(files, "file-marks"), list(FILE))
+        .groupBy(*FILE, *marks)
+        .agg(
+            F.count("*").alias("new_trips"),
+            *(F.expr(f"count_if(pickup_datetime <= {mark}) AS lost_to_{mark}") for mark in marks),
+        )
+    )
+
+
+def rounding_impact(trips: DataFrame) -> DataFrame:
+    """Per service, pickup month and charge, the exact revenue beside the sum of amounts rounded to whole dollars.
+
+    The errors do not cancel: a tax of 50 cents always doubles, and a surcharge of 30 cents always vanishes.
+    """
+    sums = (
+        F.struct(
+            F.lit(charge).alias("charge"),
+            amount_total(charge).alias("revenue"),
+            amount_total(F.round(charge)).alias("rounded_revenue"),
+        )
+        for charge in CHARGES
+    )
+    return (
+        trips.groupBy("service_type", month_of("pickup_datetime").alias("pickup_month"))
+        .agg(F.array(*sums).alias("charges"))
+        .select("service_type", "pickup_month", F.inline("charges"))
+        .withColumn("error", F.expr(f"CAST(rounded_revenue - revenue AS {AMOUNT_SUM})"))
+        .withColumn("error_share", share("error", "revenue"))
+    )
+
+
 def reconcile_reports(records: DataFrame, report: DataFrame, zones: DataFrame) -> DataFrame:
     """The zone names, months and services whose raw revenue differs from the clean report's, or that it lacks."""
     raw = (

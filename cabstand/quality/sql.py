@@ -1,6 +1,7 @@
 """The quality queries restated in DuckDB SQL, over views named like the source tables. The tests compare the two."""
 
 from cabstand.models.sql import (
+    CHARGES,
     MONTH,
     MONTHLY_ZONE_REVENUE,
     RAW_RECORDS,
@@ -80,7 +81,8 @@ LAYER_RECONCILIATION = f"""
 
 REVENUE_REPORTS_RECONCILIATION = f"""
     SELECT pickup_zone, revenue_month, service_type, coalesce(sum(raw), 0) AS raw_total,
-           coalesce(sum(clean), 0) AS clean_total, raw_total - clean_total AS difference, bool_and(is_raw) AS only_in_raw
+           coalesce(sum(clean), 0) AS clean_total, raw_total - clean_total AS difference,
+           bool_and(is_raw) AS only_in_raw
     FROM (SELECT coalesce(zone, 'Unknown Zone') AS pickup_zone, {MONTH} AS revenue_month, service_type,
                  {amount("total_amount", 38)} AS raw, NULL AS clean, true AS is_raw
           FROM ({RAW_RECORDS}) LEFT JOIN taxi_zone_lookup ON locationid = pulocationid
@@ -89,12 +91,12 @@ REVENUE_REPORTS_RECONCILIATION = f"""
           FROM ({MONTHLY_ZONE_REVENUE}))
     GROUP BY pickup_zone, revenue_month, service_type HAVING only_in_raw OR difference != 0"""
 
-_ITEMS = "fare_amount extra mta_tax tip_amount tolls_amount improvement_surcharge congestion_surcharge ehail_fee".split()
+_FILED_ON_TIME = fact_of_files("file_month <= lpep_pickup_datetime", "file_month <= tpep_pickup_datetime")
 
 REVENUE_RESTATEMENTS = f"""
     WITH first_report AS (
         SELECT service_type, {MONTH} AS pickup_month, count(*) AS trips, {REVENUE} AS revenue
-        FROM ({fact_of_files("file_month <= lpep_pickup_datetime", "file_month <= tpep_pickup_datetime")}) GROUP BY ALL),
+        FROM ({_FILED_ON_TIME}) GROUP BY ALL),
     final_report AS (
         SELECT service_type, {MONTH} AS pickup_month, count(*) AS final_trips, {REVENUE} AS final_revenue
         FROM ({TRIPS_DEDUPLICATED}) WHERE pickup_datetime IS NOT NULL GROUP BY ALL)
@@ -103,6 +105,29 @@ REVENUE_RESTATEMENTS = f"""
            IF(first_revenue > 0, revision / first_revenue, NULL) AS revision_share
     FROM final_report LEFT JOIN first_report USING (service_type, pickup_month)"""
 
+INCREMENTAL_MARK_LOSSES = f"""
+    WITH timed AS (FROM ({RAW_RECORDS}) WHERE vendorid IS NOT NULL AND pickup_datetime IS NOT NULL),
+    judged AS (
+        SELECT service_type, file_month, pickup_datetime,
+               (SELECT max(e.pickup_datetime) FROM timed e WHERE e.file_month < t.file_month) AS shared_mark,
+               (SELECT max(e.pickup_datetime) FROM timed e
+                WHERE e.file_month < t.file_month AND e.service_type = t.service_type) AS own_mark
+        FROM (SELECT DISTINCT ON (service_type, vendorid, pickup_datetime, pulocationid) *
+              FROM timed ORDER BY file_month) t)
+    SELECT service_type, file_month, shared_mark, own_mark, count(*) AS new_trips,
+           count(*) FILTER (WHERE pickup_datetime <= shared_mark) AS lost_to_shared_mark,
+           count(*) FILTER (WHERE pickup_datetime <= own_mark) AS lost_to_own_mark
+    FROM judged GROUP BY ALL"""
+
+REVENUE_ROUNDING_IMPACT = f"""
+    SELECT service_type, {MONTH} AS pickup_month, charge, coalesce(sum(paid), 0) AS revenue,
+           coalesce(sum(round(paid)), 0) AS rounded_revenue, rounded_revenue - revenue AS error,
+           IF(revenue > 0, (rounded_revenue - revenue) / revenue, NULL) AS error_share
+    FROM ({TRIPS_DEDUPLICATED}) UNPIVOT INCLUDE NULLS (paid FOR charge IN ({CHARGES}))
+    GROUP BY 1, 2, 3"""
+
+_ITEMS = CHARGES.replace("total_amount", "congestion_surcharge").split(", ")
+
 FARE_TOTAL_AUDIT = f"""
     SELECT service_type, vendorid AS vendor_id, file_month,
            CASE WHEN gap IS NULL THEN 'no_total' WHEN gap BETWEEN -0.01 AND 0.01 THEN 'balanced'
@@ -225,7 +250,8 @@ SAFE_CAST_LOSSES = f"""
     GROUP BY column_name, raw_value"""
 
 VENDOR_SCORECARD = f"""
-    SELECT * EXCLUDE (held, mistimed), trips / sum(trips) OVER (PARTITION BY service_type, pickup_month) AS market_share,
+    SELECT * EXCLUDE (held, mistimed),
+           trips / sum(trips) OVER (PARTITION BY service_type, pickup_month) AS market_share,
            (records - trips) / records AS repeat_share, held / records AS held_share,
            mistimed / records AS bad_clock_share
     FROM (SELECT vendorid AS vendor_id, service_type, {MONTH} AS pickup_month, count(*) AS records,

@@ -1,4 +1,4 @@
-"""Revenue and payment reports over the raw tables at ``location``."""
+"""Revenue and payment reports over the raw tables or the built target at ``location``."""
 
 from __future__ import annotations
 
@@ -7,62 +7,60 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.models.dimensions import zone_history
-from cabstand.models.staging import staged_trips
-from cabstand.models.trips import clean_trips, deduplicate_trips
+from cabstand.models.trips import clean_trips, whole_trips
 from cabstand.reports import payments, revenue
 from cabstand.sources.raw import Sources
 
 
 def revenue_rollup(spark: SparkSession, location: str) -> DataFrame:
     """Revenue with subtotals, from zone up through borough, month and service to the grand total."""
-    sources = Sources(spark, location)
+    sources = Sources.at(spark, location)
     return revenue.rollup(clean_trips(sources, "tip_amount", "total_amount"), sources.zones)
 
 
 def zone_revenue_trend(spark: SparkSession, location: str) -> DataFrame:
     """Each zone's monthly revenue against the month before, the year before and the year to date."""
-    return revenue.zone_trend(clean_trips(Sources(spark, location), "total_amount"))
+    return revenue.zone_trend(clean_trips(Sources.at(spark, location), "total_amount"))
 
 
 def top_zones_per_borough(spark: SparkSession, location: str) -> DataFrame:
     """The three highest-earning pickup zones of each borough in each month."""
-    sources = Sources(spark, location)
+    sources = Sources.at(spark, location)
     return revenue.top_zones(clean_trips(sources, "total_amount"), sources.zones)
 
 
 def service_share_by_zone(spark: SparkSession, location: str) -> DataFrame:
     """Green and yellow side by side per pickup zone and month."""
-    return revenue.service_shares(clean_trips(Sources(spark, location), "total_amount"))
+    return revenue.service_shares(clean_trips(Sources.at(spark, location), "total_amount"))
 
 
 def daily_zone_revenue_rolling(
     spark: SparkSession, location: str, first_day: date = date(2019, 1, 1), last_day: date = date(2020, 12, 31)
 ) -> DataFrame:
     """An unbroken daily revenue series for every zone, with trailing 7-day and 28-day sums."""
-    sources = Sources(spark, location)
+    sources = Sources.at(spark, location)
     return revenue.rolling_daily(clean_trips(sources, "total_amount"), sources.zones, first_day, last_day)
 
 
 def zone_revenue_as_of_pickup(spark: SparkSession, location: str) -> DataFrame:
     """Monthly revenue under the borough and zone names that were in force when each trip began."""
-    sources = Sources(spark, location)
+    sources = Sources.at(spark, location)
     history = zone_history(sources.zones, sources.zone_revisions)
     return revenue.revenue_as_named_then(clean_trips(sources, "total_amount"), history)
 
 
 def congestion_surcharge_by_flow(spark: SparkSession, location: str) -> DataFrame:
     """Monthly borough-to-borough traffic and the congestion surcharge that it pays."""
-    sources = Sources(spark, location)
+    sources = Sources.at(spark, location)
     return revenue.surcharge_by_flow(sources.records, sources.zones)
 
 
 def payment_mix_monthly(spark: SparkSession, location: str) -> DataFrame:
     """How trips and revenue split over payment methods per service and month."""
-    sources = Sources(spark, location)
-    return payments.payment_mix(deduplicate_trips(staged_trips(sources), sources.payment_types))
+    return payments.payment_mix(whole_trips(Sources.at(spark, location)))
 
 
 def card_tip_rates(spark: SparkSession, location: str) -> DataFrame:
     """Tipping on card payments by pickup borough and hour of day."""
-    sources = Sources(spark, location)
+    sources = Sources.at(spark, location)
     return payments.tip_rates(clean_trips(sources, "fare_amount", "tip_amount", "payment_type"), sources.zones)

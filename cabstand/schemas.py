@@ -89,6 +89,11 @@ class Service:
         """The columns of the service's raw table."""
         return {**self.columns, **dict.fromkeys(self.text_codes, "string"), "file_month": "date"}
 
+    @property
+    def pickup_time(self) -> str:
+        """The service's own name of the pickup time."""
+        return f"{self.time_prefix}_pickup_datetime"
+
     @property
     def time_names(self) -> dict[str, str]:
         """The service's own names of the two times, mapped to the common ones."""

@@ -1,4 +1,7 @@
-"""Estimates and samples over the raw tables at ``location``. What they store goes to ``output`` or a scratch path."""
+"""Estimates and samples over the raw tables or the built target at ``location``.
+
+What they store goes to ``output``, by default a scratch path.
+"""
 
 from __future__ import annotations
 
@@ -18,23 +21,23 @@ from cabstand.sources.tables import materialize, replace_table
 
 def approx_distinct_trips_routes(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Store a combinable sketch per monthly file, and estimate from these the distinct trips and routes."""
-    sketches = summaries.distinct_sketches(Sources(spark, location).records)
+    sketches = summaries.distinct_sketches(Sources.at(spark, location).records)
     return summaries.distinct_estimates(replace_table(sketches, output or scratch_folder(spark, "distinct-sketches")))
 
 
 def approx_fare_quantiles(spark: SparkSession, location: str) -> DataFrame:
     """Estimate percentiles of fares, totals and distances per service and month."""
-    return summaries.quantile_estimates(Sources(spark, location).records)
+    return summaries.quantile_estimates(Sources.at(spark, location).records)
 
 
 def approx_heavy_routes(spark: SparkSession, location: str) -> DataFrame:
     """Find the routes that carry a thousandth or more of their service's rows."""
-    return summaries.heavy_routes(Sources(spark, location).records)
+    return summaries.heavy_routes(Sources.at(spark, location).records)
 
 
 def stratified_trip_sample(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Store a weighted 1% sample of whole trips that covers every service, month and borough, and list it."""
-    sources = Sources(spark, location)
+    sources = Sources.at(spark, location).raw_only
     sample, zones = StratifiedSample(("service_type", "pickup_month", "pickup_borough"), "trip_id"), sources.zones
 
     def with_strata(rows: DataFrame) -> DataFrame:

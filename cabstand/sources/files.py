@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -28,17 +29,24 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 class Folder:
-    """A folder on any file system. It need not exist yet."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._to_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """A folder on any file system, reached with the further Hadoop settings in ``storage``. It need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str, storage: Mapping[str, str] | None = None):
+        jvm, settings = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+        if storage:
+            settings = getattr(jvm, "org.apache.hadoop.conf.Configuration")(settings)
+            for name, value in storage.items():
+                settings.set(name, value)
+        self._to_path = getattr(jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._to_path(path).getFileSystem(settings)
         self.uri = self._system.makeQualified(self._to_path(path)).toString().rstrip("/")
 
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._child(name))
 
+    def is_file(self) -> bool:
+        return self._system.isFile(self._child(""))
+
     def create(self) -> None:
         self._system.mkdirs(self._child(""))
 

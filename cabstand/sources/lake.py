@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Mapping
 from typing import NamedTuple
@@ -22,6 +23,8 @@ from cabstand.sources.tables import local_table, materialize, replace_table
 _NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
 # A Parquet file without rows is little more than a footer, so a larger one that yields none is damaged.
 _LARGEST_EMPTY_FILE = 1 << 20
+# Spark names a file after its task and the id of the write.
+_SPARK_FILE = re.compile(r"(.*)/part-[0-9]+-([0-9a-f-]{36})[^/]*")
 
 
 def read_drifting(
@@ -30,8 +33,8 @@ def read_drifting(
     """Read every Parquet file under ``path`` into the declared columns, whatever types each file stores them in.
 
     Times may be timestamps, text or epoch nanoseconds; codes may be integers, doubles or text. Files are grouped by
-    their stored types and each group is one scan. The ``part-`` files of a folder come from one writer, so one of
-    their footers speaks for all. ``storage`` holds Hadoop settings for this read.
+    their stored types and each group is one scan. One footer speaks for all the files that one Spark write left in a
+    folder. ``storage`` holds Hadoop settings for this read.
     """
 
     def reader() -> DataFrameReader:
@@ -45,8 +48,8 @@ def read_drifting(
 
     writes = defaultdict(list)
     for file in map(unquote, reader().schema(ddl(columns)).parquet(path).inputFiles()):
-        folder, _, name = file.rpartition("/")
-        writes[folder if name.startswith("part-") else file].append(file)
+        written_by_spark = _SPARK_FILE.fullmatch(file)
+        writes[written_by_spark.groups() if written_by_spark else file].append(file)
 
     groups = defaultdict(list)
     with session_setting(spark, _NANOS_AS_LONG, "true"):

@@ -156,11 +156,11 @@ class PublishedTable:
             raise ValueError(f"rows fall outside the partitions being replaced: {strays}")
         self.publish(current.without(current.where(chosen)).plus(staged))
 
-    def compact(self) -> set[Partition]:
-        """Rewrite each partition that several writes have added to as one folder, and return those partitions."""
+    def compact(self, max_folders: int = 1) -> set[Partition]:
+        """Rewrite each partition that is spread over more than ``max_folders`` as one folder, and return those."""
         current = self.current()
         folder_counts = Counter(map(partition_of, current.folders))
-        scattered = current.where(lambda partition: folder_counts[partition] > 1)
+        scattered = current.where(lambda partition: folder_counts[partition] > max_folders)
         if scattered.folders:
             self.publish(current.without(scattered).plus(self.stage(self.clustered(self.read(scattered)))))
         return scattered.partitions

@@ -8,11 +8,18 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.functions.times import month_of
+from cabstand.functions.times import month_of, within
 from cabstand.schemas import GREEN, LOOKUP_COLUMNS, SERVICES, YELLOW, ZONE_REVISION_COLUMNS, Columns, Service
+from cabstand.sources.files import Journal
+from cabstand.sources.published import PublishedTable
 from cabstand.sources.tables import read_table
 
 CATALOG_PREFIX = "catalog:"
+WAREHOUSE_PREFIX = "warehouse:"
+
+# Two folders of a built target.
+BUILD_LOG = "_builds"
+FACT_TABLE = "fct_trips"
 
 
 @dataclass(frozen=True)
@@ -21,12 +28,36 @@ class Sources:
 
     ``location`` is a folder that holds ``NAME.parquet`` for each table, or ``catalog:NAMESPACE`` for tables in the
     session's catalog. The lookups come from ``lookup_location`` if they are kept elsewhere.
+
+    With ``whole_amounts`` every amount and distance is rounded to a whole number, which reproduces the figures of a
+    warehouse whose numeric columns have no decimals.
     """
 
     spark: SparkSession
     location: str
     lookup_location: str | None = None
+    whole_amounts: bool = False
     filters: tuple[tuple[Service, Column], ...] = ()
+    stored_fact: DataFrame | None = None
+    """A fact already built from these sources, which spares an analysis the deduplication."""
+
+    @classmethod
+    def at(cls, spark: SparkSession, location: str) -> Sources:
+        """The sources at ``location``; for ``warehouse:FOLDER``, those of the target built there, with its fact."""
+        if not location.startswith(WAREHOUSE_PREFIX):
+            return cls(spark, location)
+        folder = location.removeprefix(WAREHOUSE_PREFIX)
+        fact = PublishedTable(spark, f"{folder}/{FACT_TABLE}").read()
+        _, build = Journal(spark, f"{folder}/{BUILD_LOG}").latest()
+        sources = cls(spark, build["sources"], build["lookups"], build["whole_amounts"])
+        if build["pickups"]:
+            sources = sources.picked_up(*map(date.fromisoformat, build["pickups"]))
+        return replace(sources, stored_fact=fact)
+
+    @property
+    def raw_only(self) -> Sources:
+        """Without a stored fact, for work that must agree with the raw tables as they are now."""
+        return replace(self, stored_fact=None)
 
     def table(self, name: str, columns: Columns) -> DataFrame:
         return self._open(self.location, name, columns)
@@ -39,6 +70,8 @@ class Sources:
         for filtered, condition in self.filters:
             if filtered == service:
                 rows = rows.where(condition)
+        if self.whole_amounts:
+            rows = rows.withColumns({name: F.round(name) for name, kind in service.columns.items() if kind == "double"})
         return rows
 
     @property
@@ -69,19 +102,22 @@ class Sources:
 
     def files_through(self, month: date, services: tuple[Service, ...] = SERVICES) -> Sources:
         """The sources as they stood when ``month`` was the last monthly file of the given services."""
-        return self._where(F.col("file_month") <= month, services)
+        return self._where({service: F.col("file_month") <= month for service in services})
 
     def files_after(self, month: date) -> Sources:
         """Only the rows brought by monthly files later than ``month``."""
-        return self._where(F.col("file_month") > month, SERVICES)
+        return self._where({service: F.col("file_month") > month for service in SERVICES})
 
     def filed_on_time(self) -> Sources:
         """Only the rows that had arrived when the file of their own pickup month was in."""
-        on_time = ((s, F.col("file_month") <= month_of(f"{s.time_prefix}_pickup_datetime")) for s in SERVICES)
-        return replace(self, filters=(*self.filters, *on_time))
+        return self._where({service: F.col("file_month") <= month_of(service.pickup_time) for service in SERVICES})
+
+    def picked_up(self, start: date, end: date) -> Sources:
+        """Only the rows with a pickup from ``start`` inclusive to ``end`` exclusive, whichever file brought them."""
+        return self._where({service: within(service.pickup_time, start, end) for service in SERVICES})
 
-    def _where(self, condition: Column, services: tuple[Service, ...]) -> Sources:
-        return replace(self, filters=self.filters + tuple((service, condition) for service in services))
+    def _where(self, conditions: dict[Service, Column]) -> Sources:
+        return replace(self.raw_only, filters=(*self.filters, *conditions.items()))
 
     def _open(self, location: str, name: str, columns: Columns) -> DataFrame:
         if location.startswith(CATALOG_PREFIX):

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.schemas import LOOKUP_COLUMNS, Columns, ddl
-from cabstand.sources.tables import replace_table
+from cabstand.sources.tables import refresh_table
 
 
 def read_seed(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
@@ -29,8 +29,11 @@ def read_seed(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
 
 
 def load_seeds(spark: SparkSession, seed_folder: str, output: str) -> dict[str, DataFrame]:
-    """Load ``NAME.csv`` of each lookup into the table ``NAME.parquet`` under ``output``, replacing an earlier one."""
+    """Load ``NAME.csv`` of each lookup into the table ``NAME.parquet`` under ``output``, replacing an earlier one.
+
+    A list that cannot be read leaves its earlier table as it was.
+    """
     return {
-        name: replace_table(read_seed(spark, f"{seed_folder}/{name}.csv", columns), f"{output}/{name}.parquet")
+        name: refresh_table(read_seed(spark, f"{seed_folder}/{name}.csv", columns), f"{output}/{name}.parquet")
         for name, columns in LOOKUP_COLUMNS.items()
     }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cabstand.schemas import Columns, ddl
-from cabstand.sources.files import scratch_folder
+from cabstand.sources.files import Folder, scratch_folder
+
+# What Spark leaves in the folder of a table that it wrote, or was stopped writing.
+_TABLE_ENTRIES = "{part-*,_SUCCESS,_temporary}"
+_VISIBLE_ENTRIES = "[^_.]*"
 
 
 def read_table(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
@@ -18,10 +22,31 @@ def read_table(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     return spark.read.schema(ddl(columns)).parquet(path)
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write the rows in place of any earlier table at ``path`` and return the stored table."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def replace_table(
+    rows: DataFrame, path: str, *partition_by: str, storage: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Write the rows in place of any earlier table at ``path`` and return the stored table.
+
+    A path that holds something other than a table is refused, so that a mistyped output destroys nothing.
+    ``storage`` holds Hadoop settings for this table.
+    """
+    spark, storage = rows.sparkSession, storage or {}
+    folder = Folder(spark, path, storage)
+    if folder.is_file() or folder.last(_VISIBLE_ENTRIES) and not folder.last(_TABLE_ENTRIES):
+        raise FileExistsError(f"{path} holds something other than a table")
+    writer = rows.write.options(**storage, partitionOverwriteMode="static").partitionBy(*partition_by)
+    writer.mode("overwrite").parquet(path)
+    return spark.read.options(**storage).schema(rows.schema).parquet(path)
+
+
+def refresh_table(rows: DataFrame, path: str) -> DataFrame:
+    """Like :func:`replace_table`, for a small table that others read.
+
+    The earlier table stays in place until the new rows are computed, and for good if that fails. They may be computed
+    from it.
+    """
+    has_readers = Folder(rows.sparkSession, path).exists()
+    return replace_table(materialize(rows, "next-table") if has_readers else rows, path)
 
 
 def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:

@@ -8,12 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cabstand.models.fact import FACT_COLUMNS, trip_fact
 from cabstand.models.staging import stage_trips, union_services
-from cabstand.models.trips import deduplicate_trips
+from cabstand.models.trips import PREFERENCE, TRIP_KEY, by_month, describe_trips, keep_preferred
 from cabstand.operators.conform import enforce_schema
-from cabstand.plans.fact_store import FactStore
+from cabstand.operators.joins import join_null_safe
+from cabstand.operators.merge import prepare_merge
+from cabstand.plans.fact_store import FACT_KEY, FactStore
 from cabstand.schemas import GREEN, YELLOW
 from cabstand.sources.published import Version
-from cabstand.streaming.landing import Landing, once_per_batch, rewrite
+from cabstand.sources.tables import materialize
+from cabstand.streaming.landing import Landing, once_per_batch
 
 # The fact shows a missing payment code as 0, which would sort first instead of last against a later record.
 _PAYMENT_AS_SENT = "payment_type_as_sent"
@@ -22,25 +25,37 @@ _PAYMENT_AS_SENT = "payment_type_as_sent"
 class LiveFact:
     """Always equal to a full build over all rows landed so far, however they fell into batches.
 
-    Each batch is deduplicated together with the stored trips of the months it touches. So a new record replaces a
-    stored one only if a full build would have preferred it, not because it came later.
+    A new record replaces a stored one only if a full build would have preferred it, not because it came later. New
+    trips are appended, however late, and only a folder that holds a replaced trip is rewritten. Each batch adds
+    folders, so a month is compacted once it has more than ``max_folders``.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, max_folders: int = 256):
         self.table = FactStore(spark, path)
+        self._max_folders = max_folders
 
     def start(self, landing: Landing, zones: DataFrame, payment_types: DataFrame) -> StreamingQuery:
-        def fact_of(records: DataFrame) -> DataFrame:
-            as_sent = records.withColumn("payment_type", F.col(_PAYMENT_AS_SENT))
-            fact = trip_fact(deduplicate_trips(as_sent, payment_types, clustered=True), zones)
-            return enforce_schema(fact, {**FACT_COLUMNS, _PAYMENT_AS_SENT: "bigint"})
-
         def upsert(batch: DataFrame) -> Version:
-            return rewrite(self.table, self.table.folders_touched_by(batch), batch, fact_of)
+            self.table.compact(self._max_folders)
+            winners = by_month(self._winners(batch)).withColumn(_PAYMENT_AS_SENT, F.col("payment_type"))
+            fact = trip_fact(describe_trips(winners, payment_types), zones)
+            checked = enforce_schema(fact, {**FACT_COLUMNS, _PAYMENT_AS_SENT: "bigint"})
+            return prepare_merge(self.table, checked, FACT_KEY).after
 
         staged = union_services(stage_trips(landing.trips(GREEN), GREEN), stage_trips(landing.trips(YELLOW), YELLOW))
-        records = staged.withColumnRenamed("payment_type", _PAYMENT_AS_SENT)
-        return landing.start(records.writeStream.foreachBatch(once_per_batch({self.table: upsert})), self.table.path)
+        return landing.start(staged.writeStream.foreachBatch(once_per_batch({self.table: upsert})), self.table.path)
 
     def read(self) -> DataFrame:
         return self.table.read().drop(_PAYMENT_AS_SENT)
+
+    def _winners(self, batch: DataFrame) -> DataFrame:
+        """The batch's preferred record of each trip, unless the stored one is as good."""
+        if not self.table.current().folders:
+            return keep_preferred(batch)
+        # With the size of the keys known, a small batch picks out its stored rivals without a shuffle of the table.
+        keys = materialize(batch.select(*TRIP_KEY).distinct(), "batch-keys")
+        stored = self.table.read(self.table.folders_touched_by(keys))
+        as_sent = stored.withColumn("payment_type", F.col(_PAYMENT_AS_SENT)).select(*batch.columns)
+        rivals = join_null_safe(as_sent, keys, TRIP_KEY, "left_semi")
+        records = batch.selectExpr("*", "true AS is_new").union(rivals.selectExpr("*", "false AS is_new"))
+        return keep_preferred(records, (*PREFERENCE, "is_new")).where("is_new").drop("is_new")

@@ -1,4 +1,4 @@
-"""Traffic and fleet reports over the raw tables at ``location``."""
+"""Traffic and fleet reports over the raw tables or the built target at ``location``."""
 
 from __future__ import annotations
 
@@ -19,52 +19,52 @@ _DROPOFF = ("dropoff_datetime", "dropoff_location_id")
 
 def top_routes_monthly(spark: SparkSession, location: str) -> DataFrame:
     """The ten busiest zone-to-zone routes of each service and month."""
-    sources = Sources(spark, location)
+    sources = Sources.at(spark, location)
     return routes.busiest_routes(clean_trips(sources, "dropoff_location_id", "total_amount"), sources.zones)
 
 
 def route_duration_percentiles(spark: SparkSession, location: str) -> DataFrame:
     """Exact typical and bad-case travel times for every route, in and outside the rush hours."""
-    return routes.duration_percentiles(clean_trips(Sources(spark, location), *_DROPOFF))
+    return routes.duration_percentiles(clean_trips(Sources.at(spark, location), *_DROPOFF))
 
 
 def airport_traffic_daily(spark: SparkSession, location: str) -> DataFrame:
     """The daily trips and revenue to and from each airport."""
-    sources = Sources(spark, location)
+    sources = Sources.at(spark, location)
     return routes.airport_traffic(clean_trips(sources, *_DROPOFF, "rate_code_id", "total_amount"), sources.zones)
 
 
 def demand_by_weekday_hour(spark: SparkSession, location: str) -> DataFrame:
     """Demand and traffic speed over the week for each borough."""
-    sources = Sources(spark, location)
+    sources = Sources.at(spark, location)
     return demand.weekly_pattern(clean_trips(sources, "dropoff_datetime", "trip_distance"), sources.zones)
 
 
 def zone_demand_spikes(spark: SparkSession, location: str, first_day: date = date(2019, 1, 29)) -> DataFrame:
     """The hours in which a zone had far more pickups than usual. ``first_day`` needs four weeks of history."""
-    return demand.demand_spikes(clean_trips(Sources(spark, location)), first_day)
+    return demand.demand_spikes(clean_trips(Sources.at(spark, location)), first_day)
 
 
 def zone_net_flow_hourly(spark: SparkSession, location: str) -> DataFrame:
     """Hour by hour, where vehicles pile up or run short."""
-    return demand.net_flow(clean_trips(Sources(spark, location), *_DROPOFF))
+    return demand.net_flow(clean_trips(Sources.at(spark, location), *_DROPOFF))
 
 
 def peak_concurrent_trips(spark: SparkSession, location: str) -> DataFrame:
     """For each service and day, the greatest number of trips under way at once."""
-    return daily_peaks(clean_trips(Sources(spark, location), "dropoff_datetime"))
+    return daily_peaks(clean_trips(Sources.at(spark, location), "dropoff_datetime"))
 
 
 def wait_to_next_pickup(spark: SparkSession, location: str) -> DataFrame:
     """How long a vehicle that drops off in a zone waits until the next fare starts there."""
-    return waits_after_dropoff(clean_trips(Sources(spark, location), *_DROPOFF))
+    return waits_after_dropoff(clean_trips(Sources.at(spark, location), *_DROPOFF))
 
 
 def poolable_trips(spark: SparkSession, location: str) -> DataFrame:
     """Per zone and month, how many trips could have shared a vehicle with another."""
-    return pooling_potential(clean_trips(Sources(spark, location), "dropoff_location_id", "passenger_count"))
+    return pooling_potential(clean_trips(Sources.at(spark, location), "dropoff_location_id", "passenger_count"))
 
 
 def minimum_fleet_chains(spark: SparkSession, location: str) -> DataFrame:
     """The fewest vehicle runs that could have served each day's trips without moving empty between zones."""
-    return minimum_chains(clean_trips(Sources(spark, location), *_DROPOFF))
+    return minimum_chains(clean_trips(Sources.at(spark, location), *_DROPOFF))

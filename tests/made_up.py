@@ -50,7 +50,8 @@ _ARROW_TYPES = {
 def arrow_table(name: str, rows: list) -> pa.Table:
     """Rows, as dicts or as tuples in column order, under the declared schema of a source table."""
     schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in TABLES[name].items()})
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def write_tables(folder: Path, **tables: list) -> str:
@@ -100,7 +101,7 @@ _CODES = ["2", " 2 ", "1.0", "01", "+1", "2.5", "-2.5", ".5", "1.", "1e1", "25E-
 
 
 def odd_trips(service: Service, count: int, seed: int) -> list[dict]:
-    """Raw rows dense with copies, conflicting versions, reversals, echoes, ties, nulls and values that are no numbers."""
+    """Raw rows dense with copies, conflicting versions, reversals, echoes, ties, nulls, NaN and infinities."""
     pick = random.Random(seed)
 
     def mostly(usual, *odd):
@@ -146,11 +147,13 @@ def odd_trips(service: Service, count: int, seed: int) -> list[dict]:
     return rows
 
 
+_AROUND_BIGINT_LIMIT = ["9223372036854775807.4", "9" * 19]
+_IMPOSSIBLE_TIMES = ["2019-02-29 10:00:00", "2019-01-01 24:00:00"]
 _FIELDS = {
-    "bigint": ["", " 2 ", "2.0", "2.5", "-2.5", "+1", "1.", "1e3", "٢", '"1"', "1\t", "9223372036854775807.4", "9" * 19],
+    "bigint": ["", " 2 ", "2.0", "2.5", "-2.5", "+1", "1.", "1e3", "٢", '"1"', "1\t", *_AROUND_BIGINT_LIMIT],
     "double": ["", " ", "-0.50", ".5", "NaN", "1e3", "€8", "1" + "0" * 12],
     "string": ["", " y ", '"', "Ｎ"],
-    "timestamp_ntz": ["", "2019-03-10 02:30:00 ", "2019-02-29 10:00:00", "2019-01-01 24:00:00", "2019-1-1 1:00:00", "0"],
+    "timestamp_ntz": ["", "2019-03-10 02:30:00 ", *_IMPOSSIBLE_TIMES, "2019-1-1 1:00:00", "0"],
 }
 
 
@@ -175,7 +178,8 @@ def odd_deliveries(seed: int) -> tuple[list[tuple], list[tuple]]:
     line_ids = iter(pick.sample(range(10**6, 10**7), 2000))
     for file_id, (name, header) in enumerate(deliveries, start=1001):
         files.append((file_id, name, datetime(2018, 1, 1), header))
-        kinds = [{**GREEN.columns, **YELLOW.columns}.get(f.strip().lower(), "double") for f in (header or "").split(",")]
+        names = [field.strip().lower() for field in (header or "").split(",")]
+        kinds = [{**GREEN.columns, **YELLOW.columns}.get(column, "double") for column in names]
         for _ in range(60):
             usual = {"timestamp_ntz": str(NOON + timedelta(hours=pick.randint(0, 900))), "string": "N"}
             fields = [pick.choice(_FIELDS[kind]) if pick.random() < 0.08 else usual.get(kind, "1") for kind in kinds]

@@ -24,7 +24,7 @@ def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in Path(folder).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:

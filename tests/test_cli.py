@@ -21,7 +21,8 @@ def test_a_backfill_reaches_the_report_and_failed_tests_set_the_exit_status(spar
     assert main(f"test {target}".split()) == 0
     write_tables(tmp_path / "raw", yellow_tripdata=[trip(), trip(datetime(2019, 1, 2), dolocationid=99)])
     assert main(f"backfill {target} --service yellow --months 2019-01".split()) == 0
-    assert rows_of(spark.read.parquet(f"{tmp_path}/warehouse/prod/monthly_zone_revenue"), "total_monthly_trips") == [(2,)]
+    report = spark.read.parquet(f"{tmp_path}/warehouse/prod/monthly_zone_revenue")
+    assert rows_of(report, "total_monthly_trips") == [(2,)]
     assert main(f"test {target}".split()) == 1
 
 

@@ -59,6 +59,16 @@ def test_a_lagging_service_needs_its_own_mark(fact, fact_of):
     assert vendors(fact) == [1, 2]
 
 
+def test_a_pickup_in_the_future_holds_up_the_load_unless_the_present_is_given(fact, fact_of):
+    first = [trip(), trip(MARCH + timedelta(days=9), vendorid=2), trip(datetime(2088, 1, 1), vendorid=3)]
+    fact.load_newer(fact_of(first))
+    later = fact_of([*first, trip(MARCH, vendorid=4), trip(NOON - TICK, vendorid=5)])
+    fact.load_newer(later)
+    assert vendors(fact) == [1, 2, 3]
+    fact.load_newer(later, now=MARCH + timedelta(days=1))
+    assert vendors(fact) == [1, 2, 3, 4]
+
+
 def test_wrong_columns_are_refused_before_anything_is_written(spark, tmp_path, fact, fact_of):
     rows = fact_of([trip()])
     with pytest.raises(SchemaMismatchError):

@@ -40,7 +40,8 @@ def test_an_amount_that_does_not_fit_fails_unless_wide(evaluate):
 
 
 def test_integers_from_text(evaluate):
-    kept = {"3": 3, " 2 ": 2, "01": 1, "1.0": 1, "+1.": 1, "2.5e1": 25, "100e-2": 1, "0e99": 0, str(2**63 - 1): 2**63 - 1}
+    kept = {"3": 3, " 2 ": 2, "01": 1, "1.0": 1, "+1.": 1, "2.5e1": 25, "100e-2": 1, "0e99": 0}
+    kept[str(2**63 - 1)] = 2**63 - 1
     rounded = {"1.7": 2, "2.5": 3, "-2.5": -3, ".5": 1, "1e-999999999": 0, "1." + "0" * 50 + "1": 1}
     lost = dict.fromkeys(["", "abc", "1e20", "9" * 19, "1e999999999999", "٢", "1d", "0x1", "NaN", "1\n", ".", None])
     cases = kept | rounded | lost
@@ -110,7 +111,8 @@ def test_surrogate_key_tells_null_from_empty(evaluate):
 
 
 def test_unlisted_codes_have_no_label(evaluate):
-    assert evaluate(labels.code_label("x", {1: "one", 4: "four"}), "bigint", [1, 3, 4, None]) == ["one", None, "four", None]
+    label = labels.code_label("x", {1: "one", 4: "four"})
+    assert evaluate(label, "bigint", [1, 3, 4, None]) == ["one", None, "four", None]
 
 
 def test_names_of_true_conditions_keep_their_order(evaluate):

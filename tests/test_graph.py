@@ -64,7 +64,8 @@ def test_paths_are_shortest_and_then_have_the_fewest_legs(spark, limit):
 def test_misplaced_nodes_find_their_clique(spark, limit):
     cliques = [range(0, 4), range(4, 8), range(8, 12)]
     edges = [(a, b, 5) for clique in cliques for a, b in itertools.permutations(clique, 2)] + [(3, 4, 1), (4, 3, 1)]
-    start = local_table(spark, enumerate([7, 7, 7, 8, 8, 8, 8, 9, 9, 9, 9, 9]), {"node": "bigint", "community": "bigint"})
+    misplaced = enumerate([7, 7, 7, 8, 8, 8, 8, 9, 9, 9, 9, 9])
+    start = local_table(spark, misplaced, {"node": "bigint", "community": "bigint"})
     found = find_communities(edge_table(spark, edges), start, small_graph_rows=limit)
     assert rows_of(found) == [(node, clique[0]) for clique in cliques for node in clique]
 

@@ -42,7 +42,8 @@ def convert(spark, inbox, lake):
 
 
 def test_unusable_and_repeated_header_names_get_their_place():
-    assert lake_columns(" VendorID ,vendorid,,a b,line_id") == ["vendorid", "_field_2", "_field_3", "_field_4", "_field_5"]
+    names = lake_columns(" VendorID ,vendorid,,a b,line_id")
+    assert names == ["vendorid", "_field_2", "_field_3", "_field_4", "_field_5"]
 
 
 def test_bad_deliveries_stop_no_others_and_a_rerun_converts_only_what_is_new(inbox, lake, convert):
@@ -58,10 +59,12 @@ def test_bad_deliveries_stop_no_others_and_a_rerun_converts_only_what_is_new(inb
     expected |= {green(1): (green(1), "converted", 3), green(5): (green(5), "converted", 0)}
     assert convert() == [*expected.values(), ("notes.csv.gz", "unlisted", None)]
     stored = lake.read(lake.months(), ["vendorid", "total_amount"])
-    assert rows_of(stored, "line_number", "vendorid", "total_amount") == [(2, "1", "12.5"), (4, "2", None), (5, "1", "12.5")]
+    fields = rows_of(stored, "line_number", "vendorid", "total_amount")
+    assert fields == [(2, "1", "12.5"), (4, "2", None), (5, "1", "12.5")]
 
     write_gzip(inbox / green(2), HEADER, LINE)
-    expected |= {name: (name, "skipped", None) for name in (green(1), green(5))} | {green(2): (green(2), "converted", 1)}
+    expected |= {name: (name, "skipped", None) for name in (green(1), green(5))}
+    expected |= {green(2): (green(2), "converted", 1)}
     assert convert()[:-1] == list(expected.values())
 
 

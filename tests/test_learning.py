@@ -26,7 +26,9 @@ def recorded_metrics(folder) -> dict:
     return json.loads(next((folder / "metrics").glob("[0-9]*.json")).read_text())
 
 
-@pytest.mark.parametrize(("query", "error_ratio"), [(queries.fare_estimate_model, 0.2), (queries.trip_duration_model, 0.45)])
+@pytest.mark.parametrize(
+    ("query", "error_ratio"), [(queries.fare_estimate_model, 0.2), (queries.trip_duration_model, 0.45)]
+)
 def test_regressions_beat_the_median_by_far(spark, tmp_path, query, error_ratio):
     scores = query(spark, data_folder("sf0.001"), str(tmp_path)).collect()
     metrics = recorded_metrics(tmp_path)
@@ -80,8 +82,10 @@ def test_the_forecast_beats_repeating_the_last_week(spark, tmp_path):
 def test_the_forecast_follows_the_weekly_pattern_and_ignores_the_future(spark):
     start = date(2019, 7, 1)
     days = [start + timedelta(days=offset) for offset in range(-70, 7)]
-    rows = [(1, day, 10**6 if day >= start else 100 + 50 * day.weekday()) for day in days] + [(2, day, 0) for day in days]
-    forecast = forecast_pickups(local_table(spark, rows, {"location_id": "int", "day": "date", "trips": "bigint"}), start)
+    rows = [(1, day, 10**6 if day >= start else 100 + 50 * day.weekday()) for day in days]
+    rows += [(2, day, 0) for day in days]
+    daily = local_table(spark, rows, {"location_id": "int", "day": "date", "trips": "bigint"})
+    forecast = forecast_pickups(daily, start)
     values = [value for *_, value in rows_of(forecast, "location_id", "forecast_date", "forecast_trips")]
     assert values == [100, 150, 200, 250, 300, 350, 400] + [0] * 7
 
@@ -121,8 +125,10 @@ def test_planted_frauds_get_the_highest_anomaly_scores(sources_of):
     honest = [ride(i, miles, miles * pick.uniform(4, 6), 3 + 3 * miles) for i, miles in enumerate(lengths)]
     planted = [ride(0, 2, 10, 45, vendor=2), ride(1, 2, 170, 9, vendor=2), ride(2, 0.01, 10, 9, vendor=2)]
     blank = trip(datetime(2019, 1, 1), None, trip_distance=None, fare_amount=None)
-    scores = anomaly_scores(fact_rows(sources_of([*honest, *planted, blank]))).orderBy(F.desc("anomaly_score")).collect()
+    fact = fact_rows(sources_of([*honest, *planted, blank]))
+    scores = anomaly_scores(fact).orderBy(F.desc("anomaly_score")).collect()
     assert len(scores) == 504
-    assert {row.pickup_datetime.second: row.main_signal for row in scores[:3]} == {0: "fare", 1: "duration", 2: "distance"}
+    signals = {row.pickup_datetime.second: row.main_signal for row in scores[:3]}
+    assert signals == {0: "fare", 1: "duration", 2: "distance"}
     assert scores[2].anomaly_score > 3 * scores[3].anomaly_score
     assert scores[-1].anomaly_score == 0

@@ -15,7 +15,8 @@ from tests.support import assert_equal_frames, rows_of
 
 
 def test_staging_drops_rows_without_vendor_and_fills_what_yellow_lacks(sources_of):
-    sources = sources_of([trip(), trip(), trip(vendorid=None)], [trip(service=GREEN, trip_type="junk", ratecodeid="2.5")])
+    green = [trip(service=GREEN, trip_type="junk", ratecodeid="2.5")]
+    sources = sources_of([trip(), trip(), trip(vendorid=None)], green)
     staged = rows_of(staged_trips(sources), "service_type", "rate_code_id", "trip_type", "ehail_fee")
     assert staged == [("Green", 3, None, None), ("Yellow", 1, 1, 0), ("Yellow", 1, 1, 0)]
 
@@ -33,13 +34,15 @@ def test_trip_ids_and_labels(sources_of):
     first, second = fact_rows(sources_of(rows)).orderBy("payment_type").collect()
     assert first.trip_id == hashlib.md5(b"1-2019-03-10 02:30:00.25-1-Yellow").hexdigest()
     assert (first.payment_type, first.payment_type_description, first.dropoff_zone) == (0, "Not stated", None)
-    assert (second.payment_type_description, second.pickup_borough, second.dropoff_borough) == ("Unknown", "North", "South")
+    assert second.payment_type_description == "Unknown"
+    assert (second.pickup_borough, second.dropoff_borough) == ("North", "South")
 
 
 @pytest.mark.parametrize("columns", [(), ("dropoff_location_id",), ("tip_amount", "rate_code_id")])
 def test_narrow_deduplication_agrees_with_the_full_one(spark, tables, columns):
     sources = Sources(spark, tables)
-    assert_equal_frames(clean_trips(sources, *columns), keep_preferred(staged_trips(sources)).select(*TRIP_KEY, *columns))
+    whole = keep_preferred(staged_trips(sources))
+    assert_equal_frames(clean_trips(sources, *columns), whole.select(*TRIP_KEY, *columns))
 
 
 def test_report_merges_namesakes_but_not_the_unknown_zones(sources_of):
@@ -59,6 +62,7 @@ def test_the_latest_edit_of_a_zone_is_current(sources_of):
         (1, 1, date(2019, 5, 1), "B", "overruled", None),
         (3, 7, date(2019, 5, 1), "B", "new", None),
     ]
-    sources = sources_of(taxi_zone_lookup=[(1, "A", "first", None), (2, "A", "unedited", None)], taxi_zone_revisions=edits)
+    zones = [(1, "A", "first", None), (2, "A", "unedited", None)]
+    sources = sources_of(taxi_zone_lookup=zones, taxi_zone_revisions=edits)
     zones = rows_of(current_zones(sources.zones, sources.zone_revisions), "location_id", "borough", "zone")
     assert zones == [(1, None, "latest"), (2, "A", "unedited"), (7, "B", "new")]

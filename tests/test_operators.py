@@ -23,7 +23,9 @@ def test_null_keys_join_each_other(spark):
 
 def test_running_totals_carry_across_blocks(spark):
     pick = random.Random(0)
-    groups = {group: [(at, pick.randint(-5, 5)) for at in sorted(pick.sample(range(-99, 99), 60))] for group in (None, 1)}
+    groups = {
+        group: [(at, pick.randint(-5, 5)) for at in sorted(pick.sample(range(-99, 99), 60))] for group in (None, 1)
+    }
     rows = [(group, *row) for group, members in groups.items() for row in members]
     table = local_table(spark, pick.sample(rows, len(rows)), {"g": "int", "at": "bigint", "w": "bigint"})
     expected = [
@@ -71,7 +73,8 @@ def test_schema_check_names_every_difference(spark):
 
 def test_alignment_matches_names_in_any_case_and_converts(spark):
     rows = spark.sql("SELECT 'x' extra, 2.5D CODE, '7.25' Fare, 'junk' tip, 1000000000L At, 3 zone")
-    declared = {"at": "timestamp_ntz", "code": "bigint", "zone": "bigint", "fare": "double", "tip": "double", "no": "date"}
+    declared = {"at": "timestamp_ntz", "code": "bigint", "zone": "bigint"}
+    declared |= {"fare": "double", "tip": "double", "no": "date"}
     aligned = align_by_name(rows, declared)
     assert dict(aligned.dtypes) == declared
     assert rows_of(aligned) == [(datetime(1970, 1, 1, 0, 0, 1), 3, 3, 7.25, None, None)]

@@ -42,7 +42,9 @@ def test_the_fact_is_arranged_by_month_before_it_gets_its_id_and_labels(spark, t
     assert not re.search("trip_id|_zone|_description", " ".join(shuffled_columns))
 
 
-@pytest.mark.parametrize("build", [fact_rows, lambda sources: raw_monthly_revenue(sources.records)], ids=["fact", "raw"])
+@pytest.mark.parametrize(
+    "build", [fact_rows, lambda sources: raw_monthly_revenue(sources.records)], ids=["fact", "raw"]
+)
 def test_generated_code_is_small_enough_for_the_jvm_to_compile(spark, tables, capsys, build):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")

@@ -35,6 +35,12 @@ def test_merge_updates_inserts_and_rewrites_only_folders_with_a_match(spark, tab
     assert {partition_of(folder) for folder in merge.before.folders & merge.after.folders} == {("b/ c",)}
 
 
+def test_a_merge_with_too_many_matches_to_broadcast_gives_the_same_rows(spark, table):
+    batch = local_table(spark, [(2, "a", None), (4, None, 41)], COLUMNS)
+    table.publish(prepare_merge(table, batch, ["id"], max_broadcast_keys=1).after)
+    assert rows_of(table.read()) == [(1, "a", 10), (2, "a", None), (3, "b/ c", 30), (4, None, 41)]
+
+
 def test_compaction_joins_the_folders_of_a_partition_and_changes_no_row(spark, table):
     added = [(5, "a", 50), (6, None, 60), (7, "d", 70)]
     before = merge_into(table, local_table(spark, added, COLUMNS), ["id"]).after

@@ -6,7 +6,14 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import functions as F
 
 from cabstand.models.fact import fact_rows
-from cabstand.quality.data_tests import AcceptedValues, NotNull, Relationships, Unique, UniqueCombination, run_data_tests
+from cabstand.quality.data_tests import (
+    AcceptedValues,
+    NotNull,
+    Relationships,
+    Unique,
+    UniqueCombination,
+    run_data_tests,
+)
 from cabstand.quality.echoes import echo_groups
 from cabstand.quality.fares import match_reversals
 from cabstand.quality.freshness import freshness
@@ -26,7 +33,8 @@ def test_the_suite_declares_33_tests():
 
 def test_each_kind_of_data_test_finds_exactly_its_violations(spark, tmp_path):
     rows = [(1, "a"), (1, "b"), (2, "B"), (3, "B"), (None, None), (None, None)]
-    tables = {"child": local_table(spark, rows, {"id": "bigint", "kind": "string"}), "parent": spark.range(3).toDF("key")}
+    child = local_table(spark, rows, {"id": "bigint", "kind": "string"})
+    tables = {"child": child, "parent": spark.range(3).toDF("key")}
     violations = {
         NotNull("child", "id"): [(None, None), (None, None)],
         NotNull("parent", "key"): [],
@@ -40,7 +48,8 @@ def test_each_kind_of_data_test_finds_exactly_its_violations(spark, tmp_path):
     results, passed = run_data_tests(spark, list(violations), tables.get, str(tmp_path / "results"))
     assert not passed
     assert rows_of(results) == sorted(
-        (test.model, test.name, test.column, len(found), "fail" if found else "pass") for test, found in violations.items()
+        (test.model, test.name, test.column, len(found), "fail" if found else "pass")
+        for test, found in violations.items()
     )
 
 
@@ -54,7 +63,8 @@ def test_a_test_that_cannot_run_is_an_error_and_stops_no_other(spark, tmp_path):
 def test_freshness_thresholds(sources_of):
     newest = datetime(2019, 1, 31, 12)
     ages = {24: "pass", 24.001: "warn", 48: "warn", 49: "error"}
-    checks = freshness(sources_of([trip(newest), trip(datetime(2019, 2, 1))]), [newest + timedelta(hours=h) for h in ages])
+    sources = sources_of([trip(newest), trip(datetime(2019, 2, 1))])
+    checks = freshness(sources, [newest + timedelta(hours=h) for h in ages])
     assert rows_of(checks, "source_name", "age_hours", "status") == [
         *[("green_tripdata", None, "error")] * len(ages),
         *(("yellow_tripdata", *outcome) for outcome in ages.items()),
@@ -83,7 +93,8 @@ def test_late_rows_restate_a_month_by_adding_and_by_replacing_trips(spark, sourc
 
 def test_no_charge_is_cancelled_twice(sources_of):
     sent = [(10.0, 3), (10.0, 1), (-10.0, 2), (-10.0004, 2), (-10.0, 4), (7.0, 1), (0.0, 1), (-0.0004, 1)]
-    records = sources_of([trip(total_amount=total, file_month=date(2019, m, 1), vendorid=None) for total, m in sent]).records
+    rows = [trip(total_amount=total, file_month=date(2019, month, 1), vendorid=None) for total, month in sent]
+    records = sources_of(rows).records
     pairs = match_reversals(records).select("reversal_number", F.month("reversal_month"), F.month("charge_month"))
     assert rows_of(pairs) == [(1, 2, 1), (2, 2, 3), (3, 4, None)]
 

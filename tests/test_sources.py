@@ -5,12 +5,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from cabstand.sources.files import CHECKPOINT_SETTING, Journal, scratch_folder
 from cabstand.sources.lake import load_readable_files, read_drifting
 from cabstand.sources.raw import Sources
 from cabstand.sources.seeds import load_seeds, read_seed
-from cabstand.sources.tables import collect_if_small
+from cabstand.sources.tables import collect_if_small, refresh_table, replace_table
 from tests.made_up import trip
 from tests.support import assert_equal_frames, rows_of
 
@@ -46,6 +47,27 @@ def test_only_small_results_are_collected(spark):
     assert collect_if_small(spark.range(6), 5) is None
 
 
+@pytest.mark.parametrize("output", ["", "notes.txt"])
+def test_a_table_never_replaces_what_is_not_a_table(spark, tmp_path, output):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        replace_table(spark.range(1), str(tmp_path / output))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
+def test_a_refreshed_table_survives_a_failure_and_may_build_on_itself(spark, tmp_path):
+    stored = refresh_table(spark.range(2), str(tmp_path))
+    with pytest.raises(PySparkException):
+        refresh_table(stored.selectExpr("IF(id = 1, raise_error('lost'), id) AS id"), str(tmp_path))
+    assert rows_of(refresh_table(stored.selectExpr("id + 5 AS id"), str(tmp_path))) == [(5,), (6,)]
+
+
+def test_amounts_can_be_read_as_whole_numbers(spark, sources_of):
+    location = sources_of([trip(mta_tax=0.5, extra=-0.5, improvement_surcharge=0.3)]).location
+    rows = Sources(spark, location, whole_amounts=True).yellow
+    assert rows_of(rows, "mta_tax", "extra", "improvement_surcharge") == [(1, -1, 0)]
+
+
 def test_sources_resolve_from_a_catalog(spark, sources_of):
     in_folder = sources_of([trip(), trip(vendorid=2)])
     spark.sql("CREATE DATABASE raw_zone")
@@ -74,6 +96,12 @@ def test_files_with_drifting_types_read_alike(spark, tmp_path):
     assert rows_of(rows) == [(at, 3, None)] * len(files)
 
 
+def test_writes_of_different_types_can_share_a_folder(spark, tmp_path):
+    for code in ("3L", "2.5D", "'3.0'"):
+        spark.range(2, numPartitions=2).selectExpr(f"{code} AS code").write.mode("append").parquet(str(tmp_path))
+    assert rows_of(read_drifting(spark, str(tmp_path), {"code": "bigint"})) == [(3,)] * 6
+
+
 def test_damaged_parquet_files_are_named_and_add_no_row(spark, tmp_path):
     lake = tmp_path / "the lake"
     lake.mkdir()
@@ -101,13 +129,18 @@ def test_damaged_parquet_files_are_named_and_add_no_row(spark, tmp_path):
 
 
 def test_seeds_keep_every_label_and_a_reload_replaces_them(spark, tmp_path):
-    zones = '"locationid","borough","zone","service_zone"\n1,NA,"N/A",NULL\n2,,"", pad \n3,"a,b","say ""hi""","é\nè\\"\n'
+    zones = '"locationid","borough","zone","service_zone"\n1,NA,"N/A",NULL\n'
+    zones += '2,,"", pad \n3,"a,b","say ""hi""","é\nè\\"\n'
     (tmp_path / "taxi_zone_lookup.csv").write_text(zones, encoding="utf-8")
     for payments in ("1,Card\r\n2,Cash\r\n", "3,Free\r\n"):
         (tmp_path / "payment_type_lookup.csv").write_bytes(f"payment_type,description\r\n{payments}".encode())
         load_seeds(spark, str(tmp_path), str(tmp_path / "lookups"))
     loaded = Sources(spark, str(tmp_path / "lookups"))
-    assert rows_of(loaded.zones) == [(1, "NA", "N/A", "NULL"), (2, None, "", " pad "), (3, "a,b", 'say "hi"', "é\nè\\")]
+    assert rows_of(loaded.zones) == [
+        (1, "NA", "N/A", "NULL"),
+        (2, None, "", " pad "),
+        (3, "a,b", 'say "hi"', "é\nè\\"),
+    ]
     assert rows_of(loaded.payment_types) == [(3, "Free")]
 
 

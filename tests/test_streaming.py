@@ -75,6 +75,19 @@ def test_the_live_fact_keeps_the_preferred_record_whatever_came_first(spark, tmp
     assert_equal_frames(job.read(), fact_rows(sources))
 
 
+def test_late_trips_and_losing_records_rewrite_nothing_until_compaction(spark, tmp_path, landing, land, sources_of):
+    files = [[trip()], [trip(), trip(minutes=11), trip(vendorid=2)], [trip()]]
+    sources, job = sources_of(sum(files, [])), LiveFact(spark, str(tmp_path / "fact"), max_folders=1)
+    folders = []
+    for rows in files:
+        land(rows)
+        job.start(landing, sources.zones, sources.payment_types).awaitTermination()
+        folders.append(job.table.current().folders)
+    assert folders[0] < folders[1]
+    assert list(map(len, folders)) == [1, 2, 1]
+    assert_equal_frames(job.read(), fact_rows(sources))
+
+
 def test_live_revenue_equals_the_batch_report(spark, tmp_path, landing, land, sources_of):
     rows = odd_trips(YELLOW, 200, seed=0)
     land(rows[:90], rows[90:])

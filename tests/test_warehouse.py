@@ -3,11 +3,16 @@ from pathlib import Path
 
 import pytest
 
+from cabstand.cli import named_queries
+from cabstand.models.fact import fact_rows
+from cabstand.models.revenue import monthly_revenue
+from cabstand.plans.fact_store import FactStore
 from cabstand.plans.revenue_job import run_revenue_job
 from cabstand.plans.warehouse import BuildError, Target, Warehouse
 from cabstand.schemas import GREEN
+from cabstand.sources.raw import Sources
 from tests.made_up import trip, write_tables
-from tests.support import rows_of
+from tests.support import Stopped, assert_equal_frames, rows_of, stopping_at
 
 
 def test_a_failed_model_stops_only_its_dependents_and_a_rerun_completes(spark, tmp_path):
@@ -35,6 +40,39 @@ def test_the_development_target_keeps_its_range_and_its_own_tables(spark, tmp_pa
     assert rows_of(warehouse.table("fct_trips"), "pickup_datetime") == [(datetime(2019, 1, 1),)]
     assert spark.table("dev_stg_yellow_trips").count() == 1
     assert [folder.name for folder in (tmp_path / "warehouse").iterdir()] == ["dev"]
+    assert Sources.at(spark, f"warehouse:{warehouse.target.output}").yellow.count() == 1
+
+
+def test_a_backfill_keeps_the_report_equal_to_the_fact_even_after_a_stop(spark, tmp_path):
+    pickups = {date(2019, 1, 1): datetime(2019, 1, 9), date(2019, 2, 1): datetime(2019, 2, 9), None: None}
+    first = [trip(at) for at in pickups.values()]
+    raw = write_tables(tmp_path / "raw", yellow_tripdata=first)
+    warehouse = Warehouse(spark, Target.named("prod", raw, str(tmp_path)))
+    warehouse.build()
+    write_tables(tmp_path / "raw", yellow_tripdata=first + [trip(at, vendorid=2) for at in pickups.values()])
+    january, february, undated = ({("Yellow", month)} for month in pickups)
+
+    warehouse.backfill(january)
+    assert rows_of(warehouse.table("monthly_zone_revenue"), "total_monthly_trips") == [(1,), (1,), (2,)]
+    with stopping_at(FactStore, "publish", after=True), pytest.raises(Stopped):
+        warehouse.backfill(february)
+    warehouse.backfill(undated)
+    assert_equal_frames(warehouse.table("monthly_zone_revenue"), monthly_revenue(fact_rows(warehouse.sources)))
+
+
+@pytest.fixture(scope="module")
+def built_target(spark, tables, tmp_path_factory) -> str:
+    warehouse = Warehouse(spark, Target.named("prod", tables, str(tmp_path_factory.mktemp("warehouse"))))
+    warehouse.build()
+    return f"warehouse:{warehouse.target.output}"
+
+
+@pytest.mark.parametrize("name", ["payment_mix_monthly", "card_tip_rates", "zone_revenue_as_of_pickup"])
+def test_an_analysis_of_a_built_target_reads_no_raw_trips(spark, tables, built_target, name):
+    query = named_queries()[name]
+    from_fact = query(spark, built_target)
+    assert not any("tripdata" in file for file in from_fact.inputFiles())
+    assert_equal_frames(from_fact, query(spark, tables))
 
 
 def test_the_revenue_job_takes_nanoseconds_and_replaces_its_output(spark, tmp_path):
@@ -52,6 +90,7 @@ def test_the_revenue_job_takes_nanoseconds_and_replaces_its_output(spark, tmp_pa
 @pytest.mark.parametrize("output", ["{raw}", "file://{raw}/green_tripdata.parquet/", "{raw}/yellow_tripdata.parquet/x"])
 def test_the_revenue_job_never_writes_over_its_input(spark, sources_of, output):
     raw = sources_of([trip()]).location
+    inputs = (f"{raw}/green_tripdata.parquet", f"{raw}/yellow_tripdata.parquet")
     with pytest.raises(ValueError, match="overlaps"):
-        run_revenue_job(spark, f"{raw}/green_tripdata.parquet", f"{raw}/yellow_tripdata.parquet", output.format(raw=raw))
+        run_revenue_job(spark, *inputs, output.format(raw=raw))
     assert Path(raw, "yellow_tripdata.parquet").is_file()
