@@ -18,9 +18,9 @@ from cabstand.ingest.load import RawLoader
 from cabstand.plans.end_to_end import deliveries_to_report
 from cabstand.plans.months import touched_months
 from cabstand.plans.revenue_job import run_revenue_job
-from cabstand.plans.warehouse import PRODUCTION, Target, Warehouse
+from cabstand.plans.warehouse import MODELS, PRODUCTION, Target, Warehouse
 from cabstand.quality.freshness import freshness
-from cabstand.schemas import SERVICES
+from cabstand.schemas import SERVICES_BY_NAME
 from cabstand.session import build_session
 from cabstand.sources.raw import Sources
 from cabstand.sources.seeds import load_seeds
@@ -32,7 +32,6 @@ from cabstand.streaming.raw import start_raw_load
 from cabstand.streaming.revenue import LiveRevenue
 
 QUERY_PACKAGES = ("ingest", "models", "plans", "quality", "reports", "traffic", "graph", "sketches", "learning")
-_SERVICES = {service.name: service for service in SERVICES}
 _SHOWN_ROWS = 100
 
 _STREAMS = {
@@ -64,8 +63,10 @@ def convert(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the lake's new months into the typed raw tables."""
-    for table, rows in RawLoader(spark, args.output).load(Lake(spark, args.lake)).items():
+    """Load the new months of the lake, or of a folder of monthly Parquet files, into the typed raw tables."""
+    loader = RawLoader(spark, args.output)
+    counts = loader.load(Lake(spark, args.lake)) if args.lake else loader.load_parquet(args.parquet)
+    for table, rows in counts.items():
         print(f"{table}: {rows:,} rows")
 
 
@@ -75,15 +76,15 @@ def seed(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def build(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Build all models of a target."""
+    """Build the models of a target."""
     warehouse = _warehouse(spark, args)
-    warehouse.build(args.full_refresh, args.per_service, datetime.now() if args.ignore_future else None)
+    warehouse.build(args.full_refresh, args.per_service, datetime.now() if args.ignore_future else None, args.select)
     _show(warehouse.inventory())
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild some pickup months of one service in the fact, to take in late rows."""
-    _warehouse(spark, args).backfill({(_SERVICES[args.service].label, month) for month in args.months})
+    _warehouse(spark, args).backfill({(SERVICES_BY_NAME[args.service].label, month) for month in args.months})
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -92,6 +93,11 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse.backfill(touched_months(warehouse.sources.files_after(args.files_after)))
 
 
+def relabel(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give the stored trips and the report the names of the zone list as it is now."""
+    print(f"{_warehouse(spark, args).relabel().count():,} trips changed")
+
+
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Join the small folders that incremental loads leave in the fact, and list those no longer in use."""
     fact = _warehouse(spark, args).fact
@@ -104,7 +110,7 @@ def test(spark: SparkSession, args: argparse.Namespace) -> bool:
     warehouse = _warehouse(spark, args)
     if args.preview:
         warehouse.preview()
-    results, passed = warehouse.test()
+    results, passed = warehouse.test(args.select)
     _show(results.orderBy("status", "model_name", "test_name"))
     return passed
 
@@ -159,22 +165,26 @@ def build_parser() -> argparse.ArgumentParser:
             options.add_argument(f"--{name}", required=True, metavar="LOCATION")
         return options
 
-    command(load, "lake", "output")
+    origin = command(load, "output").add_mutually_exclusive_group(required=True)
+    origin.add_argument("--lake", metavar="LOCATION", help="as written by convert")
+    origin.add_argument("--parquet", metavar="LOCATION", help="holds SERVICE_tripdata_YYYY-MM.parquet at any depth")
     command(seed, "seeds", "output")
     for options in (command(convert, "inbox", "lake"), command(run, "inbox", "lookups", "output")):
         options.add_argument("--expect", type=_expected, action="extend", help="wanted files, as green:2019-01:2020-12")
 
-    on_a_target = (build, backfill, refresh, compact, test, sql)
+    on_a_target = (build, backfill, refresh, relabel, compact, test, sql)
     targeted = {action: command(action, "sources", "warehouse") for action in on_a_target}
     for options in targeted.values():
         options.add_argument("--lookups", metavar="LOCATION", help="if not kept with the sources")
         options.add_argument("--target", default=PRODUCTION)
         options.add_argument("--pickups", nargs=2, type=date.fromisoformat, metavar=("FROM", "BEFORE"))
         options.add_argument("--whole-amounts", action="store_true", help="round amounts and distances to integers")
+    for options in (targeted[build], targeted[test]):
+        options.add_argument("--select", nargs="+", choices=MODELS, default=tuple(MODELS), metavar="MODEL")
     targeted[build].add_argument("--full-refresh", action="store_true", help="rebuild the fact from scratch")
     targeted[build].add_argument("--per-service", action="store_true", help="load each service from its own mark")
     targeted[build].add_argument("--ignore-future", action="store_true", help="future pickups do not move the mark")
-    targeted[backfill].add_argument("--service", required=True, choices=_SERVICES)
+    targeted[backfill].add_argument("--service", required=True, choices=SERVICES_BY_NAME)
     targeted[backfill].add_argument("--months", required=True, nargs="+", type=_month, metavar="YYYY-MM")
     targeted[refresh].add_argument("--files-after", required=True, type=_month, metavar="YYYY-MM")
     targeted[test].add_argument("--preview", action="store_true", help="test the sources as they are now, unpublished")
@@ -228,7 +238,7 @@ def _month(text: str) -> date:
 
 def _expected(text: str) -> list[Expected]:
     service, first, last = text.split(":")
-    if service not in _SERVICES:
+    if service not in SERVICES_BY_NAME:
         raise ValueError(service)
     return [Expected(service, month) for month in months_from(_month(first), _month(last))]
 

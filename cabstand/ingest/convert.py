@@ -105,18 +105,18 @@ def plan_conversion(
 
     taken, months, report = set(done), {}, []
     for file in sorted(files, key=lambda file: (file.arrived_at, file.file_id)):
-        header = file.header_line or ""
         if file.file_name not in wanted:
             status = "unlisted"
         elif file.file_name in taken:
             status = "skipped"
-        elif not header.strip(" ") or file.widest > header.count(",") + 1:
+        elif fault := _fault(file.header_line, file.widest):
             status = "failed"
-            log.warning("cannot convert %s (delivery %d)", file.file_name, file.file_id)
+            log.warning("cannot convert %s (delivery %d): %s", file.file_name, file.file_id, fault)
         else:
             status = "converted"
             taken.add(file.file_name)
-            months[file.file_id] = LakeMonth(file.file_name, *wanted[file.file_name], lake_columns(header), file.lines)
+            columns = lake_columns(file.header_line)
+            months[file.file_id] = LakeMonth(file.file_name, *wanted[file.file_name], columns, file.lines)
         report.append((file.file_id, file.file_name, status, file.lines if status == "converted" else None))
     chosen_lines = lines.where(F.col("file_id").isin([*months]))
     return Conversion(local_table(spark, report, _REPORT_COLUMNS), months, chosen_lines)
@@ -151,3 +151,13 @@ def split_lines(lines: DataFrame, months: Mapping[int, LakeMonth], names: Sequen
         .join(layouts, "file_id")
         .selectExpr(*origin, *(f"get(_fields, _places[{i}]) AS {quoted(name)}" for i, name in enumerate(names)))
     )
+
+
+def _fault(header_line: str | None, widest_line: int) -> str | None:
+    """Why a delivery cannot be converted; ``None`` if it can."""
+    if header_line is None:
+        return "it cannot be read"
+    if not header_line.strip(" "):
+        return "its header is blank"
+    width = header_line.count(",") + 1
+    return f"a line has {widest_line} fields, the header {width}" if widest_line > width else None

@@ -19,7 +19,7 @@ from cabstand.functions.numbers import floor_div
 from cabstand.functions.times import months_from
 from cabstand.operators.ranking import running_totals
 from cabstand.schemas import GREEN, YELLOW
-from cabstand.session import JOB_ERRORS, side_by_side
+from cabstand.session import JOB_ERRORS, is_read_failure, side_by_side
 from cabstand.sources.files import Folder
 from cabstand.sources.raw import Sources
 from cabstand.sources.tables import local_table, materialize, read_table
@@ -139,7 +139,7 @@ class Inbox:
         try:
             return self._unpack(parts)
         except JOB_ERRORS as error:
-            if not _is_read_failure(error):
+            if not is_read_failure(error):
                 raise
         # Spark's own skipping of corrupt files would keep the first half of a file that was cut off.
         readable = dict(zip(parts, side_by_side(self._spark, self._is_readable, parts.values())))
@@ -191,13 +191,8 @@ class Inbox:
         try:
             self._read(names).count()
         except JOB_ERRORS as error:
-            if not _is_read_failure(error):
+            if not is_read_failure(error):
                 raise
             log.warning("cannot read %s/%s", self._folder.uri, names[0])
             return False
         return True
-
-
-def _is_read_failure(error: Exception) -> bool:
-    """Tells a damaged file from trouble in the cluster, which must stop the job."""
-    return "FAILED_READ_FILE" in str(error)

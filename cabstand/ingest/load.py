@@ -1,8 +1,9 @@
-"""Load the lake's text columns into the typed raw tables, by name, setting bad lines aside."""
+"""Load monthly Parquet files into the typed raw tables, by column name, setting bad lines aside."""
 
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
@@ -14,12 +15,14 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.times import time_from_text_sql
 from cabstand.ingest.convert import Conversion, Lake, LakeMonth, split_lines
+from cabstand.ingest.deliveries import Expected
 from cabstand.operators.joins import union_all
 from cabstand.operators.layout import cluster_by
-from cabstand.schemas import SERVICES, Service, quoted
-from cabstand.session import side_by_side
+from cabstand.schemas import SERVICES, SERVICES_BY_NAME, Service, quoted
+from cabstand.session import JOB_ERRORS, is_read_failure, side_by_side
 from cabstand.sources.files import Folder, Journal
-from cabstand.sources.tables import local_table, read_table, replace_partitions
+from cabstand.sources.lake import read_drifting
+from cabstand.sources.tables import local_table, read_table, replace_partitions, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +46,10 @@ LEDGER_COLUMNS = {
     "rejected_rows": "bigint",
 }
 
+_MONTHLY_PARQUET = re.compile(
+    rf"(?:.*/)?({'|'.join(SERVICES_BY_NAME)})_tripdata_([12][0-9]{{3}})-(0[1-9]|1[0-2])\.parquet(?=/|\Z)"
+)
+
 _SHORT_PLAIN_NUMBERS = r"^(?:(?:-?[0-9]{1,18}+(?:\.[0-9]++)?+)?+(?:,|\z))*+\z"
 _NO_PLAIN_NUMBER = r"NOT text RLIKE r'^ *(-?[0-9]+(\.[0-9]+)?)? *\z'"
 _BEYOND_BIGINT = f"(try_cast(text AS DECIMAL(19, 0)) BETWEEN {-(2**63)} AND {2**63 - 1}) IS NOT TRUE"
@@ -76,21 +83,29 @@ class RawLoader:
         number, ledger = self._journal.latest()
         pending = [month for month in lake.months() if month.file_name not in ledger]
         by_service = {service: [month for month in pending if month.service == service.name] for service in SERVICES}
-        for name in (*(service.table for service in SERVICES), "rejected_lines"):
-            Folder(self._spark, self._path(name)).create()
-
+        self._create_tables()
         if pending:
             writes = [partial(self._store_trips, lake, *batch) for batch in by_service.items()]
             side_by_side(self._spark, call, [*writes, partial(self._store_rejected, lake, by_service)])
-            ledger = {**ledger, **self._ledger_entries(pending)}
-            self._journal.write(number + 1, ledger)
+            self._journal.write(number + 1, {**ledger, **self._ledger_entries(pending)})
+        return self._report(len(pending))
 
-        counts = {
-            service.table: sum(entry["loaded_rows"] for entry in ledger.values() if entry["service"] == service.name)
-            for service in SERVICES
-        }
-        log.info("loaded %d new files; the raw tables hold %s", len(pending), counts)
-        return counts
+    def load_parquet(self, folder: str) -> dict[str, int]:
+        """Like :meth:`load`, for months that others have converted: ``SERVICE_tripdata_YYYY-MM.parquet`` at any depth.
+
+        Each may be a file or a folder of files, with its own column types. A value that cannot be converted is null.
+        A damaged month is reported and left for a later run.
+        """
+        number, ledger = self._journal.latest()
+        found = filter(None, map(_MONTHLY_PARQUET.match, sorted(Folder(self._spark, folder).modification_times())))
+        paths = {Expected(name[1], date(int(name[2]), int(name[3]), 1)): f"{folder}/{name[0]}" for name in found}
+        pending = [month for month in paths if month.file_name not in ledger]
+        self._create_tables()
+        counts = side_by_side(self._spark, lambda month: self._store_parquet(month, paths[month]), pending)
+        loaded = {m.file_name: _ledger_entry(m, rows, rows) for m, rows in zip(pending, counts) if rows is not None}
+        if loaded:
+            self._journal.write(number + 1, {**ledger, **loaded})
+        return self._report(len(loaded))
 
     def table(self, service: Service) -> DataFrame:
         """A raw table, with the ``line_id`` that each row came from."""
@@ -108,6 +123,31 @@ class RawLoader:
         )
         return local_table(self._spark, ([entry[name] for name in LEDGER_COLUMNS] for entry in entries), LEDGER_COLUMNS)
 
+    def _create_tables(self) -> None:
+        for name in (*(service.table for service in SERVICES), "rejected_lines"):
+            Folder(self._spark, self._path(name)).create()
+
+    def _report(self, new_files: int) -> dict[str, int]:
+        entries = self._journal.latest()[1].values()
+        counts = {
+            service.table: sum(entry["loaded_rows"] for entry in entries if entry["service"] == service.name)
+            for service in SERVICES
+        }
+        log.info("loaded %d new files; the raw tables hold %s", new_files, counts)
+        return counts
+
+    def _store_parquet(self, month: Expected, path: str) -> int | None:
+        """The number of rows stored; ``None`` if the month cannot be read."""
+        service = SERVICES_BY_NAME[month.service]
+        try:
+            rows = read_drifting(self._spark, path, service.raw_columns).drop("file_month")
+            return replace_table(rows, f"{self._path(service.table)}/file_month={month.file_month}").count()
+        except JOB_ERRORS as error:
+            if not is_read_failure(error):
+                raise
+            log.warning("cannot read %s", path)
+            return None
+
     def _store_trips(self, lake: Lake, service: Service, months: Sequence[LakeMonth]) -> None:
         good_lines = lake.read(months, service.columns).where(f"NOT {_is_bad(service)}")
         values = (f"{_converted(name, service)} AS {name}" for name in service.columns)
@@ -126,12 +166,7 @@ class RawLoader:
         )
         stored = stored.where(F.col("file_month").isin([month.file_month for month in months]))
         loaded = {(service, month): rows for service, month, rows in stored.groupBy(*stored.columns).count().collect()}
-        entries = {}
-        for month in months:
-            rows = loaded.get((month.service, month.file_month), 0)
-            values = (month.service, str(month.file_month), month.row_count, rows, month.row_count - rows)
-            entries[month.file_name] = dict(zip(LEDGER_COLUMNS, values))
-        return entries
+        return {m.file_name: _ledger_entry(m, m.row_count, loaded.get((m.service, m.file_month), 0)) for m in months}
 
     def _path(self, table: str) -> str:
         return f"{self._folder}/{table}.parquet"
@@ -158,6 +193,10 @@ def expected_ledger(conversion: Conversion) -> DataFrame:
     )
 
 
+def _ledger_entry(month: Expected | LakeMonth, converted: int, loaded: int) -> dict:
+    return dict(zip(LEDGER_COLUMNS, (month.service, str(month.file_month), converted, loaded, converted - loaded)))
+
+
 def _checked_columns(service: Service) -> dict[str, list[str]]:
     """The service's columns that can hold a bad value, by type."""
     return {kind: [name for name, own in service.columns.items() if own == kind] for kind in _FAULT_BY_TYPE}

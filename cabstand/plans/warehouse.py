@@ -120,13 +120,22 @@ class Warehouse:
         self._log = Journal(spark, self._path(BUILD_LOG))
         self._built: dict[str, DataFrame] = {}
 
-    def build(self, full_refresh: bool = False, per_service: bool = False, now: datetime | None = None) -> None:
+    def build(
+        self,
+        full_refresh: bool = False,
+        per_service: bool = False,
+        now: datetime | None = None,
+        select: Collection[str] = tuple(MODELS),
+    ) -> None:
         """Load the lookups, then build every model. Each step can be repeated, so a rerun completes a stopped build.
 
         The fact takes only trips newer than those it holds; see :meth:`FactStore.load_newer` for the arguments. A
-        failure stops just the models downstream of it; :class:`BuildError` is raised at the end.
+        failure stops just the models downstream of it; :class:`BuildError` is raised at the end. Models that are not
+        in ``select`` are read as they were last stored.
         """
-        self._run_and_log(LAYERS, partial(self._store, full_refresh=full_refresh, per_service=per_service, now=now))
+        chosen = {MODELS[name] for name in select}
+        layers = [[model for model in layer if model in chosen] for layer in LAYERS]
+        self._run_and_log(layers, partial(self._store, full_refresh=full_refresh, per_service=per_service, now=now))
 
     def preview(self) -> None:
         """Compute what a full refresh would give, without touching a stored model.
@@ -136,7 +145,9 @@ class Warehouse:
         """
 
         def compute(model: Model) -> DataFrame:
-            return materialize(self._define(model), model.name) if model.costly else self._define(model)
+            # No fact is written, so the trips need not be arranged by month.
+            rows = self._define(TRIPS._replace(define=deduplicate_trips) if model is TRIPS else model)
+            return materialize(rows, model.name) if model.costly else rows
 
         self._run(LAYERS, compute)
 
@@ -155,6 +166,13 @@ class Warehouse:
         self.fact.backfill(fact_rows(self.sources), months)
         self._run_and_log([(VENDORS, REPORT._replace(define=patched_report) if in_step else REPORT)], self._store)
 
+    def relabel(self) -> DataFrame:
+        """Carry an edited zone list into the dimension, the stored trips and the report; return the changed trips."""
+        self.build(select=(*ZONES.reads, ZONES.name))
+        changes = self.fact.relabel(self.table(ZONES.name))
+        self.build(select=[REPORT.name])
+        return changes
+
     def table(self, name: str) -> DataFrame:
         """A raw table, lookup or model by name, also in a later session than the one that built it."""
         for service in SERVICES:
@@ -182,9 +200,10 @@ class Warehouse:
         models = [model for model in MODELS.values() if model not in LOOKUPS]
         return local_table(self._spark, side_by_side(self._spark, describe, models), _INVENTORY_COLUMNS)
 
-    def test(self) -> SuiteResult:
-        """Run the declared data tests on the models and keep their results beside them."""
-        return run_data_tests(self._spark, WAREHOUSE_TESTS, self.table, self._path("data_test_results"))
+    def test(self, select: Collection[str] = tuple(MODELS)) -> SuiteResult:
+        """Run the declared data tests on the selected models and keep their results beside them."""
+        tests = [test for test in WAREHOUSE_TESTS if test.model in select]
+        return run_data_tests(self._spark, tests, self.table, self._path("data_test_results"))
 
     def _run_and_log(self, layers: Collection[Collection[Model]], make: Callable[[Model], DataFrame]) -> None:
         """Record the target's settings before the run, and after it the models built and the version of the fact."""

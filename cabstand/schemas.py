@@ -103,6 +103,7 @@ class Service:
 GREEN = Service("green", "lpep", GREEN_COLUMNS, text_codes=("ratecodeid", "trip_type", "payment_type"))
 YELLOW = Service("yellow", "tpep", YELLOW_COLUMNS)
 SERVICES = (GREEN, YELLOW)
+SERVICES_BY_NAME = {service.name: service for service in SERVICES}
 
 
 def quoted(name: str) -> str:

@@ -32,6 +32,11 @@ JOB_ERRORS = (PySparkException, Py4JJavaError)
 _JOBS_AT_ONCE = 8
 
 
+def is_read_failure(error: Exception) -> bool:
+    """Tells a damaged file from trouble in the cluster, which must stop the job."""
+    return "FAILED_READ_FILE" in str(error)
+
+
 def build_session(
     app_name: str = "cabstand", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -105,18 +105,31 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
+        self._last_seen = 0
 
     def latest(self) -> tuple[int, dict[str, Any]]:
-        """The number and content of the newest record; ``(0, {})`` if there is none."""
-        name = self._folder.last("[0-9]*.json")
-        return (int(name.removesuffix(".json")), json.loads(self._folder.read_text(name))) if name else (0, {})
+        """The number and content of the newest record; ``(0, {})`` if there is none.
+
+        The folder is listed only once, so a stream does not slow down as its records pile up.
+        """
+        number = self._last_seen
+        if not number or not self._folder.exists(_record_name(number)):
+            number = int((self._folder.last("[0-9]*.json") or "0").removesuffix(".json"))
+        while self._folder.exists(_record_name(number + 1)):
+            number += 1
+        self._last_seen = number
+        return number, json.loads(self._folder.read_text(_record_name(number))) if number else {}
 
     def write(self, number: int, record: dict[str, Any]) -> None:
         """Add a record. Raises ``FileExistsError`` if another run has taken the number meanwhile."""
-        self._folder.create_text(f"{number:010d}.json", json.dumps(record, indent=1))
+        self._folder.create_text(_record_name(number), json.dumps(record, indent=1))
 
     def append(self, record: dict[str, Any]) -> int:
         """Add a record that does not build on the earlier ones, and return its number."""
         number = self.latest()[0] + 1
         self.write(number, record)
         return number
+
+
+def _record_name(number: int) -> str:
+    return f"{number:010d}.json"

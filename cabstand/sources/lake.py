@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections import defaultdict
 from collections.abc import Mapping
@@ -20,6 +21,8 @@ from cabstand.schemas import GREEN, YELLOW, Columns, ddl
 from cabstand.session import session_setting, side_by_side
 from cabstand.sources.tables import local_table, materialize, replace_table
 
+log = logging.getLogger(__name__)
+
 _NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
 # A Parquet file without rows is little more than a footer, so a larger one that yields none is damaged.
 _LARGEST_EMPTY_FILE = 1 << 20
@@ -101,6 +104,8 @@ def load_readable_files(spark: SparkSession, folder: str, columns: Columns, outp
     if cut_short:
         stored = replace_table(materialize(stored.where(~F.col("source_file").isin(cut_short)), "sound-rows"), output)
     empty = _empty_files(spark, [file.source_file for file in suspects if file.promised is None])
+    for name in sorted({file.source_file for file in suspects}.difference(empty)):
+        log.warning("cannot read %s", name)
     readable = F.coalesce(F.col("loaded") == F.col("promised"), F.col("source_file").isin(empty))
     row_count = F.coalesce(F.when(readable, F.col("loaded")), F.lit(0))
     return Salvage(stored, counts.select("source_file", readable.alias("readable"), row_count.alias("row_count")))

@@ -16,7 +16,7 @@ from cabstand.plans.fact_store import FACT_KEY, FactStore
 from cabstand.schemas import GREEN, YELLOW
 from cabstand.sources.published import Version
 from cabstand.sources.tables import materialize
-from cabstand.streaming.landing import Landing, once_per_batch
+from cabstand.streaming.landing import MAX_FOLDERS, Landing, once_per_batch
 
 # The fact shows a missing payment code as 0, which would sort first instead of last against a later record.
 _PAYMENT_AS_SENT = "payment_type_as_sent"
@@ -26,24 +26,23 @@ class LiveFact:
     """Always equal to a full build over all rows landed so far, however they fell into batches.
 
     A new record replaces a stored one only if a full build would have preferred it, not because it came later. New
-    trips are appended, however late, and only a folder that holds a replaced trip is rewritten. Each batch adds
-    folders, so a month is compacted once it has more than ``max_folders``.
+    trips are appended, however late, and only a folder that holds a replaced trip is rewritten.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_folders: int = 256):
+    def __init__(self, spark: SparkSession, path: str, max_folders: int = MAX_FOLDERS):
         self.table = FactStore(spark, path)
         self._max_folders = max_folders
 
     def start(self, landing: Landing, zones: DataFrame, payment_types: DataFrame) -> StreamingQuery:
         def upsert(batch: DataFrame) -> Version:
-            self.table.compact(self._max_folders)
             winners = by_month(self._winners(batch)).withColumn(_PAYMENT_AS_SENT, F.col("payment_type"))
             fact = trip_fact(describe_trips(winners, payment_types), zones)
             checked = enforce_schema(fact, {**FACT_COLUMNS, _PAYMENT_AS_SENT: "bigint"})
             return prepare_merge(self.table, checked, FACT_KEY).after
 
         staged = union_services(stage_trips(landing.trips(GREEN), GREEN), stage_trips(landing.trips(YELLOW), YELLOW))
-        return landing.start(staged.writeStream.foreachBatch(once_per_batch({self.table: upsert})), self.table.path)
+        update = once_per_batch({self.table: upsert}, self._max_folders)
+        return landing.start(staged.writeStream.foreachBatch(update), self.table.path)
 
     def read(self) -> DataFrame:
         return self.table.read().drop(_PAYMENT_AS_SENT)

@@ -15,6 +15,8 @@ from cabstand.sources.raw import combine_records
 Update = Callable[[DataFrame], Version]
 """Writes the data for one micro-batch and returns the table's next version, not yet published."""
 
+MAX_FOLDERS = 256
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -44,16 +46,19 @@ class Landing:
         return writer.option("checkpointLocation", f"{output}/_checkpoint").trigger(**trigger).start()
 
 
-def once_per_batch(updates: Mapping[PublishedTable, Update]) -> Callable[[DataFrame, int], None]:
+def once_per_batch(
+    updates: Mapping[PublishedTable, Update], max_folders: int = MAX_FOLDERS
+) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that applies each micro-batch to each table exactly once.
 
     After a stop Spark replays the last batch. Its number is published together with its data, so a table that has it
-    already is left alone.
+    already is left alone. Batches add folders, so a partition is compacted once it has more than ``max_folders``.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         for table, update in updates.items():
             if table.current().note.get("batch_id", -1) < batch_id:
+                table.compact(max_folders)
                 table.publish(update(batch).noting(batch_id=batch_id))
 
     return apply

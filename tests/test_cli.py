@@ -50,6 +50,18 @@ def test_compaction_lists_the_folders_it_made_redundant(spark, tmp_path, capsys)
     assert capsys.readouterr().out.count("pickup_month=2019-01-01") == 2
 
 
+def test_an_edited_zone_list_reaches_the_report_without_a_new_load(spark, tmp_path, capsys):
+    target = f"--sources {tmp_path}/raw --warehouse {tmp_path}/warehouse".split()
+    write_tables(tmp_path / "raw", yellow_tripdata=[trip()])
+    assert main(["build", *target]) == 0
+    write_tables(tmp_path / "raw", taxi_zone_lookup=[(1, "North", "Quay", None)])
+    assert main(["relabel", *target]) == 0
+    assert "1 trips changed" in capsys.readouterr().out
+    assert rows_of(spark.read.parquet(f"{tmp_path}/warehouse/prod/monthly_zone_revenue"), "pickup_zone") == [("Quay",)]
+    # The trip's dropoff zone has left the list, which only the tests of the fact would find.
+    assert main(["test", "--select", "dim_zones", *target]) == 0
+
+
 def test_stale_sources_set_the_exit_status(sources_of):
     assert main(["fresh", "--sources", sources_of([trip()]).location]) == 1
 

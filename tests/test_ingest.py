@@ -4,12 +4,15 @@ import os
 from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from cabstand.ingest.audits import month_coverage
 from cabstand.ingest.convert import Lake, convert_deliveries, lake_columns, plan_conversion
 from cabstand.ingest.deliveries import FILE_COLUMNS, MANIFEST, Inbox
 from cabstand.ingest.load import RawLoader, expected_ledger
+from cabstand.models.staging import stage_trips
 from cabstand.plans.end_to_end import deliveries_to_report
 from cabstand.plans.revenue_job import run_revenue_job
 from cabstand.schemas import GREEN
@@ -123,3 +126,24 @@ def test_from_deliveries_to_both_reports(spark, tmp_path, inbox, sources_of):
     ]
     by_id = run_revenue_job(spark, f"{root}/lake/service=green", f"{root}/lake/service=yellow", f"{root}/report")
     assert rows_of(by_id, "revenue_zone", "revenue_monthly_total_amount") == [(None, 15), (1, 1), (1, 25)]
+
+
+def test_months_converted_by_others_load_once_whatever_their_types(spark, tmp_path):
+    at = datetime(2019, 1, 5, 10)
+    months = {
+        1: {"VendorID": [1.0], "lpep_pickup_datetime": [str(at)], "RatecodeID": [2.0], "note": ["x"]},
+        2: {"lpep_pickup_datetime": pa.array([at], pa.timestamp("ns")), "vendorid": [1], "ratecodeid": [2]},
+    }
+    (tmp_path / "lake" / "green").mkdir(parents=True)
+    files = {month: tmp_path / "lake" / "green" / f"green_tripdata_2019-{month:02d}.parquet" for month in (1, 2, 3)}
+    for month, columns in months.items():
+        pq.write_table(pa.table(columns), files[month])
+    files[3].write_bytes(b"PAR1 and then the upload broke off")
+
+    loader = RawLoader(spark, str(tmp_path / "raw"))
+    assert loader.load_parquet(str(tmp_path / "lake")) == {"green_tripdata": 2, "yellow_tripdata": 0}
+    pq.write_table(pa.table(months[2]), files[3])
+    pq.write_table(pa.table({"vendorid": [7, 8]}), files[1])
+    assert loader.load_parquet(str(tmp_path / "lake"))["green_tripdata"] == 3
+    staged = stage_trips(loader.table(GREEN), GREEN)
+    assert rows_of(staged, "vendor_id", "pickup_datetime", "rate_code_id") == [(1, at, 2)] * 3

@@ -7,6 +7,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from cabstand.session import side_by_side
 from cabstand.sources.files import CHECKPOINT_SETTING, Journal, scratch_folder
 from cabstand.sources.lake import load_readable_files, read_drifting
 from cabstand.sources.raw import Sources
@@ -40,6 +41,8 @@ def test_journal_records_are_never_overwritten(spark, tmp_path):
     with pytest.raises(FileExistsError):
         journal.write(1, {"state": "rival"})
     assert journal.latest() == (1, {"state": "größer"})
+    Journal(spark, str(tmp_path / "journal")).append({"state": "by another run"})
+    assert side_by_side(spark, Journal.latest, [journal] * 8) == [(2, {"state": "by another run"})] * 8
 
 
 def test_only_small_results_are_collected(spark):
