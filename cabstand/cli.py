@@ -100,9 +100,7 @@ def relabel(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Join the small folders that incremental loads leave in the fact, and list those no longer in use."""
-    fact = _warehouse(spark, args).fact
-    fact.compact()
-    print(*fact.unused_folders(), sep="\n")
+    print(*_warehouse(spark, args).compact(), sep="\n")
 
 
 def test(spark: SparkSession, args: argparse.Namespace) -> bool:
@@ -178,6 +176,7 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("--lookups", metavar="LOCATION", help="if not kept with the sources")
         options.add_argument("--target", default=PRODUCTION)
         options.add_argument("--pickups", nargs=2, type=date.fromisoformat, metavar=("FROM", "BEFORE"))
+        options.add_argument("--namespace", help="register the stored models under this name in the catalog")
         options.add_argument("--whole-amounts", action="store_true", help="round amounts and distances to integers")
     for options in (targeted[build], targeted[test]):
         options.add_argument("--select", nargs="+", choices=MODELS, default=tuple(MODELS), metavar="MODEL")
@@ -217,8 +216,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     pickups = tuple(args.pickups) if args.pickups else None
-    target = Target.named(args.target, args.sources, args.warehouse, pickups, args.lookups, args.whole_amounts)
-    return Warehouse(spark, target)
+    settings = {"lookups": args.lookups, "whole_amounts": args.whole_amounts, "namespace": args.namespace}
+    return Warehouse(spark, Target.named(args.target, args.sources, args.warehouse, pickups, **settings))
 
 
 def _show(rows: DataFrame) -> None:

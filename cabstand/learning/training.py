@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Mapping
 from datetime import date
 from typing import ClassVar, NamedTuple
@@ -23,6 +24,8 @@ class Trial(NamedTuple):
     scores: DataFrame
     """``trip_id``, the true value and the prediction of every trip that was not trained on."""
     metrics: dict[str, float | None]
+    model_path: str | None
+    """Where the model was saved; ``None`` if there was no trip to learn from."""
 
 
 class TripModel:
@@ -69,15 +72,17 @@ class TripModel:
     def run_trial(self, trips: DataFrame, cutoff: date, folder: str) -> Trial:
         """Train on the trips picked up before ``cutoff`` and score the others.
 
-        ``folder`` gets the ``model``, the ``scores`` and one record of ``metrics`` per trial.
+        ``folder`` gets the latest ``scores``, and per trial one of the ``models`` and a record of ``metrics`` that
+        names it. No model is overwritten, so a job that scores with an earlier one is not disturbed.
         """
         trips = materialize(trips.where(self.eligible), "model-input")
         is_earlier = F.col("pickup_datetime") < wall_clock(cutoff)
         earlier, later = trips.where(is_earlier), trips.where(~is_earlier)
         size = earlier.count()
-        if size:
-            self.train(earlier, size).write().overwrite().save(f"{folder}/model")
-            scored = self.score(later, f"{folder}/model")
+        model_path = f"{folder}/models/{uuid.uuid4().hex}" if size else None
+        if model_path:
+            self.train(earlier, size).save(model_path)
+            scored = self.score(later, model_path)
         else:
             log.warning("no trips before %s to learn from; predicting %s", cutoff, self.untrained)
             scored = later.withColumn(self.output, F.lit(self.untrained))
@@ -85,9 +90,9 @@ class TripModel:
 
         learned_from = earlier.selectExpr(self.truth).toDF("truth")
         metrics = {"training_trips": size, **self.evaluate(scores.toDF("trip_id", "truth", "prediction"), learned_from)}
-        Journal(trips.sparkSession, f"{folder}/metrics").append(metrics)
+        Journal(trips.sparkSession, f"{folder}/metrics").append({"model": model_path, **metrics})
         log.info("%s: %s", type(self).__name__, metrics)
-        return Trial(scores, metrics)
+        return Trial(scores, metrics, model_path)
 
     def _encoders(self) -> list:
         features = [f"double({value}) AS _{name}" for name, value in self.numbers.items()]

@@ -23,6 +23,7 @@ from cabstand.quality.data_tests import SuiteResult, run_data_tests
 from cabstand.quality.suite import WAREHOUSE_TESTS
 from cabstand.schemas import GREEN, LOOKUP_COLUMNS, SERVICES, YELLOW
 from cabstand.session import JOB_ERRORS, side_by_side
+from cabstand.sources.catalog import register_published, register_table
 from cabstand.sources.files import Journal
 from cabstand.sources.raw import BUILD_LOG, FACT_TABLE, Sources
 from cabstand.sources.tables import local_table, materialize, refresh_table, replace_table
@@ -46,23 +47,17 @@ class Target:
     pickups: tuple[date, date] | None = None
     lookups: str | None = None
     whole_amounts: bool = False
+    namespace: str | None = None
+    """Where in the session's catalog the stored models are registered, if anywhere."""
 
     @classmethod
-    def named(
-        cls,
-        name: str,
-        sources: str,
-        root: str,
-        pickups: tuple[date, date] | None = None,
-        lookups: str | None = None,
-        whole_amounts: bool = False,
-    ) -> Target:
+    def named(cls, name: str, sources: str, root: str, pickups: tuple[date, date] | None = None, **settings) -> Target:
         """A target that writes to ``root/NAME``. ``{target}`` in ``sources`` stands for its name.
 
         The development target keeps one month of pickups unless told otherwise; the others keep all.
         """
         pickups = pickups or (DEVELOPMENT_PICKUPS if name == DEVELOPMENT else None)
-        return cls(name, sources.replace("{target}", name), f"{root}/{name}", pickups, lookups, whole_amounts)
+        return cls(name, sources.replace("{target}", name), f"{root}/{name}", pickups, **settings)
 
     def view_name(self, model: str) -> str:
         return model if self.name == PRODUCTION else f"{self.name}_{model}"
@@ -173,6 +168,12 @@ class Warehouse:
         self.build(select=[REPORT.name])
         return changes
 
+    def compact(self) -> list[str]:
+        """Join the small folders that incremental loads leave in the fact, and return those no longer in use."""
+        self.fact.compact()
+        self._register([FACT])
+        return self.fact.unused_folders()
+
     def table(self, name: str) -> DataFrame:
         """A raw table, lookup or model by name, also in a later session than the one that built it."""
         for service in SERVICES:
@@ -213,6 +214,18 @@ class Warehouse:
             self._run(layers, make)
         finally:
             self._log.append({**settings, "built": sorted(self._built), "fact_version": self.fact.current().number})
+            self._register({FACT, *(MODELS[name] for name in self._built)})
+
+    def _register(self, models: Collection[Model]) -> None:
+        namespace = self.target.namespace
+        if not namespace:
+            return
+        self._spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+        for model in models:
+            if model.stored_as in ("table", "lookup"):
+                register_table(self._spark, f"{namespace}.{model.name}", self._path(model.name))
+            elif model is FACT and self.fact.current().number:
+                register_published(f"{namespace}.{model.name}", self.fact)
 
     def _run(self, layers: Collection[Collection[Model]], make: Callable[[Model], DataFrame]) -> None:
         self._built.clear()

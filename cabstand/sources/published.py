@@ -98,6 +98,10 @@ class PublishedTable:
         self._data = Folder(spark, f"{path}/data")
         self._journal = Journal(spark, f"{path}/_versions")
 
+    @property
+    def data_uri(self) -> str:
+        return self._data.uri
+
     def current(self) -> Version:
         """The published version; an empty one with number 0 if the table does not exist."""
         number, record = self._journal.latest()

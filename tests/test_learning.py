@@ -49,13 +49,14 @@ def test_tip_probabilities_rank_generous_trips_higher(spark, tmp_path):
 def test_odd_trips_get_finite_predictions_that_ignore_their_own_outcome(spark, tables, tmp_path, model):
     trips = fact_rows(Sources(spark, tables))
     later = trips.where("pickup_datetime >= '2019-06-01'")
-    predictions = rows_of(model.run_trial(trips, date(2019, 6, 1), str(tmp_path)).scores, "trip_id", model.output)
+    trial = model.run_trial(trips, date(2019, 6, 1), str(tmp_path))
+    predictions = rows_of(trial.scores, "trip_id", model.output)
     assert len(predictions) == later.where(model.eligible).count()
     assert all(math.isfinite(value) and value >= 0 for _, value in predictions)
 
     outcome = "tip_amount" if isinstance(model, TipModel) else model.truth
     masked = later.where(model.eligible).withColumn(outcome, F.lit(7)).drop("total_amount", "dropoff_datetime")
-    assert rows_of(model.score(masked, str(tmp_path / "model")), "trip_id", model.output) == predictions
+    assert rows_of(model.score(masked, trial.model_path), "trip_id", model.output) == predictions
 
 
 def test_trips_are_scored_even_with_nothing_to_learn_from(tmp_path, sources_of):

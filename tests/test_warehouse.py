@@ -60,6 +60,17 @@ def test_a_backfill_keeps_the_report_equal_to_the_fact_even_after_a_stop(spark,
     assert_equal_frames(warehouse.table("monthly_zone_revenue"), monthly_revenue(fact_rows(warehouse.sources)))
 
 
+def test_other_sessions_find_the_current_models_in_the_catalog(spark, tmp_path):
+    raw = write_tables(tmp_path / "raw", yellow_tripdata=[trip(), trip(None)])
+    warehouse = Warehouse(spark, Target.named("prod", raw, str(tmp_path / "city's own"), namespace="taxi"))
+    warehouse.build()
+    write_tables(tmp_path / "raw", yellow_tripdata=[trip(total_amount=3.0)])
+    warehouse.backfill({("Yellow", date(2019, 1, 1))})
+    other = spark.newSession()
+    assert_equal_frames(other.table("taxi.fct_trips"), warehouse.fact.read())
+    assert rows_of(other.table("taxi.monthly_zone_revenue"), "revenue_monthly_total_amount") == [(3,), (10,)]
+
+
 @pytest.fixture(scope="module")
 def built_target(spark, tables, tmp_path_factory) -> str:
     warehouse = Warehouse(spark, Target.named("prod", tables, str(tmp_path_factory.mktemp("warehouse"))))
