@@ -26,9 +26,8 @@ def amount(name: str, precision: int = 18) -> Column:
     by way of an interval instead, which is integer arithmetic and three times as fast.
     """
     decimal = f"DECIMAL({precision}, 3)"
-    needs_no_rounding = f"abs({name}) < 1e9 AND rint({name} * 1e3) / 1e3 = {name}"
     as_interval = f"{name} * INTERVAL '1' SECOND"
-    return F.expr(f"IF({needs_no_rounding}, CAST({as_interval} AS {decimal}), CAST({name} AS {decimal}))")
+    return F.expr(f"IF({_needs_no_rounding(name)}, CAST({as_interval} AS {decimal}), CAST({name} AS {decimal}))")
 
 
 def wide_amount(name: str) -> Column:
@@ -46,6 +45,37 @@ def amount_total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0)).cast(AMOUNT_SUM)
 
 
+def staged_amount_sum(name: str) -> Column:
+    """:func:`amount_sum` of a staged amount, for reports that sum many columns of every trip.
+
+    Spark adds wide decimals as objects but narrow ones as integers, so the part below 100,000 is summed apart.
+    """
+    ordinary = f"abs({name}) < 100000"
+    low = f"CAST(IF({ordinary}, {name}, {name} % 100000) AS DECIMAL(8, 3))"
+    high = f"IF({ordinary}, 0L, {name} DIV 100000)"
+    return F.expr(f"CAST(sum({high}) * 100000BD + sum({low}) AS {AMOUNT_SUM})")
+
+
+def raw_amount_sum(name: str) -> Column:
+    """The sum of a double's :func:`amount`, as a double again; null when there is no finite value.
+
+    Billions and thousandths are summed apart as whole numbers, so a charge and its reversal cancel exactly, at about
+    half the cost of a decimal sum.
+    """
+    exact = f"CAST({name} AS DECIMAL(22, 3))"
+    billions = f"""
+        CASE WHEN abs({name}) < 1e8 THEN 0D
+             WHEN abs({name}) < 1e18 THEN ({exact} DIV 1000000000) * 1e9
+             WHEN abs({name}) < double('inf') THEN {name}
+        END"""
+    thousandths = f"""
+        CASE WHEN {_needs_no_rounding(name)} THEN bigint(rint({name} * 1e3))
+             WHEN abs({name}) < 1e18 THEN bigint({exact} % 1000000000 * 1000)
+             ELSE 0L
+        END"""
+    return F.expr(f"(sum({billions}) * 1e3 + sum({thousandths})) / 1e3")
+
+
 def integer_from_text(name: str) -> Column:
     """Text read as a decimal number in ASCII digits and rounded; null for anything else or beyond bigint."""
     # The last cast starts from text again: the optimizer assumes that a try_cast between numbers never gives null.
@@ -86,3 +116,7 @@ def floor_div(name: str, divisor: int) -> Column:
 def magnitude_band(name: str) -> Column:
     """A coarse number that never falls as the value rises; cuts a range of doubles into bands about 6% wide."""
     return F.expr(f"floor(16 * sign({name}) * log1p(least(abs({name}), 1e300) * 1e2))")
+
+
+def _needs_no_rounding(name: str) -> str:
+    return f"abs({name}) < 1e9 AND rint({name} * 1e3) / 1e3 = {name}"

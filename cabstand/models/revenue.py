@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.functions.numbers import amount_sum, finite, share, wide_amount
+from cabstand.functions.numbers import finite, raw_amount_sum, share, staged_amount_sum
 from cabstand.functions.times import month_of
 from cabstand.models.dimensions import with_zone_names
 from cabstand.models.staging import CHARGES
@@ -40,24 +40,24 @@ def monthly_revenue(fact: DataFrame) -> DataFrame:
     """The main report: revenue, trips and averages :func:`per_zone_and_month`."""
     return per_zone_and_month(
         fact,
-        *(amount_sum(charge).alias(revenue_column(charge)) for charge in CHARGES),
+        *(staged_amount_sum(charge).alias(revenue_column(charge)) for charge in CHARGES),
         F.count("*").alias("total_monthly_trips"),
         F.avg("passenger_count").alias("avg_monthly_passenger_count"),
-        share(F.sum("trip_distance"), F.count("trip_distance")).alias("avg_monthly_trip_distance"),
+        share(staged_amount_sum("trip_distance"), F.count("trip_distance")).alias("avg_monthly_trip_distance"),
     )
 
 
 def raw_monthly_revenue(records: DataFrame) -> DataFrame:
     """Revenue and averages per pickup zone id, month and service over every raw row, repeats and all.
 
-    Amounts are summed as decimals, so a charge and its reversal cancel exactly. Works on streams too.
+    Amounts count to three decimals, so a charge and its reversal cancel exactly. Works on streams too.
     """
     return records.groupBy(
         F.col("pulocationid").alias("revenue_zone"),
         month_of("pickup_datetime").cast("timestamp_ntz").alias("revenue_month"),
         F.lower("service_type").alias("service_type"),
     ).agg(
-        *(F.sum(wide_amount(charge)).cast("double").alias(revenue_column(charge)) for charge in RAW_CHARGES),
+        *(raw_amount_sum(charge).alias(revenue_column(charge)) for charge in RAW_CHARGES),
         F.avg("passenger_count").alias("avg_monthly_passenger_count"),
         F.avg(finite("trip_distance")).alias("avg_monthly_trip_distance"),
     )

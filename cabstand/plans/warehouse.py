@@ -24,8 +24,8 @@ from cabstand.quality.suite import WAREHOUSE_TESTS
 from cabstand.schemas import GREEN, LOOKUP_COLUMNS, SERVICES, YELLOW
 from cabstand.session import JOB_ERRORS, side_by_side
 from cabstand.sources.catalog import register_published, register_table
-from cabstand.sources.files import Journal
-from cabstand.sources.raw import BUILD_LOG, FACT_TABLE, Sources
+from cabstand.sources.files import Folder, Journal
+from cabstand.sources.raw import BUILD_LOG, CATALOG_PREFIX, FACT_TABLE, Sources
 from cabstand.sources.tables import local_table, materialize, refresh_table, replace_table
 
 log = logging.getLogger(__name__)
@@ -209,6 +209,9 @@ class Warehouse:
     def _run_and_log(self, layers: Collection[Collection[Model]], make: Callable[[Model], DataFrame]) -> None:
         """Record the target's settings before the run, and after it the models built and the version of the fact."""
         settings = {**asdict(self.target), "pickups": [str(day) for day in self.target.pickups or ()]}
+        for name in ("sources", "lookups"):
+            if settings[name] and not settings[name].startswith(CATALOG_PREFIX):
+                settings[name] = Folder(self._spark, settings[name]).uri
         self._log.append(settings)
         try:
             self._run(layers, make)

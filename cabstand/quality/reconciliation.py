@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabstand.functions.numbers import amount_total, share, wide_amount
+from cabstand.functions.numbers import amount_total, share, staged_amount_sum, wide_amount
 from cabstand.functions.times import month_of
 from cabstand.models.dimensions import with_zone_names
 from cabstand.models.revenue import REPORT_GRAIN, UNKNOWN_ZONE
@@ -103,8 +103,8 @@ def rounding_impact(trips: DataFrame) -> DataFrame:
     sums = (
         F.struct(
             F.lit(charge).alias("charge"),
-            amount_total(charge).alias("revenue"),
-            amount_total(F.round(charge)).alias("rounded_revenue"),
+            staged_amount_sum(charge).alias("revenue"),
+            staged_amount_sum(f"round({charge})").alias("rounded_revenue"),
         )
         for charge in CHARGES
     )
@@ -112,6 +112,7 @@ def rounding_impact(trips: DataFrame) -> DataFrame:
         trips.groupBy("service_type", month_of("pickup_datetime").alias("pickup_month"))
         .agg(F.array(*sums).alias("charges"))
         .select("service_type", "pickup_month", F.inline("charges"))
+        .fillna(0)
         .withColumn("error", F.expr(f"CAST(rounded_revenue - revenue AS {AMOUNT_SUM})"))
         .withColumn("error_share", share("error", "revenue"))
     )

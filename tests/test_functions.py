@@ -1,4 +1,5 @@
 import hashlib
+import math
 import random
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
@@ -9,6 +10,7 @@ from pyspark.errors import PySparkException
 from cabstand.functions import labels, numbers, times
 from cabstand.sources.tables import local_table
 from tests.made_up import INF, NAN
+from tests.support import rows_of
 
 
 @pytest.fixture
@@ -118,3 +120,21 @@ def test_unlisted_codes_have_no_label(evaluate):
 def test_names_of_true_conditions_keep_their_order(evaluate):
     names = labels.names_that_hold({"small": "x < 5", "odd": "x % 2 = 1"})
     assert evaluate(names, "bigint", [1, 7, 8, None]) == [["small", "odd"], ["odd"], [], []]
+
+
+def test_quick_sums_equal_exact_decimal_sums(spark):
+    edges = [0.0005, 2.675, 99999.999, 99999.9996, 1e5, 1e8, 999999999.9, 999999999.9996, 1e9, 123456789012.3455, 9e14]
+    groups = [[a, sign * b] for a in edges for b in edges for sign in (1, -1)]
+    groups += [[0.1, 0.2, -0.3], [9e14, 0.001, -9e14], [9e14] * 20, [NAN, INF, None], [-INF, 1.0]]
+    rows = [(number, value) for number, values in enumerate(groups) for value in values]
+    table = local_table(spark, rows, {"group": "int", "x": "double"}).withColumn("staged", numbers.amount("x"))
+    sums = table.groupBy("group").agg(numbers.staged_amount_sum("staged"), numbers.raw_amount_sum("x"))
+    for values, (_, staged, raw) in zip(groups, rows_of(sums), strict=True):
+        usable = [value for value in values if value is not None and math.isfinite(value)]
+        exact = sum(Decimal(repr(value)).quantize(Decimal("0.001"), ROUND_HALF_UP) for value in usable)
+        assert (staged, raw) == ((exact, pytest.approx(float(exact), rel=1e-15, abs=0)) if usable else (None, None))
+
+
+def test_an_absurd_raw_amount_does_not_fail_the_sum(spark):
+    table = local_table(spark, [(1e300,), (2.5,), (-1e300,)], {"x": "double"})
+    assert rows_of(table.agg(numbers.raw_amount_sum("x"))) == [(2.5,)]
