@@ -7,19 +7,23 @@ from pyspark.sql import functions as F
 
 from cabstand.sources.tables import materialize
 
+_PASSES_BY_ID = 2
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For undirected ``links`` between ``a`` and ``b``, each linked ``node`` with its ``component``, one of its nodes.
 
     In each pass every node moves to whichever of itself and its neighbours has the smallest hash. That removes a
-    constant share of the nodes on average, so even one long chain takes a logarithmic number of passes.
+    constant share of the nodes on average, so even one long chain takes a logarithmic number of passes. The first
+    passes go by the nodes' own order instead, which finishes off stars around a smallest node at once.
     """
     links = materialize(links.where("a != b").select("a", "b"), "links")
     moves: list[DataFrame] = []
     while not links.isEmpty():
         reach = links.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
         ranked = (F.struct(F.xxhash64(end, F.lit(len(moves))).alias("hash"), F.col(end).alias("id")) for end in "ab")
-        move = materialize(reach.groupBy("node").agg(F.min(F.least(*ranked))["id"].alias("component")), "moves")
+        best = F.min(F.least("a", "b")) if len(moves) < _PASSES_BY_ID else F.min(F.least(*ranked))["id"]
+        move = materialize(reach.groupBy("node").agg(best.alias("component")), "moves")
         moves.append(move)
         for end in "ab":
             links = links.join(move.toDF(end, f"new_{end}"), end)
