@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.llm.arrays import ROW_BYTES
@@ -30,6 +32,17 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_or_empty().alias("text"))
 
 
+def hidden(rows: DataFrame) -> list[Column]:
+    """All columns, named by their position. That way they can ride along beside any column of an operator."""
+    return [F.col(f"`{name.replace('`', '``')}`").alias(f"_{number}") for number, name in enumerate(rows.columns)]
+
+
+def restored(rows: DataFrame, **replaced: Column) -> list[Column]:
+    """The :func:`hidden` columns of ``rows`` under their own names again, with some replaced or added."""
+    columns = [replaced.pop(name.lower(), F.col(f"_{number}")).alias(name) for number, name in enumerate(rows.columns)]
+    return columns + [column.alias(name) for name, column in replaced.items()]
+
+
 def id_order(column: str = "doc_id") -> Column:
     """A sort key that is never null: documents without an id come last."""
     return F.coalesce(F.col(column).cast("bigint"), F.lit(_LAST_ID))
@@ -40,9 +53,14 @@ def digest(text: Column) -> Column:
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within it, Spark drops the shuffle files of a write as soon as the write has ended."""
+    return session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write the rows to the shared scratch area and free the shuffle files behind them, which nothing reads again."""
-    with session_setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    """Write the rows to the shared scratch area, so that the disks hold the shuffles of one step at a time."""
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows, purpose)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.llm.arrays import Batches, Ragged, sorted_groups
-from cabstand.llm.frames import digest, id_order, store, text_or_empty
+from cabstand.llm.frames import digest, hidden, id_order, restored, store, text_or_empty
 from cabstand.llm.incidence import incidence_matrix
 from cabstand.llm.sparse_product import similar_rows, spanning_stars
 from cabstand.operators.components import connected_components
@@ -59,10 +59,10 @@ class JaccardJoin:
         is_first = (F.col("digest") == F.col("first.digest")) & F.col("doc_id").eqNullSafe(F.col("first.first_id"))
         later = self._members.join(self._firsts, "digest").where((F.col("size") > 0) & ~is_first)
         key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), digest(text_or_empty()).alias("digest"))
-        rows = self._docs.select(key.alias("key"), F.struct("*").alias("doc"))
-        rows = rows.withColumn("others", F.to_json(F.col("doc").dropFields("text")))
-        rows = first_per_group(rows, ["key"], ["others"])
-        return rows.join(later.select(F.struct("doc_id", "digest").alias("key")), "key", "left_anti").select("doc.*")
+        others = F.xxhash64(F.to_json(F.struct(*hidden(self._docs.drop("text"))))).alias("others")
+        rows = first_per_group(self._docs.select(key.alias("key"), others, *hidden(self._docs)), ["key"], ["others"])
+        rows = rows.join(later.select(F.struct("doc_id", "digest").alias("key")), "key", "left_anti")
+        return rows.select(restored(self._docs))
 
     def copies(self) -> DataFrame:
         """Per input row: ``doc_id`` and ``first_id``, the smallest id with the very same text."""

@@ -22,7 +22,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.llm.arrays import Batches, Ragged, mix, offsets_of, portions, word_hashes
-from cabstand.llm.frames import WORD, digest, evaluate_once, id_order, store, store_numbered, text_or_empty
+from cabstand.llm.frames import (
+    WORD,
+    digest,
+    evaluate_once,
+    hidden,
+    id_order,
+    restored,
+    store,
+    store_numbered,
+    text_or_empty,
+)
 from cabstand.operators.ranking import first_per_group
 
 _BASE = 0x9E3779B97F4A7C15
@@ -74,14 +84,13 @@ def remove_repeated_lines(docs: DataFrame, closeness: Closeness = Closeness()) -
     repeats = store(_close_to_earlier(suspects, closeness), "repeated-lines")
     kept = distinct.join(repeats, "line", "left_anti").groupBy("doc").agg(F.collect_list("number").alias("numbers"))
 
-    rows = docs.select(doc, F.struct("*").alias("row")).join(kept, "doc", "left")
-    rows = evaluate_once(rows, lines=F.split(F.col("row.text").cast("string"), "\n"))
+    rows = docs.select(doc, F.col("text").cast("string"), *hidden(docs)).join(kept, "doc", "left")
+    rows = evaluate_once(rows, lines=F.split("text", "\n"))
     blank = F.array_compact(F.transform("lines", lambda line, number: F.when(~line.rlike(WORD), number)))
     rows = evaluate_once(rows, staying=F.sort_array(F.concat(blank, F.coalesce("numbers", F.array()))))
     text = F.array_join(F.transform("staying", lambda number: F.col("lines")[number]), "\n")
     n_lines, n_staying = (F.coalesce(F.array_size(name), F.lit(0)).cast("bigint") for name in ("lines", "staying"))
-    row = F.col("row").withField("text", text).withField("n_lines", n_lines).withField("n_removed", n_lines - n_staying)
-    return rows.select(row.alias("row")).select("row.*")
+    return rows.select(restored(docs, text=text, n_lines=n_lines, n_removed=n_lines - n_staying))
 
 
 def within_edits(one: Sequence, other: Sequence, edits: int) -> bool:

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.llm import bpe
+from cabstand.llm.html_extraction import extract_main_text
 from cabstand.llm.jaccard import JaccardJoin
+from cabstand.llm.license_rules import PHRASE
+from cabstand.llm.licenses import scan_licenses
 from cabstand.llm.line_dedup import remove_repeated_lines
+from cabstand.llm.neighbours import nearest_neighbours
 from cabstand.llm.packing import pack
+from cabstand.llm.quality import score_documents
+from cabstand.llm.secret_rules import BASE_RULES
+from cabstand.llm.secrets import SecretLedger
 from cabstand.llm.token_files import read_token_files, write_token_files
 from cabstand.llm.tokens import count_ids, tokenizer_file
 from cabstand.sources.files import scratch_folder
@@ -62,3 +69,65 @@ def token_file_index(spark: SparkSession, sf_dir: str, output: str | None = None
     write_token_files(read_documents(spark, sf_dir), output, tokenizer_file("byte_bpe_50k.json"), end_id=0)
     stored = read_token_files(spark, output)
     return stored.select("doc_id", "start", count_ids("ids").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of every web page, without its menus, notices, adverts and markup."""
+    return extract_main_text(spark.read.parquet(f"{sf_dir}/pages.parquet"))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each embedding whose id is divisible by 100, the ten nearest found among all others."""
+    embeddings = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 100 = 0"))
+
+
+def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licences of every document, with the confidence of its best detection as ``score``.
+
+    The base columns describe the plain phrases for the three most common licences. Their labels always stay, also
+    where a more exact rule has displaced them.
+    """
+
+    def joined(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    base = F.filter("detections", lambda detection: detection["kind"] == PHRASE)
+    winners = F.filter("detections", lambda detection: ~detection["suppressed"])
+    return scan_licenses(read_documents(spark, sf_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("bigint").alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        joined(base["label"]).alias("base_labels"),
+        joined(F.concat(base["label"], winners["label"])).alias("labels"),
+        F.coalesce(F.array_max(winners["confidence"]), F.lit(0.0)).alias("score"),
+    )
+
+
+def secret_spans(spark: SparkSession, sf_dir: str, ledger: str | None = None) -> DataFrame:
+    """The secrets of every document as ``kind:start:end``, with counts and a digest of the three basic kinds.
+
+    With the ``ledger`` of an earlier run, only texts that are new since then are scanned.
+    """
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
+
+    def joined(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
+
+    base = [rule.kind for rule in BASE_RULES]
+    scanner = SecretLedger(spark, ledger or scratch_folder(spark, "secret-ledger"))
+    return scanner.scan(read_documents(spark, sf_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base),
+        F.sha2(joined(of_kinds(*base)), 256).alias("base_sha256"),
+        joined(F.col("findings")).alias("spans"),
+    )
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's counts, its distances from its language's reference, and whether it is kept."""
+    return score_documents(read_documents(spark, sf_dir))

@@ -6,12 +6,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from cabstand.llm import incidence, queries
+from cabstand.llm import incidence, queries, sql
 from cabstand.llm.arrays import Ragged, offsets_of
 from cabstand.llm.jaccard import JaccardJoin
 from cabstand.llm.sparse_product import overlaps, spanning_stars
 from tests.llm.corpus import documents, odd_rows, prose, sample_rows, with_clashing_columns
-from tests.support import data_folder, rows_of
+from tests.support import assert_matches_sql, data_folder, rows_of
 
 
 def shingles(text, width):
@@ -115,3 +115,4 @@ def test_tables_without_words(spark, rows):
 def test_the_query_on_the_sample(spark):
     result = queries.jaccard_components(spark, data_folder("sf0.001"))
     assert Counter(rows_of(result)) == all_components(sample_rows(), 4, 0.85)
+    assert_matches_sql(result, sql.JACCARD_COMPONENTS, data_folder("sf0.001"))
