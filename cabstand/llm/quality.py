@@ -14,13 +14,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.llm.frames import WHITE_SPACE, WORD, evaluate_once, hidden, restored, store, text_or_empty
+from cabstand.llm.frames import WORD, evaluate_once, hidden, restored, store, text_or_empty
 from cabstand.operators.ranking import top_per_group
 
 CLASSES = ("lower", "space", "upper", "digit", "punctuation", "symbol")
 """The bins of the character histogram. Letters without case and accents count as lower case."""
 
-_LOWER_OR_SPACE = rf"[a-z{WHITE_SPACE}\p{{Ll}}\p{{Lo}}\p{{Lm}}\p{{M}}]+"
+# Unicode classes are slow to match, so the bulk of a text is taken off with a plain one first.
+_LOWER = ("[a-z]++", r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]++")
 _RARER_CLASSES = (r"[\p{Lu}\p{Lt}]+", r"\p{N}+", r"[\p{P}&&[^#%&*@/\\_]]+")
 _SYMBOLS = "[#*$%&|<>]+"
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -32,7 +33,8 @@ class Limits:
 
     Small samples stray from any reference, so lengths are guarded. A document under ``min_words`` fails outright, as
     does one with more than ``max_repeat_percent`` of its words in repeated runs. Under ``detailed_words``, the
-    ``common_words`` share one bin. A language with under ``reference_words`` in the corpus gets no reference.
+    ``common_words`` share one bin. These are the most frequent words of up to ``common_letters`` letters, which keeps
+    the topics of a corpus out of them. A language with under ``reference_words`` in the corpus gets no reference.
     """
 
     distance: float = 0.28
@@ -41,6 +43,7 @@ class Limits:
     max_repeat_percent: int = 50
     detailed_words: int = 400
     common_words: int = 20
+    common_letters: int = 5
     reference_words: int = 2000
 
 
@@ -70,7 +73,8 @@ def language_references(docs: DataFrame, limits: Limits = Limits()) -> DataFrame
     A class's share is its median over the documents, which junk cannot move while it is the minority.
     """
     texts = _texts(docs).where(F.isnotnull("lang") & (F.col("text") != ""))
-    counts = texts.select("lang", F.explode(_words()).alias("word")).groupBy("lang", "word").count()
+    short = F.when(F.length("word") <= limits.common_letters, F.col("word")).otherwise("").alias("word")
+    counts = texts.select("lang", F.explode(_words(_spaced())).alias("word")).groupBy("lang", short).count()
     totals = counts.groupBy("lang").agg(F.sum("count").alias("total")).where(F.col("total") >= limits.reference_words)
     spelled = counts.withColumn("is_word", F.col("word").rlike(r"^[\p{L}\p{M}]+\z"))
     common = top_per_group(spelled, ["lang"], ["is_word DESC", "count DESC", "word"], limits.common_words, "rank")
@@ -104,15 +108,21 @@ def _scored(docs: DataFrame, carried: list[Column], limits: Limits, references:
     class_shares = F.coalesce("class_shares", F.lit(list(mean_shares)).cast("array<double>"))
 
     rows = _with_classes(_texts(docs, *carried).join(references, "lang", "left"))
+    rows = evaluate_once(rows, words=_words(F.col("spaced")), listed=F.array_join("common_words", ","))
+    ranks = F.transform("words", lambda word: F.find_in_set(word, F.col("listed")))
+    rows = evaluate_once(rows, n_words=F.size("words"), ranks=ranks, runs=_numbered_runs())
+    # Apart from any lambda, these two are compiled and work on unboxed numbers.
+    rows = evaluate_once(rows, hits=F.array_remove("ranks", 0), sorted_runs=F.sort_array("runs"))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
     rows = evaluate_once(
         rows,
-        class_distance=jensen_shannon(F.col("classes"), class_shares),
+        word_chars=F.col("chars") - F.col("spaces"),
         n_symbols=_count(F.col("rest"), _SYMBOLS),
         n_dup_lines=_let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
-        of_words=_let(_words(), lambda words: _word_statistics(words, limits)),
+        n_repeat_words=_repeated_words(F.col("sorted_runs")),
+        class_distance=jensen_shannon(F.col("classes"), class_shares),
+        word_distance=_word_distance(F.col("hits"), limits),
     )
-    rows = rows.select("*", "of_words.*", (F.col("chars") - F.col("spaces")).alias("word_chars"))
     rows = rows.withColumns({name: F.col(name).cast("bigint") for name in _COUNTS})
 
     n_words, classes, words = F.col("n_words"), F.col("class_distance"), F.col("word_distance")
@@ -126,18 +136,24 @@ def _texts(docs: DataFrame, *carried: Column) -> DataFrame:
     return docs.select(*carried, text_or_empty().alias("text"), F.col("lang").cast("string"))
 
 
-def _words() -> Column:
-    return F.regexp_extract_all("text", F.lit(WORD), 0)
+def _spaced() -> Column:
+    """The text with all white space as plain spaces, at which it splits several times faster than by a pattern."""
+    return reduce(lambda text, space: F.replace(text, F.lit(space), F.lit(" ")), "\t\n\v\f\r", F.col("text"))
+
+
+def _words(spaced: Column) -> Column:
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _with_classes(texts: DataFrame) -> DataFrame:
-    """Add the shares of the ``classes``. One pass removes the common ones, and the others are counted in the ``rest``."""
-    squeezed = reduce(lambda text, space: F.replace(text, F.lit(space), F.lit("")), " \t\n\v\f\r", F.col("text"))
+    """Add the shares of the ``classes``. The common ones are removed, and the others are counted in the ``rest``."""
+    rows = evaluate_once(texts, spaced=_spaced())
+    rows = evaluate_once(rows, squeezed=F.replace("spaced", F.lit(" "), F.lit("")))
     rows = evaluate_once(
-        texts,
+        rows,
         chars=F.length("text"),
-        spaces=F.octet_length("text") - F.octet_length(squeezed),
-        rest=F.regexp_replace("text", _LOWER_OR_SPACE, ""),
+        spaces=F.octet_length("text") - F.octet_length("squeezed"),
+        rest=reduce(lambda text, pattern: F.regexp_replace(text, pattern, ""), _LOWER, F.col("squeezed")),
     )
     chars, spaces, rest = F.col("chars"), F.col("spaces"), F.col("rest")
 
@@ -148,41 +164,46 @@ def _with_classes(texts: DataFrame) -> DataFrame:
     return evaluate_once(rows, classes=_let(F.array(*(_count(rest, pattern) for pattern in _RARER_CLASSES)), shares))
 
 
-def _word_statistics(words: Column, limits: Limits) -> Column:
-    n_words = F.size(words)
+def _word_distance(hits: Column, limits: Limits) -> Column:
+    """``hits`` has the rank of every occurrence of a common word."""
+    is_short = F.col("n_words") < limits.detailed_words
 
-    def histogram(shares: Column) -> Column:
-        bins = F.when(n_words < limits.detailed_words, F.array(_sum(shares))).otherwise(shares)
-        return F.array_append(bins, F.greatest(1 - _sum(shares), F.lit(0.0)))
+    def with_others(shares: Column) -> Column:
+        return F.array_append(shares, F.greatest(1 - _sum(shares), F.lit(0.0)))
 
-    def shares_of(hits: Column) -> Column:
-        def share(word: Column) -> Column:
-            return F.try_divide(F.size(hits) - F.size(F.array_remove(hits, word)), n_words)
+    each = F.transform("common_words", lambda _, place: F.size(hits) - F.size(F.array_remove(hits, place + 1)))
+    counts = F.when(is_short, F.array(F.size(hits))).otherwise(each)
+    found = F.transform(counts, lambda count: F.try_divide(count, F.col("n_words")))
+    usual = F.when(is_short, F.array(_sum(F.col("word_shares")))).otherwise(F.col("word_shares"))
+    return jensen_shannon(_let(found, with_others), _let(usual, with_others))
 
-        return F.transform("common_words", share)
 
-    shares = _let(F.filter(words, lambda word: F.array_contains("common_words", word)), shares_of)
-    return F.struct(
-        n_words.alias("n_words"),
-        _repeated_words(words).alias("n_repeat_words"),
-        jensen_shannon(_let(shares, histogram), histogram(F.col("word_shares"))).alias("word_distance"),
-    )
+def _run_at(place: Column) -> list[Column]:
+    return [F.col("words")[at] for at in (place, place + 1, place + 2)]
+
+
+def _numbered_runs() -> Column:
+    """Each run of three words as one number: its hash above its place."""
+    places = F.when(F.size("words") >= 3, F.sequence(F.lit(0), F.size("words") - 3)).otherwise(F.array())
+    return F.transform(places, lambda place: F.shiftleft(F.hash(*_run_at(place)).cast("bigint"), 32).bitwiseOR(place))
 
 
-def _repeated_words(words: Column) -> Column:
-    """Runs of three words are sorted by their 64-bit hashes, so that equal ones lie side by side."""
-    places = F.sequence(F.lit(0), F.size(words) - 3)
-    hashes = F.transform(places, lambda at: F.xxhash64(words[at], words[at + 1], words[at + 2]))
+def _repeated_words(sorted_runs: Column) -> Column:
+    """Sorting has brought runs with equal hashes together. Only those few are sorted again, by their words."""
 
-    def covered(runs: Column) -> Column:
-        def is_repeated(run: Column, at: Column) -> Column:
-            return (F.get(runs, at - 1)["hash"] == run["hash"]) | (F.get(runs, at + 1)["hash"] == run["hash"])
+    def beside_an_equal(items: Column, key: Callable[[Column], Column]) -> Column:
+        like_next = F.transform(items, lambda item, at: F.when(key(item) == key(F.get(items, at + 1)), at))
+        return F.flatten(F.transform(F.array_compact(like_next), lambda at: F.array(items[at], items[at + 1])))
 
-        starts = F.filter(runs, is_repeated)["place"]
-        return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
+    def spelled(place: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *_run_at(place)).alias("text"), place.alias("place"))
 
-    runs = F.sort_array(F.arrays_zip(hashes.alias("hash"), places.alias("place")))
-    return F.when(F.size(words) > 3, _let(runs, covered)).otherwise(0)
+    suspects = beside_an_equal(sorted_runs, lambda number: F.shiftright(number, 32))
+    places = F.array_distinct(F.transform(suspects, lambda number: number.bitwiseAND(0x7FFFFFFF).cast("int")))
+    in_order = F.sort_array(F.transform(places, spelled))
+    repeats = _let(in_order, lambda runs: beside_an_equal(runs, lambda run: run["text"]))
+    covered = F.flatten(F.transform(repeats["place"], lambda place: F.array(place, place + 1, place + 2)))
+    return F.size(F.array_distinct(covered))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
