@@ -1,8 +1 @@
-"""The city as a graph of zones.
-
-Spark reduces the trips to one edge per pair of zones. A city's graph is then small whatever the number of trips, and
-iterating over it with Spark jobs would cost far more than the arithmetic. So each algorithm checks the graph's size:
-within :data:`SMALL_GRAPH_ROWS` it iterates in memory, and beyond that with joins.
-"""
-
-SMALL_GRAPH_ROWS = 250_000
+"""The city as a graph of zones. Spark reduces the trips to one edge per pair of zones, and iterates with joins."""

@@ -1,117 +1,114 @@
-"""Communities of high weighted modularity (Blondel, Guillaume, Lambiotte and Lefebvre, 2008)."""
+"""Communities of high weighted modularity (Blondel, Guillaume, Lambiotte and Lefebvre, 2008), many moves at a time."""
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabstand.graph import SMALL_GRAPH_ROWS
-from cabstand.operators.ranking import first_per_group
-from cabstand.sources.tables import collect_if_small, local_table, materialize
+from cabstand.sources.tables import materialize
 
-# The in-memory search holds a dense matrix of this many rows and columns at most.
-_SMALL_GRAPH_NODES = 2_000
+# Single nodes move only roughly before communities are first merged, as merging undoes much of the fine work.
+_ROUGH_GAIN = 0.05
 
 
-def find_communities(
-    edges: DataFrame, start: DataFrame, min_gain: float = 1e-4, small_graph_rows: int = SMALL_GRAPH_ROWS
-) -> DataFrame:
-    """Group the nodes so that no move of one node raises the modularity by more than ``min_gain``.
+def find_communities(edges: DataFrame, start: DataFrame, min_gain: float = 1e-4) -> DataFrame:
+    """Group the nodes so that no move of one node, and no merger, raises the modularity by more than ``min_gain``.
 
-    ``edges`` has each ``source``, ``target`` and ``weight`` in both directions. ``start`` gives every ``node`` a first
-    ``community``, a whole number, and the result is at least as good. Communities are named after their smallest
-    node. The same input gives the same result.
+    ``edges`` has each ``source``, ``target`` and whole ``weight`` in both directions. ``start`` gives every ``node`` a
+    ``community``, a whole number, and the result is at least as good: if a search from single nodes ends below it,
+    that grouping is improved instead. Communities are named after their smallest node. All sums are exact, so the same
+    input gives the same result.
     """
-    small_start = collect_if_small(start.select("node", "community"), min(small_graph_rows, _SMALL_GRAPH_NODES))
-    small_edges = collect_if_small(edges.select("source", "target", "weight"), small_graph_rows)
-    if small_start is None or small_edges is None:
-        members = _improve_with_joins(edges, start, min_gain)
-    else:
-        found = _search_in_memory(small_edges, small_start.sort_by("node")) if small_start.num_rows else []
-        members = local_table(edges.sparkSession, found, {"node": "bigint", "community": "bigint"})
-    names = members.groupBy("community").agg(F.min("node").alias("name"))
-    return members.join(names, "community").selectExpr("node", "name AS community")
-
-
-def _search_in_memory(edges: pa.Table, start: pa.Table) -> list[tuple[int, int]]:
-    """Search from the given grouping and from single nodes, and keep the better outcome."""
-    ids = start["node"].to_numpy()
-    weights = np.zeros((len(ids), len(ids)))
-    ends = tuple(np.searchsorted(ids, edges[end].to_numpy()) for end in ("source", "target"))
-    weights[ends] = edges["weight"].to_numpy()
-    weights /= weights.sum()
-
-    def modularity(labels: np.ndarray) -> float:
-        between = _collapse(weights, labels)
-        return np.trace(between) - (between.sum(axis=1) ** 2).sum()
-
-    beginnings = (np.unique(start["community"].to_numpy(), return_inverse=True)[1], np.arange(len(ids)))
-    best = max((_louvain(weights, labels) for labels in beginnings), key=modularity)
-    return list(zip(ids.tolist(), best.tolist()))
-
-
-def _louvain(weights: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Move single nodes, then whole communities, until neither helps."""
-    while True:
-        labels = _move_nodes(weights, labels)
-        merged = _move_nodes(_collapse(weights, labels), np.arange(labels.max() + 1))
-        if merged.max() == labels.max():
-            return labels
-        labels = merged[labels]
-
-
-def _move_nodes(weights: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    labels, degrees, moved = labels.copy(), weights.sum(axis=1), True
-    while moved:
-        moved = False
-        for node, degree in enumerate(degrees):
-            surplus = weights[node] - degree * degrees
-            surplus[node] = 0
-            attraction = np.bincount(labels, surplus, len(labels))
-            if attraction.max() > attraction[labels[node]] + 1e-12:
-                labels[node], moved = attraction.argmax(), True
-    return np.unique(labels, return_inverse=True)[1]
-
-
-def _collapse(weights: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    membership = np.eye(labels.max() + 1)[labels]
-    return membership.T @ weights @ membership
-
-
-def _improve_with_joins(edges: DataFrame, start: DataFrame, min_gain: float) -> DataFrame:
-    """Make, in each pass, the best moves that share no community. Their gains add up, so the passes end."""
-    total = edges.agg(F.sum("weight")).first()[0]
-    edges = edges.select(F.col("source").alias("node"), "target", (F.col("weight") / total).alias("weight"))
-    degrees = edges.groupBy("node").agg(F.sum("weight").alias("degree"))
-    members = materialize(start.select("node", "community").join(degrees, "node"), "communities")
-    best_first = ["gain DESC", "node", "other"]
-    while True:
-        moves = first_per_group(_gains(edges, members).where(F.col("gain") > min_gain), ["node"], best_first)
-        claims = moves.withColumn("claimed", F.explode(F.array("community", "other")))
-        won = first_per_group(claims, ["claimed"], best_first).groupBy("node", "other").count()
-        accepted = materialize(won.where("count = 2"), "moves")
-        if accepted.isEmpty():
-            return members.drop("degree")
-        moved = members.join(accepted, "node", "left").withColumn("community", F.coalesce("other", "community"))
-        members = materialize(moved.select(*members.columns), "communities")
-
-
-def _gains(edges: DataFrame, members: DataFrame) -> DataFrame:
-    """The modularity gained by moving each ``node`` from its ``community`` to each ``other`` that it has an edge to."""
-    ties = (
-        edges.join(members.selectExpr("node AS target", "community AS other"), "target")
-        .groupBy("node", "other")
-        .agg(F.sum("weight").alias("tie"))
-    )
-    sizes = members.groupBy("community").agg(F.sum("degree").alias("size"))
-    gain = F.expr("round(2 * (tie - coalesce(own_tie, 0) - degree * (other_size - size + degree)), 12)")
-    return (
-        ties.join(members, "node")
-        .where("other != community")
-        .join(ties.toDF("node", "community", "own_tie"), ["node", "community"], "left")
-        .join(sizes, "community")
-        .join(sizes.toDF("other", "other_size"), "other")
-        .select("node", "community", "other", gain.alias("gain"))
-    )
+    graph = _Graph(edges)
+    given = graph.members(start)
+    found = graph.improved(graph.singles, min_gain)
+    if graph.modularity(found) < graph.modularity(given):
+        found = graph.improved(given, min_gain)
+    names = found.groupBy("community").agg(F.min("node").alias("name"))
+    return found.join(names, "community").selectExpr("node", "name AS community")
+
+
+class _Graph:
+    """Stored edges. A grouping has each ``node`` with its ``degree`` and its ``community``.
+
+    Gains are in units of ``2 / total ** 2`` of modularity, ``total`` being the sum of all weights.
+    """
+
+    def __init__(self, edges: DataFrame):
+        self._edges = materialize(edges.selectExpr("source AS node", "target", "weight"), "community-edges")
+        degrees = self._edges.groupBy("node").agg(F.sum("weight").alias("degree"))
+        self.singles = materialize(degrees.withColumn("community", F.col("node")), "communities")
+        self._total = float(self.singles.agg(F.sum("degree")).first()[0] or 1)
+
+    def members(self, communities: DataFrame) -> DataFrame:
+        return self.singles.drop("community").join(communities.select("node", "community"), "node")
+
+    def modularity(self, members: DataFrame) -> float:
+        inside, size = F.sum(F.expr("IF(source = target, weight, 0)")) / self._total, F.sum("weight") / self._total
+        term = (inside - size * size).cast("decimal(20, 15)").alias("term")
+        terms = self._between(members).groupBy("source").agg(term)
+        return float(terms.agg(F.sum("term")).first()[0] or 0)
+
+    def improved(self, members: DataFrame, min_gain: float) -> DataFrame:
+        """Move single nodes and merge whole communities in turn, until neither helps."""
+        members = self._settled(members, max(min_gain, _ROUGH_GAIN))
+        while True:
+            coarse, before = _Graph(self._between(members)), members
+            merged = coarse._settled(coarse.singles, min_gain)
+            if merged is not coarse.singles:
+                mergers = merged.selectExpr("node AS community", "community AS merged")
+                members = members.join(mergers, "community").selectExpr("node", "degree", "merged AS community")
+                members = materialize(members, "communities")
+            members = self._settled(members, min_gain)
+            if members is before:
+                return members
+
+    def _between(self, members: DataFrame) -> DataFrame:
+        """The edges of the graph whose nodes are the communities."""
+        places = members.selectExpr("node AS target", "community AS other")
+        ends = self._edges.join(members, "node").join(places, "target")
+        return ends.groupBy("community", "other").agg(F.sum("weight")).toDF("source", "target", "weight")
+
+    def _settled(self, members: DataFrame, min_gain: float) -> DataFrame:
+        """Move nodes until all best moves promise at most ``min_gain``. If none moved, returns ``members`` itself."""
+        while True:
+            wishes = materialize(self._best_moves(members), "moves")
+            if 2 * (wishes.agg(F.sum("gain")).first()[0] or 0) <= min_gain * self._total**2:
+                return members
+            members = materialize(self._safely_moved(wishes), "communities")
+
+    def _best_moves(self, members: DataFrame) -> DataFrame:
+        """Add the ``other`` community that suits each node best, its own if none is better, and the ``gain``."""
+        sizes = members.groupBy(F.col("community").alias("other")).agg(F.sum("degree").alias("size"))
+        places = members.selectExpr("node AS target", "community AS other")
+        # An edge without weight to itself makes every node weigh up its own community too.
+        reach = self._edges.where("node != target").union(members.selectExpr("node", "node", "0L"))
+        ties = reach.join(places, "target").groupBy("node", "other").agg(F.sum("weight").alias("tie"))
+        ties = ties.join(members, "node").join(sizes, "other")
+        stays = F.col("other") == F.col("community")
+        appeal = self._total * F.col("tie") - F.expr("double(degree) * (size - IF(other = community, degree, 0))")
+        best = F.min(F.struct((-appeal).alias("cost"), ~stays, "other"))
+        return ties.groupBy("node", "degree", "community").agg(
+            best["other"].alias("other"), (-best["cost"] - F.max(F.when(stays, appeal))).alias("gain")
+        )
+
+    def _safely_moved(self, wishes: DataFrame) -> DataFrame:
+        """Make every move that still gains if all better ones are made too. So the modularity rises in every pass.
+
+        A better move can harm in two ways: its node crowds into the same community or out of the same, or it is a
+        neighbour that leaves where this node goes or comes to where it was.
+        """
+        moves = wishes.where("gain > 0")
+        neighbours = moves.selectExpr("node AS target", "community AS leaves", "other AS enters", "gain AS its_gain")
+        parted = (
+            moves.join(self._edges, "node")
+            .join(neighbours, "target")
+            .where("its_gain > gain OR its_gain = gain AND target < node")
+            .groupBy("node")
+            .agg(F.expr("sum(weight * (int(leaves = other) + int(enters = community))) AS parted"))
+        )
+        crowds = (Window.partitionBy(end).orderBy(F.desc("gain"), "node") for end in ("community", "other"))
+        crowding = sum(F.sum("degree").over(crowd) - F.col("degree") for crowd in crowds)
+        harm = self._total * F.coalesce("parted", F.lit(0)) + F.col("degree").cast("double") * crowding
+        community = F.when(F.col("gain") > harm, F.col("other")).otherwise(F.col("community"))
+        return wishes.join(parted, "node", "left").select("node", "degree", community.alias("community"))

@@ -2,68 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.graph import SMALL_GRAPH_ROWS
-from cabstand.sources.tables import collect_if_small, materialize
+from cabstand.sources.tables import materialize
 
 # A path costs length * _LEG_SCALE + legs, so one comparison prefers the shortest and among those the fewest legs.
 _LEG_SCALE = 1 << 28
 
 
-def shortest_paths(links: DataFrame, small_graph_rows: int = SMALL_GRAPH_ROWS) -> DataFrame:
+def shortest_paths(links: DataFrame) -> DataFrame:
     """For ``links`` from ``source`` to ``target`` with a positive whole ``length``, each pair's best path.
 
     Returns ``source``, ``target``, the smallest ``length`` and the fewest ``legs`` that reach it. Unreachable pairs
-    have no row.
+    have no row. Each pass extends by one link just those paths that the last pass improved.
     """
     steps = links.select("source", "target", (F.col("length").cast("bigint") * _LEG_SCALE + 1).alias("cost"))
-    small_steps = collect_if_small(steps, small_graph_rows)
-    paths = _extend_with_joins(steps) if small_steps is None else _search_per_source(links.sparkSession, small_steps)
-    return paths.where("source != target").selectExpr(
-        "source", "target", f"cost DIV {_LEG_SCALE} AS length", f"CAST(cost % {_LEG_SCALE} AS INT) AS legs"
-    )
-
-
-def _search_per_source(spark: SparkSession, steps: pa.Table) -> DataFrame:
-    """Every task gets all links and runs Bellman-Ford from its share of the nodes."""
-    ids = np.union1d(steps["source"].to_numpy(), steps["target"].to_numpy())
-    ends = (np.searchsorted(ids, steps[end].to_numpy()) for end in ("source", "target"))
-    graph = spark.sparkContext.broadcast((ids, *ends, steps["cost"].to_numpy()))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes, source, target, cost = graph.value
-        unreached = np.iinfo(np.int64).max
-        for batch in batches:
-            for origin in batch["id"].to_pylist():
-                best = np.full(len(nodes), unreached)
-                best[origin] = 0
-                improved = best == 0
-                while improved.any():
-                    before, usable = best.copy(), improved[source]
-                    np.minimum.at(best, target[usable], before[source[usable]] + cost[usable])
-                    improved = best < before
-                reached = best < unreached
-                columns = {"source": np.full(reached.sum(), nodes[origin]), "target": nodes[reached]}
-                yield pa.record_batch({**columns, "cost": best[reached]})
-
-    return spark.range(len(ids)).mapInArrow(search, "source bigint, target bigint, cost bigint")
-
-
-def _extend_with_joins(steps: DataFrame) -> DataFrame:
-    """Extend, by one link per pass, the paths that the last pass improved."""
-    onward = steps.toDF("target", "next", "step")
-    paths = materialize(steps.groupBy("source", "target").agg(F.min("cost").alias("cost")), "paths")
-    improved = paths
+    paths = improved = materialize(steps.groupBy("source", "target").agg(F.min("cost").alias("cost")), "paths")
+    onward = paths.toDF("target", "next", "step")
     while not improved.isEmpty():
         longer = improved.join(onward, "target").selectExpr("source", "next AS target", "cost + step AS cost")
         known = paths.selectExpr("source", "target", "cost", "cost AS earlier")
         best = known.unionByName(longer, allowMissingColumns=True).groupBy("source", "target")
         paths = materialize(best.agg(F.min("cost").alias("cost"), F.min("earlier").alias("earlier")), "paths")
         improved = paths.where("NOT cost <=> earlier")
-    return paths.select("source", "target", "cost")
+    return paths.where("source != target").selectExpr(
+        "source", "target", f"cost DIV {_LEG_SCALE} AS length", f"CAST(cost % {_LEG_SCALE} AS INT) AS legs"
+    )

@@ -2,60 +2,39 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.graph import SMALL_GRAPH_ROWS
-from cabstand.sources.tables import collect_if_small, local_table, materialize
+from cabstand.sources.tables import materialize
 
+_PASSES_PER_WRITE = 8
 
-def pagerank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    small_graph_rows: int = SMALL_GRAPH_ROWS,
-) -> DataFrame:
+
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """Each ``node`` with its ``score``, for ``edges`` from ``source`` to ``target`` with a positive ``weight``.
 
     A node without outgoing edges spreads its score over all nodes, so the scores add up to 1. Iteration ends when
     they move by less than ``tolerance`` in total.
+
+    What all nodes receive alike only scales the fixed point. So it is held constant for several passes, which then
+    form one plan with a shuffle each, and the scores are scaled back to a sum of 1 after every write.
     """
-    small_nodes = collect_if_small(nodes.select("node"), small_graph_rows)
-    small_edges = collect_if_small(edges.select("source", "target", "weight"), small_graph_rows)
-    if small_nodes is None or small_edges is None:
-        return _iterate_with_joins(nodes, edges, damping, tolerance)
-    scores = _iterate_in_memory(small_nodes, small_edges, damping, tolerance) if small_nodes.num_rows else []
-    return local_table(nodes.sparkSession, scores, {"node": "bigint", "score": "double"})
-
-
-def _iterate_in_memory(nodes: pa.Table, edges: pa.Table, damping: float, tolerance: float) -> list[tuple[int, float]]:
-    ids = np.sort(nodes["node"].to_numpy())
-    source, target = (np.searchsorted(ids, edges[end].to_numpy()) for end in ("source", "target"))
-    weight = edges["weight"].to_numpy()
-    passed_share = weight / np.bincount(source, weight, len(ids))[source]
-    scores, moved = np.full(len(ids), 1 / len(ids)), np.inf
-    while moved >= tolerance:
-        received = damping * np.bincount(target, scores[source] * passed_share, len(ids))
-        previous, scores = scores, received + (1 - received.sum()) / len(ids)
-        moved = np.abs(scores - previous).sum()
-    return list(zip(ids.tolist(), scores.tolist()))
-
-
-def _iterate_with_joins(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = edges.join(outgoing, "source").selectExpr("source AS node", "target", "weight / outgoing AS share")
-    shares = materialize(shares, "rank-shares")
+    outgoing = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outgoing"))
+    nodes = materialize(nodes.select("node").join(outgoing, "node", "left"), "rank-nodes")
+    shares = edges.withColumnRenamed("source", "node").join(nodes, "node")
+    shares = materialize(shares.selectExpr("node", "target", f"{damping}D * weight / outgoing AS share"), "rank-shares")
     count = nodes.count()
-    scores = nodes.join(outgoing.toDF("node", "outgoing"), "node", "left")
-    scores = scores.select("node", "outgoing", F.lit(1 / count).alias("score"), F.lit(0.0).alias("previous"))
-    while True:
-        moved, passed_on = scores.selectExpr("sum(abs(score - previous))", "sum(IF(outgoing > 0, score, 0))").first()
+    scores, passed_on = nodes.select("node", F.lit(1 / max(count, 1)).alias("score")), 1.0
+    while count:
+        previous = scores.toDF("node", "previous")
+        alike = nodes.select("node", F.lit((1 - damping * passed_on) / count).alias("score"))
+        for _ in range(_PASSES_PER_WRITE):
+            received = scores.join(shares, "node").selectExpr("target AS node", "score * share AS score")
+            scores = received.union(alike).groupBy("node").agg(F.sum("score").alias("score"))
+        scores = materialize(scores.join(previous, "node").join(nodes, "node"), "ranks")
+        sums = ("sum(score)", "sum(IF(outgoing > 0, score, 0))", "sum(abs(score - previous))")
+        total, with_edges, moved = scores.selectExpr(*sums).first()
+        scores, passed_on = scores.select("node", (F.col("score") / total).alias("score")), with_edges / total
         if moved < tolerance:
-            return scores.select("node", "score")
-        received = scores.join(shares, "node").groupBy("target").agg(F.expr("sum(score * share)"))
-        score = damping * F.coalesce("received", F.lit(0.0)) + (1 - damping * passed_on) / count
-        scores = scores.join(received.toDF("node", "received"), "node", "left")
-        scores = materialize(scores.withColumns({"previous": F.col("score"), "score": score}).drop("received"), "ranks")
+            break
+    return scores

@@ -1,12 +1,9 @@
-"""Each algorithm is tested both ways: in memory, and with the joins that take over on a large graph."""
-
 import itertools
 import random
 
 import numpy as np
 import pytest
 
-from cabstand.graph import SMALL_GRAPH_ROWS
 from cabstand.graph.communities import find_communities
 from cabstand.graph.paths import shortest_paths
 from cabstand.graph.queries import zone_communities
@@ -16,8 +13,6 @@ from cabstand.sources.raw import Sources
 from cabstand.sources.tables import local_table
 from tests.support import rows_of
 
-both_ways = pytest.mark.parametrize("limit", [SMALL_GRAPH_ROWS, 0], ids=["in memory", "with joins"])
-
 
 def edge_table(spark, edges, value="weight"):
     return local_table(spark, edges, {"source": "bigint", "target": "bigint", value: "bigint"})
@@ -34,20 +29,18 @@ def best_single_move(weights: np.ndarray, labels: list) -> float:
     return max(modularity(weights, moved) for moved in moves) - modularity(weights, labels)
 
 
-@both_ways
-def test_pagerank_solves_its_equation(spark, limit):
+def test_pagerank_solves_its_equation(spark):
     edges = [(0, 1, 3), (0, 2, 1), (1, 1, 1), (1, 2, 2), (1, 0, 2), (2, 3, 5)]
     passed = np.zeros((5, 5))
     for source, target, weight in edges:
         passed[target, source] = weight
     passed[:, 3:] = 1
     expected = np.linalg.solve(np.eye(5) - 0.85 * passed / passed.sum(axis=0), np.full(5, 0.15 / 5))
-    scores = pagerank(spark.range(5).toDF("node"), edge_table(spark, edges), tolerance=1e-5, small_graph_rows=limit)
-    assert [score for _, score in rows_of(scores)] == pytest.approx(expected, abs=1e-5)
+    scores = pagerank(spark.range(5).toDF("node"), edge_table(spark, edges))
+    assert [score for _, score in rows_of(scores)] == pytest.approx(expected, abs=1e-12)
 
 
-@both_ways
-def test_paths_are_shortest_and_then_have_the_fewest_legs(spark, limit):
+def test_paths_are_shortest_and_then_have_the_fewest_legs(spark):
     pick = random.Random(0)
     nodes = [-5, 0, 1, 2, 3, 4, 7, 2**40]
     links = {pair: pick.randint(1, 3) for pair in pick.sample(list(itertools.permutations(nodes, 2)), 14)}
@@ -57,19 +50,25 @@ def test_paths_are_shortest_and_then_have_the_fewest_legs(spark, limit):
             joined = tuple(a + b for a, b in zip(best[source, via], best[via, target]))
             best[source, target] = min(best.get((source, target), joined), joined)
     table = edge_table(spark, [(*pair, length) for pair, length in links.items()], "length")
-    assert rows_of(shortest_paths(table, limit)) == sorted((*pair, *path) for pair, path in best.items())
+    assert rows_of(shortest_paths(table)) == sorted((*pair, *path) for pair, path in best.items())
 
 
-@both_ways
-def test_misplaced_nodes_find_their_clique(spark, limit):
+@pytest.mark.parametrize("groups", [[7, 7, 7, 8, 8, 8, 8, 9, 9, 9, 9, 9], [7] * 12], ids=["misplaced", "one group"])
+def test_nodes_find_their_clique(spark, groups):
     cliques = [range(0, 4), range(4, 8), range(8, 12)]
     edges = [(a, b, 5) for clique in cliques for a, b in itertools.permutations(clique, 2)] + [(3, 4, 1), (4, 3, 1)]
-    misplaced = enumerate([7, 7, 7, 8, 8, 8, 8, 9, 9, 9, 9, 9])
-    start = local_table(spark, misplaced, {"node": "bigint", "community": "bigint"})
-    found = find_communities(edge_table(spark, edges), start, small_graph_rows=limit)
+    start = local_table(spark, enumerate(groups), {"node": "bigint", "community": "bigint"})
+    found = find_communities(edge_table(spark, edges), start)
     assert rows_of(found) == [(node, clique[0]) for clique in cliques for node in clique]
 
 
+def test_a_graph_without_nodes(spark):
+    nodes = spark.range(0).toDF("node")
+    assert pagerank(nodes, edge_table(spark, [])).collect() == []
+    assert shortest_paths(edge_table(spark, [], "length")).collect() == []
+    assert find_communities(edge_table(spark, []), nodes.selectExpr("node", "node AS community")).collect() == []
+
+
 def test_service_areas_beat_boroughs_and_no_zone_wants_to_move(spark, tables):
     sources = Sources(spark, tables)
     boroughs = dict(rows_of(sources.zones, "location_id", "borough"))
