@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.operators.ranking import exact_percentiles
+from cabstand.operators.ranking import place_values, value_at
 from cabstand.sources.tables import materialize
 
 # Measures are compared on a logarithmic scale, in steps of 2%.
@@ -15,6 +15,7 @@ _STEPS_PER_LOG = 50
 # Where all peers agree, as on a flat fare, a deviation of 8% counts as one spread.
 _SMALLEST_SPREAD = 4
 _QUARTILE_RANGE_PER_SIGMA = 1.349
+_PEERS = ("close", "loose")
 
 
 def _log_steps(name: str, steps_per_log: int) -> str:
@@ -53,31 +54,33 @@ def anomaly_scores(trips: DataFrame, min_peers: int = 20) -> DataFrame:
     The fare is judged against trips of the same rate, length and duration, the duration against trips of the same
     length at the same hour, and the distance against the same route. Each ``SIGNAL_deviation`` is the distance from
     the peers' median in robust standard deviations, so the outliers themselves do not shift the norm; it is null if
-    the measure is. ``anomaly_score`` is their combined length and ``main_signal`` names the largest.
+    the measure is. ``anomaly_score`` is their combined length and ``main_signal`` names the largest. A trip with
+    fewer than ``min_peers`` close peers is judged against loose ones, and failing that against all trips, however few.
     """
-    groups = {
-        (name, level): F.expr(f"xxhash64('{name}', {level}{''.join(f', {p}, ({p}) IS NULL' for p in peers)})")
-        for name, signal in SIGNALS.items()
-        for level, peers in enumerate((signal.close_peers, signal.loose_peers, ()))
-    }
-    measured = materialize(
-        trips.select(
-            "trip_id",
-            "service_type",
-            "pickup_datetime",
-            *(F.expr(_log_steps(signal.measure, _STEPS_PER_LOG)).alias(name) for name, signal in SIGNALS.items()),
-            *(group.alias(f"{name}_peers_{level}") for (name, level), group in groups.items()),
-        ),
-        "trip-measures",
-    )
-    pairs = ", ".join(f"{name}_peers_{level}, {name}" for name, level in groups)
-    norms = _norms(measured.selectExpr(f"stack({len(groups)}, {pairs}) AS (peers, step)"), min_peers)
-    for name, level in groups:
-        own_norms = norms.toDF(f"{name}_peers_{level}", f"{name}_norm_{level}")
-        measured = measured.join(own_norms, f"{name}_peers_{level}", "left")
-
-    levels = sorted({level for _, level in groups})
-    deviations = {f"{name}_deviation": _deviation(name, levels) for name in SIGNALS}
+    measures = (_measure(signal).alias(name) for name, signal in SIGNALS.items())
+    measured = materialize(trips.select("trip_id", "service_type", "pickup_datetime", *measures), "trip-measures")
+    steps = measured.unpivot([], list(SIGNALS), "signal", "measure").select("signal", "measure.*")
+    histogram = materialize(steps.where("step IS NOT NULL").groupBy(*steps.columns).count(), "trip-histogram")
+
+    # The fallbacks are settled per group of peers, so the trips are joined once per signal and on no constant key.
+    norms = histogram.select("signal", *_PEERS).distinct()
+    for peers in _PEERS:
+        enough = _norms(histogram, "signal", peers).where(F.col("n") >= min_peers)
+        enough = enough.select("signal", peers, F.col("norm").alias(f"{peers}_norm"))
+        norms = norms.join(enough, ["signal", peers], "left")
+    norms = materialize(norms.withColumn("norm", F.coalesce(*(f"{peers}_norm" for peers in _PEERS))), "trip-norms")
+    overall = {row.signal: row.norm for row in _norms(histogram, "signal").collect()}
+
+    deviations = {}
+    for name in SIGNALS:
+        keys = {f"{name}_{peers}": F.col(name)[peers] for peers in _PEERS}
+        own_norms = norms.where(F.col("signal") == name).select(*_PEERS, "norm").toDF(*keys, f"{name}_norm")
+        measured = measured.withColumns(keys).join(own_norms, list(keys), "left")
+        median, spread = (
+            F.coalesce(F.col(f"{name}_norm")[part], F.lit(overall[name][part] if name in overall else None))
+            for part in ("median", "spread")
+        )
+        deviations[f"{name}_deviation"] = (F.col(name)["step"] - median) / spread
     sizes = {name: F.coalesce(F.abs(f"{name}_deviation"), F.lit(0.0)) for name in SIGNALS}
     largest = F.greatest(*(F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in sizes.items()))
     return measured.withColumns(deviations).select(
@@ -90,13 +93,19 @@ def anomaly_scores(trips: DataFrame, min_peers: int = 20) -> DataFrame:
     )
 
 
-def _norms(steps: DataFrame, min_peers: int) -> DataFrame:
-    quartiles = exact_percentiles(steps, ["peers"], "step", {"low": 25, "median": 50, "high": 75})
-    spread = F.expr(f"greatest((high - low) / {_QUARTILE_RANGE_PER_SIGMA}D, {_SMALLEST_SPREAD})").alias("spread")
-    norms = quartiles.where(F.col("n") >= min_peers).select("peers", F.struct("median", spread).alias("norm"))
-    return materialize(norms, "trip-norms")
+def _measure(signal: Signal) -> Column:
+    """A trip's ``step`` on the signal's scale, and hashes that name its ``close`` and ``loose`` peers."""
+    hashes = (
+        F.expr(f"xxhash64({', '.join(f'{trait}, ({trait}) IS NULL' for trait in traits)})").alias(peers)
+        for peers, traits in zip(_PEERS, (signal.close_peers, signal.loose_peers))
+    )
+    return F.struct(F.expr(_log_steps(signal.measure, _STEPS_PER_LOG)).alias("step"), *hashes)
 
 
-def _deviation(name: str, levels: list[int]) -> Column:
-    norm = F.coalesce(*(f"{name}_norm_{level}" for level in levels))
-    return (F.col(name) - norm["median"]) / norm["spread"]
+def _norms(histogram: DataFrame, *group: str) -> DataFrame:
+    """Per group, its number ``n`` of trips and a ``norm`` of their ``median`` and ``spread``."""
+    placed = place_values(histogram.groupBy(*group, "step").agg(F.sum("count").alias("count")), group, "step")
+    low, median, high = (value_at("step", F.expr(f"({quarters} * n + 3) DIV 4")) for quarters in (1, 2, 3))
+    spread = F.greatest((high - low) / _QUARTILE_RANGE_PER_SIGMA, F.lit(_SMALLEST_SPREAD))
+    norm = F.struct(median.alias("median"), spread.alias("spread"))
+    return placed.groupBy(*group).agg(F.max("n").alias("n"), norm.alias("norm"))

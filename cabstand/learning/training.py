@@ -6,6 +6,7 @@ import logging
 import uuid
 from collections.abc import Mapping
 from datetime import date
+from itertools import zip_longest
 from typing import ClassVar, NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
@@ -14,11 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.times import wall_clock
+from cabstand.operators.ranking import top_per_group
 from cabstand.sources.files import Journal
-from cabstand.sources.tables import materialize, replace_table
+from cabstand.sources.tables import local_table, materialize, replace_table
 
 log = logging.getLogger(__name__)
 
+MAX_CATEGORY_VALUES = 500
+
 
 class Trial(NamedTuple):
     scores: DataFrame
@@ -40,7 +44,7 @@ class TripModel:
     numbers: ClassVar[Mapping[str, str]]
     """Numeric features, which must not be null for an eligible trip."""
     categories: ClassVar[Mapping[str, str]] = {}
-    """Features with one effect per value. A null or unseen value has none."""
+    """Features with one effect for each of their most frequent values. Null, unseen and rarer values share one."""
     output: ClassVar[str]
     """The name of the prediction."""
     untrained: ClassVar[float]
@@ -60,7 +64,7 @@ class TripModel:
 
     def train(self, trips: DataFrame, size: int) -> PipelineModel:
         """Fit to ``size`` eligible trips. The feature logic is part of the result, so it applies to plain fact rows."""
-        encoding = Pipeline(stages=self._encoders()).fit(trips)
+        encoding = Pipeline(stages=self._encoders(trips)).fit(trips)
         training = encoding.transform(trips).selectExpr("features", f"double({self.label}) AS label")
         return PipelineModel([*encoding.stages, self.estimate(training, size)])
 
@@ -94,13 +98,24 @@ class TripModel:
         log.info("%s: %s", type(self).__name__, metrics)
         return Trial(scores, metrics, model_path)
 
-    def _encoders(self) -> list:
-        features = [f"double({value}) AS _{name}" for name, value in self.numbers.items()]
-        # The encoder refuses empty text as the name of a category.
-        features += [f"concat('=', string({value})) AS _{name}" for name, value in self.categories.items()]
+    def _category_texts(self) -> list[str]:
+        """The encoder refuses empty text as the name of a category."""
+        return [f"concat('=', string({value})) AS _{name}" for name, value in self.categories.items()]
+
+    def _frequent_values(self, trips: DataFrame) -> list[list[str]]:
+        """Per category. Their number bounds the size of the model, whatever codes the meters send."""
+        values = trips.selectExpr(*self._category_texts())
+        counts = values.select(F.posexplode(F.array(*values.columns))).dropna().groupBy("pos", "col").count()
+        frequent = top_per_group(counts, ["pos"], ["count DESC", "col"], MAX_CATEGORY_VALUES, "rank").collect()
+        return [sorted(row.col for row in frequent if row.pos == number) for number in range(len(self.categories))]
+
+    def _encoders(self, trips: DataFrame) -> list:
+        features = [f"double({value}) AS _{name}" for name, value in self.numbers.items()] + self._category_texts()
         stages = [SQLTransformer(statement=f"SELECT *, {', '.join(features)} FROM __THIS__")]
         texts, indices, flags = ([f"_{name}{form}" for name in self.categories] for form in ("", "_index", "_flags"))
         if self.categories:
-            stages.append(StringIndexer(inputCols=texts, outputCols=indices, handleInvalid="keep"))
+            known = zip_longest(*self._frequent_values(trips))
+            indexer = StringIndexer(inputCols=texts, outputCols=indices, handleInvalid="keep")
+            stages.append(indexer.fit(local_table(trips.sparkSession, known, dict.fromkeys(texts, "string"))))
             stages.append(OneHotEncoder(inputCols=indices, outputCols=flags, dropLast=False))
         return [*stages, VectorAssembler(inputCols=[f"_{name}" for name in self.numbers] + flags, outputCol="features")]

@@ -99,13 +99,12 @@ class TipModel(TripModel):
         "log_miles": "log1p(least(greatest(trip_distance, 0), 100))",
         "log_minutes": "log1p(least(greatest(trip_duration_minutes, 0), 180))",
     }
-    # Only zones with a name and small codes get an effect of their own, which bounds the size of the model.
     categories = {
         **_PLACE_AND_TIME,
-        "from_zone": "IF(pickup_zone IS NULL, NULL, pickup_location_id)",
-        "to_zone": "IF(dropoff_zone IS NULL, NULL, dropoff_location_id)",
-        "vendor": "IF(vendor_id BETWEEN 0 AND 99, vendor_id, NULL)",
-        "rate_code": "IF(rate_code_id BETWEEN 0 AND 99, rate_code_id, NULL)",
+        "from_zone": "pickup_location_id",
+        "to_zone": "dropoff_location_id",
+        "vendor": "vendor_id",
+        "rate_code": "rate_code_id",
     }
     output = "probability"
     untrained = 0.5

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cabstand.learning import queries
+from cabstand.learning import queries, training
 from cabstand.learning.anomalies import anomaly_scores
 from cabstand.learning.clusters import cluster_profiles, hourly_profiles
 from cabstand.learning.forecast import forecast_pickups
@@ -133,3 +133,21 @@ def test_planted_frauds_get_the_highest_anomaly_scores(sources_of):
     assert signals == {0: "fare", 1: "duration", 2: "distance"}
     assert scores[2].anomaly_score > 3 * scores[3].anomaly_score
     assert scores[-1].anomaly_score == 0
+
+
+def test_a_few_trips_are_judged_against_each_other(spark, sources_of):
+    rows = [trip(NOON + timedelta(minutes=n), fare_amount=fare) for n, fare in enumerate([90.0, 9.0, 9.0, 9.0])]
+    scores = queries.trip_anomaly_scores(spark, sources_of(rows).location)
+    assert rows_of(scores.where("anomaly_score > 0"), "pickup_datetime", "main_signal") == [(NOON, "fare")]
+
+
+def test_a_frequent_code_has_an_effect_however_large_it_is(sources_of, monkeypatch):
+    monkeypatch.setattr(training, "MAX_CATEGORY_VALUES", 2)
+    vendors = [700] * 30 + [-800] * 30 + [1, 2]
+    rows = [
+        trip(NOON + timedelta(seconds=second), vendorid=vendor, tip_amount=5.0 * (vendor in (700, 1)))
+        for second, vendor in enumerate(vendors)
+    ]
+    trips, model = fact_rows(sources_of(rows)), TipModel()
+    predicted = dict(model.train(trips, len(rows)).transform(trips).select("vendor_id", model.prediction()).collect())
+    assert predicted[700] > predicted[1] == predicted[2] > predicted[-800]
