@@ -6,7 +6,7 @@ import logging
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache, partial, reduce
 from itertools import chain
 from typing import ClassVar, NamedTuple
 
@@ -42,7 +42,26 @@ class DataTest:
         raise NotImplementedError
 
 
-class NotNull(DataTest):
+class RowTest(DataTest):
+    """A rule that each row keeps or breaks on its own. All those of a model share one scan."""
+
+    def prepared(self, rows: DataFrame, tables: Tables) -> DataFrame:
+        """The same rows with any further column that :meth:`broken` needs."""
+        return rows
+
+    def broken(self) -> Column:
+        raise NotImplementedError
+
+    def count(self) -> Column:
+        """Aggregates the prepared rows to the number of violations."""
+        return F.count_if(self.broken())
+
+    def violations(self, tables: Tables) -> DataFrame:
+        rows = tables(self.model)
+        return self.prepared(rows, tables).where(self.broken()).select(*rows.columns)
+
+
+class NotNull(RowTest):
     """Violated by each row in which the column is null."""
 
     name = "not_null"
@@ -50,9 +69,6 @@ class NotNull(DataTest):
     def broken(self) -> Column:
         return F.isnull(self.column)
 
-    def violations(self, tables: Tables) -> DataFrame:
-        return tables(self.model).where(self.broken())
-
 
 class Unique(DataTest):
     """Violated by each non-null value that occurs more than once."""
@@ -73,27 +89,40 @@ class UniqueCombination(DataTest):
 
 
 @dataclass(frozen=True)
-class AcceptedValues(DataTest):
+class AcceptedValues(RowTest):
     """Violated by each distinct non-null value that is not listed."""
 
     values: tuple
     name = "accepted_values"
 
+    def broken(self) -> Column:
+        return ~F.col(self.column).isin(*self.values)
+
+    def count(self) -> Column:
+        return F.count_distinct(F.when(self.broken(), F.col(self.column)))
+
     def violations(self, tables: Tables) -> DataFrame:
-        return tables(self.model).where(~F.col(self.column).isin(*self.values)).select(self.column).distinct()
+        return super().violations(tables).select(self.column).distinct()
 
 
 @dataclass(frozen=True)
-class Relationships(DataTest):
+class Relationships(RowTest):
     """Violated by each row whose non-null value is absent from a column of another table."""
 
     parent: str
     parent_column: str
     name = "relationships"
 
-    def violations(self, tables: Tables) -> DataFrame:
-        known = tables(self.parent).select(F.col(self.parent_column).alias(self.column))
-        return tables(self.model).where(F.isnotnull(self.column)).join(known, self.column, "left_anti")
+    def prepared(self, rows: DataFrame, tables: Tables) -> DataFrame:
+        known = tables(self.parent).select(F.col(self.parent_column).alias(self._match)).distinct()
+        return rows.join(known, F.col(self.column) == F.col(self._match), "left")
+
+    def broken(self) -> Column:
+        return F.isnotnull(self.column) & F.isnull(self._match)
+
+    @property
+    def _match(self) -> str:
+        return f"_{self.column}_in_{self.parent}_{self.parent_column}"
 
 
 def repeated(rows: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -111,7 +140,7 @@ def run_data_tests(spark: SparkSession, tests: Sequence[DataTest], tables: Table
     """Run all tests side by side, whichever of them fail or cannot run, and store their results at ``output``."""
     sharing_a_scan = defaultdict(list)
     for test in tests:
-        sharing_a_scan[test.model if isinstance(test, NotNull) else test].append(test)
+        sharing_a_scan[test.model if isinstance(test, RowTest) else test].append(test)
     groups = list(sharing_a_scan.values())
     counts = side_by_side(spark, partial(_count_violations, tables=cache(tables)), groups)
     results = [
@@ -123,11 +152,12 @@ def run_data_tests(spark: SparkSession, tests: Sequence[DataTest], tables: Table
 
 
 def _count_violations(group: Sequence[DataTest], tables: Tables) -> Sequence[int | None]:
-    """The counts for one test, or for all not-null tests of one model; ``None`` where they cannot be had."""
+    """The counts for one test, or for all row tests of one model; ``None`` where they cannot be had."""
     first = group[0]
     try:
-        if isinstance(first, NotNull):
-            return tables(first.model).agg(*(F.count_if(test.broken()) for test in group)).first()
+        if isinstance(first, RowTest):
+            rows = reduce(lambda rows, test: test.prepared(rows, tables), group, tables(first.model))
+            return rows.agg(*(test.count() for test in group)).first()
         return [first.violations(tables).count()]
     except (*JOB_ERRORS, OSError) as error:
         log.error("could not test %s: %s", first.model, error)

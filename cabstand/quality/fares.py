@@ -82,11 +82,13 @@ def route_outliers(trips: DataFrame, min_trips: int = 10, spreads: int = 3) -> D
     """The trips whose fare lies more than ``spreads`` interquartile ranges outside the quartiles of their route."""
     fares = trips.dropna(subset=ROUTE).where("fare_amount > 0")
     quartiles = exact_percentiles(fares, ROUTE, "fare_amount", {"lower_quartile": 25, "upper_quartile": 75})
+    # Once stored, their size is known, and Spark broadcasts them if it can instead of shuffling the trips by route.
+    quartiles = materialize(quartiles.where(F.col("n") >= min_trips), "route-quartiles")
     margin = (F.col("upper_quartile") - F.col("lower_quartile")) * spreads
     fare = F.col("fare_amount")
     side = F.when(fare > F.col("upper_quartile") + margin, "high").when(fare < F.col("lower_quartile") - margin, "low")
     return (
-        fares.join(quartiles.where(F.col("n") >= min_trips), list(ROUTE))
+        fares.join(quartiles, list(ROUTE))
         .withColumn("side", side)
         .where("side IS NOT NULL")
         .select(trip_id(), *ROUTE, "fare_amount", "lower_quartile", "upper_quartile", "side")
