@@ -7,7 +7,7 @@ import importlib
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,15 +15,18 @@ from cabstand.functions.times import months_from
 from cabstand.ingest.convert import Lake, convert_deliveries
 from cabstand.ingest.deliveries import SCHEDULE, Expected, Inbox
 from cabstand.ingest.load import RawLoader
+from cabstand.plans.corrections import apply_corrections
 from cabstand.plans.end_to_end import deliveries_to_report
 from cabstand.plans.months import touched_months
 from cabstand.plans.revenue_job import run_revenue_job
+from cabstand.plans.scheduled import scheduled_run
 from cabstand.plans.warehouse import MODELS, PRODUCTION, Target, Warehouse
 from cabstand.quality.freshness import freshness
 from cabstand.schemas import SERVICES_BY_NAME
 from cabstand.session import build_session
 from cabstand.sources.raw import Sources
 from cabstand.sources.seeds import load_seeds
+from cabstand.sources.upkeep import TARGET_FILE_BYTES, expire
 from cabstand.streaming.demand import BoroughWindows, BusyPeriods
 from cabstand.streaming.fact import LiveFact
 from cabstand.streaming.landing import Landing
@@ -59,7 +62,8 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def convert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Convert the new gzip CSV deliveries to the Parquet lake."""
-    _show(convert_deliveries(Inbox(spark, args.inbox), Lake(spark, args.lake), args.expect or SCHEDULE))
+    inbox, lake = Inbox(spark, args.inbox, args.quoted), Lake(spark, args.lake)
+    _show_or_save(convert_deliveries(inbox, lake, args.expect or SCHEDULE), args.save)
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -99,8 +103,23 @@ def relabel(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Join the small folders that incremental loads leave in the fact, and list those no longer in use."""
-    print(*_warehouse(spark, args).compact(), sep="\n")
+    """Join the small files that incremental loads leave in the fact."""
+    _, before, after = _warehouse(spark, args).compact(args.file_mb << 20)
+    print(f"{before:,} files before, {after:,} after")
+
+
+def expired(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the files of the fact that were superseded long enough ago to be deleted."""
+    print(*expire(_warehouse(spark, args).fact, timedelta(days=args.retention_days)).due, sep="\n")
+
+
+def update(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """The recurring run: judge freshness, bring all models up to date, test them and store a report."""
+    now = args.at or datetime.now()
+    loading = {"per_service": args.per_service, "now": now if args.ignore_future else None}
+    report, problems = scheduled_run(spark, _warehouse(spark, args).target, now, **loading)
+    _show(report.orderBy("stage", "name"))
+    return not problems
 
 
 def test(spark: SparkSession, args: argparse.Namespace) -> bool:
@@ -134,12 +153,19 @@ def revenue(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Convert, load, build and test in one go."""
-    outcome = deliveries_to_report(spark, args.inbox, args.lookups, args.output, args.expect or SCHEDULE)
-    _show(outcome.deliveries)
+    schedule = args.expect or SCHEDULE
+    outcome = deliveries_to_report(spark, args.inbox, args.lookups, args.output, schedule, quoted=args.quoted)
+    _show_or_save(outcome.deliveries, args.save)
     _show(outcome.tests.results.where("status = 'fail'"))
     return outcome.tests.passed
 
 
+def correct(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace months that were delivered again in everything that run has built, and list the changed trips."""
+    inbox = Inbox(spark, args.inbox, args.quoted)
+    _show_or_save(apply_corrections(spark, inbox, args.lookups, args.output, args.expect or SCHEDULE), args.save)
+
+
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from the landing folders."""
     landing = Landing(spark, args.landing, args.files_per_batch, args.interval)
@@ -167,10 +193,13 @@ def build_parser() -> argparse.ArgumentParser:
     origin.add_argument("--lake", metavar="LOCATION", help="as written by convert")
     origin.add_argument("--parquet", metavar="LOCATION", help="holds SERVICE_tripdata_YYYY-MM.parquet at any depth")
     command(seed, "seeds", "output")
-    for options in (command(convert, "inbox", "lake"), command(run, "inbox", "lookups", "output")):
+    from_an_inbox = [command(convert, "inbox", "lake")]
+    from_an_inbox += [command(action, "inbox", "lookups", "output") for action in (run, correct)]
+    for options in from_an_inbox:
         options.add_argument("--expect", type=_expected, action="extend", help="wanted files, as green:2019-01:2020-12")
+        options.add_argument("--quoted", action="store_true", help="fields may stand in double quotes")
 
-    on_a_target = (build, backfill, refresh, relabel, compact, test, sql)
+    on_a_target = (build, update, backfill, refresh, relabel, compact, expired, test, sql)
     targeted = {action: command(action, "sources", "warehouse") for action in on_a_target}
     for options in targeted.values():
         options.add_argument("--lookups", metavar="LOCATION", help="if not kept with the sources")
@@ -181,15 +210,19 @@ def build_parser() -> argparse.ArgumentParser:
     for options in (targeted[build], targeted[test]):
         options.add_argument("--select", nargs="+", choices=MODELS, default=tuple(MODELS), metavar="MODEL")
     targeted[build].add_argument("--full-refresh", action="store_true", help="rebuild the fact from scratch")
-    targeted[build].add_argument("--per-service", action="store_true", help="load each service from its own mark")
-    targeted[build].add_argument("--ignore-future", action="store_true", help="future pickups do not move the mark")
+    for options in (targeted[build], targeted[update]):
+        options.add_argument("--per-service", action="store_true", help="load each service from its own mark")
+        options.add_argument("--ignore-future", action="store_true", help="future pickups do not move the mark")
+    targeted[compact].add_argument("--file-mb", type=int, default=TARGET_FILE_BYTES >> 20, help="size of a joined file")
+    targeted[expired].add_argument("--retention-days", type=float, default=30)
     targeted[backfill].add_argument("--service", required=True, choices=SERVICES_BY_NAME)
     targeted[backfill].add_argument("--months", required=True, nargs="+", type=_month, metavar="YYYY-MM")
     targeted[refresh].add_argument("--files-after", required=True, type=_month, metavar="YYYY-MM")
     targeted[test].add_argument("--preview", action="store_true", help="test the sources as they are now, unpublished")
     targeted[sql].add_argument("statement")
 
-    command(fresh, "sources").add_argument("--at", type=datetime.fromisoformat, help="wall-clock time; default now")
+    for options in (command(fresh, "sources"), targeted[update]):
+        options.add_argument("--at", type=datetime.fromisoformat, help="wall-clock time; default now")
     options = command(revenue, "green", "yellow", "output")
     options.add_argument("--storage", action="append", default=[], type=_setting, metavar="HADOOP_KEY=VALUE")
 
@@ -201,7 +234,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = command(query, "sources")
     options.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
-    for saving in (options, targeted[sql]):
+    for saving in (options, targeted[sql], *from_an_inbox):
         saving.add_argument("--save", metavar="LOCATION", help="a new folder for the whole result, as Parquet")
     return parser
 

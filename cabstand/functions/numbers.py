@@ -11,7 +11,7 @@ _ANY_NUMBER = r"^ *[+-]?(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]+))?
 # What nearly every code looks like: '2', or '2.0' after a trip through a floating-point column.
 _USUAL_CODE = r"^[0-9]{1,18}(\.0)?\z"
 # Zero with any exponent, or anything with an exponent so low that expanding it would stall the task.
-_VANISHING_NUMBER = r"^ *[+-]?[0.]+[eE]|[eE]-0*[1-9][0-9]{5,} *\z"
+_VANISHING_NUMBER = r"^ *[+-]?[0.]+[eE]|^[^eE]*[eE]-0*[1-9][0-9]{5,} *\z"
 
 
 def finite(name: str) -> Column:
@@ -27,7 +27,12 @@ def amount(name: str, precision: int = 18) -> Column:
     """
     decimal = f"DECIMAL({precision}, 3)"
     as_interval = f"{name} * INTERVAL '1' SECOND"
-    return F.expr(f"IF({_needs_no_rounding(name)}, CAST({as_interval} AS {decimal}), CAST({name} AS {decimal}))")
+    # Outside ANSI mode a cast would turn the overflow into null.
+    return F.expr(f"""
+        CASE WHEN {_needs_no_rounding(name)} THEN CAST({as_interval} AS {decimal})
+             WHEN abs({name}) < double('inf')
+             THEN coalesce(CAST({name} AS {decimal}), raise_error('an amount does not fit {decimal}'))
+        END""")
 
 
 def wide_amount(name: str) -> Column:
@@ -81,9 +86,8 @@ def integer_from_text(name: str) -> Column:
     # The last cast starts from text again: the optimizer assumes that a try_cast between numbers never gives null.
     return F.expr(f"""
         CASE WHEN {name} RLIKE r'{_USUAL_CODE}' THEN CAST(substring_index({name}, '.', 1) AS BIGINT)
-             WHEN NOT {name} RLIKE r'{_ANY_NUMBER}' THEN NULL
-             WHEN {name} RLIKE r'{_VANISHING_NUMBER}' THEN 0L
-             ELSE try_cast(string(try_cast({name} AS DECIMAL(19, 0))) AS BIGINT)
+             WHEN {name} RLIKE r'(?={_ANY_NUMBER})(?:{_VANISHING_NUMBER})' THEN 0L
+             WHEN {name} RLIKE r'{_ANY_NUMBER}' THEN try_cast(string(try_cast({name} AS DECIMAL(19, 0))) AS BIGINT)
         END""")
 
 

@@ -6,8 +6,10 @@ time zone, which shifts times that daylight saving skips. The expressions here a
 
 from __future__ import annotations
 
+from calendar import monthrange
 from collections.abc import Collection
 from datetime import date, datetime
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
+DAY = 24 * HOUR
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 _TIME_TEXT = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
@@ -83,32 +86,36 @@ def within(name: str, start: date | datetime, end: date | datetime) -> Column:
     return (F.col(name) >= wall_clock(start)) & (F.col(name) < wall_clock(end))
 
 
-def next_month(month: date) -> date:
-    return date(month.year + month.month // 12, month.month % 12 + 1, 1)
-
-
 def months_from(first: date, last: date) -> list[date]:
     """The first days of the months from ``first`` to ``last``, both inclusive."""
     numbers = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
     return [date(number // 12, number % 12 + 1, 1) for number in numbers]
 
 
+def around_spans(name: str, spans: Collection[tuple[int, int]]) -> Column:
+    """A condition that reaches the Parquet scan and holds for every time in the spans, and perhaps for others.
+
+    A span is the :func:`epoch_micros` of its first and last moment. Spans are joined across their narrowest gaps until
+    few enough are left for Parquet to evaluate.
+    """
+    if not spans:
+        return F.lit(False)
+    spans = sorted(spans)
+    gaps = [(end, start) for (_, end), (start, _) in pairwise(spans) if start > end + 1]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_PUSHED_RANGES - 1])
+    borders = [spans[0][0], *(border for gap in widest for border in gap), spans[-1][1]]
+    times = [f"{_EPOCH} + {micros}L * INTERVAL '0.000001' SECOND" for micros in borders]
+    ranges = (f"{name} >= {first} AND {name} <= {last}" for first, last in zip(times[::2], times[1::2]))
+    return F.expr(" OR ".join(ranges))
+
+
 def in_months(name: str, months: Collection[date | None]) -> Column:
     """Whether the time falls in one of the months, given by first day; ``None`` stands for a missing time.
 
-    Runs of months become time ranges, which reach the Parquet scan. Widely scattered months are looked up in a set.
+    However scattered the months are, ranges around them reach the Parquet scan.
     """
     dated = sorted(month for month in months if month is not None)
-    runs: list[list[date]] = []
-    for month in dated:
-        if runs and next_month(runs[-1][-1]) == month:
-            runs[-1].append(month)
-        else:
-            runs.append([month])
-    time = F.col(name)
-    condition = time.isNull() if None in months else F.lit(False)
-    if len(runs) > _MAX_PUSHED_RANGES:
-        return condition | month_of(name).isin(dated)
-    for run in runs:
-        condition |= (time >= wall_clock(run[0])) & (time < wall_clock(run[-1]) + F.expr("INTERVAL '1' MONTH"))
-    return condition
+    days = [((month - date(1970, 1, 1)).days, monthrange(month.year, month.month)[1]) for month in dated]
+    condition = around_spans(name, [(first * DAY, (first + length) * DAY - 1) for first, length in days])
+    condition &= month_of(name).isin(dated)
+    return F.isnull(name) | condition if None in months else condition

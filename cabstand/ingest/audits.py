@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabstand.functions.numbers import amount_sum, wide_amount
+from cabstand.functions.numbers import amount_sum, amount_total, wide_amount
+from cabstand.ingest.convert import Lake
 from cabstand.ingest.deliveries import SCHEDULE, Deliveries, Expected, field_count, fields_of, has_text
 from cabstand.schemas import SERVICES
 from cabstand.sources.lake import Salvage
@@ -167,3 +168,11 @@ def salvage_by_month(salvage: Salvage) -> DataFrame:
     months = salvage.files.groupBy(month).agg(status.alias("status"), F.sum("row_count").alias("row_count"))
     revenue = salvage.rows.groupBy("file_month").agg(amount_sum(wide_amount("total_amount")).alias("revenue"))
     return months.join(revenue, "file_month", "left")
+
+
+def lake_revenue_by(lake: Lake, column: str) -> DataFrame:
+    """Control totals of the converted data: rows and revenue per service, file month and value of one field."""
+    rows = lake.read(lake.months(), [column, "total_amount"])
+    rows = rows.withColumn("_total", F.col("total_amount").try_cast("double"))
+    totals = F.count("*").alias("row_count"), amount_total(wide_amount("_total")).alias("revenue")
+    return rows.groupBy("service", "file_month", column).agg(*totals)

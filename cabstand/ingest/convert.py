@@ -2,24 +2,40 @@
 
 from __future__ import annotations
 
+import csv
 import logging
 import re
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.ingest.deliveries import SCHEDULE, Deliveries, Expected, field_count, fields_of, has_text
-from cabstand.schemas import ddl, quoted
+from cabstand.ingest.deliveries import (
+    SCHEDULE,
+    Deliveries,
+    Expected,
+    field_count,
+    fields_of,
+    has_text,
+    quoted_field_count,
+)
+from cabstand.operators.layout import cluster_by
+from cabstand.schemas import Columns, ddl, quoted
 from cabstand.sources.files import Journal
-from cabstand.sources.tables import local_table, replace_partitions
+from cabstand.sources.tables import empty_partition, local_table, replace_partitions
 
 log = logging.getLogger(__name__)
 
-_ORIGIN_COLUMNS = {"line_id": "bigint", "line_number": "bigint", "service": "string", "file_month": "date"}
+_ORIGIN_COLUMNS = {"line_id": "bigint", "service": "string", "file_month": "date"}
 _REPORT_COLUMNS = {"file_id": "bigint", "file_name": "string", "status": "string", "row_count": "bigint"}
+_SIZES = (
+    "count_if(filled) AS lines",
+    "count_if(NOT filled) AS blank_lines",
+    "count_if(filled AND width IS NULL) AS misquoted",
+    "max(width) AS widest",
+)
 
 
 class LakeMonth(NamedTuple):
@@ -30,12 +46,21 @@ class LakeMonth(NamedTuple):
     file_month: date
     columns: list[str]
     row_count: int
+    blank_lines: int = 0
+    delivery: Sequence = ()
+    """When it arrived, and its ``file_id``. A later delivery compares greater."""
+    quoted: bool = False
+
+    @property
+    def folder(self) -> str:
+        return f"service={self.service}/file_month={self.file_month}"
 
 
 class Lake:
     """Parquet under ``service=NAME/file_month=DATE``, with one text column per header field and values as delivered.
 
     A month counts only once the journal lists it. Whatever a stopped run left in its folder is replaced by the next.
+    The ids of blank lines are kept apart, so that any line's number in its file can be worked out from ids alone.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -50,22 +75,37 @@ class Lake:
     def read(self, months: Sequence[LakeMonth], columns: Sequence[str]) -> DataFrame:
         """The rows of the months, with their origin and the given text columns; null where a month lacks one."""
         schema = {**_ORIGIN_COLUMNS, **dict.fromkeys(columns, "string")}
-        folders = [f"{self.path}/service={m.service}/file_month={m.file_month}" for m in months if m.row_count]
-        if not folders:
-            return local_table(self.spark, [], schema)
-        return self.spark.read.schema(ddl(schema)).option("basePath", self.path).parquet(*folders)
+        return self._open(self.path, [month for month in months if month.row_count], schema)
 
-    def add(self, months: Sequence[LakeMonth], rows: DataFrame) -> None:
+    def line_ids(self, months: Sequence[LakeMonth]) -> DataFrame:
+        """The origin of every line of the months, blank ones included."""
+        with_blanks = [month for month in months if month.blank_lines]
+        blank = self._open(f"{self.path}/_blank_lines", with_blanks, _ORIGIN_COLUMNS)
+        return self.read(months, []).unionByName(blank)
+
+    def add(self, months: Sequence[LakeMonth], rows: DataFrame, blank_lines: DataFrame) -> None:
+        """Store the months, each in place of any earlier delivery."""
         number, entries = self._journal.latest()
         replace_partitions(rows, self.path, "service", "file_month")
+        if any(month.blank_lines for month in months):
+            replace_partitions(blank_lines, f"{self.path}/_blank_lines", "service", "file_month")
+        for month in months:
+            if not month.row_count:
+                empty_partition(self.spark, f"{self.path}/{month.folder}")
         added = {month.file_name: {**month._asdict(), "file_month": str(month.file_month)} for month in months}
         self._journal.write(number + 1, {**entries, **added})
 
+    def _open(self, path: str, months: Sequence[LakeMonth], schema: Columns) -> DataFrame:
+        if not months:
+            return local_table(self.spark, [], schema)
+        folders = (f"{path}/{month.folder}" for month in months)
+        return self.spark.read.schema(ddl(schema)).option("basePath", path).parquet(*folders)
+
 
-def lake_columns(header_line: str) -> list[str]:
+def lake_columns(header_line: str, is_quoted: bool = False) -> list[str]:
     """The lake's name for each header field: trimmed and in lower case, or its place if that is unusable or taken."""
     names: list[str] = []
-    for place, field in enumerate(header_line.split(","), start=1):
+    for place, field in enumerate(next(csv.reader([header_line])) if is_quoted else header_line.split(","), start=1):
         name = field.strip(" ").lower()
         usable = re.fullmatch(r"[a-z][a-z0-9_]*", name) and name not in names and name not in _ORIGIN_COLUMNS
         names.append(name if usable else f"_field_{place}")
@@ -84,50 +124,69 @@ class Conversion(NamedTuple):
 
 
 def plan_conversion(
-    deliveries: Deliveries, schedule: Sequence[Expected] = SCHEDULE, done: Collection[str] = ()
+    deliveries: Deliveries,
+    schedule: Sequence[Expected] = SCHEDULE,
+    done: Sequence[LakeMonth] = (),
+    corrections: bool = False,
 ) -> Conversion:
-    """Choose the first sound delivery of each wanted month whose file name is not ``done``.
+    """Choose the first sound delivery of each wanted month that is not ``done``.
+
+    With ``corrections``, choose the last sound one instead, also for a month that is done, if it arrived later.
 
-    A delivery's status is 'unlisted' (name not in the schedule), 'skipped' (month converted before), 'failed'
-    (unreadable, no header, or a line with more fields than the header) or 'converted'. Deliveries that are unlisted
-    or done are not opened.
+    A delivery's status is 'unlisted' (name not in the schedule), 'skipped' (another counts for its month), 'failed'
+    (unreadable, no header, a misplaced quote, or a line with more fields than the header) or 'converted'. Deliveries
+    that cannot count are not opened.
     """
-    spark = deliveries.files.sparkSession
     wanted = {month.file_name: month for month in schedule}
-    headers, lines = deliveries.open(deliveries.files.where(F.col("file_name").isin([*wanted.keys() - set(done)])))
-    sizes = (
-        lines.where(has_text("line_text"))
-        .groupBy("file_id")
-        .agg(F.count("*").alias("lines"), F.max(field_count("line_text")).alias("widest"))
-    )
+    stored = {month.file_name: list(month.delivery) for month in done}
     # One short row per file, like the listing of a folder.
-    files = deliveries.files.join(headers, "file_id", "left").join(sizes, "file_id", "left").fillna(0).collect()
-
-    taken, months, report = set(done), {}, []
-    for file in sorted(files, key=lambda file: (file.arrived_at, file.file_id)):
+    files = sorted(deliveries.files.collect(), key=_delivery, reverse=corrections)
+    candidates = {
+        file.file_id
+        for file in files
+        if file.file_name in wanted
+        and (file.file_name not in stored or corrections and _delivery(file) > stored[file.file_name])
+    }
+    headers, lines = deliveries.open(deliveries.files.where(F.col("file_id").isin(candidates)))
+    width = (quoted_field_count if deliveries.quoted else field_count)("line_text")
+    sizes = lines.select("file_id", has_text("line_text").alias("filled"), width.alias("width")).groupBy("file_id")
+    sizes = sizes.agg(*map(F.expr, _SIZES))
+    contents = {content.file_id: content for content in headers.join(sizes, "file_id", "left").fillna(0).collect()}
+
+    taken, months, report = set(), {}, []
+    for file in files:
+        content = contents.get(file.file_id)
         if file.file_name not in wanted:
             status = "unlisted"
-        elif file.file_name in taken:
+        elif file.file_name in taken or file.file_id not in candidates:
             status = "skipped"
-        elif fault := _fault(file.header_line, file.widest):
+        elif fault := _fault(content, deliveries.quoted):
             status = "failed"
             log.warning("cannot convert %s (delivery %d): %s", file.file_name, file.file_id, fault)
         else:
             status = "converted"
             taken.add(file.file_name)
-            columns = lake_columns(file.header_line)
-            months[file.file_id] = LakeMonth(file.file_name, *wanted[file.file_name], columns, file.lines)
-        report.append((file.file_id, file.file_name, status, file.lines if status == "converted" else None))
+            columns = lake_columns(content.header_line, deliveries.quoted)
+            details = (columns, content.lines, content.blank_lines, _delivery(file), deliveries.quoted)
+            months[file.file_id] = LakeMonth(file.file_name, *wanted[file.file_name], *details)
+        report.append((file.file_id, file.file_name, status, content.lines if status == "converted" else None))
     chosen_lines = lines.where(F.col("file_id").isin([*months]))
-    return Conversion(local_table(spark, report, _REPORT_COLUMNS), months, chosen_lines)
+    return Conversion(local_table(lines.sparkSession, report, _REPORT_COLUMNS), months, chosen_lines)
+
 
+def convert_deliveries(
+    deliveries: Deliveries, lake: Lake, schedule: Sequence[Expected] = SCHEDULE, corrections: bool = False
+) -> DataFrame:
+    """Add the wanted months that the lake lacks, and report on every delivery; see :func:`plan_conversion`.
 
-def convert_deliveries(deliveries: Deliveries, lake: Lake, schedule: Sequence[Expected] = SCHEDULE) -> DataFrame:
-    """Add the wanted months that the lake lacks, and report on every delivery; see :func:`plan_conversion`."""
-    report, months, lines = plan_conversion(deliveries, schedule, {month.file_name for month in lake.months()})
+    Lines are split and written where they are read, without a shuffle.
+    """
+    report, months, lines = plan_conversion(deliveries, schedule, lake.months(), corrections)
     if months:
         names = dict.fromkeys(name for month in months.values() for name in month.columns)
-        lake.add(list(months.values()), split_lines(deliveries.numbered(lines), months, list(names)))
+        blank = lines.where(~has_text("line_text")).join(_layouts(lake.spark, months, []), "file_id")
+        blank = cluster_by(blank.select(*_ORIGIN_COLUMNS), "service", "file_month")
+        lake.add(list(months.values()), split_lines(lines, months, list(names)), blank)
     return report
 
 
@@ -136,28 +195,40 @@ def split_lines(lines: DataFrame, months: Mapping[int, LakeMonth], names: Sequen
 
     All deliveries are split in one pass, each by the order of its own header. A field that a line lacks is null.
     """
-    layouts = local_table(
-        lines.sparkSession,
-        [
-            (file_id, m.service, m.file_month, [m.columns.index(name) if name in m.columns else -1 for name in names])
-            for file_id, m in months.items()
-        ],
-        {"file_id": "bigint", "service": "string", "file_month": "date", "_places": "array<int>"},
-    )
-    origin = [name for name in _ORIGIN_COLUMNS if name in (*lines.columns, *layouts.columns)]
+    layouts = _layouts(lines.sparkSession, months, names)
+    fields = (f"get(_fields, _places[{number}]) AS {quoted(name)}" for number, name in enumerate(names))
     return (
         lines.where(has_text("line_text"))
-        .withColumn("_fields", fields_of("line_text"))
+        .withColumn("_fields", fields_of("line_text", any(month.quoted for month in months.values())))
         .join(layouts, "file_id")
-        .selectExpr(*origin, *(f"get(_fields, _places[{i}]) AS {quoted(name)}" for i, name in enumerate(names)))
+        .selectExpr(*_ORIGIN_COLUMNS, *fields)
     )
 
 
-def _fault(header_line: str | None, widest_line: int) -> str | None:
+def _layouts(spark: SparkSession, months: Mapping[int, LakeMonth], names: Sequence[str]) -> DataFrame:
+    """Per delivery its month, and the place of each of the names among its fields, or -1."""
+    rows = [
+        (file_id, m.service, m.file_month, [m.columns.index(name) if name in m.columns else -1 for name in names])
+        for file_id, m in months.items()
+    ]
+    columns = {"file_id": "bigint", "service": "string", "file_month": "date", "_places": "array<int>"}
+    return local_table(spark, rows, columns)
+
+
+def _delivery(file: Row) -> list:
+    return [file.arrived_at.isoformat(timespec="microseconds"), file.file_id]
+
+
+def _fault(content: Row | None, is_quoted: bool) -> str | None:
     """Why a delivery cannot be converted; ``None`` if it can."""
-    if header_line is None:
+    if content is None or content.header_line is None:
         return "it cannot be read"
-    if not header_line.strip(" "):
+    if not content.header_line.strip(" "):
         return "its header is blank"
-    width = header_line.count(",") + 1
-    return f"a line has {widest_line} fields, the header {width}" if widest_line > width else None
+    if content.misquoted:
+        return f"{content.misquoted} lines have a misplaced quote"
+    try:
+        width = len(lake_columns(content.header_line, is_quoted))
+    except csv.Error as error:
+        return f"its header is malformed: {error}"
+    return f"a line has {content.widest} fields, the header {width}" if content.widest > width else None

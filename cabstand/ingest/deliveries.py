@@ -1,7 +1,7 @@
 """Delivered CSV files, as lines of text.
 
-The feeds are not quoted, so every comma separates fields. Headers differ from file to file, which rules out Spark's
-CSV reader: it applies one column order to all the files of a scan.
+The usual feeds are not quoted, so every comma separates fields. Headers differ from file to file, which rules out
+Spark's CSV reader: it applies one column order to all the files of a scan.
 """
 
 from __future__ import annotations
@@ -10,16 +10,13 @@ import logging
 from collections import defaultdict
 from datetime import date, datetime, timedelta
 from typing import NamedTuple, Protocol
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.functions.numbers import floor_div
 from cabstand.functions.times import months_from
-from cabstand.operators.ranking import running_totals
+from cabstand.ingest.records import DAMAGED, read_records
 from cabstand.schemas import GREEN, YELLOW
-from cabstand.session import JOB_ERRORS, is_read_failure, side_by_side
 from cabstand.sources.files import Folder
 from cabstand.sources.raw import Sources
 from cabstand.sources.tables import local_table, materialize, read_table
@@ -31,8 +28,8 @@ HEADER_COLUMNS = {"file_id": "bigint", "header_line": "string"}
 LINE_COLUMNS = {"file_id": "bigint", "line_id": "bigint", "line_text": "string"}
 MANIFEST = "_manifest"
 
-_LINE_IDS_PER_BLOCK = 1 << 18
-_PART_COLUMNS = {"uri": "string", "file_id": "bigint", "header_at": "bigint", "lines_before": "bigint"}
+_PART_COLUMNS = {"part": "bigint", "file_id": "bigint", "lines_before": "bigint"}
+_QUOTED_FIELD = r'\G((?:"[^"]*+")++|[^,"]*+),'
 
 
 class Expected(NamedTuple):
@@ -57,8 +54,35 @@ def has_text(name: str) -> Column:
     return F.expr(f"coalesce(trim({name}) != '', false)")
 
 
-def fields_of(name: str) -> Column:
-    return F.expr(f"split({name}, ',')")
+def fields_of(name: str, quoted: bool = False) -> Column:
+    """The values in a line. With ``quoted``, quotes are taken off, and an empty field without them is null."""
+    if not quoted:
+        return F.expr(f"split({name}, ',')")
+
+    def value(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).when(field != "", field)
+
+    return F.transform(_quoted_fields(name), value)
+
+
+def line_of(fields: Column, quoted: Column) -> Column:
+    """The values as a line again. In a quoted line, all that are not null stand in quotes."""
+
+    def in_quotes(field: Column) -> Column:
+        return F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+
+    return F.when(quoted, F.array_join(F.transform(fields, in_quotes), ",", "")).otherwise(F.array_join(fields, ","))
+
+
+def quoted_field_count(name: str) -> Column:
+    """The number of fields in a quoted line; null if a quote stands where none may."""
+    fields = _quoted_fields(name)
+    return F.when(F.octet_length(F.array_join(fields, ",")) == F.octet_length(name), F.size(fields))
+
+
+def _quoted_fields(name: str) -> Column:
+    return F.regexp_extract_all(F.concat(name, F.lit(",")), F.lit(_QUOTED_FIELD), 1)
 
 
 def field_count(name: str) -> Column:
@@ -76,17 +100,18 @@ class Contents(NamedTuple):
 class Deliveries(Protocol):
     files: DataFrame
     """One row per delivery: ``file_id``, ``file_name`` and ``arrived_at``."""
+    quoted: bool
+    """Whether a field may stand in double quotes, and then hold commas, line breaks and doubled quotes."""
 
     def open(self, wanted: DataFrame) -> Contents:
         """The contents of the deliveries whose ``file_id`` is in ``wanted``."""
 
-    def numbered(self, lines: DataFrame) -> DataFrame:
-        """All lines of some deliveries with their ``line_number``, the header being 1."""
-
 
 class CapturedDeliveries:
     """Deliveries that a transfer tool has stored line by line, in ``trip_csv_files`` and ``trip_csv_lines``."""
 
+    quoted = False
+
     def __init__(self, sources: Sources):
         self._files = sources.table("trip_csv_files", {**FILE_COLUMNS, **HEADER_COLUMNS})
         self._lines = sources.table("trip_csv_lines", LINE_COLUMNS)
@@ -97,12 +122,6 @@ class CapturedDeliveries:
         headers = self._files.select(*HEADER_COLUMNS).join(ids, "file_id", "left_semi")
         return Contents(headers, self._lines.join(ids, "file_id", "left_semi"))
 
-    def numbered(self, lines: DataFrame) -> DataFrame:
-        """The ids have gaps, so the lines are counted: block by block, which spreads a large file over many tasks."""
-        block = floor_div("line_id", _LINE_IDS_PER_BLOCK)
-        counted = running_totals(lines, ["file_id"], "line_id", block, {"place": F.lit(1)})
-        return counted.selectExpr(*LINE_COLUMNS, "place + 1 AS line_number")
-
 
 class Inbox:
     """A folder of gzip CSV files, each starting with a header line.
@@ -113,8 +132,9 @@ class Inbox:
     file can only be unpacked by one task, so that is the way to deliver a very large month.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, quoted: bool = False):
         self._spark = spark
+        self.quoted = quoted
         self._folder = Folder(spark, path)
         times = self._folder.modification_times()
         visible = sorted(name for name in times if not any(part.startswith(("_", ".")) for part in name.split("/")))
@@ -134,65 +154,33 @@ class Inbox:
         self.files = self._entries.select(*FILE_COLUMNS)
 
     def open(self, wanted: DataFrame) -> Contents:
-        entries = self._entries.join(wanted.select("file_id"), "file_id", "left_semi").collect()
-        parts = {entry.file_id: self._parts[entry.entry] for entry in entries if self._parts[entry.entry]}
-        try:
-            return self._unpack(parts)
-        except JOB_ERRORS as error:
-            if not is_read_failure(error):
-                raise
-        # Spark's own skipping of corrupt files would keep the first half of a file that was cut off.
-        readable = dict(zip(parts, side_by_side(self._spark, self._is_readable, parts.values())))
-        return self._unpack({file_id: names for file_id, names in parts.items() if readable[file_id]})
-
-    def numbered(self, lines: DataFrame) -> DataFrame:
-        return lines.withColumn("line_number", F.col("line_id"))
-
-    def _unpack(self, parts: dict[int, list[str]]) -> Contents:
-        """Decompress once into splittable scratch Parquet, so that all later passes are fully parallel.
-
-        One task reads a whole file, so its lines get consecutive positions. Their numbers follow from the first
-        position of each file, and no line is shuffled.
+        """Unpack each file once into splittable scratch Parquet, so that all later passes are fully parallel.
+
+        A line's id is its number in the delivery, which follows from the earlier parts' lengths without a shuffle.
         """
+        entries = self._entries.join(wanted.select("file_id"), "file_id", "left_semi").collect()
+        parts = [(row.file_id, f"{self._folder.uri}/{name}") for row in entries for name in self._parts[row.entry]]
         if not parts:
             return Contents(local_table(self._spark, [], HEADER_COLUMNS), local_table(self._spark, [], LINE_COLUMNS))
-        text = self._read([name for names in parts.values() for name in names]).selectExpr(
-            "_metadata.file_path AS uri",
-            "monotonically_increasing_id() AS position",
-            r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
-        )
-        text = materialize(text, "delivered-lines")
-        text = text.join(self._locate_parts(text, parts), "uri")
+        text = materialize(read_records(self._spark, [uri for _, uri in parts], self.quoted), "delivered-lines")
+        text = text.join(self._locate_parts(text, parts), "part")
 
         # Parts that disagree on the header cannot be read as one delivery.
         header = F.expr("IF(min(line_text) = max(line_text), min(line_text), NULL) AS header_line")
-        line_id = "lines_before + position - header_at + 1 AS line_id"
         return Contents(
-            text.where("position = header_at").groupBy("file_id").agg(header),
-            text.where("position > header_at").selectExpr("file_id", line_id, "line_text"),
+            text.where("position = 0").groupBy("file_id").agg(header),
+            text.where("position > 0").selectExpr("file_id", "lines_before + position + 1 AS line_id", "line_text"),
         )
 
-    def _locate_parts(self, text: DataFrame, parts: dict[int, list[str]]) -> DataFrame:
-        """For each file that is not empty, the position of its header and the lines of its delivery's earlier parts."""
-        spans = text.groupBy("uri").agg(F.min("position"), F.max("position")).collect()
-        by_path = {unquote(uri): (uri, first, last) for uri, first, last in spans}
-        located = []
-        for file_id, names in parts.items():
-            lines_before = 0
-            for uri, first, last in filter(None, (by_path.get(f"{self._folder.uri}/{name}") for name in names)):
-                located.append((uri, file_id, first, lines_before))
-                lines_before += last - first
+    def _locate_parts(self, text: DataFrame, parts: list[tuple[int, str]]) -> DataFrame:
+        """For each part of a delivery that has no damaged one, the lines in the delivery's earlier parts."""
+        spans = sorted(text.groupBy("part").agg(F.min("position"), F.max("position")).collect())
+        damaged = dict(parts[part] for part, first, _ in spans if first == DAMAGED)
+        for uri in damaged.values():
+            log.warning("cannot read %s", uri)
+        located, lines_before = [], defaultdict(int)
+        for part, _, last in spans:
+            if (file_id := parts[part][0]) not in damaged:
+                located.append((part, file_id, lines_before[file_id]))
+                lines_before[file_id] += last
         return local_table(self._spark, located, _PART_COLUMNS)
-
-    def _read(self, names: list[str]) -> DataFrame:
-        return self._spark.read.text([f"{self._folder.uri}/{name}" for name in names], lineSep="\n")
-
-    def _is_readable(self, names: list[str]) -> bool:
-        try:
-            self._read(names).count()
-        except JOB_ERRORS as error:
-            if not is_read_failure(error):
-                raise
-            log.warning("cannot read %s/%s", self._folder.uri, names[0])
-            return False
-        return True

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-import re
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
@@ -13,16 +13,20 @@ from operator import call
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.functions.numbers import floor_div
 from cabstand.functions.times import time_from_text_sql
 from cabstand.ingest.convert import Conversion, Lake, LakeMonth, split_lines
-from cabstand.ingest.deliveries import Expected
+from cabstand.ingest.deliveries import Expected, line_of
+from cabstand.ingest.parquet_months import RECORD_COLUMNS, ParquetMonths
+from cabstand.operators.conform import align_by_name
 from cabstand.operators.joins import union_all
 from cabstand.operators.layout import cluster_by
+from cabstand.operators.ranking import running_totals
 from cabstand.schemas import SERVICES, SERVICES_BY_NAME, Service, quoted
 from cabstand.session import JOB_ERRORS, is_read_failure, side_by_side
-from cabstand.sources.files import Folder, Journal
-from cabstand.sources.lake import read_drifting
-from cabstand.sources.tables import local_table, read_table, replace_partitions, replace_table
+from cabstand.sources.files import Folder, Journal, plain_uri
+from cabstand.sources.lake import SOURCE_FILE
+from cabstand.sources.tables import empty_partition, local_table, read_table, replace_partitions
 
 log = logging.getLogger(__name__)
 
@@ -46,9 +50,26 @@ LEDGER_COLUMNS = {
     "rejected_rows": "bigint",
 }
 
-_MONTHLY_PARQUET = re.compile(
-    rf"(?:.*/)?({'|'.join(SERVICES_BY_NAME)})_tripdata_([12][0-9]{{3}})-(0[1-9]|1[0-2])\.parquet(?=/|\Z)"
-)
+_MONTH = {"service": "string", "file_month": "date"}
+
+REJECTED_RECORD_COLUMNS = {
+    **RECORD_COLUMNS,
+    SOURCE_FILE: "string",
+    "bad_columns": "array<string>",
+    "original": "map<string,string>",
+    **_MONTH,
+}
+
+FILE_REPORT_COLUMNS = {SOURCE_FILE: "string", "loaded_rows": "bigint", "rejected_rows": "bigint", **_MONTH}
+
+_LAYOUT_COLUMNS = {
+    "file_month": "date",
+    "file_name": "string",
+    "is_quoted": "boolean",
+    "header": "array<string>",
+    "places": "array<int>",
+}
+_LINE_IDS_PER_BLOCK = 1 << 18
 
 _SHORT_PLAIN_NUMBERS = r"^(?:(?:-?[0-9]{1,18}+(?:\.[0-9]++)?+)?+(?:,|\z))*+\z"
 _NO_PLAIN_NUMBER = r"NOT text RLIKE r'^ *(-?[0-9]+(\.[0-9]+)?)? *\z'"
@@ -74,35 +95,38 @@ class RawLoader:
         self._journal = Journal(spark, f"{folder}/_loaded")
 
     def load(self, lake: Lake) -> dict[str, int]:
-        """Load the lake's months that are not loaded yet and return each raw table's row count.
+        """Load the lake's :meth:`pending` months and return each raw table's row count.
 
         Fields are trimmed, and an empty or missing one is null. A line with a field that is no valid time or plain
         number goes to the quarantine whole. Each month replaces its own partitions and is recorded last, so a
         stopped run can simply be repeated. The lake is only read.
         """
         number, ledger = self._journal.latest()
-        pending = [month for month in lake.months() if month.file_name not in ledger]
+        pending = self.pending(lake)
         by_service = {service: [month for month in pending if month.service == service.name] for service in SERVICES}
         self._create_tables()
+        side_by_side(self._spark, self._empty_month, [month for month in pending if month.file_name in ledger])
         if pending:
             writes = [partial(self._store_trips, lake, *batch) for batch in by_service.items()]
             side_by_side(self._spark, call, [*writes, partial(self._store_rejected, lake, by_service)])
             self._journal.write(number + 1, {**ledger, **self._ledger_entries(pending)})
         return self._report(len(pending))
 
+    def pending(self, lake: Lake) -> list[LakeMonth]:
+        """The months that are not loaded yet, or of which the lake holds a later delivery by now."""
+        loaded = {name: entry.get("delivery", []) for name, entry in self._journal.latest()[1].items()}
+        return [m for m in lake.months() if m.file_name not in loaded or list(m.delivery) > loaded[m.file_name]]
+
     def load_parquet(self, folder: str) -> dict[str, int]:
-        """Like :meth:`load`, for months that others have converted: ``SERVICE_tripdata_YYYY-MM.parquet`` at any depth.
+        """Like :meth:`load`, for months that others have converted; see :class:`ParquetMonths`.
 
-        Each may be a file or a folder of files, with its own column types. A value that cannot be converted is null.
-        A damaged month is reported and left for a later run.
+        Each file may have its own column types. A row with a value that does not convert goes to
+        :meth:`rejected_records`. A month with a damaged file is reported and left for a later run.
         """
         number, ledger = self._journal.latest()
-        found = filter(None, map(_MONTHLY_PARQUET.match, sorted(Folder(self._spark, folder).modification_times())))
-        paths = {Expected(name[1], date(int(name[2]), int(name[3]), 1)): f"{folder}/{name[0]}" for name in found}
-        pending = [month for month in paths if month.file_name not in ledger]
         self._create_tables()
-        counts = side_by_side(self._spark, lambda month: self._store_parquet(month, paths[month]), pending)
-        loaded = {m.file_name: _ledger_entry(m, rows, rows) for m, rows in zip(pending, counts) if rows is not None}
+        entries = side_by_side(self._spark, self._store_parquet, ParquetMonths.find(self._spark, folder, ledger))
+        loaded = {name: entry for of_service in entries for name, entry in of_service.items()}
         if loaded:
             self._journal.write(number + 1, {**ledger, **loaded})
         return self._report(len(loaded))
@@ -111,6 +135,25 @@ class RawLoader:
         """A raw table, with the ``line_id`` that each row came from."""
         return read_table(self._spark, self._path(service.table), {"line_id": "bigint", **service.raw_columns})
 
+    def records(self) -> DataFrame:
+        """Both raw tables as one, with their ``service``, common names for the times, and all codes as numbers."""
+        tables = (self.table(s).withColumnsRenamed(s.time_names).withColumn("service", F.lit(s.name)) for s in SERVICES)
+        return union_all(align_by_name(rows, {"line_id": "bigint", **_MONTH, **RECORD_COLUMNS}) for rows in tables)
+
+    def rejected_records(self) -> DataFrame:
+        """The quarantine of Parquet loads: each row with its file, its ``bad_columns`` and its ``original`` values."""
+        return read_table(self._spark, self._path("rejected_records"), REJECTED_RECORD_COLUMNS)
+
+    def record_outcomes(self) -> DataFrame:
+        """The raw tables and the quarantine of Parquet loads together, each row 'loaded' or 'rejected'."""
+        values = (*_MONTH, *RECORD_COLUMNS)
+        rejected = self.rejected_records().selectExpr(*values, "'rejected' AS status", "bad_columns")
+        return rejected.union(self.records().selectExpr(*values, "'loaded'", "array()"))
+
+    def file_report(self) -> DataFrame:
+        """The loaded and the rejected rows of every Parquet file that was loaded."""
+        return read_table(self._spark, self._path("loaded_files"), FILE_REPORT_COLUMNS)
+
     def rejected(self) -> DataFrame:
         """The quarantine: every skipped line, its place in its file, and the leftmost field that broke a rule."""
         return read_table(self._spark, self._path("rejected_lines"), REJECTED_COLUMNS)
@@ -124,7 +167,7 @@ class RawLoader:
         return local_table(self._spark, ([entry[name] for name in LEDGER_COLUMNS] for entry in entries), LEDGER_COLUMNS)
 
     def _create_tables(self) -> None:
-        for name in (*(service.table for service in SERVICES), "rejected_lines"):
+        for name in (*(service.table for service in SERVICES), "rejected_lines", "rejected_records", "loaded_files"):
             Folder(self._spark, self._path(name)).create()
 
     def _report(self, new_files: int) -> dict[str, int]:
@@ -136,17 +179,42 @@ class RawLoader:
         log.info("loaded %d new files; the raw tables hold %s", new_files, counts)
         return counts
 
-    def _store_parquet(self, month: Expected, path: str) -> int | None:
-        """The number of rows stored; ``None`` if the month cannot be read."""
-        service = SERVICES_BY_NAME[month.service]
+    def _empty_month(self, month: LakeMonth) -> None:
+        """A new delivery may have no good line, or no bad one, to take the place of the old ones."""
+        table = self._path(SERVICES_BY_NAME[month.service].table)
+        empty_partition(self._spark, f"{table}/file_month={month.file_month}")
+        empty_partition(self._spark, f"{self._path('rejected_lines')}/{month.folder}")
+
+    def _store_parquet(self, months: ParquetMonths) -> dict[str, dict]:
+        """Store the sound months of one service and return their ledger entries."""
         try:
-            rows = read_drifting(self._spark, path, service.raw_columns).drop("file_month")
-            return replace_table(rows, f"{self._path(service.table)}/file_month={month.file_month}").count()
+            self._store_records(months)
         except JOB_ERRORS as error:
             if not is_read_failure(error):
                 raise
-            log.warning("cannot read %s", path)
-            return None
+            if not (months := months.without_torn_files()).files:
+                return {}
+            self._store_records(months)
+
+        counts = (F.expr(f"count_if(size(bad_columns) {test} 0)") for test in "=>")
+        found = {plain_uri(file): rows for file, *rows in months.checked().groupBy(SOURCE_FILE).agg(*counts).collect()}
+        files = [(file, *found.get(file, (0, 0)), *month) for file, month in months.files.items()]
+        report = cluster_by(local_table(self._spark, files, FILE_REPORT_COLUMNS), *_MONTH)
+        replace_partitions(report, self._path("loaded_files"), *_MONTH)
+        read, loaded = Counter(), Counter()
+        for file, good, bad, *_ in files:
+            read[months.files[file]] += good + bad
+            loaded[months.files[file]] += good
+        return {month.file_name: _ledger_entry(month, read[month], loaded[month]) for month in read}
+
+    def _store_records(self, months: ParquetMonths) -> None:
+        service, rows, is_good = months.service, months.checked(), F.size("bad_columns") == 0
+        trips = align_by_name(rows.where(is_good), service.raw_columns)
+        replace_partitions(trips, self._path(service.table), "file_month")
+        rejected = rows.where(~is_good).withColumn("service", F.lit(service.name))
+        rejected = rejected.withColumnsRenamed(service.time_names)
+        rejected = cluster_by(align_by_name(rejected, REJECTED_RECORD_COLUMNS), *_MONTH)
+        replace_partitions(rejected, self._path("rejected_records"), *_MONTH)
 
     def _store_trips(self, lake: Lake, service: Service, months: Sequence[LakeMonth]) -> None:
         good_lines = lake.read(months, service.columns).where(f"NOT {_is_bad(service)}")
@@ -156,8 +224,13 @@ class RawLoader:
 
     def _store_rejected(self, lake: Lake, by_service: Mapping[Service, Sequence[LakeMonth]]) -> None:
         rejected = union_all(_rejected_lines(lake, service, months) for service, months in by_service.items())
-        partition_by = ("service", "file_month")
-        replace_partitions(cluster_by(rejected, *partition_by), self._path("rejected_lines"), *partition_by)
+        # The ids have gaps, so the lines are counted: from the ids alone, and block by block to spread a large file.
+        ids = lake.line_ids(list(chain.from_iterable(by_service.values())))
+        block = floor_div("line_id", _LINE_IDS_PER_BLOCK)
+        counted = running_totals(ids, list(_MONTH), "line_id", block, {"n": F.lit(1)})
+        rejected = rejected.join(counted.selectExpr(*ids.columns, "n + 1 AS line_number"), ids.columns)
+        rejected = cluster_by(rejected.select(*REJECTED_COLUMNS), *_MONTH)
+        replace_partitions(rejected, self._path("rejected_lines"), *_MONTH)
 
     def _ledger_entries(self, months: Sequence[LakeMonth]) -> dict[str, dict]:
         """Counts are taken from the stored tables, so the ledger states what really arrived."""
@@ -166,7 +239,8 @@ class RawLoader:
         )
         stored = stored.where(F.col("file_month").isin([month.file_month for month in months]))
         loaded = {(service, month): rows for service, month, rows in stored.groupBy(*stored.columns).count().collect()}
-        return {m.file_name: _ledger_entry(m, m.row_count, loaded.get((m.service, m.file_month), 0)) for m in months}
+        entries = ((m, _ledger_entry(m, m.row_count, loaded.get((m.service, m.file_month), 0))) for m in months)
+        return {month.file_name: {**entry, "delivery": list(month.delivery)} for month, entry in entries}
 
     def _path(self, table: str) -> str:
         return f"{self._folder}/{table}.parquet"
@@ -233,10 +307,10 @@ def _rejected_lines(lake: Lake, service: Service, months: Sequence[LakeMonth]) -
     names = list(dict.fromkeys([*checked, *(name for month in months for name in month.columns)]))
     layouts = local_table(
         lake.spark,
-        [(m.file_month, m.file_name, m.columns, [names.index(name) for name in m.columns]) for m in months],
-        {"file_month": "date", "file_name": "string", "header": "array<string>", "places": "array<int>"},
+        [(m.file_month, m.file_name, m.quoted, m.columns, [names.index(name) for name in m.columns]) for m in months],
+        _LAYOUT_COLUMNS,
     )
-    origin = ("line_id", "line_number", "service", "file_month")
+    origin = ("line_id", *_MONTH)
     first_bad = "int(array_position(bad, true))"
     return (
         lake.read(months, names)
@@ -244,13 +318,13 @@ def _rejected_lines(lake: Lake, service: Service, months: Sequence[LakeMonth]) -
         .selectExpr(*origin, f"{_faults(service)} AS faults", f"array({', '.join(map(quoted, names))}) AS texts")
         .join(layouts, "file_month")
         .selectExpr("*", "transform(places, i -> texts[i]) AS fields", "transform(places, i -> get(faults, i)) AS bad")
+        .withColumn("line_text", line_of(F.col("fields"), F.col("is_quoted")))
         .selectExpr(
             *origin,
             "file_name",
             "size(array_remove(faults, false)) AS bad_fields",
             f"element_at(header, {first_bad}) AS bad_column",
             f"trim(element_at(fields, {first_bad})) AS bad_value",
-            "array_join(fields, ',') AS line_text",
+            "line_text",
         )
-        .selectExpr(*REJECTED_COLUMNS)
     )

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cabstand.ingest import audits
 from cabstand.ingest.convert import Lake, convert_deliveries, plan_conversion
 from cabstand.ingest.deliveries import CapturedDeliveries
 from cabstand.ingest.load import RawLoader, expected_ledger
-from cabstand.schemas import GREEN, SERVICES
 from cabstand.sources.files import scratch_folder
 from cabstand.sources.lake import read_lake_trips
 from cabstand.sources.raw import Sources
@@ -17,15 +15,7 @@ from cabstand.sources.raw import Sources
 
 def load_raw_trips(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Convert and load the captured deliveries; return both raw tables as one, with common names for the times."""
-    loader = _convert_and_load(spark, location, output)
-    green, yellow = (
-        loader.table(service)
-        .withColumns({"service": F.lit(service.name), **{c: F.col(c).cast("bigint") for c in service.text_codes}})
-        .withColumnsRenamed(service.time_names)
-        for service in SERVICES
-    )
-    columns = (GREEN.time_names.get(name, name) for name in GREEN.columns)
-    return green.unionByName(yellow, allowMissingColumns=True).selectExpr("line_id", "service", "file_month", *columns)
+    return _convert_and_load(spark, location, output).records()
 
 
 def load_rejected_rows(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

@@ -18,6 +18,8 @@ _EXPECTED_MONTHS = """
 
 _LINES = "SELECT *, string_split(line_text, ',') AS fields FROM trip_csv_lines WHERE trim(line_text, ' ') != ''"
 
+_ARRIVED_EARLIER = "(e.arrived_at, e.file_id) < (j.arrived_at, j.file_id)"
+
 DELIVERY_OUTCOMES = f"""
     WITH judged AS (
         SELECT f.*, service, file_month,
@@ -28,7 +30,7 @@ DELIVERY_OUTCOMES = f"""
         FROM trip_csv_files f LEFT JOIN ({_EXPECTED_MONTHS}) USING (file_name))
     SELECT *, CASE WHEN service IS NULL THEN 'unlisted'
                    WHEN EXISTS (FROM judged e WHERE e.file_name = j.file_name AND e.sound
-                                AND (e.arrived_at, e.file_id) < (j.arrived_at, j.file_id)) THEN 'skipped'
+                                AND {_ARRIVED_EARLIER}) THEN 'skipped'
                    WHEN sound THEN 'converted' ELSE 'failed' END AS status
     FROM judged j"""
 
@@ -73,6 +75,9 @@ LOAD_RAW_TRIPS = f"""
     FROM ({_CONVERTED_LINES}) LEFT JOIN ({_CELLS}) USING (line_id)
     GROUP BY ALL HAVING NOT coalesce(bool_or(bad), false)"""
 
+# The same load where the last sound delivery of a month counts instead of the first.
+LOAD_CORRECTED_TRIPS = LOAD_RAW_TRIPS.replace(_ARRIVED_EARLIER, _ARRIVED_EARLIER.replace("<", ">"))
+
 LOAD_REJECTED_ROWS = f"""
     SELECT line_id, file_name, line_number, bad_fields, bad_column, bad_value, line_text
     FROM (SELECT line_id, count(*)::INT AS bad_fields, arg_min(name, place) AS bad_column,

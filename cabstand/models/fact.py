@@ -47,11 +47,11 @@ def trip_fact(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return named.selectExpr(*FACT_COLUMNS, *further)
 
 
-def fact_rows(sources: Sources, extra_columns: tuple[str, ...] = (), clustered: bool = True) -> DataFrame:
-    """The fact straight from the raw tables, as one lazy plan.
+def fact_rows(sources: Sources, extra_columns: tuple[str, ...] = (), clustered: bool = False) -> DataFrame:
+    """The fact straight from the raw tables, with one shuffle.
 
-    Filters on the service or the pickup time pass through deduplication down to the raw scan. The rows come month by
-    month, ready to be stored; an analysis can do without ``clustered`` and saves a shuffle.
+    Filters on the service or the pickup time pass through deduplication down to the raw scan, which suits analyses and
+    batches of a few months. To store all of history, have the rows ``clustered`` by time, so that they make few files.
     """
     trips = deduplicate_trips(staged_trips(sources, extra_columns), sources.payment_types, extra_columns, clustered)
     return trip_fact(trips, sources.zones)

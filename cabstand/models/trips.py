@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.labels import surrogate_key
-from cabstand.functions.times import month_of
+from cabstand.functions.times import DAY, micros_between, month_of, wall_clock
 from cabstand.models.staging import CHARGES, staged_trips
-from cabstand.operators.layout import cluster_by, salt
 from cabstand.operators.ranking import first_per_group
 from cabstand.sources.raw import Sources
 
@@ -56,6 +55,9 @@ UNKNOWN_PAYMENT_LABEL = "Unknown"
 # Spark's sort compares a prefix of the first column before anything else, so the most selective one goes first.
 _KEY_FOR_SORTING = ("pickup_datetime", "pickup_location_id", "vendor_id", "service_type")
 
+ROWS_PER_SLOT = 2_000_000
+_MAX_CROWDED_TIMES = 1000
+
 
 def trip_id() -> Column:
     return surrogate_key(*TRIP_KEY).alias("trip_id")
@@ -63,7 +65,48 @@ def trip_id() -> Column:
 
 def keep_preferred(records: DataFrame, preference: Sequence[str] = PREFERENCE) -> DataFrame:
     """One whole record per trip. Copies are dropped before the shuffle too, so a stuck meter overloads no task."""
-    return first_per_group(records, _KEY_FOR_SORTING, [f"{name} NULLS LAST" for name in preference])
+    return first_per_group(records, _KEY_FOR_SORTING, _nulls_last(preference))
+
+
+def keep_preferred_by_time(
+    records: DataFrame, preference: Sequence[str] = PREFERENCE, rows_per_slot: int = ROWS_PER_SLOT
+) -> DataFrame:
+    """Like :func:`keep_preferred`, with the one shuffle also arranging the trips for a table of many months.
+
+    The shuffle is on the service and a slot of pickup time, which the trip key determines. A first look at the pickup
+    times alone sizes the slots to about ``rows_per_slot``, so each makes a file that covers a short stretch of time.
+    Records of a single time that overfills a slot, as from a stuck meter, go by :func:`keep_preferred` instead.
+    """
+    slot_micros, is_crowded = _plan_slots(records, rows_per_slot)
+    ordinary = records if is_crowded is None else records.where(~is_crowded)
+    slotted = ordinary.withColumn("_month", month_of("pickup_datetime").cast("timestamp_ntz"))
+    slotted = slotted.withColumn("_slot", F.floor(micros_between("_month", "pickup_datetime") / slot_micros))
+    slotted = slotted.repartition("service_type", "_month", "_slot")
+    trips = first_per_group(slotted, (*_KEY_FOR_SORTING, "_month", "_slot"), _nulls_last(preference))
+    trips = trips.drop("_month", "_slot")
+    return trips if is_crowded is None else trips.union(keep_preferred(records.where(is_crowded), preference))
+
+
+def _plan_slots(records: DataFrame, rows_per_slot: int) -> tuple[int, Column | None]:
+    """The length of a slot in microseconds, and a condition for the times too crowded for one, if there are any."""
+    times = records.groupBy("service_type", "pickup_datetime").count()
+    is_crowded = F.col("count") > rows_per_slot
+    time = F.when(is_crowded, F.col("pickup_datetime")).otherwise(month_of("pickup_datetime"))
+    groups = times.groupBy(is_crowded.alias("is_crowded"), time.alias("time"), "service_type")
+    groups = groups.agg(F.sum("count").alias("rows")).withColumn("time", F.col("time").cast("string"))
+    heaviest = groups.orderBy(F.desc("rows")).take(_MAX_CROWDED_TIMES)
+    months = [group for group in heaviest if not group.is_crowded] or heaviest[-1:]
+    busiest_month = months[0].rows if months else 1
+    slot_micros = min(31 * DAY, 31 * DAY * rows_per_slot // busiest_month + 1)
+    crowded = {group.time for group in heaviest if group.is_crowded}
+    if not crowded:
+        return slot_micros, None
+    is_listed = F.col("pickup_datetime").isin([wall_clock(time) for time in crowded if time])
+    return slot_micros, F.when(F.isnull("pickup_datetime"), None in crowded).otherwise(is_listed)
+
+
+def _nulls_last(columns: Sequence[str]) -> list[str]:
+    return [f"{name} NULLS LAST" for name in columns]
 
 
 def clean_trips(sources: Sources, *columns: str) -> DataFrame:
@@ -80,15 +123,6 @@ def clean_trips(sources: Sources, *columns: str) -> DataFrame:
     return keep_preferred(records, decisive).selectExpr(*TRIP_KEY, *columns)
 
 
-def by_month(trips: DataFrame) -> DataFrame:
-    """Bring each service's months together, as a table partitioned by them needs.
-
-    Do this before adding the id and the labels: they more than double the bytes to shuffle.
-    """
-    derived = {"month": month_of("pickup_datetime"), "salt": salt(trips, *TRIP_KEY)}
-    return cluster_by(trips, "service_type", derived=derived)
-
-
 def describe_trips(trips: DataFrame, payment_types: DataFrame) -> DataFrame:
     """Add the trip id and the payment label. A missing payment code becomes 0. Further columns pass through."""
     labels = payment_types.selectExpr("payment_type", "description AS _label")
@@ -104,12 +138,12 @@ def describe_trips(trips: DataFrame, payment_types: DataFrame) -> DataFrame:
 def deduplicate_trips(
     staged: DataFrame, payment_types: DataFrame, extra_columns: tuple[str, ...] = (), clustered: bool = False
 ) -> DataFrame:
-    """The clean trips in full, with ``clustered`` in the order of :func:`by_month`.
+    """The clean trips in full, with ``clustered`` as :func:`keep_preferred_by_time` arranges them.
 
     ``extra_columns`` of the staged rows settle the ties that remain.
     """
-    trips = keep_preferred(staged, PREFERENCE + extra_columns)
-    return describe_trips(by_month(trips) if clustered else trips, payment_types)
+    keep = keep_preferred_by_time if clustered else keep_preferred
+    return describe_trips(keep(staged, PREFERENCE + extra_columns), payment_types)
 
 
 def whole_trips(sources: Sources) -> DataFrame:

@@ -5,29 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# Enough that two busy groups seldom share one. Adaptive execution then merges and splits them to an even size.
-_HASH_BUCKETS = 200
-_INPUT_BYTES_PER_SALT = 16 << 20
-_MOST_SALTS = 8
 
 
 def cluster_by(rows: DataFrame, *columns: str, derived: Mapping[str, Column] | None = None) -> DataFrame:
     """Bring together the rows that agree on the columns and on the ``derived`` values.
 
-    Written partitioned by these, a small group makes one file, and a large one is split over many tasks.
-    """
-    if not derived:
-        return rows.hint("rebalance", _HASH_BUCKETS, *columns) if columns else rows.hint("rebalance")
-    keys = {f"_cluster_{name}": value for name, value in derived.items()}
-    return cluster_by(rows.withColumns(keys), *columns, *keys).drop(*keys)
-
-
-def salt(rows: DataFrame, *columns: str) -> Column:
-    """A further value to cluster by, which spreads every group over a few tasks unless the input is small.
-
-    Adaptive execution splits a group by its shuffled bytes, and so too late when the rows grow after the shuffle.
+    Written partitioned by these, a small group makes one file, and adaptive execution splits a large one.
     """
-    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return F.pmod(F.hash(*columns), F.lit(min(1 + estimated_bytes // _INPUT_BYTES_PER_SALT, _MOST_SALTS)))
+    keys = {f"_cluster_{name}": value for name, value in (derived or {}).items()}
+    return rows.withColumns(keys).hint("rebalance", *columns, *keys).drop(*keys)

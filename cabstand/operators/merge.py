@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.operators.joins import join_null_safe
-from cabstand.sources.published import WRITE_COLUMN, PublishedTable, Version, folder_values
+from cabstand.session import side_by_side
+from cabstand.sources.published import FILE_COLUMN, PublishedTable, Version
 
 # Some 50 MB of trip ids.
 MAX_BROADCAST_KEYS = 1_000_000
@@ -29,42 +31,54 @@ class Merge:
     inserted: int
     updated: int
 
+    @property
+    def replaced(self) -> Version:
+        """The stored files that the merge rewrote."""
+        return self.after.only(self.before.paths - self.after.paths)
+
 
 def prepare_merge(
     table: PublishedTable, batch: DataFrame, key: Sequence[str], max_broadcast_keys: int = MAX_BROADCAST_KEYS
 ) -> Merge:
     """Write what the table will hold once the batch has replaced the rows it matches and added the others.
 
-    The key must determine a row's partition. The batch is computed and written once. Matches are found on the key
-    columns alone, in the partitions that the batch touches, and only the folders that hold a match are rewritten.
-    With at most ``max_broadcast_keys`` matches these folders are filtered as they are copied; with more, shuffled.
+    The key must determine a row's partition and time. The batch is computed and written once. Matches are found on the
+    key columns alone, within the batch's partitions and times, and only the files that hold a match are rewritten.
+    With at most ``max_broadcast_keys`` matches these files are filtered as they are copied; with more, shuffled.
     """
     before = table.current()
     staged = table.stage(batch)
     both = before.plus(staged)
-    candidates = both.only(before.overlapping(staged).folders)
-
-    folder = ", ".join(f"string({name})" for name in (WRITE_COLUMN, *table.partition_by))
-    stored_keys = table.scan(candidates).selectExpr(*key, f"array({folder}) AS _folder")
-    new_keys = table.read(staged).groupBy(*key).count()
-    located = join_null_safe(new_keys, stored_keys, key, "left")
-    per_folder = located.groupBy("_folder").agg(F.count("*"), F.max("count")).collect()
-    if any(copies > 1 for _, _, copies in per_folder):
+    new_rows = table.read(staged)
+
+    def count_keys() -> tuple[int, int | None]:
+        return tuple(new_rows.groupBy(*key).count().agg(F.count("*"), F.max("count")).first())
+
+    def count_matches() -> dict[str, int]:
+        candidates = both.only(before.overlapping(staged).paths)
+        if not candidates.paths:
+            return {}
+        stored = table.read_with_files(candidates).where(table.at_times_of(new_rows))
+        matching = join_null_safe(stored, new_rows.select(*key), key, "left_semi")
+        return dict(matching.groupBy(FILE_COLUMN).count().collect())
+
+    (keys, most_copies), matches = side_by_side(table.spark, call, [count_keys, count_matches])
+    if keys and most_copies > 1:
         raise DuplicateKeyError(f"the batch holds a {', '.join(key)} more than once")
-    matches = {tuple(values): keys for values, keys, _ in per_folder if values is not None}
-    inserted = sum(keys for values, keys, _ in per_folder if values is None)
     updated = sum(matches.values())
     if not updated:
-        return Merge(before, staged, both, inserted, updated)
+        return Merge(before, staged, both, keys, updated)
 
-    stale = candidates.only(name for name in candidates.folders if folder_values(name) in matches)
+    stale = both.only(map(table.relative_path, matches))
+    before = table.file_by_file(before, stale)
     stored, restated = table.read(stale), table.read(staged.overlapping(stale)).select(*key)
     if updated <= max_broadcast_keys:
         replaced = join_null_safe(stored.select(*key), restated, key, "left_semi")
         survivors = join_null_safe(stored, F.broadcast(replaced), key, "left_anti")
     else:
         survivors = table.clustered(join_null_safe(stored, restated, key, "left_anti"))
-    return Merge(before, staged, both.without(stale).plus(table.stage(survivors)), inserted, updated)
+    after = before.without(stale).plus(staged).plus(table.stage(survivors))
+    return Merge(before, staged, after, keys - updated, updated)
 
 
 def merge_into(table: PublishedTable, batch: DataFrame, key: Sequence[str]) -> Merge:
@@ -76,14 +90,13 @@ def merge_into(table: PublishedTable, batch: DataFrame, key: Sequence[str]) -> M
 
 def merge_actions(table: PublishedTable, merge: Merge, key: Sequence[str]) -> DataFrame:
     """The table after :func:`merge_into`, each row with its ``merge_action``: 'inserted', 'updated' or 'kept'."""
-    replaced = merge.after.only(merge.before.folders - merge.after.folders)
-    batch = merge.after.only(merge.batch.folders)
-    contested = batch.overlapping(replaced)
+    batch = merge.after.only(merge.batch.paths)
+    contested = batch.overlapping(merge.replaced)
 
     def labelled(version: Version, action: str) -> DataFrame:
         return table.read(version).withColumn("merge_action", F.lit(action))
 
-    old_keys = labelled(replaced, "updated").select(*key, "merge_action")
+    old_keys = labelled(merge.replaced, "updated").select(*key, "merge_action")
     return (
         join_null_safe(table.read(contested), old_keys, key, "left")
         .fillna({"merge_action": "inserted"})

@@ -56,14 +56,14 @@ class BatchLoader:
     def _totals(self, merge: Merge) -> tuple[int, Decimal]:
         """The table's rows and revenue after the merge.
 
-        If the last ledger line still describes the table, only the folders that came and went are read.
+        If the last ledger line still describes the table, only the files that came and went are read.
         """
         known, rows, revenue = Version(), 0, Decimal(0)
         for entry in _entries(merge.before):
             if entry["version"] == merge.before.number:
                 known, rows, revenue = merge.before, entry["table_rows"], Decimal(entry["table_revenue"])
         came = self._fact.read(merge.after.without(known)).selectExpr("1 AS trips", "total_amount")
-        went = self._fact.read(merge.after.only(known.folders - merge.after.folders))
+        went = self._fact.read(merge.after.only(known.paths - merge.after.paths))
         change = came.union(went.selectExpr("-1", "-total_amount"))
         total_rows = F.coalesce(F.sum("trips"), F.lit(0)) + rows
         return tuple(change.agg(total_rows, amount_total("total_amount") + F.lit(revenue)).first())

@@ -8,12 +8,34 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.ingest.convert import Lake, convert_deliveries
-from cabstand.ingest.deliveries import SCHEDULE, Expected, Inbox
+from cabstand.ingest.deliveries import SCHEDULE, Deliveries, Expected, Inbox
 from cabstand.ingest.load import RawLoader
 from cabstand.plans.warehouse import PRODUCTION, Target, Warehouse
 from cabstand.quality.data_tests import SuiteResult
 
 
+class Site(NamedTuple):
+    """The three layers under one root folder: ``lake``, ``raw`` and ``warehouse``."""
+
+    lake: Lake
+    loader: RawLoader
+    warehouse: Warehouse
+
+    @classmethod
+    def at(cls, spark: SparkSession, root: str, lookups: str) -> Site:
+        target = Target.named(PRODUCTION, f"{root}/raw", f"{root}/warehouse", lookups=lookups)
+        return cls(Lake(spark, f"{root}/lake"), RawLoader(spark, f"{root}/raw"), Warehouse(spark, target))
+
+    def take_in(
+        self, deliveries: Deliveries, schedule: Sequence[Expected] = SCHEDULE, incremental: bool = False
+    ) -> tuple[DataFrame, dict[str, int]]:
+        """Convert, load and build; return the report on the deliveries and the raw tables' row counts."""
+        report = convert_deliveries(deliveries, self.lake, schedule)
+        raw_row_counts = self.loader.load(self.lake)
+        self.warehouse.build(full_refresh=not incremental)
+        return report, raw_row_counts
+
+
 class Outcome(NamedTuple):
     deliveries: DataFrame
     raw_row_counts: dict[str, int]
@@ -28,6 +50,7 @@ def deliveries_to_report(
     root: str,
     schedule: Sequence[Expected] = SCHEDULE,
     incremental: bool = False,
+    quoted: bool = False,
 ) -> Outcome:
     """Convert the new deliveries in ``inbox``, load them, build the models and run the data tests.
 
@@ -35,9 +58,6 @@ def deliveries_to_report(
     so after a stop at any point the same call finishes the work and loads nothing twice. The fact is rebuilt, so that
     months delivered out of order count; with ``incremental`` it takes only trips newer than its newest.
     """
-    lake = Lake(spark, f"{root}/lake")
-    deliveries = convert_deliveries(Inbox(spark, inbox), lake, schedule)
-    raw_row_counts = RawLoader(spark, f"{root}/raw").load(lake)
-    warehouse = Warehouse(spark, Target.named(PRODUCTION, f"{root}/raw", f"{root}/warehouse", lookups=lookups))
-    warehouse.build(full_refresh=not incremental)
-    return Outcome(deliveries, raw_row_counts, warehouse.test(), warehouse.table("monthly_zone_revenue"))
+    site = Site.at(spark, root, lookups)
+    taken_in = site.take_in(Inbox(spark, inbox, quoted), schedule, incremental)
+    return Outcome(*taken_in, site.warehouse.test(), site.warehouse.table("monthly_zone_revenue"))

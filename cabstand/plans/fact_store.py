@@ -6,6 +6,7 @@ import math
 from collections.abc import Collection, Mapping
 from datetime import datetime
 from itertools import chain
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +18,20 @@ from cabstand.models.fact import FACT_COLUMNS
 from cabstand.operators.conform import SchemaMismatchError, enforce_schema
 from cabstand.operators.merge import Merge, merge_into
 from cabstand.plans.months import ServiceMonth, in_service_months, replace_months
-from cabstand.schemas import SERVICES, Columns
+from cabstand.schemas import AMOUNT, SERVICES, Columns
 from cabstand.session import side_by_side
 from cabstand.sources.published import PublishedTable
 from cabstand.sources.tables import local_table, materialize
 
 FACT_KEY = ("trip_id",)
+CHANGE_COLUMNS = {
+    "trip_id": "string",
+    "change": "string",
+    "service_type": "string",
+    "pickup_datetime": "timestamp_ntz",
+    "old_total": AMOUNT,
+    "new_total": AMOUNT,
+}
 _ENDS = ("pickup", "dropoff")
 _ZONE_NAMES = tuple(f"{end}_{label}" for end in _ENDS for label in ("borough", "zone"))
 _OUTCOME_COLUMNS = {
@@ -39,15 +48,16 @@ class FactStore(PublishedTable):
 
     Both are part of the trip id, so a trip never moves between partitions and an update touches only its own.
     Every change checks the column names and types first, and becomes visible at once or not at all. New rows are
-    written as they come, so they should come month by month, as :func:`~cabstand.models.fact.fact_rows` gives them.
+    written as they come, a file per task and month; see :func:`~cabstand.models.fact.fact_rows`.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, ["service_type"], {"pickup_month": month_of("pickup_datetime")})
+        month = {"pickup_month": month_of("pickup_datetime")}
+        super().__init__(spark, path, ["service_type"], month, time="pickup_datetime")
 
-    def rebuild(self, fact: DataFrame, columns: Columns = FACT_COLUMNS) -> None:
-        """Replace the whole table."""
-        self.replace(enforce_schema(fact, columns))
+    def rebuild(self, fact: DataFrame, columns: Columns = FACT_COLUMNS, **note: Any) -> None:
+        """Replace the whole table. The ``note`` stays with it until the next rebuild."""
+        self.replace(enforce_schema(fact, columns), **note)
 
     def merge(self, batch: DataFrame, columns: Columns = FACT_COLUMNS) -> Merge:
         """Replace the stored trips that the batch restates and add the others. Refuses a batch with a repeated id.
@@ -56,6 +66,15 @@ class FactStore(PublishedTable):
         """
         return merge_into(self, enforce_schema(batch, columns), FACT_KEY)
 
+    def add_unknown(self, batch: DataFrame) -> None:
+        """Add the trips whose id is not stored yet, however late they are. No stored file is rewritten."""
+        current, batch = self.current(), enforce_schema(batch, FACT_COLUMNS)
+        if current.paths:
+            batch = materialize(batch, "fact-batch")
+            rivals = self.read(self.folders_touched_by(batch)).where(self.at_times_of(batch))
+            batch = batch.join(rivals, list(FACT_KEY), "left_anti")
+        self.publish(current.plus(self.stage(batch)))
+
     def load_newer(
         self,
         fact: DataFrame,
@@ -69,7 +88,8 @@ class FactStore(PublishedTable):
         The mark reaches the scan behind ``fact`` as a literal, so history is not read again. The price is that late
         trips are never taken; :meth:`backfill` mends that. With one mark over both services, a service delivered
         later than the other is skipped as well; ``per_service`` gives each its own. One wrong clock far in the
-        future stops all further loading, unless ``now`` is given: pickups after it do not move the mark.
+        future stops all further loading, unless ``now`` is given: pickups after it do not move the mark, and while
+        there is no mark every trip with a pickup time is taken.
         """
         if full_refresh or not self.current().number:
             self.rebuild(fact, columns)
@@ -129,7 +149,7 @@ class FactStore(PublishedTable):
         marks = {label: wall_clock(time) for label, time in self.newest_pickups(now).items()}
         pickup = F.col("pickup_datetime")
         if not per_service:
-            return pickup > F.array_max(F.array(*marks.values())) if marks else F.lit(False)
+            return pickup > F.array_max(F.array(*marks.values())) if marks else pickup.isNotNull() & F.lit(bool(now))
         newer = F.lit(False)
         for service in SERVICES:
             after_mark = pickup > marks[service.label] if service.label in marks else pickup.isNotNull()
@@ -178,3 +198,22 @@ def missed_trips(rebuilt: DataFrame, stored: DataFrame) -> DataFrame:
             "stored.total_amount AS stored_total",
         )
     )
+
+
+def changed_trips(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The trips that differ between two states of the fact: 'inserted', 'deleted', or 'updated' in any column."""
+    values = f"struct({', '.join(name for name in FACT_COLUMNS if name not in FACT_KEY)})"
+    old, new = (rows.selectExpr(*FACT_KEY, f"{values} AS {name}") for rows, name in ((before, "old"), (after, "new")))
+    return (
+        old.join(new, list(FACT_KEY), "full")
+        .where("NOT old <=> new")
+        .selectExpr(
+            *FACT_KEY,
+            "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'updated' END AS change",
+            "coalesce(new, old).service_type",
+            "coalesce(new, old).pickup_datetime",
+            "old.total_amount",
+            "new.total_amount",
+        )
+        .toDF(*CHANGE_COLUMNS)
+    )

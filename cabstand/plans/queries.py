@@ -7,25 +7,45 @@ history before that policy is trusted with a live table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Mapping, Sequence
+from datetime import UTC, date, datetime, time, timedelta
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.functions.numbers import amount_total
+from cabstand.ingest.deliveries import CapturedDeliveries
 from cabstand.models.dimensions import current_zones
 from cabstand.models.fact import FACT_COLUMNS, fact_rows
 from cabstand.operators.merge import merge_actions
 from cabstand.plans.batch_ledger import BatchLoader
+from cabstand.plans.corrections import apply_corrections
+from cabstand.plans.end_to_end import Site
 from cabstand.plans.fact_store import FACT_KEY, FactStore, missed_trips
 from cabstand.plans.months import in_service_months, touched_months
 from cabstand.plans.report_store import ReportStore
 from cabstand.plans.revenue_job import run_revenue_job
+from cabstand.plans.scheduled import scheduled_run
 from cabstand.plans.warehouse import DEVELOPMENT, DEVELOPMENT_PICKUPS, PRODUCTION, Target, Warehouse
-from cabstand.schemas import AMOUNT, GREEN, YELLOW, Service
+from cabstand.schemas import AMOUNT, AMOUNT_SUM, GREEN, YELLOW, Service
 from cabstand.sources.files import scratch_folder
 from cabstand.sources.raw import Sources
-from cabstand.sources.tables import replace_table
+from cabstand.sources.tables import local_table, replace_table
+from cabstand.sources.upkeep import TARGET_FILE_BYTES, compact, expire
+
+LOAD_TIMES = {
+    datetime(2019, 8, 10): date(2019, 7, 1),
+    datetime(2020, 4, 10): date(2020, 3, 1),
+    datetime(2021, 1, 10): date.max,
+}
+"""When each replayed load ran, with the last file month that it saw."""
+
+BUILDS = ((date(2019, 3, 10), date(2019, 2, 1)), (date(2019, 5, 10), date(2019, 4, 1)))
+"""The same for each replayed full build."""
+
+_EXPIRY_COLUMNS = {"expiry_date": "date", "table_rows": "bigint", "table_revenue": AMOUNT_SUM, "stored_rows": "bigint"}
 
 
 def revenue_by_zone_id(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -57,10 +77,30 @@ def data_test_suite(spark: SparkSession, location: str, output: str | None = Non
     return warehouse.test().results
 
 
+def warehouse_scheduled_run(
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    built_through: date = date(2019, 6, 1),
+    checked_at: datetime = datetime(2020, 12, 31, 23),
+) -> DataFrame:
+    """Build the warehouse from the earlier files, then make the recurring run over all of them; return its report."""
+    target = Target.named(PRODUCTION, location, output or scratch_folder(spark, "warehouse"))
+    Warehouse(spark, target, files_through=built_through).build(full_refresh=True)
+    return scheduled_run(spark, target, checked_at).report
+
+
+def apply_corrected_deliveries(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Build everything from each month's first captured delivery, then apply the later ones; list the changed trips."""
+    deliveries, root = CapturedDeliveries(Sources(spark, location)), output or scratch_folder(spark, "corrections")
+    Site.at(spark, root, location).take_in(deliveries)
+    return apply_corrections(spark, deliveries, location, root)
+
+
 def fct_trips(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Build and store the trip fact in full."""
     fact = _fact_store(spark, output)
-    fact.rebuild(fact_rows(Sources(spark, location)))
+    fact.rebuild(fact_rows(Sources(spark, location), clustered=True))
     return fact.read()
 
 
@@ -77,9 +117,66 @@ def fct_trips_incremental(
     return fact.read()
 
 
+def fact_incremental_ignoring_future(
+    spark: SparkSession, location: str, output: str | None = None, loads: Mapping[datetime, date] = LOAD_TIMES
+) -> DataFrame:
+    """Replay routine loads whose mark no pickup after the load time can move; return the fact they leave."""
+    sources, fact = Sources(spark, location), _fact_store(spark, output)
+    for now, last_file in sorted(loads.items()):
+        fact.load_newer(fact_rows(sources.files_through(last_file)), now=now)
+    return fact.read()
+
+
+def fact_compaction(
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    load_ends: Sequence[date] = (date(2019, 2, 28), date(2019, 4, 30), date(2019, 6, 30)),
+    target_bytes: int = TARGET_FILE_BYTES,
+) -> DataFrame:
+    """Replay loads that each add the unknown trips of their own files, then join the small files; return the fact."""
+    sources, fact = Sources(spark, location), _fact_store(spark, output)
+    between = (sources.files_after(start).files_through(end) for start, end in pairwise(load_ends))
+    for files in (sources.files_through(load_ends[0]), *between, sources.files_after(load_ends[-1])):
+        fact.add_unknown(fact_rows(files))
+    compact(fact, target_bytes)
+    return fact.read()
+
+
+def fact_expire_superseded(
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    builds: Sequence[tuple[date, date]] = BUILDS,
+    merged_on: date = date(2021, 1, 10),
+    expiries: Sequence[date] = (date(2019, 5, 20), date(2019, 7, 1), date(2021, 3, 1)),
+    retention: timedelta = timedelta(days=30),
+) -> DataFrame:
+    """Replay full builds, a merge of the later files and expiries in date order; give the sizes after each expiry.
+
+    ``stored_rows`` counts the rows in all files, superseded ones included.
+    """
+    sources, fact, states = Sources(spark, location), _fact_store(spark, output), []
+
+    def build(last_file: date) -> None:
+        fact.rebuild(fact_rows(sources.files_through(last_file), clustered=True))
+
+    def expire_and_measure() -> None:
+        expire(fact, retention)
+        totals = fact.read().agg(F.count("*"), amount_total("total_amount")).first()
+        states.append((fact.clock().date(), *totals, fact.read(fact.current().only(fact.stored_files())).count()))
+
+    steps = [(day, partial(build, last_file)) for day, last_file in builds]
+    steps += [(merged_on, lambda: fact.merge(fact_rows(sources.files_after(max(builds)[1]))))]
+    for day, step in sorted(steps + [(day, expire_and_measure) for day in expiries], key=lambda dated: dated[0]):
+        fact.clock = partial(datetime.combine, day, time(), UTC)
+        step()
+    return local_table(spark, states, _EXPIRY_COLUMNS)
+
+
 def fact_missed_late_trips(spark: SparkSession, location: str) -> DataFrame:
     """List the trips that the replayed routine load loses or leaves stale, compared with a full rebuild."""
-    return missed_trips(fact_rows(Sources(spark, location), clustered=False), fct_trips_incremental(spark, location))
+    return missed_trips(fact_rows(Sources(spark, location)), fct_trips_incremental(spark, location))
 
 
 def fact_incremental_per_service(
@@ -118,7 +215,7 @@ def fact_merge_upsert(
 ) -> DataFrame:
     """Store the fact of the earlier files, merge in that of the later ones, and tell what happened to each trip."""
     sources, fact = Sources(spark, location), _fact_store(spark, output)
-    fact.rebuild(fact_rows(sources.files_through(stored_through)))
+    fact.rebuild(fact_rows(sources.files_through(stored_through), clustered=True))
     return merge_actions(fact, fact.merge(fact_rows(sources.files_after(stored_through))), FACT_KEY)
 
 
@@ -132,7 +229,7 @@ def fact_month_backfill(
 ) -> DataFrame:
     """Store the fact of the earlier files, then rebuild some pickup months of one service to take in late rows."""
     sources, fact = Sources(spark, location), _fact_store(spark, output)
-    fact.rebuild(fact_rows(sources.files_through(stored_through)))
+    fact.rebuild(fact_rows(sources.files_through(stored_through), clustered=True))
     fact.backfill(fact_rows(sources), {(service.label, month) for month in months})
     return fact.read()
 
@@ -146,7 +243,7 @@ def fact_refresh_touched_months(
     """Replay a load that rebuilds just the pickup months its new files touch, and so loses no late trip."""
     sources, fact = Sources(spark, location), _fact_store(spark, output)
     runs = [*map(sources.files_through, earlier_runs), sources]
-    fact.rebuild(fact_rows(runs[0]))
+    fact.rebuild(fact_rows(runs[0], clustered=True))
     for loaded_through, seen in zip(earlier_runs, runs[1:]):
         fact.backfill(fact_rows(seen), touched_months(seen.files_after(loaded_through)))
     return fact.read()
@@ -179,7 +276,7 @@ def fact_zone_label_refresh(spark: SparkSession, location: str, output: str | No
     """Store the fact, apply the edits of the zone list to it, and list the trips whose names changed."""
     sources, output = Sources(spark, location), output or scratch_folder(spark, "relabelled")
     fact = FactStore(spark, f"{output}/fct_trips")
-    fact.rebuild(fact_rows(sources))
+    fact.rebuild(fact_rows(sources, clustered=True))
     return fact.relabel(replace_table(current_zones(sources.zones, sources.zone_revisions), f"{output}/dim_zones"))
 
 

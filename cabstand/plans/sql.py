@@ -1,5 +1,6 @@
 """What each job must leave behind, in DuckDB SQL over views named like the source tables. The tests compare the two."""
 
+from cabstand.ingest.sql import LOAD_CORRECTED_TRIPS, LOAD_RAW_TRIPS
 from cabstand.models import sql as models
 from cabstand.models.sql import FCT_TRIPS, MONTH, MONTHLY_ZONE_REVENUE, RAW_RECORDS, amount, fact_of_files
 
@@ -57,7 +58,7 @@ _DATA_TESTS = (
 
 _ALL_MODELS = ", ".join(f"{name} AS ({model[2]})" for name, model in _MODELS.items())
 
-DATA_TEST_SUITE = f"WITH {_ALL_MODELS} " + " UNION ALL ".join(
+_TEST_RESULTS = " UNION ALL ".join(
     f"""SELECT '{model}' AS model_name, '{test}' AS test_name, '{column}' AS column_name, count(*) AS violations,
                IF(violations = 0, 'pass', 'fail') AS status
         FROM ({_VIOLATIONS[test].format(model=model, column=column)})"""
@@ -67,6 +68,8 @@ DATA_TEST_SUITE = f"WITH {_ALL_MODELS} " + " UNION ALL ".join(
     for column in columns.split()
 )
 
+DATA_TEST_SUITE = f"WITH {_ALL_MODELS} {_TEST_RESULTS}"
+
 FCT_TRIPS_INCREMENTAL = f"""
     WITH run_1 AS ({fact_of_files("file_month <= '2019-03-01'")}),
     run_2 AS (FROM run_1 UNION ALL FROM ({fact_of_files("file_month <= '2019-06-01'")})
@@ -172,3 +175,76 @@ MONTHLY_REVENUE_REFRESH = f"""
                       WHERE file_month > '2020-06-01' AND vendorid IS NOT NULL AND late.service_type = r.service_type
                         AND {MONTH} IS NOT DISTINCT FROM revenue_month) AS refreshed
     FROM ({MONTHLY_ZONE_REVENUE}) r"""
+
+_UPDATED_MODELS = {name: model[2] for name, model in _MODELS.items()} | {
+    "fct_trips": f"""
+        WITH run_1 AS ({fact_of_files("file_month <= '2019-06-01'")})
+        FROM run_1 UNION ALL FROM ({FCT_TRIPS}) WHERE pickup_datetime > (SELECT max(pickup_datetime) FROM run_1)""",
+    "dim_vendors": "SELECT DISTINCT vendor_id FROM fct_trips",
+    "monthly_zone_revenue": models.monthly_revenue_of("FROM fct_trips"),
+}
+
+_MODEL_ROWS = " UNION ALL ".join(f"SELECT '{name}' AS name, count(*) AS row_count FROM {name}" for name in _MODELS)
+
+WAREHOUSE_SCHEDULED_RUN = f"""
+    WITH {", ".join(f"{name} AS ({rows})" for name, rows in _UPDATED_MODELS.items())}
+    SELECT 'freshness' AS stage, name,
+           CASE WHEN newest_pickup >= '2020-12-30 23:00:00' THEN 'pass'
+                WHEN newest_pickup >= '2020-12-29 23:00:00' THEN 'warn' ELSE 'error' END AS status,
+           newest_pickup, NULL::BIGINT AS row_count, NULL::BIGINT AS violations
+    FROM (SELECT 'green_tripdata' AS name, max(lpep_pickup_datetime) AS newest_pickup FROM green_tripdata
+          UNION ALL SELECT 'yellow_tripdata', max(tpep_pickup_datetime) FROM yellow_tripdata)
+    UNION ALL
+    SELECT 'model', name, 'built', NULL, row_count, NULL FROM ({_MODEL_ROWS})
+    UNION ALL
+    SELECT 'test', model_name || '.' || test_name || '.' || column_name, status, NULL, NULL, violations
+    FROM ({_TEST_RESULTS})"""
+
+
+def _loaded_at(stored: str, candidates: str, now: str) -> str:
+    mark = f"SELECT coalesce(max(pickup_datetime), '-infinity') FROM {stored} WHERE pickup_datetime <= '{now}'"
+    return f"""
+        WITH batch AS (FROM ({candidates}) WHERE pickup_datetime > ({mark}))
+        FROM batch UNION ALL FROM {stored} ANTI JOIN batch USING (trip_id)"""
+
+
+FACT_INCREMENTAL_IGNORING_FUTURE = f"""
+    WITH run_1 AS ({fact_of_files("file_month <= '2019-07-01'")}),
+    run_2 AS ({_loaded_at("run_1", fact_of_files("file_month <= '2020-03-01'"), "2020-04-10")})
+    FROM ({_loaded_at("run_2", FCT_TRIPS, "2021-01-10")})"""
+
+_LOAD_NUMBER = " + ".join(f"(file_month >= '2019-{month}-01')::INT" for month in ("03", "05", "07"))
+_LOADS = " UNION ALL ".join(f"SELECT *, {n} AS run FROM ({fact_of_files(f'{_LOAD_NUMBER} = {n}')})" for n in range(4))
+
+FACT_COMPACTION = f"SELECT DISTINCT ON (trip_id) * EXCLUDE run FROM ({_LOADS}) ORDER BY run"
+
+FACT_EXPIRE_SUPERSEDED = f"""
+    SELECT expiry_date, table_rows, table_revenue, table_rows + superseded AS stored_rows
+    FROM (SELECT count(*) AS table_rows, {models.REVENUE} AS table_revenue
+          FROM ({fact_of_files("file_month <= '2019-04-01'")})),
+         (SELECT DATE '2019-05-20' AS expiry_date, count(*) AS superseded
+          FROM ({fact_of_files("file_month <= '2019-02-01'")})
+          UNION ALL SELECT DATE '2019-07-01', 0)
+    UNION ALL
+    SELECT DATE '2021-03-01', count(*), {models.REVENUE}, count(*) FROM ({FACT_MERGE_UPSERT})"""
+
+
+def fact_of_loaded(loaded: str) -> str:
+    """The fact for the rows that a load of deliveries gives."""
+    green, yellow = (
+        f"""(SELECT * RENAME (pickup_datetime AS {prefix}_pickup_datetime,
+                              dropoff_datetime AS {prefix}_dropoff_datetime)
+             FROM loaded WHERE service = '{service}')"""
+        for service, prefix in (("green", "lpep"), ("yellow", "tpep"))
+    )
+    return f"WITH loaded AS ({loaded}) {models.fact_of(green, yellow)}"
+
+
+APPLY_CORRECTED_DELIVERIES = f"""
+    SELECT trip_id,
+           IF(a.trip_id IS NULL, 'inserted', IF(b.trip_id IS NULL, 'deleted', 'updated')) AS change,
+           coalesce(a.service_type, b.service_type) AS service_type,
+           coalesce(a.pickup_datetime, b.pickup_datetime) AS pickup_datetime,
+           a.total_amount AS old_total, b.total_amount AS new_total
+    FROM ({fact_of_loaded(LOAD_RAW_TRIPS)}) a FULL JOIN ({fact_of_loaded(LOAD_CORRECTED_TRIPS)}) b USING (trip_id)
+    WHERE a IS DISTINCT FROM b"""

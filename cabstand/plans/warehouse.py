@@ -27,6 +27,7 @@ from cabstand.sources.catalog import register_published, register_table
 from cabstand.sources.files import Folder, Journal
 from cabstand.sources.raw import BUILD_LOG, CATALOG_PREFIX, FACT_TABLE, Sources
 from cabstand.sources.tables import local_table, materialize, refresh_table, replace_table
+from cabstand.sources.upkeep import TARGET_FILE_BYTES, Compaction, compact
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +35,8 @@ PRODUCTION = "prod"
 DEVELOPMENT = "dev"
 DEVELOPMENT_PICKUPS = (date(2019, 1, 1), date(2019, 2, 1))
 
+# The settings of a target that decide which rows its fact holds.
+_SCOPE = ("sources", "pickups", "whole_amounts")
 _INVENTORY_COLUMNS = {"model_name": "string", "stored_as": "string", "column_count": "int", "row_count": "bigint"}
 
 
@@ -104,13 +107,14 @@ class BuildError(RuntimeError):
 
 
 class Warehouse:
-    """The lookups and models of one target."""
+    """The lookups and models of one target. To replay an earlier build, it sees only the ``files_through`` a month."""
 
-    def __init__(self, spark: SparkSession, target: Target):
+    def __init__(self, spark: SparkSession, target: Target, files_through: date | None = None):
         self._spark = spark
         self.target = target
         sources = Sources(spark, target.sources, target.lookups, target.whole_amounts)
-        self.sources = sources.picked_up(*target.pickups) if target.pickups else sources
+        self.all_sources = sources.files_through(files_through) if files_through else sources
+        self.sources = self.all_sources.picked_up(*target.pickups) if target.pickups else self.all_sources
         self.fact = FactStore(spark, self._path(FACT.name))
         self._log = Journal(spark, self._path(BUILD_LOG))
         self._built: dict[str, DataFrame] = {}
@@ -127,7 +131,12 @@ class Warehouse:
         The fact takes only trips newer than those it holds; see :meth:`FactStore.load_newer` for the arguments. A
         failure stops just the models downstream of it; :class:`BuildError` is raised at the end. Models that are not
         in ``select`` are read as they were last stored.
+
+        A fact that was built from other sources, pickups or amounts is rebuilt in full, and all other models with it.
         """
+        if FACT.name in select and self._has_other_scope():
+            log.warning("the settings of target %s have changed; rebuilding it in full", self.target.name)
+            full_refresh, select = True, tuple(MODELS)
         chosen = {MODELS[name] for name in select}
         layers = [[model for model in layer if model in chosen] for layer in LAYERS]
         self._run_and_log(layers, partial(self._store, full_refresh=full_refresh, per_service=per_service, now=now))
@@ -156,6 +165,8 @@ class Warehouse:
             kept = self.table(REPORT.name).where(~in_service_months("revenue_month", months).eqNullSafe(True))
             return kept.unionByName(monthly_revenue(fact.where(in_service_months("pickup_datetime", months))))
 
+        if self._has_other_scope():
+            raise ValueError(f"target {self.target.name} was built with other settings; build it first")
         _, last_run = self._log.latest()
         in_step = REPORT.name in last_run.get("built", ()) and last_run["fact_version"] == self.fact.current().number
         self.fact.backfill(fact_rows(self.sources), months)
@@ -168,11 +179,11 @@ class Warehouse:
         self.build(select=[REPORT.name])
         return changes
 
-    def compact(self) -> list[str]:
-        """Join the small folders that incremental loads leave in the fact, and return those no longer in use."""
-        self.fact.compact()
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
+        """Join the small files that incremental loads leave in the fact."""
+        compaction = compact(self.fact, target_bytes)
         self._register([FACT])
-        return self.fact.unused_folders()
+        return compaction
 
     def table(self, name: str) -> DataFrame:
         """A raw table, lookup or model by name, also in a later session than the one that built it."""
@@ -191,14 +202,14 @@ class Warehouse:
         for name in MODELS:
             self.table(name).createOrReplaceTempView(self.target.view_name(name))
 
-    def inventory(self) -> DataFrame:
-        """One row per model: how it is stored, and its numbers of columns and rows."""
+    def inventory(self, select: Collection[str] = tuple(MODELS)) -> DataFrame:
+        """One row per selected model: how it is stored, and its numbers of columns and rows."""
 
         def describe(model: Model) -> tuple:
             rows = self.table(model.name)
             return model.name, model.stored_as, len(rows.columns), rows.count()
 
-        models = [model for model in MODELS.values() if model not in LOOKUPS]
+        models = [MODELS[name] for name in select if MODELS[name] not in LOOKUPS]
         return local_table(self._spark, side_by_side(self._spark, describe, models), _INVENTORY_COLUMNS)
 
     def test(self, select: Collection[str] = tuple(MODELS)) -> SuiteResult:
@@ -206,12 +217,23 @@ class Warehouse:
         tests = [test for test in WAREHOUSE_TESTS if test.model in select]
         return run_data_tests(self._spark, tests, self.table, self._path("data_test_results"))
 
-    def _run_and_log(self, layers: Collection[Collection[Model]], make: Callable[[Model], DataFrame]) -> None:
-        """Record the target's settings before the run, and after it the models built and the version of the fact."""
+    def _settings(self) -> dict:
         settings = {**asdict(self.target), "pickups": [str(day) for day in self.target.pickups or ()]}
         for name in ("sources", "lookups"):
             if settings[name] and not settings[name].startswith(CATALOG_PREFIX):
                 settings[name] = Folder(self._spark, settings[name]).uri
+        return settings
+
+    def _scope(self) -> dict:
+        return {name: value for name, value in self._settings().items() if name in _SCOPE}
+
+    def _has_other_scope(self) -> bool:
+        stored = self.fact.current()
+        return bool(stored.number) and stored.note.get("scope") != self._scope()
+
+    def _run_and_log(self, layers: Collection[Collection[Model]], make: Callable[[Model], DataFrame]) -> None:
+        """Record the target's settings before the run, and after it the models built and the version of the fact."""
+        settings = self._settings()
         self._log.append(settings)
         try:
             self._run(layers, make)
@@ -249,13 +271,16 @@ class Warehouse:
         if failed:
             raise BuildError(failed, skipped) from next(iter(failed.values()))
 
-    def _store(self, model: Model, **loading) -> DataFrame:
+    def _store(self, model: Model, full_refresh: bool = False, **loading) -> DataFrame:
         rows = self._define(model)
         if model.stored_as == "view":
             rows.createOrReplaceTempView(self.target.view_name(model.name))
             return rows
         if model is FACT:
-            self.fact.load_newer(rows, **loading)
+            if full_refresh or not self.fact.current().number:
+                self.fact.rebuild(rows, scope=self._scope())
+            else:
+                self.fact.load_newer(rows, **loading)
             return self.fact.read()
         # Only the build itself reads the two large tables, so they are not worth writing twice.
         store = replace_table if model in (UNIONED, TRIPS) else refresh_table

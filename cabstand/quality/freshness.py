@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.times import HOUR, micros_between, wall_clock
@@ -15,12 +15,17 @@ from cabstand.sources.raw import Sources
 
 
 def freshness(
-    sources: Sources, check_times: Sequence[datetime], warn_after_hours: float = 24, error_after_hours: float = 48
+    sources: Sources,
+    check_times: Sequence[datetime],
+    warn_after_hours: float = 24,
+    error_after_hours: float = 48,
+    replay: bool = False,
 ) -> DataFrame:
     """For each raw table and check time, the age of its newest pickup and a status: 'pass', 'warn' or 'error'.
 
-    A month's file is delivered after the month ends, so a check sees the files of earlier months only. A table with
-    no pickup time at all is in error. One scan per table serves all check times.
+    A check sees all loaded rows. In a ``replay`` of past checks it sees the files of earlier months only, as a month's
+    file is delivered after the month ends. A table with no pickup time at all is in error. One scan per table serves
+    all check times.
     """
     status = (
         F.when(F.col("age_hours") <= warn_after_hours, "pass")
@@ -28,20 +33,18 @@ def freshness(
         .otherwise("error")
     )
     return (
-        union_all(_newest_pickups(sources.trips(service), service, check_times) for service in SERVICES)
+        union_all(_newest_pickups(sources.trips(service), service, check_times, replay) for service in SERVICES)
         .withColumn("age_hours", micros_between("newest_pickup", "checked_at") / HOUR)
         .withColumn("status", status)
     )
 
 
-def _newest_pickups(raw: DataFrame, service: Service, check_times: Sequence[datetime]) -> DataFrame:
+def _newest_pickups(raw: DataFrame, service: Service, check_times: Sequence[datetime], replay: bool) -> DataFrame:
+    def newest_at(time: datetime) -> Column:
+        is_seen = F.col("file_month") < time.date().replace(day=1) if replay else F.lit(True)
+        return F.max(F.when(is_seen, F.col("at"))).alias("newest_pickup")
+
     per_file = raw.groupBy("file_month").agg(F.max(service.pickup_time).alias("at"))
-    checks = (
-        F.struct(
-            wall_clock(time).alias("checked_at"),
-            F.max(F.when(F.col("file_month") < time.date().replace(day=1), F.col("at"))).alias("newest_pickup"),
-        )
-        for time in check_times
-    )
+    checks = (F.struct(wall_clock(time).alias("checked_at"), newest_at(time)) for time in check_times)
     newest = per_file.agg(F.array(*checks).alias("checks"))
     return newest.select(F.lit(service.table).alias("source_name"), F.inline("checks"))

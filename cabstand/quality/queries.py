@@ -22,7 +22,7 @@ CHECK_TIMES = (datetime(2019, 7, 1, 12), datetime(2019, 7, 2, 12), datetime(2019
 
 def source_freshness(spark: SparkSession, location: str, check_times: Sequence[datetime] = CHECK_TIMES) -> DataFrame:
     """Tell whether each raw table was fresh at the check times: a warning after 24 hours, an error after 48."""
-    return freshness(Sources.at(spark, location), check_times)
+    return freshness(Sources.at(spark, location), check_times, replay=True)
 
 
 def check_not_null_rows(spark: SparkSession, location: str) -> DataFrame:

@@ -17,7 +17,7 @@ Result = TypeVar("Result")
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
-    # An amount too large for its column must fail the job, not turn into null.
+    # A sum too large for its column must fail the job, not turn into null.
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs one more shuffle.
@@ -34,7 +34,7 @@ _JOBS_AT_ONCE = 8
 
 def is_read_failure(error: Exception) -> bool:
     """Tells a damaged file from trouble in the cluster, which must stop the job."""
-    return "FAILED_READ_FILE" in str(error)
+    return any(sign in str(error) for sign in ("FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER"))
 
 
 def build_session(

@@ -6,12 +6,13 @@ Each name is a view, which is replaced in one step and can be dropped without to
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
 from cabstand.schemas import ddl, quoted
 from cabstand.sources.files import Folder
-from cabstand.sources.published import WRITE_COLUMN, PublishedTable, folder_values
+from cabstand.sources.published import WRITE_COLUMN, PublishedTable, folder_of, folder_values
 
 
 def register_table(spark: SparkSession, name: str, path: str) -> None:
@@ -22,7 +23,7 @@ def register_table(spark: SparkSession, name: str, path: str) -> None:
 def register_published(name: str, table: PublishedTable) -> None:
     """Let ``name`` stand for the table's present version.
 
-    An external table covers all data folders, superseded ones too, and the view picks those of the version.
+    An external table covers all data folders, superseded ones too, and the view picks the version's files.
     """
     spark, version = table.spark, table.current()
     partition_by = [quoted(column) for column in (WRITE_COLUMN, *table.partition_by)]
@@ -36,11 +37,24 @@ def register_published(name: str, table: PublishedTable) -> None:
     spark.catalog.recoverPartitions(folders)
 
     folder = " || '/' || ".join(f"ifnull(string({column}), '')" for column in partition_by)
-    listed = (_literal("/".join(value or "" for value in folder_values(each))) for each in sorted(version.folders))
-    in_version = f"{folder} IN ({', '.join(listed)})" if version.folders else "false"
+    files = sorted(path for path in version.paths if path != folder_of(path))
+    in_version = _is_among(folder, map(_folder_key, version.paths))
+    if files:
+        names = (f"{_folder_key(file)}/{file.rpartition('/')[2]}" for file in files)
+        is_listed = _is_among(f"{folder} || '/' || _metadata.file_name", names)
+        in_version += f" AND (NOT {_is_among(folder, map(_folder_key, files))} OR {is_listed})"
     columns = ", ".join(map(quoted, table.read(version.only([])).columns))
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM {folders} WHERE {in_version}")
 
 
+def _folder_key(path: str) -> str:
+    return "/".join(value or "" for value in folder_values(path))
+
+
+def _is_among(value: str, texts: Iterable[str]) -> str:
+    listed = ", ".join(map(_literal, sorted(set(texts))))
+    return f"{value} IN ({listed})" if listed else "false"
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -6,8 +6,11 @@ import json
 import tempfile
 import uuid
 from collections.abc import Mapping
+from functools import cache
 from typing import Any
+from urllib.parse import quote, unquote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -23,11 +26,30 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     if not root:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="cabstand-"))
-        root = context.getCheckpointDir()
+        root = _local_scratch_root()
     return f"{root.rstrip('/')}/cabstand/{context.applicationId}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+@cache
+def _local_scratch_root() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='cabstand-')}"
+
+
+def arrow_location(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path by which a task reaches a file. Hadoop leaves its URIs unescaped; Arrow does not."""
+    return FileSystem.from_uri(uri if uri.startswith("/") else quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
+def as_in_metadata(uri: str) -> str:
+    """One of a DataFrame's input files as the ``_metadata.file_path`` column spells it."""
+    return uri.replace(":///", ":/", 1)
+
+
+def plain_uri(uri: str) -> str:
+    """A file that Spark names, as :class:`Folder` spells it and as a reader takes it."""
+    return unquote(as_in_metadata(uri))
+
+
 class Folder:
     """A folder on any file system, reached with the further Hadoop settings in ``storage``. It need not exist yet."""
 
@@ -55,6 +77,10 @@ class Folder:
         found = self._system.globStatus(self._child(pattern)) or []
         return sorted(self._relative(entry) for entry in found)
 
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The files that :meth:`glob` would give, with their sizes in bytes."""
+        return {self._relative(entry): entry.getLen() for entry in self._system.globStatus(self._child(pattern)) or []}
+
     def last(self, pattern: str) -> str | None:
         """The last entry that :meth:`glob` would give, without fetching the names of the others."""
         found = self._system.globStatus(self._child(pattern))
@@ -89,6 +115,9 @@ class Folder:
         if self.exists(name) or not self._system.rename(unfinished, self._child(name)):
             raise FileExistsError(f"{self.uri}/{name}")
 
+    def delete_file(self, name: str) -> None:
+        self._system.delete(self._child(name), False)
+
     def _child(self, name: str):
         return self._to_path(f"{self.uri}/{name}")
 
@@ -118,7 +147,10 @@ class Journal:
         while self._folder.exists(_record_name(number + 1)):
             number += 1
         self._last_seen = number
-        return number, json.loads(self._folder.read_text(_record_name(number))) if number else {}
+        return number, self.read(number) if number else {}
+
+    def read(self, number: int) -> dict[str, Any]:
+        return json.loads(self._folder.read_text(_record_name(number)))
 
     def write(self, number: int, record: dict[str, Any]) -> None:
         """Add a record. Raises ``FileExistsError`` if another run has taken the number meanwhile."""

@@ -2,34 +2,86 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import re
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
-from urllib.parse import unquote
 
-import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.operators.conform import align_by_name
 from cabstand.operators.joins import union_all
 from cabstand.schemas import GREEN, YELLOW, Columns, ddl
-from cabstand.session import session_setting, side_by_side
+from cabstand.session import JOB_ERRORS, is_read_failure, session_setting, side_by_side
+from cabstand.sources.files import arrow_location, as_in_metadata, plain_uri
 from cabstand.sources.tables import local_table, materialize, replace_table
 
 log = logging.getLogger(__name__)
 
+SOURCE_FILE = "source_file"
+
 _NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
-# A Parquet file without rows is little more than a footer, so a larger one that yields none is damaged.
-_LARGEST_EMPTY_FILE = 1 << 20
+_FOOTERS_PER_TASK = 200
 # Spark names a file after its task and the id of the write.
 _SPARK_FILE = re.compile(r"(.*)/part-[0-9]+-([0-9a-f-]{36})[^/]*")
 
 
+def group_by_types(
+    spark: SparkSession, files: Sequence[str], columns: Columns, storage: Mapping[str, str] | None = None
+) -> tuple[dict[str, list[str]], list[str]]:
+    """The files by the schema under which they hold the declared columns, and those without a readable footer.
+
+    One job reads all footers and tells which are alike. Spark then interprets one of each kind, and any that the tasks
+    could not reach. A session setting is changed meanwhile, so do not call this from several threads at once.
+    """
+
+    def stored_schema(group: list[str]) -> str | None:
+        try:
+            found = spark.read.options(**(storage or {})).parquet(group[0]).dtypes
+        except JOB_ERRORS as error:
+            if not is_read_failure(error):
+                raise
+            return None
+        stored = {name.lower(): kind for name, kind in found}
+        # Read without a zone, a zoned timestamp gives the wall-clock time that was written.
+        drifted = {name: stored[name] for name in columns if stored.get(name) not in (None, "void", "timestamp")}
+        return ddl({**columns, **drifted})
+
+    signatures = _footer_signatures(spark, files) if len(files) > 1 and not storage else {}
+    alike, by_types = defaultdict(list), defaultdict(list)
+    for file in sorted(files):
+        alike[signatures.get(file) or file].append(file)
+    with session_setting(spark, _NANOS_AS_LONG, "true"):
+        for schema, group in zip(side_by_side(spark, stored_schema, alike.values()), alike.values()):
+            by_types[schema] += group
+    unreadable = by_types.pop(None, [])
+    return dict(by_types), unreadable
+
+
+def scan_files(spark: SparkSession, schema: str, files: Sequence[str], **options) -> DataFrame:
+    """The rows of files that share a schema, each with its ``source_file``."""
+    rows = spark.read.schema(schema).options(**options).parquet(*files)
+    return rows.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+
+
+def torn_files(spark: SparkSession, by_types: Mapping[str, Sequence[str]], rows: DataFrame | None = None) -> list[str]:
+    """The files that give fewer rows than their footer promises.
+
+    Spark can skip damaged files, but does not say which, and keeps whatever it read before the damage. ``rows`` are
+    what such a read gave; without them, every column of every file is read to find out.
+    """
+    scans = [scan_files(spark, *group, ignoreCorruptFiles=True) for group in by_types.items()]
+    promised = union_all(scan.select(SOURCE_FILE) for scan in scans).groupBy(SOURCE_FILE).count()
+    if rows is None:
+        rows = union_all(scan.where(F.pmod(F.hash(*scan.columns), F.lit(1)) == 0).select(SOURCE_FILE) for scan in scans)
+    return [plain_uri(file) for file, _ in promised.subtract(rows.groupBy(SOURCE_FILE).count()).collect()]
+
+
 def read_drifting(
     spark: SparkSession, path: str, columns: Columns, storage: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -40,28 +92,21 @@ def read_drifting(
     folder. ``storage`` holds Hadoop settings for this read.
     """
 
-    def reader() -> DataFrameReader:
-        return spark.read.options(**(storage or {}), recursiveFileLookup=True)
-
-    def stored_schema(files: list[str]) -> str:
-        stored = {name.lower(): kind for name, kind in reader().parquet(files[0]).dtypes}
-        # Read without a zone, a zoned timestamp gives the wall-clock time that was written.
-        drifted = {name: stored[name] for name in columns if stored.get(name) not in (None, "void", "timestamp")}
-        return ddl({**columns, **drifted})
+    def scan(schema: str, files: Sequence[str]) -> DataFrame:
+        return spark.read.options(**(storage or {}), recursiveFileLookup=True).schema(schema).parquet(*files)
 
     writes = defaultdict(list)
-    for file in map(unquote, reader().schema(ddl(columns)).parquet(path).inputFiles()):
+    for file in map(plain_uri, scan(ddl(columns), [path]).inputFiles()):
         written_by_spark = _SPARK_FILE.fullmatch(file)
         writes[written_by_spark.groups() if written_by_spark else file].append(file)
-
-    groups = defaultdict(list)
-    with session_setting(spark, _NANOS_AS_LONG, "true"):
-        for schema, files in zip(side_by_side(spark, stored_schema, writes.values()), writes.values()):
-            groups[schema] += files
+    spoken_for = {files[0]: files for files in writes.values()}
+    by_types, unreadable = group_by_types(spark, list(spoken_for), columns, storage)
+    if unreadable:
+        raise OSError(f"cannot read {', '.join(unreadable)}")
+    groups = {schema: [file for first in firsts for file in spoken_for[first]] for schema, firsts in by_types.items()}
     if len(groups) <= 1:
         groups = {next(iter(groups), ddl(columns)): [path]}
-    scans = (reader().schema(schema).parquet(*files) for schema, files in groups.items())
-    return union_all(align_by_name(scan, columns) for scan in scans)
+    return union_all(align_by_name(scan(*group), columns) for group in groups.items())
 
 
 def read_lake_trips(
@@ -87,50 +132,44 @@ class Salvage(NamedTuple):
 def load_readable_files(spark: SparkSession, folder: str, columns: Columns, output: str) -> Salvage:
     """Copy the rows of all sound Parquet files in ``folder`` to the table ``output`` and name the damaged files.
 
-    Spark can skip damaged files, but does not say which, and keeps whatever it read before the damage. So each file's
-    loaded rows are compared with the count in its footer, and a file is taken whole or not at all.
+    Sound files may store the columns in any types. A file is taken whole or not at all: it is damaged if its footer
+    cannot be read, or if fewer rows were loaded than the footer promises.
     """
-    scan = spark.read.schema(ddl(columns)).option("ignoreCorruptFiles", True).parquet(folder)
-    found = local_table(spark, [(_as_in_metadata(file),) for file in scan.inputFiles()], {"source_file": "string"})
-    rows = scan.withColumn("source_file", F.col("_metadata.file_path"))
+    found = [as_in_metadata(uri) for uri in spark.read.schema(ddl(columns)).parquet(folder).inputFiles()]
+    by_types, unreadable = group_by_types(spark, [plain_uri(uri) for uri in found], columns)
+    declared = {**columns, SOURCE_FILE: "string"}
+    scans = [scan_files(spark, *group, ignoreCorruptFiles=True, basePath=folder) for group in by_types.items()]
+    rows = union_all(align_by_name(scan, declared) for scan in scans or [local_table(spark, [], declared)])
     stored = replace_table(rows, output)
 
-    promised = rows.groupBy("source_file").agg(F.count("*").alias("promised"))
-    loaded = stored.groupBy("source_file").agg(F.count("*").alias("loaded"))
-    counts = materialize(found.join(promised, "source_file", "left").join(loaded, "source_file", "left"), "file-counts")
-    suspects = counts.where("loaded IS NULL OR NOT loaded <=> promised").collect()
-
-    cut_short = [file.source_file for file in suspects if file.loaded]
-    if cut_short:
-        stored = replace_table(materialize(stored.where(~F.col("source_file").isin(cut_short)), "sound-rows"), output)
-    empty = _empty_files(spark, [file.source_file for file in suspects if file.promised is None])
-    for name in sorted({file.source_file for file in suspects}.difference(empty)):
+    torn = torn_files(spark, by_types, stored) if by_types else []
+    lost = {*unreadable, *torn}
+    damaged = [uri for uri in found if plain_uri(uri) in lost]
+    readable = ~F.col(SOURCE_FILE).isin(damaged)
+    if torn:
+        stored = replace_table(materialize(stored.where(readable), "sound-rows"), output)
+    for name in sorted(damaged):
         log.warning("cannot read %s", name)
-    readable = F.coalesce(F.col("loaded") == F.col("promised"), F.col("source_file").isin(empty))
-    row_count = F.coalesce(F.when(readable, F.col("loaded")), F.lit(0))
-    return Salvage(stored, counts.select("source_file", readable.alias("readable"), row_count.alias("row_count")))
-
-
-def _empty_files(spark: SparkSession, files: list[str]) -> list[str]:
-    """Those of the files that are sound Parquet without rows, which a scan cannot tell from damaged ones."""
-    if not files:
-        return []
+    files = local_table(spark, zip(found), {SOURCE_FILE: "string"}).withColumn("readable", readable)
+    counts = stored.groupBy(SOURCE_FILE).agg(F.count("*").alias("row_count"))
+    return Salvage(stored, files.join(counts, SOURCE_FILE, "left").fillna(0))
 
-    @F.pandas_udf("boolean")
-    def has_no_rows(contents: pd.Series) -> pd.Series:
-        def check(content: bytes) -> bool:
-            try:
-                return pq.read_metadata(pa.BufferReader(content)).num_rows == 0
-            except (pa.ArrowException, OSError):
-                return False
 
-        return contents.map(check)
+def _footer_signatures(spark: SparkSession, files: Sequence[str]) -> dict[str, str | None]:
+    """A digest of each file's column names and types; ``None`` if its footer cannot be read from a task."""
 
-    small = spark.read.format("binaryFile").load([unquote(file) for file in files])
-    small = small.where(F.col("length") <= _LARGEST_EMPTY_FILE)
-    return [file for file, in small.where(has_no_rows("content")).select("_metadata.file_path").collect()]
+    def signature(uri: str) -> str | None:
+        try:
+            system, path = arrow_location(uri)
+            schema = pq.read_metadata(path, filesystem=system).schema
+        except (pa.ArrowException, OSError):
+            return None
+        types = [(column.path, column.physical_type, str(column.logical_type)) for column in schema]
+        return hashlib.sha256(repr(types).encode()).hexdigest()
 
+    @F.arrow_udf("string")
+    def signatures(uris: pa.Array) -> pa.Array:
+        return pa.array(map(signature, uris.to_pylist()), pa.string())
 
-def _as_in_metadata(uri: str) -> str:
-    """A listed file as the ``_metadata.file_path`` column spells it."""
-    return uri.replace(":///", ":/", 1)
+    listed = local_table(spark, zip(files), {"uri": "string"}).repartition(len(files) // _FOOTERS_PER_TASK + 1)
+    return dict(listed.select("uri", signatures("uri")).collect())

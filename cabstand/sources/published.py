@@ -2,7 +2,8 @@
 
 Overwriting several Parquet partitions is not atomic: a job that stops in between leaves readers with half a batch,
 or with none of a partition. So an update writes new folders beside the old ones and then adds one journal record
-that lists the folders now making up the table. Nothing is ever overwritten or deleted::
+that lists the paths now making up the table: whole folders, or the remaining files of a folder that lost some. Nothing
+is overwritten, and :mod:`cabstand.sources.upkeep` sees to what is left behind::
 
     TABLE/data/write=ID/service_type=Green/pickup_month=2019-01-01/part-....parquet
     TABLE/_versions/0000000002.json
@@ -10,15 +11,19 @@ that lists the folders now making up the table. Nothing is ever overwritten or d
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections import Counter
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field, replace
+from datetime import UTC, datetime
+from functools import partial
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cabstand.functions.times import around_spans, day_of, epoch_micros
 from cabstand.operators.layout import cluster_by
 from cabstand.schemas import Columns, ddl, quoted
 from cabstand.sources.files import Folder, Journal
@@ -28,61 +33,81 @@ Partition = tuple[str | None, ...]
 """The values of the partition columns, as text."""
 
 WRITE_COLUMN = "write"
+FILE_COLUMN = "_file"
+_FILES = "part-*.parquet"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def folder_values(folder: str) -> Partition:
-    """The id of the write that made a data folder, followed by its partition values."""
-    values = (unquote(segment.split("=", 1)[1]) for segment in folder.split("/"))
+def folder_of(path: str) -> str:
+    """The data folder itself, or that of a data file."""
+    return "/".join(segment for segment in path.split("/") if "=" in segment)
+
+
+def folder_values(path: str) -> Partition:
+    """The id of the write that made a data folder or file, followed by its partition values."""
+    values = (unquote(segment.split("=", 1)[1]) for segment in folder_of(path).split("/"))
     return tuple(None if value == _NULL_PARTITION else value for value in values)
 
 
-def partition_of(folder: str) -> Partition:
-    return folder_values(folder)[1:]
+def partition_of(path: str) -> Partition:
+    return folder_values(path)[1:]
+
+
+def _written_after(path: str) -> int:
+    """The number of the version that was current when the data was written."""
+    numbered = re.match(rf"{WRITE_COLUMN}=([0-9]+)-", path)
+    return int(numbered[1]) if numbered else 0
 
 
 @dataclass(frozen=True)
 class Version:
-    """The columns and data folders of a table at one moment, with a free ``note`` from the job that made it.
+    """The columns and data paths of a table at one moment, with a free ``note`` from the job that made it.
 
     ``number`` is that of the published version it is or was derived from; 0 if nothing was published yet.
     """
 
     number: int = 0
     columns: Columns = field(default_factory=dict)
-    folders: frozenset[str] = frozenset()
+    paths: frozenset[str] = frozenset()
     note: Mapping[str, Any] = field(default_factory=dict)
 
     @property
     def partitions(self) -> set[Partition]:
-        return {partition_of(folder) for folder in self.folders}
+        return set(map(partition_of, self.paths))
 
-    def only(self, folders: Iterable[str]) -> Version:
-        return replace(self, folders=frozenset(folders))
+    def holds(self, file: str) -> bool:
+        return file in self.paths or folder_of(file) in self.paths
+
+    def only(self, paths: Iterable[str]) -> Version:
+        return replace(self, paths=frozenset(paths))
 
     def where(self, wanted: Callable[[Partition], bool]) -> Version:
-        return self.only(folder for folder in self.folders if wanted(partition_of(folder)))
+        return self.only(path for path in self.paths if wanted(partition_of(path)))
 
     def overlapping(self, other: Version) -> Version:
-        """The folders in partitions that ``other`` has too."""
+        """The paths in partitions that ``other`` has too."""
         return self.where(other.partitions.__contains__)
 
     def without(self, other: Version) -> Version:
-        return self.only(self.folders - other.folders)
+        return self.only(self.paths - other.paths)
 
     def plus(self, other: Version) -> Version:
-        """Add folders. Columns that only they have are appended; no column is dropped or changes its type."""
+        """Add paths. Columns that only they have are appended; no column is dropped or changes its type."""
         retyped = [name for name, kind in other.columns.items() if self.columns.get(name, kind) != kind]
         if retyped:
             raise ValueError(f"columns would change their type: {', '.join(retyped)}")
-        return replace(self, columns={**self.columns, **other.columns}, folders=self.folders | other.folders)
+        return replace(self, columns={**self.columns, **other.columns}, paths=self.paths | other.paths)
 
     def noting(self, **note: Any) -> Version:
         return replace(self, note={**self.note, **note})
 
 
 class PublishedTable:
-    """A table at ``path``, partitioned by its own columns and by ``derived`` ones, which readers do not see."""
+    """A table at ``path``, partitioned by its own columns and by ``derived`` ones, which readers do not see.
+
+    If it has a ``time`` column, each file is sorted by that, so that a search for some times skips most of the data.
+    ``clock`` dates the versions; a replay of history sets its own.
+    """
 
     def __init__(
         self,
@@ -90,9 +115,13 @@ class PublishedTable:
         path: str,
         partition_by: Iterable[str] = (),
         derived: Mapping[str, Column] | None = None,
+        time: str | None = None,
     ):
         self.spark = spark
         self.path = path
+        self.clock: Callable[[], datetime] = partial(datetime.now, UTC)
+        self._time = time
+        self._own_folders: set[str] = set()
         self._derived = dict(derived or {})
         self.partition_by = (*partition_by, *self._derived)
         self._data = Folder(spark, f"{path}/data")
@@ -105,15 +134,28 @@ class PublishedTable:
     def current(self) -> Version:
         """The published version; an empty one with number 0 if the table does not exist."""
         number, record = self._journal.latest()
-        return Version(number, record["columns"], frozenset(record["folders"]), record["note"]) if number else Version()
+        return _version(number, record) if number else Version()
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the published one. Folders older than a column read it as null."""
-        return self._open(version or self.current(), hidden=(WRITE_COLUMN, *self._derived))
+        return self._open(version or self.current())
 
-    def scan(self, version: Version | None = None) -> DataFrame:
-        """Like :meth:`read`, with the derived partition columns, so that filters on them skip whole folders."""
-        return self._open(version or self.current(), hidden=())
+    def read_with_files(self, version: Version) -> DataFrame:
+        """Like :meth:`read`, with the URI of each row's file in the column ``_file``."""
+        return self._open(version, f"_metadata.file_path AS {FILE_COLUMN}")
+
+    def relative_path(self, uri: str) -> str:
+        """A data file as a version lists it."""
+        return unquote("/".join(uri.split("/")[-len(self.partition_by) - 2 :]))
+
+    def at_times_of(self, rows: DataFrame) -> Column:
+        """A condition for the scan that keeps every stored row with the time of one of the rows, and few others."""
+        if not self._time:
+            return F.lit(True)
+        days = rows.groupBy(day_of(self._time)).agg(F.min(self._time).alias("first"), F.max(self._time).alias("last"))
+        spans = set(map(tuple, days.select(epoch_micros("first"), epoch_micros("last")).collect()))
+        timed = around_spans(self._time, spans - {(None, None)})
+        return timed | F.isnull(self._time) if (None, None) in spans else timed
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """The rows brought together by partition, so that they are written as few files of even size."""
@@ -128,7 +170,7 @@ class PublishedTable:
     def folders_touched_by(self, rows: DataFrame) -> Version:
         """The part of the published version that lies in the same partitions as the rows."""
         current = self.current()
-        return current.where(self.partitions_of(rows).__contains__) if current.folders else current
+        return current.where(self.partitions_of(rows).__contains__) if current.paths else current
 
     def stage(self, rows: DataFrame) -> Version:
         """Write rows into new folders that no reader sees yet.
@@ -136,15 +178,18 @@ class PublishedTable:
         Each task makes a file for every partition it has rows of, so they should be :meth:`clustered` or come in that
         order anyway.
         """
-        write = f"{WRITE_COLUMN}={uuid.uuid4().hex}"
+        write = f"{WRITE_COLUMN}={self._journal.latest()[0]}-{uuid.uuid4().hex}"
         rows = rows.withColumns(self._derived)
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self._data.uri}/{write}")
-        return Version(columns=dict(rows.dtypes), folders=frozenset(self._folders_of(write)))
+        in_order = rows.sortWithinPartitions(*self.partition_by, self._time) if self._time else rows
+        in_order.write.partitionBy(*self.partition_by).parquet(f"{self._data.uri}/{write}")
+        folders = frozenset(self._data.glob(self._folder_pattern(write)))
+        self._own_folders |= folders
+        return Version(columns=dict(rows.dtypes), paths=folders)
 
     def publish(self, version: Version) -> None:
         """Make a version the table, in one step. Fails if the table has moved on since the version was derived."""
-        record = {"columns": dict(version.columns), "folders": sorted(version.folders), "note": dict(version.note)}
-        self._journal.write(version.number + 1, record)
+        record = {"columns": dict(version.columns), "folders": sorted(version.paths), "note": dict(version.note)}
+        self._journal.write(version.number + 1, {**record, "published_at": self.clock().timestamp()})
 
     def replace(self, rows: DataFrame, **note: Any) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
@@ -160,30 +205,56 @@ class PublishedTable:
             raise ValueError(f"rows fall outside the partitions being replaced: {strays}")
         self.publish(current.without(current.where(chosen)).plus(staged))
 
-    def compact(self, max_folders: int = 1) -> set[Partition]:
-        """Rewrite each partition that is spread over more than ``max_folders`` as one folder, and return those."""
+    def file_sizes(self, version: Version) -> dict[str, int]:
+        """The data files of a version, with their bytes."""
+        listed = (self._data.sizes(f"{folder}/{_FILES}") for folder in set(map(folder_of, version.paths)))
+        return {file: size for sizes in listed for file, size in sizes.items() if version.holds(file)}
+
+    def file_by_file(self, version: Version, files: Version) -> Version:
+        """The same version with the folders around ``files`` listed by their files, so that these can be taken out."""
+        folders = version.only(version.paths & set(map(folder_of, files.paths)))
+        return version.without(folders).plus(version.only(self.file_sizes(folders)))
+
+    def stored_files(self) -> list[str]:
+        """Every data file, also those that were superseded or never published."""
+        return self._data.glob(f"{self._folder_pattern(f'{WRITE_COLUMN}=*')}/{_FILES}")
+
+    def unused_files(self) -> list[str]:
         current = self.current()
-        folder_counts = Counter(map(partition_of, current.folders))
-        scattered = current.where(lambda partition: folder_counts[partition] > max_folders)
-        if scattered.folders:
-            self.publish(current.without(scattered).plus(self.stage(self.clustered(self.read(scattered)))))
-        return scattered.partitions
-
-    def unused_folders(self) -> list[str]:
-        """Folders that were superseded or never published. They can be expired while no job uses the table."""
-        unused = set(self._folders_of(f"{WRITE_COLUMN}=*")) - self.current().folders
-        return [f"{self._data.uri}/{folder}" for folder in sorted(unused)]
-
-    def _open(self, version: Version, hidden: tuple[str, ...]) -> DataFrame:
+        return [f"{self._data.uri}/{file}" for file in self.stored_files() if not current.holds(file)]
+
+    def files_superseded_by(self, moment: datetime) -> set[str]:
+        """The stored files that no version has held after ``moment``, and that none can take up any more."""
+        files = set(self.stored_files())
+        for number in range(self._journal.latest()[0], 0, -1):
+            record = self._journal.read(number)
+            files -= set(filter(_version(number, record).holds, files))
+            if record.get("published_at", 0) <= moment.timestamp():
+                return {file for file in files if _written_after(file) < number}
+        return set()
+
+    def delete_own(self, files: Collection[str]) -> set[str]:
+        """Delete those of the files that this very object has written, and return them."""
+        folders = self._own_folders & set(map(folder_of, files))
+        own = {file for folder in folders for file in self._data.glob(f"{folder}/{_FILES}") if file in files}
+        for file in sorted(own):
+            self._data.delete_file(file)
+        return own
+
+    def _open(self, version: Version, *further: str) -> DataFrame:
         if not version.columns:
             raise FileNotFoundError(f"no table has been published at {self.path}")
         columns = {**version.columns, WRITE_COLUMN: "string"}
-        if version.folders:
+        if version.paths:
             reader = self.spark.read.schema(ddl(columns)).option("basePath", self._data.uri)
-            rows = reader.parquet(*(f"{self._data.uri}/{folder}" for folder in sorted(version.folders)))
+            rows = reader.parquet(*(f"{self._data.uri}/{path}" for path in sorted(version.paths)))
         else:
             rows = local_table(self.spark, [], columns)
-        return rows.selectExpr(*(quoted(name) for name in columns if name not in hidden))
+        return rows.selectExpr(*(quoted(name) for name in version.columns if name not in self._derived), *further)
+
+    def _folder_pattern(self, write: str) -> str:
+        return "/".join([write, *(f"{name}=*" for name in self.partition_by)])
+
 
-    def _folders_of(self, write: str) -> list[str]:
-        return self._data.glob("/".join([write, *(f"{name}=*" for name in self.partition_by)]))
+def _version(number: int, record: Mapping[str, Any]) -> Version:
+    return Version(number, record["columns"], frozenset(record["folders"]), record["note"])

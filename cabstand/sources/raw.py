@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -108,6 +109,11 @@ class Sources:
         """Only the rows brought by monthly files later than ``month``."""
         return self._where({service: F.col("file_month") > month for service in SERVICES})
 
+    def files_of(self, files: Collection[tuple[str, date]]) -> Sources:
+        """Only the rows brought by some monthly files, each given by the name of its service and its month."""
+        months = {service: [month for name, month in files if name == service.name] for service in SERVICES}
+        return self._where({service: F.col("file_month").isin(chosen) for service, chosen in months.items()})
+
     def filed_on_time(self) -> Sources:
         """Only the rows that had arrived when the file of their own pickup month was in."""
         return self._where({service: F.col("file_month") <= month_of(service.pickup_time) for service in SERVICES})

@@ -54,6 +54,12 @@ def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
+def empty_partition(spark: SparkSession, path: str) -> None:
+    """Overwrite a partition of lines with no rows, if it exists. :func:`replace_partitions` would leave it as it is."""
+    if Folder(spark, path).exists():
+        replace_table(local_table(spark, [], {"line_id": "bigint"}), path)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once, into the shared scratch area.
 
@@ -70,9 +76,3 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], columns: Columns)
     schema = StructType.fromDDL(ddl(columns))
     records = [dict(zip(columns, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
-def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
-    """All rows as an Arrow table if there are at most ``max_rows``; else ``None``, and the caller stays in Spark."""
-    table = rows.limit(max_rows + 1).toArrow()
-    return table if table.num_rows <= max_rows else None

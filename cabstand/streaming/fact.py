@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cabstand.models.fact import FACT_COLUMNS, trip_fact
 from cabstand.models.staging import stage_trips, union_services
-from cabstand.models.trips import PREFERENCE, TRIP_KEY, by_month, describe_trips, keep_preferred
+from cabstand.models.trips import PREFERENCE, TRIP_KEY, describe_trips, keep_preferred
 from cabstand.operators.conform import enforce_schema
 from cabstand.operators.joins import join_null_safe
 from cabstand.operators.merge import prepare_merge
@@ -26,7 +26,7 @@ class LiveFact:
     """Always equal to a full build over all rows landed so far, however they fell into batches.
 
     A new record replaces a stored one only if a full build would have preferred it, not because it came later. New
-    trips are appended, however late, and only a folder that holds a replaced trip is rewritten.
+    trips are appended, however late, and only a file that holds a replaced trip is rewritten.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_folders: int = MAX_FOLDERS):
@@ -35,7 +35,7 @@ class LiveFact:
 
     def start(self, landing: Landing, zones: DataFrame, payment_types: DataFrame) -> StreamingQuery:
         def upsert(batch: DataFrame) -> Version:
-            winners = by_month(self._winners(batch)).withColumn(_PAYMENT_AS_SENT, F.col("payment_type"))
+            winners = self._winners(batch).withColumn(_PAYMENT_AS_SENT, F.col("payment_type"))
             fact = trip_fact(describe_trips(winners, payment_types), zones)
             checked = enforce_schema(fact, {**FACT_COLUMNS, _PAYMENT_AS_SENT: "bigint"})
             return prepare_merge(self.table, checked, FACT_KEY).after
@@ -49,11 +49,11 @@ class LiveFact:
 
     def _winners(self, batch: DataFrame) -> DataFrame:
         """The batch's preferred record of each trip, unless the stored one is as good."""
-        if not self.table.current().folders:
+        if not self.table.current().paths:
             return keep_preferred(batch)
         # With the size of the keys known, a small batch picks out its stored rivals without a shuffle of the table.
         keys = materialize(batch.select(*TRIP_KEY).distinct(), "batch-keys")
-        stored = self.table.read(self.table.folders_touched_by(keys))
+        stored = self.table.read(self.table.folders_touched_by(keys)).where(self.table.at_times_of(keys))
         as_sent = stored.withColumn("payment_type", F.col(_PAYMENT_AS_SENT)).select(*batch.columns)
         rivals = join_null_safe(as_sent, keys, TRIP_KEY, "left_semi")
         records = batch.selectExpr("*", "true AS is_new").union(rivals.selectExpr("*", "false AS is_new"))

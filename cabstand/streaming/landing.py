@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from cabstand.schemas import GREEN, YELLOW, Service, ddl
 from cabstand.sources.published import PublishedTable, Version
 from cabstand.sources.raw import combine_records
+from cabstand.sources.upkeep import compact
 
 Update = Callable[[DataFrame], Version]
 """Writes the data for one micro-batch and returns the table's next version, not yet published."""
@@ -58,7 +59,7 @@ def once_per_batch(
     def apply(batch: DataFrame, batch_id: int) -> None:
         for table, update in updates.items():
             if table.current().note.get("batch_id", -1) < batch_id:
-                table.compact(max_folders)
+                compact(table, max_folders=max_folders)
                 table.publish(update(batch).noting(batch_id=batch_id))
 
     return apply
@@ -71,6 +72,6 @@ def rewrite(
 
     Only the columns that the new rows have are read back.
     """
-    if affected.folders:
+    if affected.paths:
         rows = rows.union(table.read(affected).selectExpr(*rows.columns))
     return table.current().without(affected).plus(table.stage(combine(rows)))

@@ -10,23 +10,22 @@ from cabstand.session import session_setting
 from cabstand.sources.published import PublishedTable
 from cabstand.streaming.landing import Landing
 
-# A query keeps its first number of shuffle partitions for good, and commits a state store for each in every batch.
-_STATE_PARTITIONS = 8
-
 
 class LiveRevenue:
     """The batch job's aggregation, run as a stream.
 
     The state is one row per zone, month and service, whatever the number of trips. It is published whole after each
-    batch, so a replayed batch does no harm.
+    batch, so a replayed batch does no harm. It is spread over ``state_partitions``, by default one per core. A stream
+    keeps its first number for good, and commits a state store for each in every batch.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, state_partitions: int | None = None):
         self.table = PublishedTable(spark, path)
+        self._state_partitions = state_partitions or spark.sparkContext.defaultParallelism
 
     def start(self, landing: Landing) -> StreamingQuery:
         writer = raw_monthly_revenue(landing.records).writeStream.outputMode("complete")
-        with session_setting(landing.spark, "spark.sql.shuffle.partitions", str(_STATE_PARTITIONS)):
+        with session_setting(landing.spark, "spark.sql.shuffle.partitions", str(self._state_partitions)):
             return landing.start(writer.foreachBatch(self._publish), self.table.path)
 
     def read(self) -> DataFrame:

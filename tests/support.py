@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -12,10 +13,13 @@ from unittest import mock
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 
 def data_folder(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -59,6 +63,24 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Collects the physical plan of every DataFrame that is written meanwhile."""
+    plans, original = [], ClassicDataFrame.write
+
+    def explain_and_write(rows: DataFrame) -> DataFrameWriter:
+        plans.append(rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted"))
+        return original.fget(rows)
+
+    with mock.patch.object(ClassicDataFrame, "write", property(explain_and_write)):
+        yield plans
+
+
+def shuffles(plan: str) -> list[str]:
+    """The columns and the keys of each shuffle in a formatted plan."""
+    return re.findall(r"^\(\d+\) Exchange\n(Input .*\nArguments.*)", plan, re.MULTILINE)
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

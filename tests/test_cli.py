@@ -1,6 +1,7 @@
 from datetime import date, datetime
 
 from cabstand.cli import main
+from cabstand.schemas import GREEN
 from cabstand.sources.raw import Sources
 from tests.made_up import trip, write_gzip, write_tables
 from tests.support import rows_of
@@ -40,13 +41,16 @@ def test_late_files_can_be_previewed_then_taken_in_and_queried(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/answer"), "trips") == [(2,)]
 
 
-def test_compaction_lists_the_folders_it_made_redundant(spark, tmp_path, capsys):
+def test_the_files_that_a_compaction_made_redundant_expire(spark, tmp_path, capsys):
     target = f"--sources {tmp_path}/raw --warehouse {tmp_path}/warehouse".split()
     for days in ([1], [1, 2]):
         write_tables(tmp_path / "raw", yellow_tripdata=[trip(datetime(2019, 1, day)) for day in days])
         assert main(["build", *target]) == 0
     capsys.readouterr()
     assert main(["compact", *target]) == 0
+    assert main(["expired", *target]) == 0
+    assert capsys.readouterr().out.strip() == "2 files before, 1 after"
+    assert main(["expired", "--retention-days", "0", *target]) == 0
     assert capsys.readouterr().out.count("pickup_month=2019-01-01") == 2
 
 
@@ -64,6 +68,8 @@ def test_an_edited_zone_list_reaches_the_report_without_a_new_load(spark, tmp_pa
 
 def test_stale_sources_set_the_exit_status(sources_of):
     assert main(["fresh", "--sources", sources_of([trip()]).location]) == 1
+    current = sources_of([trip()], [trip(service=GREEN)]).location
+    assert main(["fresh", "--sources", current, "--at", "2019-01-15T13:00"]) == 0
 
 
 def test_a_named_query_can_be_saved(spark, tmp_path, sources_of):

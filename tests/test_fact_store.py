@@ -49,6 +49,12 @@ def test_a_table_without_a_pickup_time_takes_nothing(fact, fact_of):
     assert vendors(fact) == [1]
 
 
+def test_without_a_mark_before_the_present_every_dated_trip_is_taken(fact, fact_of):
+    fact.load_newer(fact_of([trip(datetime(2088, 1, 1))]))
+    fact.load_newer(fact_of([trip(vendorid=2), trip(None, vendorid=3)]), now=MARCH)
+    assert vendors(fact) == [1, 2]
+
+
 def test_a_lagging_service_needs_its_own_mark(fact, fact_of):
     ahead = [trip(MARCH, service=GREEN)]
     fact.load_newer(fact_of([], ahead))
@@ -85,11 +91,11 @@ def test_wrong_columns_are_refused_before_anything_is_written(spark, tmp_path, f
 
 def test_backfill_rewrites_only_the_chosen_months(fact, fact_of):
     fact.rebuild(fact_of([trip(), trip(MARCH)], [trip(MARCH, service=GREEN)]))
-    before = fact.current().folders
+    before = fact.current().paths
     restated = fact_of([trip(vendorid=2), trip(MARCH, vendorid=3)], [trip(MARCH, service=GREEN, vendorid=4)])
     fact.backfill(restated, [("Yellow", date(2019, 3, 1))])
     assert vendors(fact) == [1, 1, 3]
-    assert {partition_of(folder) for folder in before ^ fact.current().folders} == {("Yellow", "2019-03-01")}
+    assert {partition_of(folder) for folder in before ^ fact.current().paths} == {("Yellow", "2019-03-01")}
 
 
 def test_relabelling_changes_names_only_and_only_once(fact, sources_of):
@@ -97,11 +103,11 @@ def test_relabelling_changes_names_only_and_only_once(fact, sources_of):
     zones = [(1, "North", "Quay", None), (2, "South", "Harbour", None), (3, "North", "Unknown Zone", None)]
     renamed = sources_of(rows, taxi_zone_lookup=zones)
     fact.rebuild(fact_rows(sources_of(rows)))
-    before = fact.current().folders
+    before = fact.current().paths
     changes = fact.relabel(renamed.zones)
     assert rows_of(changes, "pickup_zone", "pickup_changed", "dropoff_changed") == [("Quay", True, False)]
     assert_equal_frames(fact.read(), fact_rows(renamed))
-    assert len(before & fact.current().folders) == 1
+    assert len(before & fact.current().paths) == 1
     version = fact.current()
     assert fact.relabel(renamed.zones).isEmpty()
     assert fact.current() == version
@@ -124,9 +130,9 @@ def test_report_refresh_redoes_only_touched_months(spark, tmp_path, sources_of):
     sources = sources_of([trip(), trip(MARCH), *arrivals])
     report = ReportStore(spark, str(tmp_path / "report"))
     report.rebuild(sources.files_through(date(2019, 3, 1)))
-    before = report.current().folders
+    before = report.current().paths
     touched = touched_months(sources.files_after(date(2019, 3, 1)))
     assert touched == {("Yellow", date(2019, 1, 1)), ("Yellow", None)}
     report.refresh(sources, touched)
-    assert {partition_of(folder) for folder in before & report.current().folders} == {("Yellow", "2019-03-01")}
+    assert {partition_of(folder) for folder in before & report.current().paths} == {("Yellow", "2019-03-01")}
     assert_equal_frames(report.read(), monthly_revenue(fact_rows(sources)))

@@ -12,14 +12,20 @@ from cabstand.ingest.audits import month_coverage
 from cabstand.ingest.convert import Lake, convert_deliveries, lake_columns, plan_conversion
 from cabstand.ingest.deliveries import FILE_COLUMNS, MANIFEST, Inbox
 from cabstand.ingest.load import RawLoader, expected_ledger
+from cabstand.ingest.records import split_records
+from cabstand.models.fact import fact_rows
+from cabstand.models.revenue import monthly_revenue
 from cabstand.models.staging import stage_trips
-from cabstand.plans.end_to_end import deliveries_to_report
+from cabstand.plans.corrections import apply_corrections
+from cabstand.plans.end_to_end import Site, deliveries_to_report
+from cabstand.plans.fact_store import FactStore
 from cabstand.plans.revenue_job import run_revenue_job
 from cabstand.schemas import GREEN
 from cabstand.sources.files import Journal
+from cabstand.sources.published import partition_of
 from cabstand.sources.tables import local_table
 from tests.made_up import write_gzip
-from tests.support import Stopped, rows_of, stopping_at
+from tests.support import Stopped, assert_equal_frames, rows_of, stopping_at, written_plans
 
 HEADER = "VendorID,lpep_pickup_datetime,PULocationID,total_amount"
 LINE = "1,2019-01-05 10:00:00,1,12.5"
@@ -62,7 +68,7 @@ def test_bad_deliveries_stop_no_others_and_a_rerun_converts_only_what_is_new(inb
     expected |= {green(1): (green(1), "converted", 3), green(5): (green(5), "converted", 0)}
     assert convert() == [*expected.values(), ("notes.csv.gz", "unlisted", None)]
     stored = lake.read(lake.months(), ["vendorid", "total_amount"])
-    fields = rows_of(stored, "line_number", "vendorid", "total_amount")
+    fields = rows_of(stored, "line_id", "vendorid", "total_amount")
     assert fields == [(2, "1", "12.5"), (4, "2", None), (5, "1", "12.5")]
 
     write_gzip(inbox / green(2), HEADER, LINE)
@@ -71,6 +77,67 @@ def test_bad_deliveries_stop_no_others_and_a_rerun_converts_only_what_is_new(inb
     assert convert()[:-1] == list(expected.values())
 
 
+def test_a_failed_checksum_costs_no_second_pass_over_the_files(inbox, convert):
+    for month in (1, 2):
+        write_gzip(inbox / green(month), HEADER, LINE)
+    content = (inbox / green(1)).read_bytes()
+    (inbox / green(1)).write_bytes(content[:-8] + b"\0\0\0\0" + content[-4:])
+    with written_plans() as plans:
+        assert convert() == [(green(1), "failed", None), (green(2), "converted", 1)]
+    assert sum("MapInArrow" in plan for plan in plans) == 1
+
+
+@pytest.mark.parametrize("size", [1, 2, 5, 100])
+def test_records_do_not_depend_on_how_the_bytes_arrive(size):
+    def records(data: bytes, quoted: bool) -> list[bytes]:
+        chunks = (data[start : start + size] for start in range(0, len(data), size))
+        return [record for found in split_records(chunks, quoted) for record in found.to_pylist()]
+
+    assert records(b'a,"b\r\n""c"""\r\n\nd', quoted=True) == [b'a,"b\r\n""c"""', b"", b"d"]
+    assert records(b'a,"b\r\nc\n', quoted=False) == [b'a,"b', b"c"]
+
+
+def test_quoted_fields_survive_and_misquoted_files_fail_alone(spark, tmp_path, inbox, lake):
+    header = '"Place, in full",note,"VendorID"'
+    write_gzip(inbox / green(1), header, '"a,\n""É""\\",, 1', '"", ,"x"', line_break="\r\n")
+    write_gzip(inbox / green(2), header, '"never closed,,1')
+    write_gzip(inbox / green(3), header, 'a 5" pipe,,1', 'another 5" pipe,,1')
+    report = convert_deliveries(Inbox(spark, str(inbox), quoted=True), lake)
+    assert rows_of(report, "file_name", "status") == list(zip(map(green, (1, 2, 3)), ["converted", "failed", "failed"]))
+    names = ["_field_1", "note", "vendorid"]
+    assert rows_of(lake.read(lake.months(), names), *names) == [("", " ", "x"), ('a,\n"É"\\', None, " 1")]
+    loader = RawLoader(spark, str(tmp_path / "raw"))
+    assert loader.load(lake)["green_tripdata"] == 1
+    assert rows_of(loader.rejected(), "line_number", "line_text") == [(3, '""," ","x"')]
+
+
+def test_corrections_survive_stops_and_rewrite_only_changed_months(spark, tmp_path, inbox, sources_of):
+    def deliver(arrival: int, months: dict[int, list[str]]) -> Inbox:
+        for month, lines in months.items():
+            write_gzip(path := inbox / str(arrival) / green(month), HEADER, *lines)
+            os.utime(path, (arrival, arrival))
+        return Inbox(spark, str(inbox))
+
+    root, lookups = str(tmp_path / "root"), sources_of().location
+    march, april, may = (f"1,2019-0{month}-05 10:00:00,1,{month}" for month in (3, 4, 5))
+    site = Site.at(spark, root, lookups)
+    site.take_in(deliver(1, {1: [LINE, "bad"], 2: [march, "1,2019-02-05 10:00:00,1,2"], 3: [march], 4: [april]}))
+    before = site.warehouse.fact.current().paths
+    later = deliver(2, {1: [LINE.replace("12.5", "13"), may], 2: [], 3: [march], 4: [april + ",unsound"]})
+
+    for owner, step in ((RawLoader, "load"), (FactStore, "publish")):
+        with stopping_at(owner, step, after=True), pytest.raises(Stopped):
+            apply_corrections(spark, later, lookups, root)
+    changes = rows_of(apply_corrections(spark, later, lookups, root), "change", "old_total", "new_total")
+    assert changes == [("deleted", 2, None), ("inserted", None, 5), ("updated", 12.5, 13)]
+    version, rebuilt = site.warehouse.fact.current(), fact_rows(site.warehouse.sources)
+    assert {partition_of(path)[1] for path in before & version.paths} == {"2019-03-01", "2019-04-01"}
+    assert_equal_frames(site.warehouse.fact.read(), rebuilt)
+    assert_equal_frames(Site.at(spark, root, lookups).warehouse.table("monthly_zone_revenue"), monthly_revenue(rebuilt))
+    assert site.loader.rejected().isEmpty()
+    assert apply_corrections(spark, later, lookups, root).isEmpty() and site.warehouse.fact.current() == version
+
+
 def test_the_earliest_sound_delivery_of_a_name_wins(inbox, convert):
     for arrival, (folder, lines) in enumerate([("c", [LINE + ",x"]), ("b", [LINE] * 2), ("a", [LINE] * 3)]):
         write_gzip(inbox / folder / green(1), HEADER, *lines)
@@ -86,7 +153,7 @@ def test_a_delivery_may_come_in_parts_that_share_a_header(spark, inbox, lake, co
     local_table(spark, listed, {**FILE_COLUMNS, "entry": "string"}).write.parquet(str(inbox / MANIFEST))
     assert convert() == [(green(1), "converted", 5), (green(2), "failed", None), (green(3), "failed", None)]
     stored = lake.read(lake.months(), ["vendorid"])
-    assert rows_of(stored, "line_number", "vendorid") == [(number + 1, str(number)) for number in range(1, 6)]
+    assert rows_of(stored, "line_id", "vendorid") == [(number + 1, str(number)) for number in range(1, 6)]
 
 
 def test_stopped_runs_count_for_nothing_and_reruns_add_nothing(spark, tmp_path, inbox, lake, convert):
@@ -147,3 +214,26 @@ def test_months_converted_by_others_load_once_whatever_their_types(spark, tmp_pa
     assert loader.load_parquet(str(tmp_path / "lake"))["green_tripdata"] == 3
     staged = stage_trips(loader.table(GREEN), GREEN)
     assert rows_of(staged, "vendor_id", "pickup_datetime", "rate_code_id") == [(1, at, 2)] * 3
+    assert spark.conf.get("spark.sql.legacy.parquet.nanosAsLong") == "false"
+
+
+def test_bad_parquet_rows_are_set_aside_and_a_torn_month_waits(spark, tmp_path):
+    folders = [tmp_path / "the lake" / "service=green" / f"file_month=2019-0{month}-01" for month in (1, 2)]
+    for folder in folders:
+        folder.mkdir(parents=True)
+    texts = {"lpep_pickup_datetime": ["never", " 2019-01-05 10:00:00 ", " "], "total_amount": ["abc", "1.5", None]}
+    pq.write_table(pa.table(texts), folders[0] / "a.parquet")
+    pq.write_table(pa.table({"VendorID": [2.5, float("nan")]}), folders[0] / "b.parquet")
+    pq.write_table(pa.table({"tip_amount": [0.5] * 100}), torn := folders[1] / "c.parquet")
+    torn.write_bytes(b"PAR1" + b"\xff" * 40 + torn.read_bytes()[44:])
+
+    loader = RawLoader(spark, str(tmp_path / "raw"))
+    for _ in range(2):
+        assert loader.load_parquet(str(tmp_path / "the lake")) == {"green_tripdata": 3, "yellow_tripdata": 0}
+    loaded = rows_of(loader.table(GREEN), "vendorid", "lpep_pickup_datetime")
+    assert loaded == [(None, None), (None, datetime(2019, 1, 5, 10)), (3, None)]
+    rejected = rows_of(loader.rejected_records(), "bad_columns", "original.total_amount", "original.vendorid")
+    assert rejected == [(["pickup_datetime", "total_amount"], "abc", None), (["vendorid"], None, "NaN")]
+    per_file = [(file.rpartition("/")[2], *counts) for file, *counts, _, _ in rows_of(loader.file_report())]
+    assert per_file == [("a.parquet", 2, 1), ("b.parquet", 1, 1)]
+    assert rows_of(loader.ledger()) == [("green", date(2019, 1, 1), 5, 3, 2)]

@@ -1,7 +1,7 @@
 """Guards on the shape of the plans that touch every trip."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -9,9 +9,12 @@ from cabstand.cli import named_queries
 from cabstand.functions.times import in_months
 from cabstand.models.fact import fact_rows
 from cabstand.models.revenue import monthly_revenue, raw_monthly_revenue, report_trips
-from cabstand.models.trips import clean_trips
+from cabstand.models.staging import staged_trips
+from cabstand.models.trips import clean_trips, keep_preferred, keep_preferred_by_time
+from cabstand.plans.fact_store import FactStore
 from cabstand.sources.raw import Sources
-from tests.support import assert_equal_frames
+from tests.made_up import NOON, trip
+from tests.support import assert_equal_frames, shuffles, written_plans
 
 # HotSpot only interprets a method of more bytes than this, which makes a scan several times slower.
 LARGEST_COMPILED_METHOD = 8000
@@ -31,15 +34,54 @@ def count(operator: str, plan: str) -> int:
 
 
 def test_the_fact_takes_one_shuffle_and_drops_copies_before_it(spark, tables, plan_of):
-    plan = plan_of(fact_rows(Sources(spark, tables), clustered=False))
+    plan = plan_of(fact_rows(Sources(spark, tables)))
     assert (count("Exchange", plan), count("BroadcastHashJoin", plan), count("WindowGroupLimit", plan)) == (1, 3, 2)
 
 
-def test_the_fact_is_arranged_by_month_before_it_gets_its_id_and_labels(spark, tables, plan_of):
-    plan = plan_of(fact_rows(Sources(spark, tables)))
-    shuffled_columns = re.findall(r"^\(\d+\) Exchange\nInput .*", plan, re.MULTILINE)
-    assert len(shuffled_columns) == 2
-    assert not re.search("trip_id|_zone|_description", " ".join(shuffled_columns))
+def test_one_shuffle_also_arranges_the_fact_by_time_before_it_gets_its_id_and_labels(spark, tables, plan_of):
+    (shuffle,) = shuffles(plan_of(fact_rows(Sources(spark, tables), clustered=True)))
+    assert "_slot" in shuffle
+    assert not re.search("trip_id|_zone|_description", shuffle)
+
+
+def test_a_stuck_meter_is_thinned_out_before_its_shuffle_and_fills_no_slot(sources_of, plan_of):
+    ordinary = [trip(NOON + timedelta(hours=hour), vendorid=2) for hour in range(-300, 300)]
+    stuck = [trip(at, minutes) for at in (NOON, None) for minutes in range(400)]
+    records = staged_trips(sources_of(ordinary + stuck))
+    trips = keep_preferred_by_time(records, rows_per_slot=100)
+    assert "Partial" in plan_of(trips)
+    assert_equal_frames(trips, keep_preferred(records))
+
+
+def test_a_merge_looks_only_at_the_times_of_its_batch(spark, tmp_path, sources_of, plan_of):
+    fact = FactStore(spark, str(tmp_path / "fact"))
+    fact.rebuild(fact_rows(sources_of([trip(NOON + timedelta(days=day)) for day in range(10)] + [trip(None)])))
+    batch = fact_rows(sources_of([trip(), trip(NOON + timedelta(days=5)), trip(None)]))
+    rivals = fact.read().where(fact.at_times_of(batch))
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(pickup_datetime,2019-01-20T12:00", plan_of(rivals))
+    assert rivals.count() == 3
+
+
+def test_scattered_months_still_reach_the_raw_scan(spark, tables, plan_of):
+    months = [date(year, 3, 1) for year in range(1950, 2030)]
+    plan = plan_of(fact_rows(Sources(spark, tables)).where(in_months("pickup_datetime", months)))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(tpep_pickup_datetime,1950-03-01", plan)
+
+
+def test_a_load_shuffles_the_text_of_rejected_lines_only(spark, tables):
+    with written_plans() as plans:
+        named_queries()["load_raw_trips"](spark, tables)
+    with_text = [shuffle for plan in plans for shuffle in shuffles(plan) if re.search("line_text|fare_amount", shuffle)]
+    assert with_text and all("bad_value" in shuffle for shuffle in with_text)
+
+
+def test_anomaly_scores_shuffle_the_trips_on_no_constant_key(spark, tables, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    scores = named_queries()["trip_anomaly_scores"](session, tables)
+    of_trips = [shuffle for shuffle in shuffles(plan_of(scores)) if "trip_id" in shuffle]
+    assert len(of_trips) == 3 and all(re.search(r"hashpartitioning\(\w+_close", shuffle) for shuffle in of_trips)
+    assert scores.where("anomaly_score >= 0").count() == fact_rows(Sources(spark, tables)).count()
 
 
 @pytest.mark.parametrize(

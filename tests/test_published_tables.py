@@ -1,11 +1,16 @@
+from datetime import UTC, datetime, timedelta
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cabstand.operators.merge import DuplicateKeyError, merge_actions, merge_into, prepare_merge
+from cabstand.sources.catalog import register_published
+from cabstand.sources.files import Folder
 from cabstand.sources.published import PublishedTable, partition_of
 from cabstand.sources.tables import local_table
-from tests.support import rows_of
+from cabstand.sources.upkeep import compact, expire
+from tests.support import Stopped, rows_of, stopping_at
 
 COLUMNS = {"id": "int", "part": "string", "value": "bigint"}
 STORED = [(1, "a", 10), (2, "a", 20), (3, "b/ c", 30), (4, None, 40)]
@@ -14,25 +19,25 @@ STORED = [(1, "a", 10), (2, "a", 20), (3, "b/ c", 30), (4, None, 40)]
 @pytest.fixture
 def table(spark, tmp_path):
     published = PublishedTable(spark, str(tmp_path / "a table"), ["part"])
-    published.replace(local_table(spark, STORED, COLUMNS))
+    published.replace(local_table(spark, STORED, COLUMNS).coalesce(1))
     return published
 
 
 def test_a_table_does_not_exist_before_it_is_published(spark, tmp_path):
     unpublished = PublishedTable(spark, str(tmp_path), ["part"])
-    unpublished.stage(local_table(spark, STORED, COLUMNS))
+    unpublished.stage(local_table(spark, STORED, COLUMNS).coalesce(1))
     with pytest.raises(FileNotFoundError):
         unpublished.read()
-    assert len(unpublished.unused_folders()) == 3
+    assert len(unpublished.unused_files()) == 3
 
 
-def test_merge_updates_inserts_and_rewrites_only_folders_with_a_match(spark, table):
+def test_merge_updates_inserts_and_rewrites_only_files_with_a_match(spark, table):
     merge = merge_into(table, local_table(spark, [(2, "a", None), (4, None, 41), (5, "b/ c", 50)], COLUMNS), ["id"])
     assert (merge.inserted, merge.updated) == (1, 2)
     assert rows_of(table.read()) == [(1, "a", 10), (2, "a", None), (3, "b/ c", 30), (4, None, 41), (5, "b/ c", 50)]
     actions = rows_of(merge_actions(table, merge, ["id"]), "id", "merge_action")
     assert actions == [(1, "kept"), (2, "updated"), (3, "kept"), (4, "updated"), (5, "inserted")]
-    assert {partition_of(folder) for folder in merge.before.folders & merge.after.folders} == {("b/ c",)}
+    assert {partition_of(folder) for folder in merge.before.paths & merge.after.paths} == {("b/ c",)}
 
 
 def test_a_merge_with_too_many_matches_to_broadcast_gives_the_same_rows(spark, table):
@@ -44,11 +49,64 @@ def test_a_merge_with_too_many_matches_to_broadcast_gives_the_same_rows(spark, t
 def test_compaction_joins_the_folders_of_a_partition_and_changes_no_row(spark, table):
     added = [(5, "a", 50), (6, None, 60), (7, "d", 70)]
     before = merge_into(table, local_table(spark, added, COLUMNS), ["id"]).after
-    assert table.compact() == {("a",), (None,)}
+    with stopping_at(PublishedTable, "publish"), pytest.raises(Stopped):
+        compact(table)
+    assert rows_of(table.read()) == STORED + added
+    assert compact(table) == ({("a",), (None,)}, 6, 4)
     assert rows_of(table.read()) == STORED + added
-    assert len(table.current().folders) == 4
-    assert {partition_of(folder) for folder in before.folders & table.current().folders} == {("b/ c",), ("d",)}
-    assert table.compact() == set()
+    assert len(table.current().paths) == 4
+    assert {partition_of(folder) for folder in before.paths & table.current().paths} == {("b/ c",), ("d",)}
+    assert compact(table) == (set(), 4, 4)
+
+
+def many_files(spark, count: int, rows_each: int = 10):
+    numbers = spark.range(count * rows_each, numPartitions=count)
+    return numbers.selectExpr("int(id) AS id", "'b/ c' AS part", "id AS value")
+
+
+def test_compaction_makes_files_of_about_the_target_size(spark, table):
+    table.replace(many_files(spark, 12, 5000).withColumn("value", F.xxhash64("id")))
+    target = int(4.5 * max(table.file_sizes(table.current()).values()))
+    assert compact(table, target)[1:] == (12, 3)
+    assert max(table.file_sizes(version := table.current()).values()) <= target
+    assert compact(table, target).partitions == set() and table.current() == version
+    assert table.read().distinct().count() == table.read().count() == 60_000
+
+
+def test_one_restated_row_rewrites_one_of_many_files(spark, table):
+    table.replace(many_files(spark, 8))
+    expected = {number: number for number in range(80)}
+    for restated in (33, 55):
+        files = set(table.file_sizes(table.current()))
+        merge_into(table, local_table(spark, [(restated, "b/ c", -1)], COLUMNS), ["id"])
+        assert len(files - set(table.file_sizes(table.current()))) == 1
+        expected[restated] = -1
+    register_published("restated", table)
+    for rows in (table.read(), spark.table("restated")):
+        assert rows_of(rows, "id", "value") == sorted(expected.items())
+
+
+def test_expiry_frees_what_was_superseded_long_enough_ago_and_only_its_own(spark, tmp_path):
+    table, month = PublishedTable(spark, str(tmp_path), ["part"]), timedelta(days=30)
+
+    def on(day: int) -> PublishedTable:
+        table.clock = lambda: datetime(2020, 1, 1, tzinfo=UTC) + timedelta(days=day)
+        return table
+
+    on(0).replace(many_files(spark, 2))
+    on(10).replace(many_files(spark, 3))
+    merge_into(on(20), local_table(spark, [(0, "b/ c", -1)], COLUMNS), ["id"])
+    under_way, rows = table.stage(many_files(spark, 1)), rows_of(table.read())
+    assert expire(on(39), month) == ([], [])
+    with stopping_at(Folder, "delete_file", call=2), pytest.raises(Stopped):
+        expire(on(40), month)
+    assert len(expire(on(40), month).deleted) == 1
+
+    by_a_later_run = expire(PublishedTable(spark, str(tmp_path), ["part"]), month)
+    assert by_a_later_run.deleted == [] and len(by_a_later_run.due) == 1
+    assert expire(on(50), month) == (by_a_later_run.due, [])
+    assert set(table.stored_files()) == set(table.file_sizes(table.current().plus(under_way)))
+    assert rows_of(table.read()) == rows
 
 
 def test_a_refused_or_failed_merge_leaves_the_table_as_it_was(spark, table):

@@ -64,13 +64,18 @@ def test_freshness_thresholds(sources_of):
     newest = datetime(2019, 1, 31, 12)
     ages = {24: "pass", 24.001: "warn", 48: "warn", 49: "error"}
     sources = sources_of([trip(newest), trip(datetime(2019, 2, 1))])
-    checks = freshness(sources, [newest + timedelta(hours=h) for h in ages])
+    checks = freshness(sources, [newest + timedelta(hours=h) for h in ages], replay=True)
     assert rows_of(checks, "source_name", "age_hours", "status") == [
         *[("green_tripdata", None, "error")] * len(ages),
         *(("yellow_tripdata", *outcome) for outcome in ages.items()),
     ]
 
 
+def test_a_live_check_sees_the_current_months_file(sources_of):
+    sources = sources_of([trip(datetime(2019, 1, 31)), trip(datetime(2019, 2, 15, 11))])
+    assert rows_of(freshness(sources, [datetime(2019, 2, 15, 12)]), "age_hours", "status")[-1] == (1, "pass")
+
+
 def test_files_that_are_cut_short_thin_or_doubled_are_flagged(sources_of):
     days_and_copies = {1: (31, 2), 2: (27, 2), 3: (31, 1), 4: (30, 4), 9: (30, 9)}
     rows = [

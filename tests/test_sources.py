@@ -7,12 +7,13 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from cabstand.models.staging import staged_trips
 from cabstand.session import side_by_side
 from cabstand.sources.files import CHECKPOINT_SETTING, Journal, scratch_folder
 from cabstand.sources.lake import load_readable_files, read_drifting
 from cabstand.sources.raw import Sources
 from cabstand.sources.seeds import load_seeds, read_seed
-from cabstand.sources.tables import collect_if_small, refresh_table, replace_table
+from cabstand.sources.tables import refresh_table, replace_table
 from tests.made_up import trip
 from tests.support import assert_equal_frames, rows_of
 
@@ -45,9 +46,11 @@ def test_journal_records_are_never_overwritten(spark, tmp_path):
     assert side_by_side(spark, Journal.latest, [journal] * 8) == [(2, {"state": "by another run"})] * 8
 
 
-def test_only_small_results_are_collected(spark):
-    assert collect_if_small(spark.range(5), 5).num_rows == 5
-    assert collect_if_small(spark.range(6), 5) is None
+def test_a_local_session_gets_a_temporary_folder_without_a_change_of_its_settings():
+    session = cluster_session({})
+    session.sparkContext.master = "local[2]"
+    assert scratch_folder(session, "step").startswith("file:")
+    assert session.conf == {}
 
 
 @pytest.mark.parametrize("output", ["", "notes.txt"])
@@ -71,6 +74,13 @@ def test_amounts_can_be_read_as_whole_numbers(spark, sources_of):
     assert rows_of(rows, "mta_tax", "extra", "improvement_surcharge") == [(1, -1, 0)]
 
 
+def test_an_amount_that_does_not_fit_fails_outside_ansi_mode_too(spark, sources_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.ansi.enabled", "false")
+    with pytest.raises(PySparkException, match="does not fit"):
+        staged_trips(Sources(session, sources_of([trip(fare_amount=-1e15)]).location)).collect()
+
+
 def test_sources_resolve_from_a_catalog(spark, sources_of):
     in_folder = sources_of([trip(), trip(vendorid=2)])
     spark.sql("CREATE DATABASE raw_zone")
@@ -111,6 +121,8 @@ def test_damaged_parquet_files_are_named_and_add_no_row(spark, tmp_path):
     numbers = pa.table({"n": range(20_000)})
     pq.write_table(numbers.slice(0, 3), lake / "sound.parquet")
     pq.write_table(numbers.slice(0, 0), lake / "no rows.parquet")
+    pq.write_table(numbers.slice(0, 0).replace_schema_metadata({"note": "x" * (2 << 20)}), lake / "wide footer.parquet")
+    pq.write_table(pa.table({"N": [3.0]}), lake / "drifted.parquet")
     # Deliberately corrupted files, made up for the test. One has a sound footer and first row group.
     pq.write_table(numbers, lake / "torn.parquet", row_group_size=10_000, use_dictionary=False)
     content = bytearray((lake / "torn.parquet").read_bytes())
@@ -120,15 +132,17 @@ def test_damaged_parquet_files_are_named_and_add_no_row(spark, tmp_path):
         (lake / f"{name}.parquet").write_bytes(damaged)
 
     rows, files = load_readable_files(spark, str(lake), {"n": "bigint"}, str(tmp_path / "table"))
-    assert rows_of(rows, "n") == [(0,), (1,), (2,)]
+    assert rows_of(rows, "n") == [(0,), (1,), (2,), (3,)]
     assert {path.rpartition("/")[2]: tuple(outcome) for path, *outcome in files.collect()} == {
         "sound.parquet": (True, 3),
         "no%20rows.parquet": (True, 0),
+        "wide%20footer.parquet": (True, 0),
+        "drifted.parquet": (True, 1),
         "torn.parquet": (False, 0),
         "cut.parquet": (False, 0),
         "void.parquet": (False, 0),
     }
-    assert len(list(lake.iterdir())) == 5
+    assert len(list(lake.iterdir())) == 7
 
 
 def test_seeds_keep_every_label_and_a_reload_replaces_them(spark, tmp_path):

@@ -82,7 +82,7 @@ def test_late_trips_and_losing_records_rewrite_nothing_until_compaction(spark, t
     for rows in files:
         land(rows)
         job.start(landing, sources.zones, sources.payment_types).awaitTermination()
-        folders.append(job.table.current().folders)
+        folders.append(job.table.current().paths)
     assert folders[0] < folders[1]
     assert list(map(len, folders)) == [1, 2, 1]
     assert_equal_frames(job.read(), fact_rows(sources))

@@ -8,8 +8,10 @@ from cabstand.models.fact import fact_rows
 from cabstand.models.revenue import monthly_revenue
 from cabstand.plans.fact_store import FactStore
 from cabstand.plans.revenue_job import run_revenue_job
+from cabstand.plans.scheduled import scheduled_run
 from cabstand.plans.warehouse import BuildError, Target, Warehouse
 from cabstand.schemas import GREEN
+from cabstand.session import JOB_ERRORS
 from cabstand.sources.raw import Sources
 from tests.made_up import trip, write_tables
 from tests.support import Stopped, assert_equal_frames, rows_of, stopping_at
@@ -43,6 +45,37 @@ def test_the_development_target_keeps_its_range_and_its_own_tables(spark, tmp_pa
     assert Sources.at(spark, f"warehouse:{warehouse.target.output}").yellow.count() == 1
 
 
+def test_a_target_with_changed_settings_is_rebuilt_in_full(spark, tmp_path):
+    raw = write_tables(tmp_path / "raw", yellow_tripdata=[trip(total_amount=2.5), trip(datetime(2019, 2, 9))])
+    january, february, march = (date(2019, month, 1) for month in (1, 2, 3))
+
+    def target(*pickups: date, **settings) -> Warehouse:
+        return Warehouse(spark, Target.named("dev", raw, str(tmp_path), pickups, **settings))
+
+    def report(warehouse: Warehouse) -> list[tuple]:
+        warehouse.build()
+        return rows_of(warehouse.table("monthly_zone_revenue"), "revenue_month", "revenue_monthly_total_amount")
+
+    assert report(target(february, march)) == [(february, 10)]
+    with pytest.raises(ValueError, match="other settings"):
+        target(january, february).backfill({("Yellow", january)})
+    assert report(target(january, february)) == [(january, 2.5)]
+    assert report(target(january, february, whole_amounts=True)) == [(january, 3)]
+
+
+def test_a_scheduled_run_names_its_problems_and_can_be_repeated(spark, tmp_path):
+    raw = write_tables(tmp_path / "raw", yellow_tripdata=[trip(dolocationid=99)])
+    target, checked_at = Target.named("prod", raw, str(tmp_path)), datetime(2019, 1, 15, 13)
+    report, problems = scheduled_run(spark, target, checked_at)
+    assert problems == ["fct_trips.relationships.dropoff_location_id", "green_tripdata"]
+    assert len(rows := rows_of(report)) == 43
+    assert rows_of(scheduled_run(spark, target, checked_at).report) == rows
+
+    write_tables(tmp_path / "raw", yellow_tripdata=[trip(fare_amount=1e300)])
+    statuses = dict(rows_of(scheduled_run(spark, target, checked_at).report, "name", "status"))
+    assert [statuses[name] for name in ("dim_zones", "trips_unioned", "fct_trips")] == ["built", "failed", "skipped"]
+
+
 def test_a_backfill_keeps_the_report_equal_to_the_fact_even_after_a_stop(spark, tmp_path):
     pickups = {date(2019, 1, 1): datetime(2019, 1, 9), date(2019, 2, 1): datetime(2019, 2, 9), None: None}
     first = [trip(at) for at in pickups.values()]
@@ -91,13 +124,24 @@ def test_the_revenue_job_takes_nanoseconds_and_replaces_its_output(spark, tmp_pa
     raw = write_tables(tmp_path / "raw", green_lake_nanos=nanos, yellow_tripdata=[trip(None, vendorid=None)])
     for green in ("green_tripdata", "green_lake_nanos"):
         inputs = (f"{raw}/{green}.parquet", f"{raw}/yellow_tripdata.parquet")
-        report = run_revenue_job(spark, *inputs, str(tmp_path / "report"), {"io.file.buffer.size": "8192"})
+        report = run_revenue_job(spark, *inputs, str(tmp_path / "report"))
     assert rows_of(report, "service_type", "revenue_month", "revenue_monthly_total_amount") == [
         ("green", datetime(2019, 1, 1), 0.0),
         ("yellow", None, 10.0),
     ]
 
 
+def test_the_revenue_job_reaches_a_store_that_only_its_settings_describe(spark, tmp_path):
+    write_tables(tmp_path / "raw", yellow_tripdata=[trip()])
+    names = ("raw/green_tripdata.parquet", "raw/yellow_tripdata.parquet", "out")
+    paths = [f"viewfs://taxi/data/{name}" for name in names]
+    storage = {"fs.viewfs.mounttable.taxi.link./data": tmp_path.as_uri(), "fs.viewfs.impl.disable.cache": "true"}
+    assert rows_of(run_revenue_job(spark, *paths, storage), "revenue_monthly_total_amount") == [(10,)]
+    assert (tmp_path / "out" / "_SUCCESS").exists()
+    with pytest.raises(JOB_ERRORS):
+        run_revenue_job(spark, *paths)
+
+
 @pytest.mark.parametrize("output", ["{raw}", "file://{raw}/green_tripdata.parquet/", "{raw}/yellow_tripdata.parquet/x"])
 def test_the_revenue_job_never_writes_over_its_input(spark, sources_of, output):
     raw = sources_of([trip()]).location
