@@ -24,6 +24,7 @@ from cabstand.plans.warehouse import MODELS, PRODUCTION, Target, Warehouse
 from cabstand.quality.freshness import freshness
 from cabstand.schemas import SERVICES_BY_NAME
 from cabstand.session import build_session
+from cabstand.sources.files import freeing_scratch
 from cabstand.sources.raw import Sources
 from cabstand.sources.seeds import load_seeds
 from cabstand.sources.upkeep import TARGET_FILE_BYTES, expire
@@ -243,7 +244,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("cabstand").setLevel(logging.INFO)
-    passed = args.action(build_session(f"cabstand {args.action.__name__}"), args)
+    spark = build_session(f"cabstand {args.action.__name__}")
+    with freeing_scratch(spark):
+        passed = args.action(spark, args)
     return 1 if passed is False else 0
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
@@ -61,8 +62,8 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
 def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark actions at the same time, so that small ones do not leave the cluster idle.
 
-    They keep the caller's job group and tags. The results come in the order of ``items``.
+    They keep the caller's job group, tags and context. The results come in the order of ``items``.
     """
     with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in started]

@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 from urllib.parse import quote, unquote
@@ -15,6 +17,8 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived_scratch_folders")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under the cluster's shared checkpoint folder.
@@ -27,7 +31,24 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = _local_scratch_root()
-    return f"{root.rstrip('/')}/cabstand/{context.applicationId}/{purpose}-{uuid.uuid4().hex[:12]}"
+    path = f"{root.rstrip('/')}/cabstand/{context.applicationId}/{purpose}-{uuid.uuid4().hex[:12]}"
+    _short_lived.get([]).append(path)
+    return path
+
+
+@contextmanager
+def freeing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Delete, at the end of a ``with`` block, the scratch folders that were made inside it. Nothing else is touched.
+
+    So whatever the block computes must be written elsewhere, or collected, before it ends.
+    """
+    token = _short_lived.set(made := [])
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for path in made:
+            Folder(spark, path).delete()
 
 
 @cache
@@ -115,6 +136,9 @@ class Folder:
         if self.exists(name) or not self._system.rename(unfinished, self._child(name)):
             raise FileExistsError(f"{self.uri}/{name}")
 
+    def delete(self) -> None:
+        self._system.delete(self._child(""), True)
+
     def delete_file(self, name: str) -> None:
         self._system.delete(self._child(name), False)
 

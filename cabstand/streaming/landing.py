@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cabstand.schemas import GREEN, YELLOW, Service, ddl
+from cabstand.sources.files import freeing_scratch
 from cabstand.sources.published import PublishedTable, Version
 from cabstand.sources.raw import combine_records
 from cabstand.sources.upkeep import compact
@@ -60,7 +61,8 @@ def once_per_batch(
         for table, update in updates.items():
             if table.current().note.get("batch_id", -1) < batch_id:
                 compact(table, max_folders=max_folders)
-                table.publish(update(batch).noting(batch_id=batch_id))
+                with freeing_scratch(table.spark):
+                    table.publish(update(batch).noting(batch_id=batch_id))
 
     return apply
 

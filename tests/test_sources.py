@@ -9,11 +9,11 @@ from pyspark.errors import PySparkException
 
 from cabstand.models.staging import staged_trips
 from cabstand.session import side_by_side
-from cabstand.sources.files import CHECKPOINT_SETTING, Journal, scratch_folder
+from cabstand.sources.files import CHECKPOINT_SETTING, Folder, Journal, freeing_scratch, scratch_folder
 from cabstand.sources.lake import load_readable_files, read_drifting
 from cabstand.sources.raw import Sources
 from cabstand.sources.seeds import load_seeds, read_seed
-from cabstand.sources.tables import refresh_table, replace_table
+from cabstand.sources.tables import materialize, refresh_table, replace_table
 from tests.made_up import trip
 from tests.support import assert_equal_frames, rows_of
 
@@ -30,6 +30,17 @@ def test_scratch_folders_are_new_and_under_the_shared_folder():
     assert first.startswith("hdfs:///shared/cabstand/app-1/step-")
 
 
+def test_a_block_frees_its_own_scratch_folders_and_no_others(spark):
+    def folder_of(rows) -> Folder:
+        return Folder(spark, rows.inputFiles()[0].rpartition("/")[0])
+
+    earlier = folder_of(materialize(spark.range(1), "kept"))
+    with freeing_scratch(spark):
+        inside = side_by_side(spark, lambda purpose: folder_of(materialize(spark.range(1), purpose)), ["a", "b"])
+        assert all(folder.exists() for folder in inside)
+    assert [folder.exists() for folder in (earlier, *inside)] == [True, False, False]
+
+
 def test_a_cluster_never_gets_a_machine_local_scratch_folder():
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_folder(cluster_session({}), "step")
