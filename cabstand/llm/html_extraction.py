@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain, groupby, islice
-from operator import itemgetter
+from operator import attrgetter, itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,8 +27,9 @@ _WRAPPERS_AT_ONCE = 256
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 
 _PROSE_TAGS = HEADINGS | {"p", "blockquote", "pre"}
+_BARE_LAYOUT = frozenset("div table tr td".split())
 _MENU_LINK_SHARE = 0.8
-_ARTICLE_SHARE = 0.6
+_ARTICLE_LEAD = 1.5
 _MARKED_ARTICLE_WEIGHT = 10
 
 
@@ -86,7 +87,8 @@ def main_text(html: str | None, wrapper: str | None = None) -> str:
 
 def _with_hosts(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1)).alias("host")
-    return pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), F.col("html").cast("string"), host)
+    columns = {"page_id": "bigint", "url": "string", "html": "string"}
+    return pages.select(*(F.col(name).cast(kind).alias(name) for name, kind in columns.items()), host)
 
 
 def _join_groups(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -110,29 +112,40 @@ def _parsed(wrapper: str | None) -> Wrapper:
 
 @dataclass(slots=True)
 class _Match:
-    """An element or a text of a page. ``prose`` is how much of it the wrapper takes for the page's own words."""
+    """An element or a text of a page. ``prose`` is how much of it, a title aside, the wrapper takes for own words."""
 
     tag: str
-    prose: float
+    name: str
+    prose: float = 0
     children: Sequence[_Match] = ()
     has_title: bool = False
     has_article: bool = False
     text: str = ""
 
+    @property
+    def weight(self) -> float:
+        return self.prose * _MARKED_ARTICLE_WEIGHT ** (self.has_article + self.has_title)
+
+    def is_like(self, other: _Match) -> bool:
+        """Whether both are parts of one series, such as sections. Bare layout tags must also begin alike."""
+        kind = self.name.partition(":")[0]
+        return self.name == other.name or kind not in _BARE_LAYOUT and kind == other.name.partition(":")[0]
+
 
 def _match(element: Element, wrapper: Wrapper) -> _Match:
     """Fill the wrapper's slots, but for template text, menus and furniture. ``KeyError`` if the page does not fit."""
-    nodes, children = {node.name: node for node in wrapper.children}, []
-    match = _Match(element.tag, 0, children, element.tag == "h1", element.mark == "content")
+    nodes, children, is_heading = {node.name: node for node in wrapper.children}, [], element.tag in HEADINGS
     for child in element.children:
         if isinstance(child, Block):
             slot = nodes[TEXT]
-            link_share = 0 if element.tag in HEADINGS else slot.linked / slot.chars
-            is_menu = link_share >= _MENU_LINK_SHARE and child.linked
-            if not is_menu and (element.tag == "h1" or not slot.is_template(child.text)):
-                children.append(_Match(TEXT, len(child.text) * (1 - link_share), text=child.text))
-        elif child.mark != "furniture":
-            children.append(_match(child, nodes[child.name]))
+            link_share = slot.linked / slot.chars
+            is_menu = link_share >= _MENU_LINK_SHARE and child.linked and not is_heading
+            if not is_menu and not slot.is_template(child.text, is_heading):
+                prose = 0 if element.tag == "h1" else len(child.text) * (1 - link_share)
+                children.append(_Match(TEXT, TEXT, prose, text=child.text))
+        elif child.mark != "furniture" and (inner := _match(child, nodes[child.name])).children:
+            children.append(inner)
+    match = _Match(element.tag, element.name, 0, children, element.tag == "h1", element.mark == "content")
     for child in children:
         match.prose += child.prose
         match.has_title |= child.has_title
@@ -141,26 +154,27 @@ def _match(element: Element, wrapper: Wrapper) -> _Match:
 
 
 def _article(match: _Match) -> _Match:
-    """Descend while one container outweighs its siblings, and none of those is a paragraph or the title."""
-
-    def weight(child: _Match) -> float:
-        return child.prose * _MARKED_ARTICLE_WEIGHT ** (child.has_article + child.has_title)
-
     while match.tag != "article" and match.prose:
-        best = max(match.children, key=weight)
-        others = [child for child in match.children if child is not best and child.prose]
-        if best.tag == TEXT or best.tag in _PROSE_TAGS:
+        best = max(match.children, key=attrgetter("weight"))
+        if not _holds_whole_article(best, [child for child in match.children if child is not best]):
             break
-        if not (best.has_article and best.has_title) or any(child.has_article for child in others):
-            if weight(best) < _ARTICLE_SHARE * sum(map(weight, match.children)):
-                break
-            if not best.has_title and any(child.has_title for child in others):
-                break
-            if not best.has_article and any(child.tag in _PROSE_TAGS for child in others):
-                break
         match = best
     return match
 
 
+def _holds_whole_article(best: _Match, siblings: list[_Match]) -> bool:
+    """A container must outweigh its siblings, and none of them may be the article's title or its continuation."""
+    if best.tag == TEXT or best.tag in _PROSE_TAGS:
+        return False
+    if best.has_article and best.has_title and not any(other.has_article and other.has_title for other in siblings):
+        return True
+    if best.weight < _ARTICLE_LEAD * sum(other.weight for other in siblings) or any(map(best.is_like, siblings)):
+        return False
+    paragraphs = [other.prose for other in siblings if other.tag in _PROSE_TAGS]
+    if best.has_title:
+        return best.prose > sum(paragraphs)
+    return not any(other.has_title for other in siblings) and (best.has_article or not paragraphs)
+
+
 def _texts(match: _Match) -> list[str]:
     return [match.text] if match.tag == TEXT else [text for child in match.children for text in _texts(child)]

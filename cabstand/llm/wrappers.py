@@ -18,9 +18,10 @@ from zlib import crc32
 
 from cabstand.llm.html_tree import TEXT, Block, Element
 
-TEMPLATE_PAGES = 5
-"""A constant belongs to the template once so many pages with different content had it. Copies prove nothing."""
-
+# A constant belongs to the template once so many pages with different content had it. Copies prove nothing.
+_TEMPLATE_PAGES = 5
+# Two such pages are enough for a slot that never holds anything but a short constant.
+_NOTICE_CHARS = 300
 _MAX_NODES = 2000
 
 
@@ -73,8 +74,8 @@ class Wrapper:
         if self.name == TEXT:
             known = self.constants if self.pages else other.constants
             self.constants = {checksum: size for checksum, size in known.items() if checksum in other.constants}
-            if len(self.contents) < TEMPLATE_PAGES:
-                self.contents = sorted({*self.contents, *other.contents})[:TEMPLATE_PAGES]
+            if len(self.contents) < _TEMPLATE_PAGES:
+                self.contents = sorted({*self.contents, *other.contents})[:_TEMPLATE_PAGES]
             self.chars += other.chars
             self.linked += other.linked
         self.pages += other.pages
@@ -89,11 +90,13 @@ class Wrapper:
             for node in nodes:
                 node.children = [child for child in node.children if id(child) in kept]
 
-    def template_texts(self) -> dict[str, int]:
-        return self.constants if len(self.contents) >= TEMPLATE_PAGES else {}
-
-    def is_template(self, text: str) -> bool:
-        return bool(known := self.template_texts()) and _checksum(text) in known
+    def is_template(self, text: str, is_heading: bool) -> bool:
+        """Whether a text in this slot is the site's rather than the page's. A few articles may share a heading."""
+        if not self.constants or _checksum(text) not in self.constants:
+            return False
+        is_notice = not is_heading and self.chars <= self.pages * _NOTICE_CHARS
+        is_notice = is_notice and self.chars == self.pages * sum(self.constants.values())
+        return len(self.contents) >= (2 if is_notice else _TEMPLATE_PAGES)
 
     def expression(self) -> str:
         """The wrapper as a regular expression over the tokens ``<name>``, ``</>`` and ``#text``."""

@@ -93,6 +93,30 @@ def test_sloppy_markup(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class='x'><div class='y'><h1>{0}</h1></div><div class='z'><p>{1}</p><p>{2}</p></div></div><div>{noise}</div>",
+        "<div class='x'><section><h1>{0}</h1><p>{1}</p></section><section><h2>{2}</h2></section></div><div>{noise}</div>",
+        "<div class='x'><div class='y'>{0}</div><div class='y'>{1}</div><div class='y'>{2}</div></div><div>{noise}</div>",
+        "<div class='top'><h1>Our site</h1></div><div class='x'><h2>{0}</h2>{1}<br>{2}</div><div>{noise}</div>",
+        "<div><h1>{0}</h1><p>{1}</p><p>{2}</p></div><p>{noise}</p><div><div><p>{noise} {1} {1}</p></div></div>",
+    ],
+    ids=["title apart", "sections", "divs for paragraphs", "site name as title", "long unmarked comments"],
+)
+def test_the_article_is_found_whole_and_alone(layout):
+    chance = random.Random(0)
+    articles = [[prose(chance, words) for words in (9, 40, 3)] for _ in range(6)]
+    site = [layout.format(*blocks, noise=prose(chance, 6)) for blocks in articles]
+    wrapper = wrapper_of(*site).to_json()
+    assert [main_text(page, wrapper).split("\n") for page in site] == articles
+
+
+def test_two_pages_are_enough_to_tell_a_notice():
+    site = [f"<h1>News</h1><div>Please log in.</div><p>Good morning.</p><p>Story {number}.</p>" for number in (1, 2)]
+    assert main_text(site[0], wrapper_of(*site).to_json()) == "News\nGood morning.\nStory 1."
+
+
 def test_copies_of_one_article_are_no_template():
     site = [f"<div class='ad'>advert {number}</div><div><h1>Title</h1><p>The one article.</p></div>" for number in range(9)]
     assert main_text(site[0], wrapper_of(*site).to_json()) == "Title\nThe one article."
