@@ -7,16 +7,21 @@ row that is repeated stays once, and a null id or source is carried along. No do
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.llm.frames import WORD, evaluate_once, store
+from cabstand.llm.frames import WORD, evaluate_once, freeing_shuffles
 from cabstand.llm.jaccard import JaccardJoin
 from cabstand.llm.line_dedup import remove_repeated_lines
 from cabstand.llm.quality import keep_good_documents
 from cabstand.llm.queries import DOCUMENTS, pack_documents, read_documents, with_checksums
 from cabstand.llm.secrets import SecretLedger
-from cabstand.sources.files import scratch_folder
+from cabstand.session import build_session
+from cabstand.sources.files import Folder, freeing_scratch, scratch_folder
+from cabstand.sources.tables import replace_table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,13 +60,34 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in a folder, and return the packed pieces."""
-    docs = read_documents(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents`` in a folder, and return the packed pieces.
+
+    Each stage's result is kept under its name in ``output``, by default a new scratch folder. Stages that are complete
+    there are not run again, so the same call resumes a stopped run; give other documents another folder.
+    """
+    docs, output = read_documents(spark, sf_dir), output or scratch_folder(spark, "corpus")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        if not Folder(spark, f"{output}/{name}").exists("_SUCCESS"):
+            with freeing_scratch(spark), freeing_shuffles(spark):
+                replace_table(stage(spark, docs, sf_dir), f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("input", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder for the result of each stage")
+    args, spark = parser.parse_args(argv), build_session("corpus pipeline")
+    run(spark, args.input, args.output)
+    for name, _ in STAGES:
+        print(f"{name}: {spark.read.parquet(f'{args.output}/{name}').count():,} rows")
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("bigint")).select(*DOCUMENTS)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from cabstand.llm.frames import store
@@ -10,7 +11,7 @@ from tests.llm.corpus import with_clashing_columns
 from tests.llm.test_packing import TOKENIZER
 from tests.llm.test_quality import made_up_prose
 from tests.llm.test_token_files import library
-from tests.support import rows_of
+from tests.support import Stopped, data_folder, rows_of
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark):
@@ -53,3 +54,17 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
 def test_no_documents_give_no_pieces(spark, tmp_path):
     local_table(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_run_resumes_after_its_last_complete_stage(spark, tmp_path, monkeypatch, capsys):
+    def stop(*_):
+        raise Stopped
+
+    arguments, stages = [data_folder("sf0.001"), str(tmp_path)], corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stages[0], (stages[-1][0], stop)])
+    with pytest.raises(Stopped):
+        corpus_pipeline.main(arguments)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(stages[0][0], stop), stages[-1]])
+    corpus_pipeline.main(arguments)
+    kept = spark.read.parquet(f"{tmp_path}/packing").where("start = 0").count()
+    assert 150 < kept < 200 and f"quality_rules: {kept} rows" in capsys.readouterr().out
