@@ -55,8 +55,9 @@ def score_documents(docs: DataFrame, limits: Limits = Limits(), references: Data
     in runs of three that occur more than once. ``base_failed`` says that a guard failed.
 
     A null or empty text has no words and fails. If ``lang`` is null or has no reference, the word distance is null and
-    characters are compared with the mean of all references. Repeated rows and null ids stay, other columns are left
-    out, and no rows give no rows. ``references`` may come from a trusted corpus; by default they come from this one.
+    characters are compared with the mean of all references; without that column, all texts are of one language.
+    Repeated rows and null ids stay, other columns are left out, and no rows give no rows. ``references`` may come from
+    a trusted corpus; by default they come from this one.
     """
     scored = _scored(docs, [F.col("doc_id")], limits, references)
     return scored.select("doc_id", *_COUNTS, "base_failed", "kept", "class_distance", "word_distance")
@@ -133,7 +134,8 @@ def _scored(docs: DataFrame, carried: list[Column], limits: Limits, references:
 
 
 def _texts(docs: DataFrame, *carried: Column) -> DataFrame:
-    return docs.select(*carried, text_or_empty().alias("text"), F.col("lang").cast("string"))
+    lang = F.col("lang").cast("string") if "lang" in map(str.lower, docs.columns) else F.lit("")
+    return docs.select(*carried, text_or_empty().alias("text"), lang.alias("lang"))
 
 
 def _spaced() -> Column:
