@@ -51,7 +51,8 @@ class Curves:
         axes = min(_MAX_AXES, dimensions)
         directions = np.linalg.qr(chance.standard_normal((count, dimensions, axes))).Q.transpose(0, 2, 1)
         low, middle, high = np.quantile(directions @ sample.T, [0.25, 0.5, 0.75], axis=2, keepdims=True)
-        return cls(directions, middle, np.where(high > low, high - low, 1), _MAX_SHIFT * chance.random((count, axes, 1)))
+        shifts = _MAX_SHIFT * chance.random((count, axes, 1))
+        return cls(directions, middle, np.where(high > low, high - low, 1), shifts)
 
     def keys(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
         """Per curve, the key of each vector."""

@@ -111,8 +111,9 @@ def _first_occurrences(texts: DataFrame, closeness: Closeness) -> DataFrame:
             segments = _segment_keys(closeness.symbols(batch["text"]), closeness)
             yield batch.drop_columns("text").append_column("segments", segments.to_lists())
 
-    lines = evaluate_once(texts, lines=F.split("text", "\n")).select("doc", F.posexplode("lines").alias("number", "text"))
-    lines = lines.where(F.col("text").rlike(WORD)).select("doc.*", "number", digest(F.col("text")).alias("digest"), "text")
+    lines = evaluate_once(texts, lines=F.split("text", "\n"))
+    lines = lines.select("doc", F.posexplode("lines").alias("number", "text")).where(F.col("text").rlike(WORD))
+    lines = lines.select("doc.*", "number", digest(F.col("text")).alias("digest"), "text")
     lines = lines.mapInArrow(add_segments, "id bigint, tie bigint, number int, digest binary, segments array<bigint>")
     firsts = first_per_group(lines, ["digest"], ["id", "tie", "number"])
     return firsts.select(F.struct("id", "tie").alias("doc"), "number", "segments")
@@ -164,7 +165,7 @@ def _close_to_earlier(lines: DataFrame, closeness: Closeness) -> DataFrame:
 def _meetings(gaps: Sequence[str], as_earlier: bool) -> Column:
     """Tags under which a variant meets just those equal variants that keep the two lines within the bound.
 
-    Deleting ``a`` symbols of one line and ``b`` of the other takes ``a + b`` edits, less one for each gap that they have
+    Deleting ``a`` symbols of one line and ``b`` of the other takes ``a + b`` edits, less one for each gap they have
     in common, where a replacement does. So a tag names both numbers and as many gaps as must be common.
     """
     bound, tags = len(gaps), None
@@ -208,7 +209,8 @@ def _segment_keys(symbols: Ragged, closeness: Closeness) -> Ragged:
         if abs(shift) <= segment and abs(shift - excess) <= bound - segment:
             shorter = lengths - excess
             start, end = (np.clip(shorter * at // (bound + 1) + shift, 0, lengths) for at in (segment, segment + 1))
-            keys.append(mix(polynomial.stretch(rows, start, end, start)).view(np.int64) + shorter * (bound + 1) + segment)
+            content = mix(polynomial.stretch(rows, start, end, start)).view(np.int64)
+            keys.append(content + shorter * (bound + 1) + segment)
     return Ragged(np.column_stack(keys).ravel(), offsets_of(is_long * len(keys)))
 
 

@@ -160,7 +160,8 @@ def _with_classes(texts: DataFrame) -> DataFrame:
     chars, spaces, rest = F.col("chars"), F.col("spaces"), F.col("rest")
 
     def shares(rarer: Column) -> Column:
-        counts = F.concat(F.array(chars - spaces - F.length(rest), spaces), rarer, F.array(F.length(rest) - _sum(rarer)))
+        lower, symbols = chars - spaces - F.length(rest), F.length(rest) - _sum(rarer)
+        counts = F.concat(F.array(lower, spaces), rarer, F.array(symbols))
         return F.transform(counts, lambda count: F.try_divide(count, chars))
 
     return evaluate_once(rows, classes=_let(F.array(*(_count(rest, pattern) for pattern in _RARER_CLASSES)), shares))

@@ -28,7 +28,7 @@ _CHUNK_CHARS = 4096
 class SecretLedger:
     """An append-only Parquet table at ``path``. It holds places, never the secrets themselves.
 
-    A row says which ``rules`` were run on a ``blob`` and holds their ``findings``, so a stopped scan leaves no blob half
+    A row says which ``rules`` were run on a ``blob`` and holds their ``findings``, so a stopped scan leaves none half
     recorded. A pair that two scans both recorded counts once.
     """
 
@@ -141,7 +141,8 @@ def _with_masks(rows: DataFrame, mask: str) -> DataFrame:
     def stretch(gap: Column) -> Column:
         first, last = ((gap[end] / _CHUNK_CHARS).cast("int") for end in ("start", "end"))
         around = F.array_join(F.slice("chunks", first + 1, last - first + 1), "")
-        return F.substring(around, (gap["start"] % _CHUNK_CHARS + 1).cast("int"), (gap["end"] - gap["start"]).cast("int"))
+        start, length = gap["start"] % _CHUNK_CHARS + 1, gap["end"] - gap["start"]
+        return F.substring(around, start.cast("int"), length.cast("int"))
 
     chunks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}"), 0)
     rows = evaluate_once(rows, chunks=F.when(F.isnotnull("gaps"), chunks))

@@ -19,7 +19,7 @@ ODD_TEXTS = [
     "\n\n \t\r\n",
     "one",
     "It's  two   spaces,\ttabs\n\n\nand we'll end in space.  ",
-    "naïve Ünïcödé ß İ ΣΊΣΥΦΟΣ 漢字かな 🙂🙂 é a   b  \n c\u0085 d\x1c e\x00f",
+    "naïve Ünïcödé ß İ ΣΊΣΥΦΟΣ 漢字かな 🙂🙂 e\u0301 a\u00a0  b\u2003 \n c\u0085 d\x1c e\x00f",
     "a.,b ...and,, x.y.z 3.14, 'tis o'clock. <|endoftext|> !!! \"Quoted.\" (Closed.) Next",
     "x" * 5_000,
     "ab " * 3_000,

@@ -36,7 +36,7 @@ def encode_locally(texts, ranks=RANKS, pattern=bpe.SPLIT_PATTERN):
 
 @pytest.mark.parametrize("size", [1, 2, 7, 5000])
 def test_the_perfect_hash_is_minimal_and_knows_its_keys(size):
-    keys = pa.array([b"%d" % number * (number % 5 + 1) + b"-" * (number % 13) + b"/%d" % number for number in range(size)])
+    keys = pa.array([b"%d" % n * (n % 5 + 1) + b"-" * (n % 13) + b"/%d" % n for n in range(size)])
     table = PerfectHash(keys)
     assert sorted(table.slots(keys)) == list(range(size))
     assert table.find(keys).tolist() == list(range(size))
@@ -54,7 +54,7 @@ def test_a_whole_token_wins_over_merges_and_ties_merge_leftmost():
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.text(" \n\t\r.,'stdlaZ09é  　\u0085\x1c!漢🙂", max_size=30) | st.text(), max_size=4))
+@given(st.lists(st.text(" \n\t\r.,'stdlaZ09é\u00a0\u2028\u3000\u0085\x1c!漢🙂", max_size=30) | st.text(), max_size=4))
 def test_any_text_encodes_as_the_library_does(expected, texts):
     assert encode_locally(texts) == [expected(text) for text in texts]
 

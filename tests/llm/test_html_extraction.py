@@ -24,7 +24,7 @@ SITES = {
         <section id="comments"><article><p>{noise} {noise}</p></article></section></main>
         <aside>{noise}</aside><footer>{noise}</footer>""",
     "soup.example": """
-        <div class="a">{menu}</div><div class="b">Welcome to our site, the best place for reading on the whole web.</div>
+        <div class="a">{menu}</div><div class="b">Welcome to our site, the best place for reading on the web.</div>
         <div class="c"><div class="d">{title}{body}<p>Did you enjoy this? Tell a friend.</p></div>
         <div class="e"><div class="f">{noise}</div></div></div><div class="g">Imprint and terms of use</div>""",
     "table.example": """
@@ -54,7 +54,8 @@ def tokens(node):
 
 
 def test_mismatches_become_options_repeats_and_slots():
-    wrapper = wrapper_of("<h1>a</h1><p>b</p><dl><dt>c<dd>d</dl>", "<h1>e</h1><h2>f</h2><p>g<p>h<dl><dt>i<dd>j<dt>k<dd>l</dl>")
+    one, other = "<h1>a</h1><p>b</p><dl><dt>c<dd>d</dl>", "<h1>e</h1><h2>f</h2><p>g<p>h<dl><dt>i<dd>j<dt>k<dd>l</dl>"
+    wrapper = wrapper_of(one, other)
     assert wrapper.expression() == (
         "<body><h1>#text</>(<h2>#text</>)?(<p>#text</>)+<dl>((<dt>#text</>)?(<dd>#text</>)?)+</></>"
     )
@@ -81,7 +82,7 @@ def test_a_wrapper_joined_from_parts_matches_all_its_pages(seed):
         ("<P>un<B>closed \n\t bold<br>next<p title='a > b'>last", "unclosed bold\nnext\nlast"),
         ('<title>t</title><script>x = "</p>"</script><!-- <p>no --><style>p{}</style><p>yes</p></div></p>', "yes"),
         ("<p>one <span class='ad'>buy <span>it</span> now</span>two <button>go</button>three", "one two three"),
-        ("<article><p hidden>no</p><ul><li>a<li>b</ul><p><a href=/>link</a> and more words</article>", "a\nb\nlink and more words"),
+        ("<article><p hidden>no</p><ul><li>a<li>b</ul><p><a href=/>link</a> and more</article>", "a\nb\nlink and more"),
         ("<p>kept<script>never closed <p>lost", "kept"),
         ("<div>" * 5000 + "deep<nav>menu</nav>", "deep"),
         ("<p>a" + "<b c='" * 20_000, "a"),
@@ -96,9 +97,9 @@ def test_sloppy_markup(page, text):
 @pytest.mark.parametrize(
     "layout",
     [
-        "<div class='x'><div class='y'><h1>{0}</h1></div><div class='z'><p>{1}</p><p>{2}</p></div></div><div>{noise}</div>",
-        "<div class='x'><section><h1>{0}</h1><p>{1}</p></section><section><h2>{2}</h2></section></div><div>{noise}</div>",
-        "<div class='x'><div class='y'>{0}</div><div class='y'>{1}</div><div class='y'>{2}</div></div><div>{noise}</div>",
+        "<div class=x><div class=y><h1>{0}</h1></div><div class=z><p>{1}</p><p>{2}</p></div></div><div>{noise}</div>",
+        "<div><section><h1>{0}</h1><p>{1}</p></section><section><h2>{2}</h2></section></div><div>{noise}</div>",
+        "<div class=x><div class=y>{0}</div><div class=y>{1}</div><div class=y>{2}</div></div><div>{noise}</div>",
         "<div class='top'><h1>Our site</h1></div><div class='x'><h2>{0}</h2>{1}<br>{2}</div><div>{noise}</div>",
         "<div><h1>{0}</h1><p>{1}</p><p>{2}</p></div><p>{noise}</p><div><div><p>{noise} {1} {1}</p></div></div>",
     ],
@@ -118,7 +119,7 @@ def test_two_pages_are_enough_to_tell_a_notice():
 
 
 def test_copies_of_one_article_are_no_template():
-    site = [f"<div class='ad'>advert {number}</div><div><h1>Title</h1><p>The one article.</p></div>" for number in range(9)]
+    site = [f"<div class=ad>advert {n}</div><div><h1>Title</h1><p>The one article.</p></div>" for n in range(9)]
     assert main_text(site[0], wrapper_of(*site).to_json()) == "Title\nThe one article."
 
 
@@ -163,5 +164,6 @@ def test_the_query_on_the_sample(spark):
         return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
 
     folder = data_folder("sf0.01")
-    wanted = sorted((page["page_id"], article(page["html"])) for page in pq.read_table(f"{folder}/pages.parquet").to_pylist())
+    sample = pq.read_table(f"{folder}/pages.parquet").to_pylist()
+    wanted = sorted((page["page_id"], article(page["html"])) for page in sample)
     assert rows_of(queries.page_main_texts(spark, folder), "page_id", "text") == wanted

@@ -21,7 +21,8 @@ def winning_labels(text, scanner=SCANNER):
 
 def plain_phrases(text):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
-    found = [(at, label) for at in range(len(words)) for p, label in PHRASES.items() if tuple(words[at : at + len(p)]) == p]
+    runs = ((at, tuple(words[at : at + length])) for length in (2, 3) for at in range(len(words) - length + 1))
+    found = [(at, PHRASES[run]) for at, run in runs if run in PHRASES]
     places = [at for at, _ in found]
     labels = ",".join(sorted({label for _, label in found}))
     return len(words), len(found), min(places, default=None), max(places, default=None), labels

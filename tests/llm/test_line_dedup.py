@@ -57,7 +57,9 @@ def test_the_verification_is_levenshtein(one, other, edits):
     assert within_edits(one, other, edits) == (levenshtein(one, other) <= edits)
 
 
-@pytest.mark.parametrize("closeness", [Closeness(), Closeness(0), Closeness(2, "character", 5), Closeness(3, "word", 8)])
+@pytest.mark.parametrize(
+    "closeness", [Closeness(), Closeness(0), Closeness(2, "character", 5), Closeness(3, "word", 8)]
+)
 def test_the_result_equals_brute_force(spark, closeness):
     rows = drifting_lines(closeness.max_edits, " " if closeness.unit == "word" else "")
     assert rows_of(remove_repeated_lines(documents(spark, rows), closeness)) == brute_force(rows, closeness)

@@ -30,7 +30,8 @@ def recall(result, rows, divisor):
     found, wanted, vectors = rows_of(result), brute_force(rows, divisor), dict(rows)
     assert [row[:2] for row in found] == [row[:2] for row in wanted]
     assert found == sorted(found, key=lambda row: (row[0], row[3], row[2]))
-    assert [row[3] for row in found] == pytest.approx([math.dist(vectors[q], vectors[v]) for q, _, v, _ in found], 1e-14)
+    distances = [math.dist(vectors[query_id], vectors[vec_id]) for query_id, _, vec_id, _ in found]
+    assert [row[3] for row in found] == pytest.approx(distances, 1e-14)
     return len({row[::2] for row in found} & {row[::2] for row in wanted}) / len(wanted)
 
 
@@ -63,14 +64,17 @@ def test_the_measured_window_holds_for_queries_outside_the_sample(spark):
 def test_ties_go_to_smaller_ids_however_many_copies_there_are(spark):
     rows = [(vec_id, [1.0, 2.0] if vec_id % 3 else [1.0, 3.0]) for vec_id in range(-50, 2000)] + [(3000, [1.0, 2.5])]
     table = embeddings(spark, rows)
-    assert rows_of(nearest_neighbours(table, table.where("vec_id % 100 = 0"), Search(window=30))) == brute_force(rows, 100)
+    found = nearest_neighbours(table, table.where("vec_id % 100 = 0"), Search(window=30))
+    assert rows_of(found) == brute_force(rows, 100)
 
 
 def test_odd_rows_take_no_part(spark):
     usable = [(0, [1.0, 0.0]), (1, [4.0, 4.0]), (2, [1e-30, 0.0]), (3, [-1.0, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 2.0, 3.0]]
-    table = with_clashing_columns(embeddings(spark, [*usable, *usable[:2], (None, [1.0, 0.1]), *enumerate(unusable, 10)]))
-    assert rows_of(nearest_neighbours(table, table)) == [(*row[:3], pytest.approx(row[3])) for row in brute_force(usable, 1)]
+    rows = [*usable, *usable[:2], (None, [1.0, 0.1]), *enumerate(unusable, 10)]
+    table = with_clashing_columns(embeddings(spark, rows))
+    wanted = [(*row[:3], pytest.approx(row[3])) for row in brute_force(usable, 1)]
+    assert rows_of(nearest_neighbours(table, table)) == wanted
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(1, [1.0]), (2, [2.0])]])

@@ -61,7 +61,8 @@ def test_odd_rows_keep_every_id_in_order(spark, window):
 def test_the_packing_does_not_depend_on_the_partitioning(spark):
     rows = sample_rows()[:60]
     one, other = (
-        pack(documents(spark, rows[::step], parts), TOKENIZER, 1, block_bytes=30_000) for step, parts in ((1, 1), (-1, 7))
+        pack(documents(spark, rows[::step], parts), TOKENIZER, 1, block_bytes=30_000)
+        for step, parts in ((1, 1), (-1, 7))
     )
     assert rows_of(one) == rows_of(other)
 

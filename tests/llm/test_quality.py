@@ -34,7 +34,8 @@ def distance(one, other):
 
 def made_up_prose(chance, lang, count, common_share=0.35):
     def word():
-        return chance.choice(COMMON[lang]) if chance.random() < common_share else "".join(chance.choices("aeistnrl", k=6))
+        is_common = chance.random() < common_share
+        return chance.choice(COMMON[lang]) if is_common else "".join(chance.choices("aeistnrl", k=6))
 
     return " ".join(word() for _ in range(count))
 
@@ -51,10 +52,11 @@ def clean_rows():
 
 def test_counts_of_odd_rows(spark):
     chance = random.Random(1)
-    rows = [(n, "".join(chance.choices(["a", "b ", " ", "\n", "\r\n", "#<", "é ", "🙂"], k=n * 4))) for n in range(120)]
+    rows = [(n, "".join(chance.choices(["a", "b ", " ", "\n", "\r\n", "#<", "é\u00a0", "🙂"], k=n * 4))) for n in range(120)]
     rows += [*odd_rows(), (200, "a b c a b c"), (201, "a a a a"), (202, " ".join(map(str, range(150_000))) + " 7 8 9")]
-    scored = score_documents(with_clashing_columns(corpus(spark, [(*row, chance.choice(["en", None])) for row in rows])))
-    assert Counter(rows_of(scored, "doc_id", *COUNTS)) == Counter((doc_id, *plain_counts(text)) for doc_id, text in rows)
+    docs = corpus(spark, [(*row, chance.choice(["en", None])) for row in rows])
+    scored = score_documents(with_clashing_columns(docs))
+    assert Counter(rows_of(scored, "doc_id", *COUNTS)) == Counter((n, *plain_counts(text)) for n, text in rows)
     assert scored.where("kept IS NULL OR kept AND base_failed").isEmpty()
 
 

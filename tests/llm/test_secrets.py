@@ -59,7 +59,7 @@ def ledger(spark, tmp_path):
 
 def test_odd_rows_and_jumbled_fragments_match_a_plain_scan(spark, tmp_path):
     chance = random.Random(0)
-    fragments = ["token", "API_KEY", "PassWd", "ſecret", "=", ": ", '"', "'", " ", "\n", "🙂", "é", "AKIA", "Z" * 8, "0af" * 4]
+    fragments = ["token", "API_KEY", "PassWd", "ſecret", "AKIA", "Z" * 8, "0af" * 4, ": ", *"=\"' \n🙂é"]
     rows = [(number, "".join(chance.choices(fragments, k=80))) for number in range(300)] + odd_rows()
     rows += [(500, "token=token: abcdefg"), (501, "🙂 token=abcdef " * 30_000)]
     docs = with_clashing_columns(documents(spark, rows))
@@ -72,8 +72,9 @@ def test_odd_rows_and_jumbled_fragments_match_a_plain_scan(spark, tmp_path):
 
 def test_every_format_is_found_exactly(spark, ledger):
     assert set(EXAMPLES) == {rule.kind for rule in FORMAT_RULES}
-    found = ledger.scan(documents(spark, [(number, f"see {text}@host") for number, text in enumerate(EXAMPLES.values())]))
-    assert list(map(spans_of, found.sort("doc_id").collect())) == [[(kind, 4, 4 + len(t))] for kind, t in EXAMPLES.items()]
+    found = ledger.scan(documents(spark, [(n, f"see {text}@host") for n, text in enumerate(EXAMPLES.values())]))
+    wanted = [[(kind, 4, 4 + len(text))] for kind, text in EXAMPLES.items()]
+    assert list(map(spans_of, found.sort("doc_id").collect())) == wanted
 
 
 def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path):
