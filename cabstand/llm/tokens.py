@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import string
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -24,16 +27,20 @@ _FRAGMENTS_AT_ONCE = 8192
 
 # Normalisers and pre-tokenisers known to treat the fragments of a text just as they treat the whole.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
-_LOWER_CASE = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_ONE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+_LOWER_CASE = [{"type": "NFC"}, _ONE_SPACE, {"type": "Lowercase"}]
 _WORDS = {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
 _KEEP_WORDS = {"type": "Split", "pattern": _WORDS, "behavior": "Removed", "invert": True}
-_FRAGMENT_SAFE = [
-    (None, {**_BYTE_LEVEL, "use_regex": True}),
-    (
-        {"type": "Sequence", "normalizers": _LOWER_CASE},
-        {"type": "Sequence", "pretokenizers": [_KEEP_WORDS, {**_BYTE_LEVEL, "use_regex": False}]},
-    ),
-]
+_SPACE_BEFORE_WORD = (None, {**_BYTE_LEVEL, "use_regex": True})
+_LOWER_CASE_WORDS = (
+    {"type": "Sequence", "normalizers": _LOWER_CASE},
+    {"type": "Sequence", "pretokenizers": [_KEEP_WORDS, {**_BYTE_LEVEL, "use_regex": False}]},
+)
+
+# Both make a single pre-token of such a fragment.
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# A byte-level vocabulary writes the bytes that do not print as the characters from U+0100 on.
+_BYTE_LETTERS = dict(zip([*range(33), *range(127, 161), 173], count(256)))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -67,16 +74,23 @@ def _ends_of_white_space() -> np.ndarray:
 
 
 _ENDS_WHITE_SPACE = _ends_of_white_space()
+_IS_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
 
 
 def fragment_offsets(texts: Ragged) -> np.ndarray:
-    """Places that no pre-token spans: where white space begins, and between a letter and a full stop or comma."""
+    """Places that no pre-token spans.
+
+    They lie where white space begins, between an ASCII letter and punctuation, and between a lone line feed and such
+    a letter.
+    """
     data = texts.values
+    is_letter = np.append((data | 32) - np.uint8(ord("a")) < 26, False)
     cuts = np.zeros(len(data) + 1, bool)
-    folded = data[:-1] | 32
-    cuts[1:-1] = ((data[1:] == ord(".")) | (data[1:] == ord(","))) & (folded >= ord("a")) & (folded <= ord("z"))
+    cuts[1:-1] = is_letter[:-2] & _IS_PUNCTUATION[data[1:]]
     gaps = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
-    cuts[gaps] = ~_ENDS_WHITE_SPACE[data.take(gaps - 2, mode="clip"), data.take(gaps - 1, mode="clip")]
+    gaps = gaps[~_ENDS_WHITE_SPACE[data.take(gaps - 2, mode="clip"), data.take(gaps - 1, mode="clip")]]
+    line_starts = gaps[data[gaps] == ord("\n")] + 1
+    cuts[gaps] = cuts[line_starts[is_letter[line_starts]]] = True
     cuts[texts.offsets] = True
     return np.flatnonzero(cuts)
 
@@ -125,16 +139,24 @@ def library_encoder(definition: str) -> CachedEncoder:
     It adds no special tokens, reads their names as ordinary text, and neither pads nor truncates. A tokenizer that
     splits text in an unknown way is given whole texts.
     """
-    # A task has one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_padding()
     tokenizer.no_truncation()
-    settings = json.loads(definition)
-
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    splits_safely = (settings["normalizer"], settings["pre_tokenizer"]) in _FRAGMENT_SAFE
-    return CachedEncoder(encode, splits_safely and all(token["special"] for token in settings["added_tokens"]))
+    settings, model = json.loads(definition), tokenizer.model
+    splitting = (settings["normalizer"], settings["pre_tokenizer"])
+    lowers_case = splitting == _LOWER_CASE_WORDS
+
+    def encode(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    def encode_fragment(fragment: str) -> list[int]:
+        """A plain word goes straight to the model, which is four times as fast as the steps before it."""
+        if not _LATIN_WORD.fullmatch(fragment):
+            return encode(fragment)
+        word = fragment.lstrip().lower() if lowers_case else fragment
+        return [token.id for token in model.tokenize(word.encode().decode("latin-1").translate(_BYTE_LETTERS))]
+
+    if (lowers_case or splitting == _SPACE_BEFORE_WORD) and all(token["special"] for token in settings["added_tokens"]):
+        return CachedEncoder(lambda fragments: list(map(encode_fragment, fragments)))
+    return CachedEncoder(lambda texts: list(map(encode, texts)), may_cut=False)

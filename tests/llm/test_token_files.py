@@ -29,19 +29,27 @@ def library(path):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 @settings(max_examples=200, deadline=None, database=None)
-@given(st.lists(st.text(" \n\t.,'sdlaZ09éΣİ́  \u0085\x1c!漢", max_size=30) | st.text(), max_size=4))
+@given(st.lists(st.text(" \n\t.,'sdlaZ09éΣİ\u0301\u00a0\u2028\u0085\x1c!漢", max_size=30) | st.text(), max_size=4))
 def test_fragments_encode_like_whole_texts(name, texts):
     path = tokenizer_file(name)
     ids = library_encoder(path.read_text()).encode(Ragged.of_bytes(pa.array(texts, pa.string())))
     assert [ids[row].tolist() for row in range(len(ids))] == list(map(library(path), texts))
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_with_any_latin_character(name):
+    path, texts = tokenizer_file(name), [f"{chr(code)}b a{chr(code)} A{chr(code)}z" for code in range(0x250)]
+    ids = library_encoder(path.read_text()).encode(Ragged.of_bytes(pa.array(texts)))
+    assert [ids[row].tolist() for row in range(len(ids))] == list(map(library(path), texts))
+
+
 def test_an_unknown_kind_of_tokenizer_gets_whole_texts(tmp_path):
     definition = json.loads(TOKENIZER.read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True
     (path := tmp_path / "other.json").write_text(json.dumps(definition))
     text = "one, two.\nthree"
-    assert library_encoder(path.read_text()).encode(Ragged.of_bytes(pa.array([text])))[0].tolist() == library(path)(text)
+    ids = library_encoder(path.read_text()).encode(Ragged.of_bytes(pa.array([text])))
+    assert ids[0].tolist() == library(path)(text)
 
 
 @pytest.mark.parametrize(("end_id", "id_type"), [(0, "<u2"), (70_000, "<u4")])
