@@ -17,7 +17,6 @@ import uuid
 from collections.abc import Iterator
 from itertools import chain, pairwise
 from pathlib import Path
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +28,7 @@ from tokenizers import Tokenizer
 from cabstand.llm.arrays import Batches, Ragged, portions, run_offsets
 from cabstand.llm.frames import in_id_order
 from cabstand.llm.tokens import ID_TYPE, library_encoder
-from cabstand.sources.files import Folder
+from cabstand.sources.files import Folder, arrow_location
 
 _SHARDS = "shard bigint, name string, id_bytes bigint, n_docs bigint, n_tokens bigint"
 _IDS_AT_ONCE = 1 << 20
@@ -57,7 +56,7 @@ def write_token_files(
             return
         shard, n_docs, n_tokens = first["block"][0].as_py(), 0, 0
         name = f"shard-{shard:06d}-{uuid.uuid4().hex[:12]}"
-        system, stem = _resolve(f"{location}/{name}")
+        system, stem = arrow_location(f"{location}/{name}")
         with (
             system.open_output_stream(f"{stem}.tokens") as tokens,
             system.open_output_stream(f"{stem}.offsets") as offsets,
@@ -133,7 +132,7 @@ class _FlatFile:
     """An array on disk. It is memory-mapped on a mounted file system, and read by ranges from a remote store."""
 
     def __init__(self, uri: str, dtype: str):
-        system, path = _resolve(uri)
+        system, path = arrow_location(uri)
         self._file = pa.memory_map(path) if isinstance(system, fs.LocalFileSystem) else system.open_input_file(path)
         self._dtype = np.dtype(dtype)
 
@@ -147,8 +146,3 @@ class _FlatFile:
             return np.empty(0, self._dtype)
         self._file.seek(start * self._dtype.itemsize)
         return np.frombuffer(self._file.read_buffer(count * self._dtype.itemsize), self._dtype)
-
-
-def _resolve(location: str) -> tuple[fs.FileSystem, str]:
-    """Hadoop leaves the paths in its URIs unescaped, and Arrow wants them escaped."""
-    return fs.FileSystem.from_uri(location if location.startswith("/") else quote(location, safe=":/@"))
