@@ -69,6 +69,15 @@ def store_numbered(rows: DataFrame, column: str, purpose: str) -> DataFrame:
     return store(rows.withColumn(column, F.monotonically_increasing_id()), purpose)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows, of which very many may share a key, with an aggregate on that key.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle, which an aggregate does not.
+    So it is stored first; that also tells Spark whether it is small enough to broadcast.
+    """
+    return rows.join(store(summary, "summary"), on, how)
+
+
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are computed once per row.
 

@@ -28,6 +28,7 @@ from cabstand.llm.frames import (
     evaluate_once,
     hidden,
     id_order,
+    join_summary,
     restored,
     store,
     store_numbered,
@@ -121,7 +122,7 @@ def _first_occurrences(texts: DataFrame, closeness: Closeness) -> DataFrame:
 
 def _sharing_a_segment(distinct: DataFrame) -> DataFrame:
     segments = distinct.select("line", F.explode("segments").alias("key"))
-    sharing = segments.join(segments.groupBy("key").count().where("count > 1"), "key", "left_semi")
+    sharing = join_summary(segments, segments.groupBy("key").count().where("count > 1"), "key", "left_semi")
     return store(distinct.drop("segments").join(sharing, "line", "left_semi"), "suspect-places")
 
 
@@ -150,12 +151,13 @@ def _close_to_earlier(lines: DataFrame, closeness: Closeness) -> DataFrame:
     columns = ", ".join(f"{name} bigint" for name in ("line", "key", *gaps))
     variants = lines.select("line", "text").mapInArrow(emit_variants, columns)
     shared = variants.groupBy("key").agg((F.min("line") < F.max("line")).alias("shared")).where("shared")
-    variants = store(variants.join(shared, "key", "left_semi").join(lines.drop("text"), "line"), "shared-variants")
+    variants = join_summary(variants, shared, "key", "left_semi")
+    variants = store(variants.join(lines.drop("text"), "line"), "shared-variants")
 
     offers = variants.withColumn("meeting", F.explode(_meetings(gaps, as_earlier=True)))
     earliest = offers.groupBy("key", "meeting").agg(F.min(F.struct("place", "line")).alias("earliest"))
     asks = variants.withColumn("meeting", F.explode(_meetings(gaps, as_earlier=False)))
-    pairs = asks.join(earliest, ["key", "meeting"]).where("earliest.place < place")
+    pairs = join_summary(asks, earliest, ["key", "meeting"]).where("earliest.place < place")
     pairs = pairs.select("line", F.col("earliest.line").alias("earlier")).distinct()
     texts = lines.select("line", "text")
     pairs = pairs.join(texts, "line").join(texts.toDF("earlier", "earlier_text"), "earlier")

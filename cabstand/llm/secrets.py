@@ -14,7 +14,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabstand.llm.frames import evaluate_once, freeing_shuffles, hidden, restored, text_or_empty
+from cabstand.llm.frames import evaluate_once, freeing_shuffles, hidden, join_summary, restored, store, text_or_empty
 from cabstand.llm.secret_rules import RULES, Rule
 from cabstand.operators.ranking import first_per_group
 from cabstand.sources.files import Folder
@@ -23,6 +23,8 @@ _LEDGER = (
     "blob binary, rules array<string>, findings array<struct<rule: string, start: bigint, end: bigint, secret: bigint>>"
 )
 _CHUNK_CHARS = 4096
+# Some 25 MB of addresses.
+_MAX_BROADCAST_BLOBS = 500_000
 
 
 class SecretLedger:
@@ -45,7 +47,7 @@ class SecretLedger:
         itself. A null or empty text has none. All other columns, such as path, commit or id, pass through whatever they
         hold, but for one named ``findings``. Repeated rows stay, and no rows give no rows.
         """
-        found = self._join_back(versions, self._updated_findings(versions))
+        found = _join_back(versions, self._updated_findings(versions))
         return found.select(restored(versions, findings=F.coalesce("findings", F.array())))
 
     def redact(self, versions: DataFrame, mask: str = "[REDACTED]") -> DataFrame:
@@ -54,17 +56,29 @@ class SecretLedger:
         A text without secrets, also a null one, and all other columns stay as they are.
         """
         gaps = _gaps_between_secrets(self._updated_findings(versions))
-        found = self._join_back(versions, gaps, F.col("text").cast("string"))
+        found = _join_back(versions, gaps, F.col("text").cast("string"))
         return _with_masks(found, mask).select(restored(versions, text=F.col("text")))
 
     def update(self, versions: DataFrame) -> None:
-        """Run each rule on the blobs that it has not seen, once per blob, and record that."""
+        """Run each rule on the blobs that it has not seen, once per blob, and record that.
+
+        After the first scan few blobs are pending. They are then found by their addresses alone and broadcast, so that
+        the texts of all others are not even shuffled.
+        """
         seen = self.entries().groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
         seen = seen.select("blob", F.array_except(self._versions, "seen").alias("rules"))
-        blobs = first_per_group(versions.select(_address(), text_or_empty().alias("text")), ["blob"], ["blob"])
-        pending = blobs.join(seen, "blob", "left").withColumn("rules", F.coalesce("rules", self._versions))
+
+        def pending(blobs: DataFrame) -> DataFrame:
+            once = first_per_group(blobs, ["blob"], ["blob"]).join(seen, "blob", "left")
+            return once.withColumn("rules", F.coalesce("rules", self._versions)).where(F.size("rules") > 0)
+
+        blobs = versions.select(_address(), text_or_empty().alias("text"))
+        if not self.entries().isEmpty():
+            addresses = store(pending(blobs.select("blob")).select("blob"), "pending-blobs")
+            if addresses.count() <= _MAX_BROADCAST_BLOBS:
+                blobs = blobs.join(F.broadcast(addresses), "blob", "left_semi")
         with freeing_shuffles(self._spark):
-            _run_rules(pending.where(F.size("rules") > 0), self._rules).write.mode("append").parquet(self._folder.uri)
+            _run_rules(pending(blobs), self._rules).write.mode("append").parquet(self._folder.uri)
 
     def entries(self) -> DataFrame:
         self._folder.create()
@@ -80,16 +94,15 @@ class SecretLedger:
         in_order = F.sort_array(F.collect_set(F.struct("start", "number", finding.alias("finding"))))
         return found.where("number > 0").groupBy("blob").agg(in_order["finding"].alias("findings"))
 
-    @staticmethod
-    def _join_back(versions: DataFrame, per_blob: DataFrame, *columns: Column) -> DataFrame:
-        """Adaptive execution splits the versions of a blob that very many paths share."""
-        return versions.select(_address(), *columns, *hidden(versions)).join(per_blob, "blob", "left")
-
 
 def _address() -> Column:
     return F.unhex(F.sha2(text_or_empty(), 256)).alias("blob")
 
 
+def _join_back(versions: DataFrame, per_blob: DataFrame, *columns: Column) -> DataFrame:
+    return join_summary(versions.select(_address(), *columns, *hidden(versions)), per_blob, "blob", "left")
+
+
 def _run_rules(pending: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Ledger rows for the pending blobs. All steps keep their partitioning by blob, so nothing is shuffled."""
     matches = F.flatten(F.array(*(_matches(rule) for rule in rules)))

@@ -52,7 +52,8 @@ def clean_rows():
 
 def test_counts_of_odd_rows(spark):
     chance = random.Random(1)
-    rows = [(n, "".join(chance.choices(["a", "b ", " ", "\n", "\r\n", "#<", "é\u00a0", "🙂"], k=n * 4))) for n in range(120)]
+    fragments = ["a", "b ", " ", "\n", "\r\n", "#<", "é\u00a0", "🙂"]
+    rows = [(n, "".join(chance.choices(fragments, k=n * 4))) for n in range(120)]
     rows += [*odd_rows(), (200, "a b c a b c"), (201, "a a a a"), (202, " ".join(map(str, range(150_000))) + " 7 8 9")]
     docs = corpus(spark, [(*row, chance.choice(["en", None])) for row in rows])
     scored = score_documents(with_clashing_columns(docs))

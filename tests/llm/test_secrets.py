@@ -8,7 +8,7 @@ from dataclasses import replace
 
 import pytest
 
-from cabstand.llm import queries
+from cabstand.llm import queries, secrets
 from cabstand.llm.secret_rules import BASE_RULES, FORMAT_RULES
 from cabstand.llm.secrets import SecretLedger
 from cabstand.sources.tables import local_table
@@ -77,7 +77,10 @@ def test_every_format_is_found_exactly(spark, ledger):
     assert list(map(spans_of, found.sort("doc_id").collect())) == wanted
 
 
-def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_limit", [100, -1])
+def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(secrets, "_MAX_BROADCAST_BLOBS", broadcast_limit)
+
     def scan(history, rules):
         ledger = SecretLedger(spark, str(tmp_path), rules)
         found = ledger.scan(local_table(spark, history, {"path": "string", "commit": "int", "text": "string"}))
