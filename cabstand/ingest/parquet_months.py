@@ -18,7 +18,7 @@ from cabstand.operators.conform import align_by_name
 from cabstand.operators.joins import union_all
 from cabstand.schemas import GREEN, SERVICES_BY_NAME, Service
 from cabstand.sources.files import Folder, as_in_metadata, plain_uri
-from cabstand.sources.lake import SOURCE_FILE, group_by_types, scan_files, torn_files
+from cabstand.sources.lake import SOURCE_FILE, group_by_types, list_files, scan_files, torn_files
 from cabstand.sources.tables import local_table
 
 log = logging.getLogger(__name__)
@@ -46,12 +46,12 @@ class ParquetMonths:
 
         A month is ``SERVICE_tripdata_YYYY-MM.parquet``, a file or a folder, or ``service=NAME/file_month=DATE``.
         """
-        root, by_service = Folder(spark, folder), defaultdict(dict)
-        for name in root.modification_times():
-            found = re.match(_MONTHLY, name)
+        root, by_service = Folder(spark, folder).uri, defaultdict(dict)
+        for file in list_files(spark, folder):
+            found = re.match(_MONTHLY, file.removeprefix(root))
             month = found and Expected(found[1], date.fromisoformat(f"{found[2]}-01"))
-            if month and month.file_name not in done and not re.search("(^|/)[_.]", name):
-                by_service[SERVICES_BY_NAME[month.service]][f"{root.uri}/{name}"] = month
+            if month and month.file_name not in done:
+                by_service[SERVICES_BY_NAME[month.service]][file] = month
         batches = []
         for service, files in by_service.items():
             by_types, unreadable = group_by_types(spark, list(files), service.columns)

@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from cabstand.shipping import ship_package
 from cabstand.sources.files import arrow_location
 from cabstand.sources.tables import local_table
 
@@ -39,6 +40,7 @@ def read_records(spark: SparkSession, uris: Sequence[str], quoted: bool) -> Data
                 parts = np.full(len(records), file["part"])
                 yield pa.record_batch({"part": parts, "position": positions, "text": records})
 
+    ship_package(spark)
     files = local_table(spark, enumerate(uris), {"part": "int", "uri": "string"}).repartitionById(len(uris), "part")
     records = files.mapInArrow(unpack, "part bigint, position bigint, text binary")
     return records.selectExpr("part", "position", "string(text) AS line_text")

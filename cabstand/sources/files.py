@@ -20,8 +20,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _short_lived: ContextVar[list[str]] = ContextVar("short_lived_scratch_folders")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path under the cluster's shared checkpoint folder.
+def application_folder(spark: SparkSession) -> str:
+    """This application's own path under the cluster's shared checkpoint folder.
 
     Only a local session falls back to a temporary folder: on a cluster the other machines could not see one.
     """
@@ -31,7 +31,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = _local_scratch_root()
-    path = f"{root.rstrip('/')}/cabstand/{context.applicationId}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{root.rstrip('/')}/cabstand/{context.applicationId}"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, unused path in the :func:`application_folder`."""
+    path = f"{application_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
     _short_lived.get([]).append(path)
     return path
 
@@ -125,12 +130,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create_file(self, name: str, content: bytes) -> None:
         """Make a new file appear whole or not at all. An existing file is never replaced."""
         unfinished = self._child(f"_unfinished-{uuid.uuid4().hex}")
         stream = self._system.create(unfinished, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.exists(name) or not self._system.rename(unfinished, self._child(name)):
@@ -178,7 +183,7 @@ class Journal:
 
     def write(self, number: int, record: dict[str, Any]) -> None:
         """Add a record. Raises ``FileExistsError`` if another run has taken the number meanwhile."""
-        self._folder.create_text(_record_name(number), json.dumps(record, indent=1))
+        self._folder.create_file(_record_name(number), json.dumps(record, indent=1).encode())
 
     def append(self, record: dict[str, Any]) -> int:
         """Add a record that does not build on the earlier ones, and return its number."""

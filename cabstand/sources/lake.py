@@ -18,6 +18,7 @@ from cabstand.operators.conform import align_by_name
 from cabstand.operators.joins import union_all
 from cabstand.schemas import GREEN, YELLOW, Columns, ddl
 from cabstand.session import JOB_ERRORS, is_read_failure, session_setting, side_by_side
+from cabstand.shipping import ship_package
 from cabstand.sources.files import arrow_location, as_in_metadata, plain_uri
 from cabstand.sources.tables import local_table, materialize, replace_table
 
@@ -31,6 +32,12 @@ _FOOTERS_PER_TASK = 200
 _SPARK_FILE = re.compile(r"(.*)/part-[0-9]+-([0-9a-f-]{36})[^/]*")
 
 
+def list_files(spark: SparkSession, path: str, storage: Mapping[str, str] | None = None) -> list[str]:
+    """The visible files at any depth. Spark lists a wide tree of folders in parallel."""
+    listing = spark.read.options(**(storage or {}), recursiveFileLookup=True).format("binaryFile").load(path)
+    return [plain_uri(uri) for uri in listing.inputFiles() if not uri.rpartition("/")[2].startswith("_")]
+
+
 def group_by_types(
     spark: SparkSession, files: Sequence[str], columns: Columns, storage: Mapping[str, str] | None = None
 ) -> tuple[dict[str, list[str]], list[str]]:
@@ -96,7 +103,7 @@ def read_drifting(
         return spark.read.options(**(storage or {}), recursiveFileLookup=True).schema(schema).parquet(*files)
 
     writes = defaultdict(list)
-    for file in map(plain_uri, scan(ddl(columns), [path]).inputFiles()):
+    for file in list_files(spark, path, storage):
         written_by_spark = _SPARK_FILE.fullmatch(file)
         writes[written_by_spark.groups() if written_by_spark else file].append(file)
     spoken_for = {files[0]: files for files in writes.values()}
@@ -171,5 +178,6 @@ def _footer_signatures(spark: SparkSession, files: Sequence[str]) -> dict[str, s
     def signatures(uris: pa.Array) -> pa.Array:
         return pa.array(map(signature, uris.to_pylist()), pa.string())
 
+    ship_package(spark)
     listed = local_table(spark, zip(files), {"uri": "string"}).repartition(len(files) // _FOOTERS_PER_TASK + 1)
     return dict(listed.select("uri", signatures("uri")).collect())

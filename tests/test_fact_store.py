@@ -1,5 +1,7 @@
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from cabstand.models.fact import fact_rows
@@ -11,6 +13,7 @@ from cabstand.plans.months import touched_months
 from cabstand.plans.report_store import ReportStore
 from cabstand.schemas import GREEN
 from cabstand.sources.published import partition_of
+from cabstand.sources.raw import Sources
 from tests.made_up import NOON, trip
 from tests.support import Stopped, assert_equal_frames, rows_of, stopping_at
 
@@ -75,6 +78,15 @@ def test_a_pickup_in_the_future_holds_up_the_load_unless_the_present_is_given(fa
     assert vendors(fact) == [1, 2, 3, 4]
 
 
+@pytest.mark.parametrize("clustered", [False, True])
+def test_every_file_is_sorted_by_pickup_time(spark, tables, fact, clustered):
+    fact.rebuild(fact_rows(Sources(spark, tables), clustered=clustered).sortWithinPartitions("trip_id"))
+    for file in Path(fact.path).rglob("*.parquet"):
+        times = pq.ParquetFile(file).read(["pickup_datetime"])[0].drop_null().to_pylist()
+        assert times == sorted(times)
+    assert not clustered or len(fact.stored_files()) == len(fact.current().partitions)
+
+
 def test_wrong_columns_are_refused_before_anything_is_written(spark, tmp_path, fact, fact_of):
     rows = fact_of([trip()])
     with pytest.raises(SchemaMismatchError):
