@@ -28,6 +28,9 @@ from cabstand.llm.tokens import ID_TYPE, CachedEncoder
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_ENCODED = "doc_id bigint, ids binary"
+_DECODED = f"{_ENCODED}, decoded binary"
+
 
 def encode(docs: DataFrame, ranks_file: str | Path, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """``doc_id`` and the packed ``ids`` of each whole text. Every match of ``pattern`` is encoded on its own.
@@ -36,13 +39,7 @@ def encode(docs: DataFrame, ranks_file: str | Path, pattern: str = SPLIT_PATTERN
     one row, also if it is repeated or has no id; a null or empty text has no ids. Other columns are left out.
     """
     ranks = Path(ranks_file).read_bytes()
-
-    def encode_texts(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, "text"):
-            ids = _encoder(ranks, pattern).encode(Ragged.of_bytes(batch["text"]))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids.to_bytes()})
-
-    return texts_of(docs).mapInArrow(encode_texts, "doc_id bigint, ids binary")
+    return texts_of(docs).mapInArrow(lambda batches: _encoded(batches, ranks, pattern), _ENCODED)
 
 
 def decode(encoded: DataFrame, ranks_file: str | Path) -> DataFrame:
@@ -51,14 +48,14 @@ def decode(encoded: DataFrame, ranks_file: str | Path) -> DataFrame:
     Null ids decode to no bytes. An id outside the vocabulary fails the job.
     """
     ranks = Path(ranks_file).read_bytes()
+    encoded = encoded.select(F.col("doc_id").cast("bigint"), "ids")
+    return encoded.mapInArrow(lambda batches: _decoded(batches, ranks), _DECODED)
 
-    def decode_ids(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, "ids"):
-            decoded = _vocabulary(ranks).decode(Ragged.of_bytes(batch["ids"], ID_TYPE))
-            yield batch.append_column("decoded", decoded.to_bytes())
 
-    encoded = encoded.select(F.col("doc_id").cast("bigint"), "ids")
-    return encoded.mapInArrow(decode_ids, "doc_id bigint, ids binary, decoded binary")
+def round_trip(docs: DataFrame, ranks_file: str | Path, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """:func:`decode` of :func:`encode` in one Python worker per task instead of two, to prove that no byte is lost."""
+    ranks = Path(ranks_file).read_bytes()
+    return texts_of(docs).mapInArrow(lambda batches: _decoded(_encoded(batches, ranks, pattern), ranks), _DECODED)
 
 
 class Vocabulary:
@@ -91,7 +88,8 @@ class Vocabulary:
         """Parts are named by their first byte and linked both ways. Of equal ranks, the leftmost pair merges first."""
         rank_of, size = self._ranks.get, len(data)
         following, preceding = list(range(1, size + 1)), list(range(-1, size))
-        heap = [(rank, at, at + 1, at + 2) for at in range(size - 1) if (rank := rank_of(data[at : at + 2])) is not None]
+        pairs = ((rank_of(data[at : at + 2]), at, at + 1, at + 2) for at in range(size - 1))
+        heap = [pair for pair in pairs if pair[0] is not None]
         heapq.heapify(heap)
         while heap:
             _, left, right, end = heapq.heappop(heap)
@@ -110,6 +108,18 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
+def _encoded(batches: Batches, ranks: bytes, pattern: str) -> Iterator[pa.RecordBatch]:
+    for batch in portions(batches, "text"):
+        ids = _encoder(ranks, pattern).encode(Ragged.of_bytes(batch["text"]))
+        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids.to_bytes()})
+
+
+def _decoded(batches: Batches, ranks: bytes) -> Iterator[pa.RecordBatch]:
+    for batch in portions(batches, "ids"):
+        decoded = _vocabulary(ranks).decode(Ragged.of_bytes(batch["ids"], ID_TYPE))
+        yield batch.append_column("decoded", decoded.to_bytes())
+
+
 @lru_cache(maxsize=1)
 def _vocabulary(ranks: bytes) -> Vocabulary:
     return Vocabulary(parse_ranks(ranks))

@@ -31,7 +31,7 @@ def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document: its number of tokens, and digests of the ids and of the decoded bytes."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    return bpe.decode(bpe.encode(read_documents(spark, sf_dir), ranks), ranks).select(
+    return bpe.round_trip(read_documents(spark, sf_dir), ranks).select(
         "doc_id",
         count_ids("ids").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
