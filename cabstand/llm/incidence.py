@@ -23,7 +23,7 @@ _BLOCK_BYTES = 4 << 20
 _BLOCKS_PER_BUCKET = 2
 _QUESTIONS = "bucket bigint, block bigint, marks binary, counts binary"
 _ANSWERS = "block bigint, bucket bigint, levels binary"
-_ROWS = "digest binary, first_id bigint, size bigint, columns binary, prefix array<bigint>"
+_ROWS = "digest binary, first_id bigint, size bigint, columns binary, prefix array<bigint>, short_prefix bigint"
 
 
 def incidence_matrix(docs: DataFrame, width: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
@@ -31,7 +31,8 @@ def incidence_matrix(docs: DataFrame, width: int, threshold: Fraction) -> tuple[
 
     A row has a number ``row``, the ``digest``, the smallest id ``first_id`` of its documents, and the ``size`` of its
     shingle set. If it can reach the threshold with another row, ``columns`` holds its shared shingles as packed 64-bit
-    hashes, and ``prefix`` enough of the rarest that two similar rows have one in common. Else both are empty.
+    hashes, and ``prefix`` enough of the rarest that two similar rows have one in common. Else both are empty. The
+    smaller of two rows must overlap more, and so has that column among its first ``short_prefix``.
     """
     texts = texts_of(docs).withColumn("digest", digest(F.col("text")))
     members = store(texts.select("doc_id", "digest", (F.octet_length("text") + ROW_BYTES).alias("bytes")), "members")
@@ -89,7 +90,10 @@ class _Layout:
         shingles, rows, columns = self._entries(texts, firsts)
         levels = Ragged.of_bytes(answers["levels"]).values[columns]
         sizes, shared = (np.bincount(held, minlength=len(firsts)) for held in (rows, rows[levels > 0]))
-        least_overlap = -(-sizes * self.threshold.numerator // self.threshold.denominator)
+        least_overlap, least_as_smaller = (
+            -(-sizes * share.numerator // share.denominator)
+            for share in (self.threshold, 2 * self.threshold / (1 + self.threshold))
+        )
         in_reach = (sizes > 0) & (shared >= least_overlap)
         kept = np.flatnonzero((levels > 0) & in_reach[rows])
         rarest_first = kept[np.argsort(rows[kept] << 8 | levels[kept], kind="stable")]
@@ -103,6 +107,7 @@ class _Layout:
                 "size": sizes,
                 "columns": matrix.to_bytes(),
                 "prefix": prefixes.to_lists(),
+                "short_prefix": shared - least_as_smaller + 1,
             }
         )
 
@@ -125,4 +130,5 @@ def _answer(questions: pa.Table) -> pa.Table:
     _, columns = np.unique(marks.values, return_inverse=True)
     totals = np.bincount(columns, Ragged.of_bytes(questions["counts"]).values)
     levels = np.minimum(np.ceil(4 * np.log2(totals)), 255).astype(np.uint8)
-    return questions.select(["block", "bucket"]).append_column("levels", Ragged(levels[columns], marks.offsets).to_bytes())
+    answers = Ragged(levels[columns], marks.offsets)
+    return questions.select(["block", "bucket"]).append_column("levels", answers.to_bytes())

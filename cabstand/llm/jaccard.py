@@ -1,11 +1,12 @@
 """An exact Jaccard self-join on word shingles, as a blocked product of the incidence matrix with its transpose.
 
 Most blocks of the product are empty, and the sizes of the sets tell which: two similar rows share a column of their
-prefixes. The first row with a column in its prefix is that column's anchor, so similar rows meet under some anchor.
-The rows under an anchor are multiplied in tiles of bounded weight, however many they are.
+prefixes, which for one of them lies in its short prefix. The first row with a column there is that column's anchor, so
+similar rows meet under some anchor. The rows under an anchor are multiplied in tiles of bounded weight, however many
+they are.
 
-For groups, one sweep first multiplies each row with a tile or two, which connects near copies in linear time. A second
-sweep then multiplies whatever is still apart with all rows under its anchor, so that no link is lost.
+For groups, one sweep first multiplies each row with two small tiles, which connects near copies in linear time. A
+second sweep then multiplies whatever is still apart with all that it could link with, so that no link is lost.
 """
 
 from __future__ import annotations
@@ -20,15 +21,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.llm.arrays import Batches, Ragged, sorted_groups
-from cabstand.llm.frames import digest, hidden, id_order, restored, store, text_or_empty
+from cabstand.llm.frames import digest, hidden, id_order, join_summary, restored, store, text_or_empty
 from cabstand.llm.incidence import incidence_matrix
 from cabstand.llm.sparse_product import similar_rows, spanning_stars
 from cabstand.operators.components import connected_components
 from cabstand.operators.ranking import first_per_group
 
 _ROW_WEIGHT = 1024
+_SMALL_TILES_PER_TILE = 10
 _LINKS_AT_ONCE = 1 << 16
 
+# Traits of a row under an anchor. Two rows that share one need not meet: they are connected already, or too far apart.
+_IN_CORE, _NO_SHORT_PREFIX = 1, 2
+_KINDS = 4
+
 
 class JaccardJoin:
     """Links the documents whose sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or more.
@@ -40,7 +46,7 @@ class JaccardJoin:
     A tile holds about ``tile_rows`` rows, or fewer if they are long. A task multiplies two tiles at a time.
     """
 
-    def __init__(self, docs: DataFrame, width: int = 5, threshold: float = 0.8, tile_rows: int = 400):
+    def __init__(self, docs: DataFrame, width: int = 5, threshold: float = 0.8, tile_rows: int = 320):
         if width < 1 or tile_rows < 1 or not 0 < threshold <= 1:
             raise ValueError("width and tile_rows must be positive, and the threshold above 0 and at most 1")
         self._docs = docs
@@ -86,53 +92,60 @@ class JaccardJoin:
 
     @cached_property
     def _anchors(self) -> DataFrame:
-        """Each ``row`` under each ``anchor`` of its prefix, with its ``weight`` and whether this is its first anchor."""
+        """Each ``row`` with its ``weight`` under each ``anchor`` of its prefix; its first anchor is its home."""
         weight = F.greatest(F.expr("octet_length(columns) DIV 8"), F.lit(_ROW_WEIGHT)).alias("weight")
-        entries = self._matrix.select("row", weight, "prefix").withColumn("column", F.explode("prefix"))
-        columns = entries.groupBy("column").agg(F.min("row").alias("anchor"), F.count("*").alias("height"))
-        rows = entries.join(columns.where("height > 1"), "column").groupBy("row", "weight")
-        rows = rows.agg(F.sort_array(F.collect_set("anchor")).alias("anchors"))
-        rows = rows.select("row", "weight", F.posexplode("anchors").alias("place", "anchor"))
-        return store(rows.select("anchor", "row", "weight", (F.col("place") == 0).alias("is_home")), "anchors")
+        entries = self._matrix.select("row", weight, "prefix", "short_prefix")
+        entries = entries.select("*", F.posexplode("prefix").alias("place", "column"))
+        is_short = F.col("place") < F.col("short_prefix")
+        anchor = F.min(F.when(is_short, F.col("row"))).alias("anchor")
+        columns = entries.groupBy("column").agg(anchor, F.count("*").alias("n"))
+        met = join_summary(entries, columns.where("n > 1 AND anchor IS NOT NULL"), "column")
+        met = met.repartition("row").groupBy("anchor", "row", "weight").agg(F.bool_or(is_short).alias("is_short"))
+        return store(met.selectExpr("*", "anchor = min(anchor) OVER (PARTITION BY row) AS is_home"), "anchors")
 
     @cached_property
     def _firsts(self) -> DataFrame:
         """Per distinct text: ``digest``, ``size``, and the digest and id of the ``first`` text of its component."""
         near = store(connected_components(self._multiply(self._home_blocks())).toDF("row", "node"), "near-copies")
-        unsettled = self._anchors.groupBy("anchor").agg(F.bool_and("is_home").alias("home"), self._tiles("weight"))
-        members = self._anchors.join(unsettled.where("NOT home OR tiles > 1"), "anchor", "left_semi")
+        unsettled = self._anchors.groupBy("anchor").agg(F.bool_and("is_home").alias("home"), self._small_tiles())
+        members = join_summary(self._anchors, unsettled.where("NOT home OR tiles > 1"), "anchor", "left_semi")
         members = store(_relabel(members, near, "row", "node"), "unsettled")
         far = connected_components(self._multiply(self._remaining_blocks(members))).toDF("node", "component")
 
         texts = self._matrix.select("row", "digest", "size", "first_id")
         texts = store(_relabel(_relabel(texts, near, "row", "node"), far, "node", "component"), "components")
         first = F.min(F.struct(id_order("first_id"), "digest", "first_id")).alias("first")
-        return texts.join(texts.groupBy("component").agg(first), "component").select("digest", "size", "first")
+        return join_summary(texts, texts.groupBy("component").agg(first), "component").select("digest", "size", "first")
 
     def _home_blocks(self) -> DataFrame:
-        """Each row under its first anchor. In a large group it joins two random tiles, which ties the tiles together."""
+        """Each row under its home anchor. In a large group it joins two random tiles, which ties them together."""
         homes = self._anchors.where("is_home")
-        homes = homes.join(homes.groupBy("anchor").agg(self._tiles("weight")), "anchor")
+        homes = join_summary(homes, homes.groupBy("anchor").agg(self._small_tiles()), "anchor")
         tiles = F.array_distinct(F.array(*(F.pmod(F.xxhash64("row", F.lit(draw)), "tiles") for draw in (1, 2))))
         placed = homes.withColumn("tile", F.explode(tiles))
         return placed.select(F.concat_ws("/", "anchor", "tile").alias("block"), "row", F.col("row").alias("node"))
 
     def _remaining_blocks(self, members: DataFrame) -> DataFrame:
-        """Blocks in which every two rows of an anchor meet, unless both belong to its heaviest ``node``.
+        """Blocks in which every two rows of an anchor meet, unless they share a trait.
 
-        The other rows, the strays, fill the first tiles. A block is a tile of strays with any later tile.
+        An anchor's core is its heaviest ``node``. Rows of the same traits fill the same tiles, and a block is two tiles
+        without a trait in common.
         """
         nodes = members.groupBy("anchor", "node").agg(F.sum("weight").alias("weight"))
-        groups = nodes.groupBy("anchor").agg(
-            F.max(F.struct("weight", "node"))["node"].alias("core"),
-            F.ceil(F.max("weight") / self._tile_weight).alias("core_tiles"),
-            F.ceil((F.sum("weight") - F.max("weight")) / self._tile_weight).alias("stray_tiles"),
-        )
-        strays, in_core, draw = F.col("stray_tiles"), F.col("node") == F.col("core"), F.xxhash64("row")
-        tile = F.when(in_core, strays + F.pmod(draw, "core_tiles")).otherwise(F.pmod(draw, strays))
-        partners = F.sequence(F.lit(0), F.when(in_core, strays).otherwise(strays + F.col("core_tiles")) - 1)
-        placed = members.join(groups.where(strays > 0), "anchor")
-        placed = placed.select("anchor", "row", "node", tile.alias("tile"), F.explode(partners).alias("partner"))
+        core = F.max(F.struct("weight", "node"))["node"].alias("core")
+        cores = nodes.groupBy("anchor").agg(core, F.count("*").alias("n"))
+        kind = F.expr(f"IF(node = core, {_IN_CORE}, 0) + IF(is_short, 0, {_NO_SHORT_PREFIX})")
+        members = store(join_summary(members, cores.where("n > 1"), "anchor").withColumn("kind", kind), "tile-members")
+        weights = (F.expr(f"sum(IF(kind = {kind}, weight, 0))") for kind in range(_KINDS))
+        tiles = F.array(*(F.ceil(weight / self._tile_weight) for weight in weights)).alias("tiles")
+
+        def tiles_to_meet(count: Column, kind: Column) -> Column:
+            numbers = F.sequence(kind.cast("bigint"), count * _KINDS - 1, F.lit(_KINDS))
+            return F.when((count > 0) & (kind.bitwiseAND(F.col("kind")) == 0), numbers).otherwise(F.array())
+
+        tile = (F.pmod(F.xxhash64("row"), F.col("tiles")[F.col("kind")]) * _KINDS + F.col("kind")).alias("tile")
+        partner = F.explode(F.flatten(F.transform("tiles", tiles_to_meet))).alias("partner")
+        placed = join_summary(members, members.groupBy("anchor").agg(tiles), "anchor").select("*", tile, partner)
         block = F.concat_ws("/", "anchor", F.least("tile", "partner"), F.greatest("tile", "partner"))
         return placed.where("tile != partner").select(block.alias("block"), "row", "node")
 
@@ -161,8 +174,8 @@ class JaccardJoin:
         rows = rows.select("block", "node", "size", "columns").repartition("block").sortWithinPartitions("block")
         return rows.mapInArrow(multiply, ", ".join(f"{name} bigint" for name in names))
 
-    def _tiles(self, weight: str) -> Column:
-        return F.ceil(F.sum(weight) / self._tile_weight).alias("tiles")
+    def _small_tiles(self) -> Column:
+        return F.ceil(F.sum("weight") * _SMALL_TILES_PER_TILE / self._tile_weight).alias("tiles")
 
 
 def _relabel(rows: DataFrame, labels: DataFrame, old: str, new: str) -> DataFrame:

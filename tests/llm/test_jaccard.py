@@ -78,7 +78,8 @@ def test_pairs_and_copies_hold_every_link(spark):
     distinct = sorted((doc_id, text) for text, doc_id in first_ids.items())
     join = JaccardJoin(documents(spark, rows), tile_rows=10)
     assert rows_of(join.copies()) == sorted((doc_id, first_ids[text]) for doc_id, text in rows)
-    assert rows_of(join.pairs()) == [(distinct[a][0], distinct[b][0], float(j)) for a, b, j in all_links(distinct, 5, 0.8)]
+    wanted = [(distinct[a][0], distinct[b][0], float(jaccard)) for a, b, jaccard in all_links(distinct, 5, 0.8)]
+    assert rows_of(join.pairs()) == wanted
 
 
 def test_the_threshold_itself_links_and_long_texts_count_whole(spark):
@@ -88,19 +89,22 @@ def test_the_threshold_itself_links_and_long_texts_count_whole(spark):
     assert rows_of(components) == [(1, 200_000, 1), (2, 170_000, 1), (3, 169_999, 3)]
 
 
-def test_a_large_group_of_near_copies_takes_linear_work_in_small_blocks(spark):
-    base = prose(random.Random(0), 80)
-    join = JaccardJoin(documents(spark, [(number, f"{base} own{number}") for number in range(3000)]), tile_rows=50)
+@pytest.mark.parametrize("own_words", [1, 15], ids=["all alike", "alike only through their template"])
+def test_a_large_group_takes_linear_work_in_small_blocks(spark, own_words):
+    template = prose(random.Random(0), 80)
+    rows = [(number, template + "".join(f" own{number}-{n}" for n in range(own_words))) for number in range(3000)]
+    join = JaccardJoin(documents(spark, [*rows, (3000, template)]), tile_rows=100)
     multiplied, multiply = [], join._multiply
     join._multiply = lambda blocks: multiplied.extend(rows_of(blocks, "block")) or multiply(blocks)
     assert set(rows_of(join.components(), "component_id")) == {(0,)}
-    assert len(multiplied) <= 2 * 3000
+    assert len(multiplied) <= (2 if own_words == 1 else 3.1) * 3001
     assert max(Counter(multiplied).values()) < 150
 
 
 def test_one_whole_row_of_each_group_stays(spark):
     text = prose(random.Random(0), 100)
-    rows = [(3, f"{text} more"), (2, text), (2, text), (2, text.upper()), (None, text), (4, None), (5, None), (None, "x")]
+    rows = [(3, f"{text} more"), (2, text), (2, text), (2, text.upper()), (None, text)]
+    rows += [(4, None), (5, None), (None, "x")]
     docs = with_clashing_columns(documents(spark, rows))
     kept = JaccardJoin(docs).first_of_each_group()
     assert kept.columns == docs.columns
