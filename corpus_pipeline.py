@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents that the one before kept and is written as Parquet before the next begins. All but the
-last return the columns of ``documents``; other columns are left out. Documents without text go in the first stage. A
-row that is repeated stays once, and a null id or source is carried along. No documents give no pieces.
+last return the columns of ``documents``; other columns are left out. Nulls in any column are carried along, texts count
+whole however long they are, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -25,29 +25,41 @@ from cabstand.sources.tables import replace_table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repeat themselves, or stray from the statistics of their language."""
+    """Drop documents that are too short, repeat themselves, or stray from the statistics of their language.
+
+    Null and empty texts are too short. Repeated rows all stay or all go.
+    """
     return keep_good_documents(docs.select(*DOCUMENTS))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that an earlier line equals but for one word, and the documents that lose all their words so."""
+    """Remove lines that an earlier line equals but for one word, and the documents that lose all their words so.
+
+    A text that had no word to begin with stays as it is, and repeated rows count as one document.
+    """
     cleared = remove_repeated_lines(docs.select(*DOCUMENTS))
     cleared = evaluate_once(cleared, stays=(F.col("n_removed") == 0) | F.col("text").rlike(WORD))
     return _recounted(cleared.where("stays"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that is linked by a Jaccard similarity of 0.8 on five-word shingles."""
+    """Keep the first document of each group that is linked by a Jaccard similarity of 0.8 on five-word shingles.
+
+    A repeated row stays once. Texts without words are linked with nothing and stay.
+    """
     return JaccardJoin(docs.select(*DOCUMENTS), width=5, threshold=0.8).first_of_each_group()
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every key, token and password. The documents themselves stay."""
+    """Replace every key, token and password. Every row stays, also a repeated one, and a null text stays null."""
     return _recounted(SecretLedger(spark, scratch_folder(spark, "secret-ledger")).redact(docs.select(*DOCUMENTS)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences of 2,048 ids: one row per piece, with its ids."""
+    """Tokenise the documents and pack them into sequences of 2,048 ids: one row per piece, with its ids.
+
+    A null or empty text is the end id alone, and repeated rows are all packed.
+    """
     return with_checksums(pack_documents(docs))
 
 

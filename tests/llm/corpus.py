@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import random
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import cache
+from pathlib import Path
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cabstand.sources.tables import local_table
 from tests.support import data_folder
@@ -50,6 +53,24 @@ def prose(chance: random.Random, words: int, vocabulary: int = 5_000) -> str:
     return " ".join(f"w{chance.randrange(vocabulary)}" for _ in range(words))
 
 
+def made_up_prose(chance: random.Random, lang: str, count: int, common_share: float = 0.35) -> str:
+    """Words of random letters, mixed with the most common ones of a language."""
+    common = {"en": "the of and to in", "de": "der die und zu den"}[lang].split()
+
+    def word() -> str:
+        return chance.choice(common) if chance.random() < common_share else "".join(chance.choices("aeistnrl", k=6))
+
+    return " ".join(word() for _ in range(count))
+
+
+@cache
+def library(path: Path) -> Callable[[str | None], list[int]]:
+    """How the ``tokenizers`` library encodes a whole text."""
+    tokenizer = Tokenizer.from_file(str(path))
+    tokenizer.encode_special_tokens = True
+    return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
 def sample_rows(scale: str = "sf0.001") -> list[tuple]:
     table = pq.read_table(f"{data_folder(scale)}/documents.parquet")
     return list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))

@@ -6,11 +6,9 @@ import pytest
 import corpus_pipeline
 from cabstand.llm.frames import store
 from cabstand.llm.queries import DOCUMENTS
+from cabstand.llm.tokens import tokenizer_file
 from cabstand.sources.tables import local_table
-from tests.llm.corpus import with_clashing_columns
-from tests.llm.test_packing import TOKENIZER
-from tests.llm.test_quality import made_up_prose
-from tests.llm.test_token_files import library
+from tests.llm.corpus import library, made_up_prose, with_clashing_columns
 from tests.support import Stopped, data_folder, rows_of
 
 
@@ -48,7 +46,28 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     assert dict(rows_of(docs, "doc_id", "text")) == cleaned
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, "").sort("sequence_id", "offset").collect()
     stream = np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4").tolist()
-    assert stream == [token for text in cleaned.values() for token in [*library(TOKENIZER)(text), 1]]
+    encode = library(tokenizer_file("word_bpe_49k.json"))
+    assert stream == [token for text in cleaned.values() for token in [*encode(text), 1]]
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("quality_rules", [None, 1, 1, 2, 6]),
+        ("line_dedup", [None, None, 1, 1, 3, 4, 5, 6]),
+        ("near_duplicates", [None, None, 1, 3, 4, 5, 6]),
+        ("secret_scan", [None, None, 1, 1, 2, 3, 4, 5, 6]),
+        ("packing", [None, None, 1, 1, 2, 3, 4, 5, 6]),
+    ],
+)
+def test_each_stage_takes_odd_rows_on_its_own(spark, name, kept):
+    chance = random.Random(0)
+    copied, other, long = (made_up_prose(chance, "en", words) for words in (100, 100, 40_000))
+    rows = [(1, copied, "en", "a", None), (1, copied, "en", "a", None), (2, copied, None, None, 7), (None,) * 5]
+    rows += [(doc_id, text, "en", None, None) for doc_id, text in {None: other, 3: None, 4: "", 5: "", 6: long}.items()]
+    result = dict(corpus_pipeline.STAGES)[name](spark, with_clashing_columns(local_table(spark, rows, DOCUMENTS)), "")
+    assert name == "packing" or dict(result.dtypes) == DOCUMENTS
+    assert [doc_id for doc_id, in rows_of(result.where("start = 0") if name == "packing" else result, "doc_id")] == kept
 
 
 def test_no_documents_give_no_pieces(spark, tmp_path):

@@ -8,8 +8,7 @@ import pytest
 from cabstand.llm import queries
 from cabstand.llm.packing import Costs, cheapest_cuts, pack, padded_sequences
 from cabstand.llm.tokens import tokenizer_file
-from tests.llm.corpus import documents, in_order, odd_rows, sample_rows, with_clashing_columns
-from tests.llm.test_token_files import library
+from tests.llm.corpus import documents, in_order, library, odd_rows, sample_rows, with_clashing_columns
 from tests.support import data_folder, rows_of
 
 TOKENIZER = tokenizer_file("word_bpe_49k.json")

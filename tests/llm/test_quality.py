@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from cabstand.llm import queries
 from cabstand.llm.quality import Limits, keep_good_documents, language_references, score_documents
 from cabstand.sources.tables import local_table
-from tests.llm.corpus import odd_rows, sample_rows, with_clashing_columns
-from tests.support import data_folder, rows_of
+from tests.llm.corpus import made_up_prose, odd_rows, sample_rows, with_clashing_columns
+from tests.support import data_folder, rows_of, written_plans
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
-COMMON = {"en": "the of and to in".split(), "de": "der die und zu den".split()}
 
 
 def plain_counts(text):
@@ -32,14 +31,6 @@ def distance(one, other):
     return math.sqrt(sum(halves) / 2)
 
 
-def made_up_prose(chance, lang, count, common_share=0.35):
-    def word():
-        is_common = chance.random() < common_share
-        return chance.choice(COMMON[lang]) if is_common else "".join(chance.choices("aeistnrl", k=6))
-
-    return " ".join(word() for _ in range(count))
-
-
 def corpus(spark, rows):
     return local_table(spark, rows, {"doc_id": "bigint", "text": "string", "lang": "string"}).repartition(3)
 
@@ -93,7 +84,13 @@ def test_references_and_distances_by_hand(spark):
 
 
 def test_an_empty_table(spark):
-    assert score_documents(corpus(spark, [])).collect() == []
+    assert score_documents(corpus(spark, []).drop("lang")).collect() == []
+
+
+def test_no_step_runs_python(spark, clean_rows):
+    with written_plans() as plans:
+        keep_good_documents(corpus(spark, clean_rows)).write.mode("overwrite").format("noop").save()
+    assert len(plans) > 1 and not re.search("Python|Pandas|Arrow", "".join(plans))
 
 
 def test_the_query_agrees_with_the_labels_it_never_saw(spark):

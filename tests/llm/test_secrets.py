@@ -13,7 +13,7 @@ from cabstand.llm.secret_rules import BASE_RULES, FORMAT_RULES
 from cabstand.llm.secrets import SecretLedger
 from cabstand.sources.tables import local_table
 from tests.llm.corpus import documents, odd_rows, sample_rows, with_clashing_columns
-from tests.support import data_folder, rows_of
+from tests.support import data_folder, rows_of, written_plans
 
 # Made-up credentials, one per format.
 EXAMPLES = {
@@ -116,6 +116,12 @@ def test_redaction_masks_the_secrets_and_nothing_else(spark, ledger):
     ]
 
 
+def test_no_step_runs_python(spark, ledger):
+    with written_plans() as plans:
+        ledger.redact(documents(spark, [(1, "password=madeup")])).write.mode("overwrite").format("noop").save()
+    assert len(plans) > 1 and not re.search("Python|Pandas|Arrow", "".join(plans))
+
+
 def test_an_empty_table(spark, ledger):
     assert ledger.scan(documents(spark, [])).collect() == []
 

@@ -1,6 +1,5 @@
 import json
 import zlib
-from functools import cache
 from itertools import accumulate, chain
 
 import numpy as np
@@ -8,25 +7,17 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
 
 from cabstand.llm import queries
 from cabstand.llm.arrays import Ragged
 from cabstand.llm.token_files import Shard, read_token_files, write_token_files
 from cabstand.llm.tokens import library_encoder, tokenizer_file
-from tests.llm.corpus import documents, in_order, odd_rows, sample_rows, with_clashing_columns
+from tests.llm.corpus import documents, in_order, library, odd_rows, sample_rows, with_clashing_columns
 from tests.support import data_folder, rows_of
 
 TOKENIZER = tokenizer_file("byte_bpe_50k.json")
 
 
-@cache
-def library(path):
-    tokenizer = Tokenizer.from_file(str(path))
-    tokenizer.encode_special_tokens = True
-    return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
-
-
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 @settings(max_examples=200, deadline=None, database=None)
 @given(st.lists(st.text(" \n\t.,'sdlaZ09éΣİ\u0301\u00a0\u2028\u0085\x1c!漢", max_size=30) | st.text(), max_size=4))
