@@ -25,6 +25,7 @@ from cabstand.llm.arrays import Batches, Ragged, portions
 from cabstand.llm.frames import texts_of
 from cabstand.llm.perfect_hash import PerfectHash
 from cabstand.llm.tokens import ID_TYPE, CachedEncoder
+from cabstand.shipping import ship_package
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -39,6 +40,7 @@ def encode(docs: DataFrame, ranks_file: str | Path, pattern: str = SPLIT_PATTERN
     one row, also if it is repeated or has no id; a null or empty text has no ids. Other columns are left out.
     """
     ranks = Path(ranks_file).read_bytes()
+    ship_package(docs.sparkSession)
     return texts_of(docs).mapInArrow(lambda batches: _encoded(batches, ranks, pattern), _ENCODED)
 
 
@@ -48,6 +50,7 @@ def decode(encoded: DataFrame, ranks_file: str | Path) -> DataFrame:
     Null ids decode to no bytes. An id outside the vocabulary fails the job.
     """
     ranks = Path(ranks_file).read_bytes()
+    ship_package(encoded.sparkSession)
     encoded = encoded.select(F.col("doc_id").cast("bigint"), "ids")
     return encoded.mapInArrow(lambda batches: _decoded(batches, ranks), _DECODED)
 
@@ -55,6 +58,7 @@ def decode(encoded: DataFrame, ranks_file: str | Path) -> DataFrame:
 def round_trip(docs: DataFrame, ranks_file: str | Path, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """:func:`decode` of :func:`encode` in one Python worker per task instead of two, to prove that no byte is lost."""
     ranks = Path(ranks_file).read_bytes()
+    ship_package(docs.sparkSession)
     return texts_of(docs).mapInArrow(lambda batches: _decoded(_encoded(batches, ranks, pattern), ranks), _DECODED)
 
 

@@ -20,6 +20,7 @@ from cabstand.llm.arrays import Batches, portions
 from cabstand.llm.frames import store
 from cabstand.llm.html_tree import HEADINGS, TEXT, Block, Element, parse
 from cabstand.llm.wrappers import Wrapper, infer
+from cabstand.shipping import ship_package
 
 _SALTS = (4096, 64, 1)
 _WRAPPERS = "host string, salt bigint, wrapper string"
@@ -47,6 +48,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
             texts = map(main_text, batch["html"].to_pylist(), (wrapper.as_py() for wrapper in batch["wrapper"]))
             yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
+    ship_package(pages.sparkSession)
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
     wrapped = _with_hosts(pages).join(wrappers.select("host", "wrapper"), "host", "left")
     texts = wrapped.mapInArrow(extract, "page_id bigint, url string, text string")
@@ -65,6 +67,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
             wrappers = (Wrapper.of_page(parse(html)).to_json() for html in batch["html"].to_pylist())
             yield batch.drop_columns("html").append_column("wrapper", pa.array(wrappers, pa.string()))
 
+    ship_package(pages.sparkSession)
     salted = _with_hosts(pages).select("host", F.xxhash64("page_id", "url").alias("salt"), "html")
     wrappers = salted.mapInArrow(outline, _WRAPPERS)
     for salts in _SALTS:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cabstand.llm.arrays import ROW_BYTES, Ragged, mix, offsets_of, ranges, run_offsets, word_hashes
 from cabstand.llm.frames import digest, store, store_numbered, texts_of
+from cabstand.shipping import ship_package
 
 _BLOCK_BYTES = 4 << 20
 _BLOCKS_PER_BUCKET = 2
@@ -34,6 +35,7 @@ def incidence_matrix(docs: DataFrame, width: int, threshold: Fraction) -> tuple[
     hashes, and ``prefix`` enough of the rarest that two similar rows have one in common. Else both are empty. The
     smaller of two rows must overlap more, and so has that column among its first ``short_prefix``.
     """
+    ship_package(docs.sparkSession)
     texts = texts_of(docs).withColumn("digest", digest(F.col("text")))
     members = store(texts.select("doc_id", "digest", (F.octet_length("text") + ROW_BYTES).alias("bytes")), "members")
     total_bytes = members.agg(F.sum("bytes")).first()[0] or 0

@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from cabstand.llm.arrays import Batches, portions
 from cabstand.llm.frames import texts_of
 from cabstand.llm.license_rules import RULES, Rule
+from cabstand.shipping import ship_package
 
 _TO_WORDS = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 _DETECTION = pa.struct(
@@ -66,6 +67,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
             n_words, detections = zip(*map(scanner.scan, batch["text"].cast(pa.binary()).to_pylist()))
             yield pa.record_batch([batch["doc_id"], list(n_words), list(detections)], schema=_RESULT)
 
+    ship_package(docs.sparkSession)
     return texts_of(docs).mapInArrow(scan, from_arrow_schema(_RESULT))
 
 

@@ -35,6 +35,7 @@ from cabstand.llm.frames import (
     text_or_empty,
 )
 from cabstand.operators.ranking import first_per_group
+from cabstand.shipping import ship_package
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -78,6 +79,7 @@ def remove_repeated_lines(docs: DataFrame, closeness: Closeness = Closeness()) -
     document and get the same result; different texts under one id are ordered by a hash. Other columns pass through,
     but for any named like the two counts. No rows give no rows.
     """
+    ship_package(docs.sparkSession)
     doc = F.struct(id_order().alias("id"), F.xxhash64("doc_id", "text").alias("tie")).alias("doc")
     texts = docs.select(doc, text_or_empty().alias("text"))
     distinct = store_numbered(_first_occurrences(texts, closeness), "line", "lines")

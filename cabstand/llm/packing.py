@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cabstand.llm.arrays import Batches, Ragged, portions, ranges
 from cabstand.llm.frames import in_id_order
 from cabstand.llm.tokens import library_encoder
+from cabstand.shipping import ship_package
 
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
@@ -65,6 +66,7 @@ def pack(
             yield _pieces(batch["doc_id"], stream, cuts, (batch["block"][0].as_py() << 32) + sequences)
             sequences += len(cuts) - 1
 
+    ship_package(docs.sparkSession)
     return in_id_order(docs, block_bytes).mapInArrow(pack_block, _PIECES)
 
 

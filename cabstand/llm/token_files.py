@@ -28,6 +28,7 @@ from tokenizers import Tokenizer
 from cabstand.llm.arrays import Batches, Ragged, portions, run_offsets
 from cabstand.llm.frames import in_id_order
 from cabstand.llm.tokens import ID_TYPE, library_encoder
+from cabstand.shipping import ship_package
 from cabstand.sources.files import Folder, arrow_location
 
 _SHARDS = "shard bigint, name string, id_bytes bigint, n_docs bigint, n_tokens bigint"
@@ -72,6 +73,7 @@ def write_token_files(
         row = {"shard": shard, "name": name, "id_bytes": id_bytes, "n_docs": n_docs, "n_tokens": n_tokens}
         yield pa.RecordBatch.from_pylist([row])
 
+    ship_package(spark)
     folder.create()
     shards = in_id_order(docs, shard_bytes).mapInArrow(write_shard, _SHARDS)
     so_far = Window.orderBy("shard")
@@ -92,6 +94,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         for row in chain.from_iterable(batch.to_pylist() for batch in batches):
             yield from Shard(location, row["name"], row["id_bytes"]).documents(row["token_base"])
 
+    ship_package(spark)
     manifest = read_manifest(spark, location)
     shards = manifest.repartitionById(max(1, manifest.count()), F.col("shard").cast("int"))
     return shards.mapInArrow(read_shards, "doc_id bigint, start bigint, ids binary")
