@@ -15,17 +15,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.llm.arrays import Batches, sorted_groups
-from cabstand.llm.frames import store, store_numbered
+from cabstand.llm.frames import join_summary, store, store_numbered
 from cabstand.llm.hilbert import Curves
-from cabstand.operators.ranking import running_totals, top_per_group
+from cabstand.operators.ranking import first_per_group, top_per_group
+from cabstand.shipping import ship_package
 from cabstand.sources.tables import local_table
 
-_FOUND = {"query_id": "bigint", "vec_id": "bigint", "score": "double"}
-_FOUND_DDL = "query_id bigint, vec_id bigint, score double"
+_RESULT = {"query_id": "bigint", "rank": "int", "vec_id": "bigint", "score": "double"}
+_FOUND = "point bigint, vec_id bigint, score double"
+_DIGEST = ["hash_1", "hash_2"]
 _QUERIES_AT_ONCE = 256
 _PAIRS_AT_ONCE = 8192
 
@@ -35,8 +37,8 @@ class Search:
     """``count`` neighbours are sought on so many ``curves``, up to ``window`` ranks to either side.
 
     Without a window, it is the narrowest that gives ``sample_queries`` queries a recall of ``target_recall``. The
-    curves are fitted on ``sample_vectors`` rows. Both samples are the rows with the smallest hashes, and are all that
-    leaves the executors. A task compares one ``segment`` of consecutive ranks at a time with the queries that reach it.
+    curves are fitted on ``sample_vectors`` rows. Both samples are chosen by hash, and are all that leaves the
+    executors. A task compares one ``segment`` of consecutive ranks at a time with the queries that reach it.
     """
 
     count: int = 10
@@ -66,89 +68,109 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search =
 
 
 class CurveIndex:
-    """The candidates and the queries as one stored table of points, each with its rank on every curve."""
+    """The candidates and the distinct query vectors as one stored table of points, each with its rank on every curve.
+
+    A vector is looked up once, however many queries have it. So one more neighbour is sought than asked for, which
+    leaves enough when each query has dropped itself.
+    """
 
     def __init__(self, vectors: DataFrame, queries: DataFrame, search: Search = Search()):
-        self._spark, self._search = vectors.sparkSession, search
-        points = store_numbered(_points(vectors, queries, search.count), "point", "points")
+        ship_package(vectors.sparkSession)
+        self._search, self._sought, self._queries = search, search.count + 1, _usable(queries)
+        points = store_numbered(_points(_usable(vectors), self._queries, self._sought), "point", "points")
         sample = _sample(points.where("NOT is_query"), search.sample_vectors)
         self._points = None
         if len(sample):
             ranks = _ranks(points, Curves.fit(_matrix(sample), search.curves))
-            self._points = store(points.join(ranks, "point").drop("point"), "curve-index")
+            self._points = store(points.join(ranks, "point"), "curve-index")
 
     def measure_window(self) -> int:
         """The narrowest window within which the sampled queries have the target share of their true neighbours."""
-        search = self._search
+        search, sought = self._search, self._sought
         if self._points is None or not len(sample := _sample(self._points.where("is_query"), search.sample_queries)):
             return 0
 
         def exact_answers(batches: Batches) -> Iterator[pa.RecordBatch]:
             for candidates in _slices(batches, search.segment):
                 for queries in _slices([sample], _QUERIES_AT_ONCE):
-                    asking, found, answers = _closest(queries, candidates, search.count)
+                    asking, found, answers = _closest(queries, candidates, sought)
                     apart = np.abs(_matrix(queries, "ranks")[asking] - _matrix(candidates, "ranks")[found]).min(axis=1)
-                    yield answers.append_column("apart", pa.array(apart, pa.int64()))
+                    answers = answers.append_column("apart", pa.array(apart, pa.int64()))
+                    yield answers.filter(pc.not_equal(answers["vec_id"], queries["vec_id"].take(asking)))
 
-        answers = self._points.where("NOT is_query").mapInArrow(exact_answers, f"{_FOUND_DDL}, apart bigint")
-        apart = top_per_group(answers, ["query_id"], ["score", "vec_id"], search.count, "rank").toArrow()["apart"]
+        answers = self._points.where("NOT is_query").mapInArrow(exact_answers, f"{_FOUND}, apart bigint")
+        apart = top_per_group(answers, ["point"], ["score", "vec_id"], search.count, "rank").toArrow()["apart"]
         return int(np.quantile(apart, search.target_recall, method="higher")) if len(apart) else 0
 
     def search(self, window: int) -> DataFrame:
         """The result of :func:`nearest_neighbours`. A window is widened to hold as many candidates as are sought."""
-        count, segment = self._search.count, self._search.segment
-        window = max(window, count + 1)
+        if self._points is None:
+            return local_table(self._queries.sparkSession, [], _RESULT)
+        found = self._in_windows(max(window, self._sought))
+        merged = top_per_group(_nearest_per_id(found, "point"), ["point"], ["score", "vec_id"], self._sought, "place")
+        askers = self._queries.selectExpr(*_DIGEST, "vec_id AS query_id").distinct()
+        askers = askers.join(self._points.where("is_query").select(*_DIGEST, "point"), _DIGEST)
+        others = _nearest_per_id(join_summary(askers, merged, "point").where("vec_id != query_id"), "query_id")
+        return top_per_group(others, ["query_id"], ["score", "vec_id"], self._search.count, "rank").select(*_RESULT)
+
+    def _in_windows(self, window: int) -> DataFrame:
+        """For each query point, the nearest candidates of every stretch of a curve that its window overlaps."""
+        sought, segment = self._sought, self._search.segment
 
         def rerank(batches: Batches) -> Iterator[pa.RecordBatch]:
+            """A stretch brings its candidates first. They are held while its queries stream by."""
             for parts in sorted_groups(batches, "stretch"):
-                held = []
+                candidates = None
                 for part in parts:
-                    is_query = part["is_query"]
-                    held = [pa.concat_batches([*held, part.filter(pc.invert(is_query))])]
-                    for queries in _slices([part.filter(is_query)] if len(held[0]) else [], _QUERIES_AT_ONCE):
-                        near = np.abs(queries["rank"].to_numpy()[:, None] - held[0]["rank"].to_numpy()) <= window
-                        yield _closest(queries, held[0], count, near)[2]
-
-        if self._points is None:
-            found = local_table(self._spark, [], _FOUND)
-        else:
-            placed = self._points.select("*", F.posexplode("ranks").alias("curve", "rank"))
-            reach = f"if(is_query, {window}, 0)"
-            segments = F.expr(f"sequence(greatest(rank - {reach}, 0) DIV {segment}, (rank + {reach}) DIV {segment})")
-            placed = placed.withColumn("segment", F.explode(segments))
-            stretch = (F.col("segment") * self._search.curves + F.col("curve")).alias("stretch")
-            placed = placed.select(stretch, "is_query", "rank", "vec_id", "vector").repartition("stretch")
-            found = placed.sortWithinPartitions("stretch", "is_query").mapInArrow(rerank, _FOUND_DDL)
-        merged = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-        best = top_per_group(merged, ["query_id"], ["score", "vec_id"], count, "rank")
-        return best.select("query_id", "rank", "vec_id", "score")
+                    more = part.filter(pc.invert(part["is_query"]))
+                    candidates = more if candidates is None else pa.concat_batches([candidates, more])
+                    if not len(candidates):
+                        break
+                    for queries in _slices([part.filter(part["is_query"])], _QUERIES_AT_ONCE):
+                        near = np.abs(queries["rank"].to_numpy()[:, None] - candidates["rank"].to_numpy()) <= window
+                        yield _closest(queries, candidates, sought, near)[2]
+
+        placed = self._points.select("*", F.posexplode("ranks").alias("curve", "rank"))
+        reach = f"if(is_query, {window}, 0)"
+        segments = F.expr(f"sequence(greatest(rank - {reach}, 0) DIV {segment}, (rank + {reach}) DIV {segment})")
+        placed = placed.withColumn("segment", F.explode(segments))
+        stretch = (F.col("segment") * self._search.curves + F.col("curve")).alias("stretch")
+        placed = placed.select(stretch, "is_query", "rank", "point", "vec_id", "vector").repartition("stretch")
+        return placed.sortWithinPartitions("stretch", "is_query").mapInArrow(rerank, _FOUND)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    def is_finite(number: Column) -> Column:
-        return F.coalesce(F.abs(number) < float("inf"), F.lit(False))
-
-    rows = rows.select(F.col("vec_id").cast("bigint"), F.col("embedding").alias("vector"))
-    return rows.where(F.isnotnull("vec_id") & F.forall("vector", is_finite) & F.exists("vector", lambda x: x != 0))
+    """The rows that take part, with 128 bits that stand for their ``vector``."""
+    rows = rows.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").alias("vector"))
+    # NaN sorts above infinity.
+    largest = F.greatest(F.array_max("vector"), -F.array_min("vector"))
+    rows = rows.where(F.isnotnull("vec_id") & (largest > 0) & (largest < float("inf")) & ~F.exists("vector", F.isnull))
+    return rows.withColumns({name: F.xxhash64(F.lit(name), "vector") for name in _DIGEST})
 
 
-def _points(vectors: DataFrame, queries: DataFrame, count: int) -> DataFrame:
+def _points(vectors: DataFrame, queries: DataFrame, sought: int) -> DataFrame:
     """Of many candidates with one vector, only the first few ids can be in any answer, so the rest need no rank."""
-    vectors = _usable(vectors)
     usual = vectors.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 0
-    copies = vectors.selectExpr("*", "dense_rank() OVER (PARTITION BY vector ORDER BY vec_id) AS copy")
-    candidates = copies.where(f"copy <= {count + 1}").drop("copy").distinct().withColumn("is_query", F.lit(False))
-    points = candidates.unionByName(_usable(queries).withColumn("is_query", F.lit(True)))
+    copies = vectors.withColumn("copy", F.dense_rank().over(Window.partitionBy(*_DIGEST).orderBy("vec_id")))
+    candidates = first_per_group(copies.where(F.col("copy") <= sought).drop("copy"), [*_DIGEST, "vec_id"], ["vec_id"])
+    asked = first_per_group(queries, _DIGEST, ["vec_id"])
+    points = candidates.withColumn("is_query", F.lit(False)).unionByName(asked.withColumn("is_query", F.lit(True)))
     return points.where(F.size("vector") == usual)
 
 
 def _sample(points: DataFrame, size: int) -> pa.RecordBatch:
-    table = points.orderBy(F.xxhash64("vec_id", "vector")).limit(size).toArrow()
+    """Up to ``size`` rows, chosen by hash. They are thinned out first, so that not every task offers that many."""
+    thinned = points.where(F.pmod("hash_1", F.lit(points.count() // (4 * size) + 1)) == 0)
+    table = thinned.orderBy("hash_2", "vec_id").limit(size).toArrow()
     return pa.record_batch([column.combine_chunks() for column in table.columns], table.column_names)
 
 
 def _ranks(points: DataFrame, curves: Curves) -> DataFrame:
-    """Per ``point``, how many candidates lie up to it on each curve. Equal keys spread over the ranges by id."""
+    """Per ``point``, how many candidates lie up to it on each curve.
+
+    The keys of all curves are range-partitioned and sorted in one go, equal ones by id. Each range counts its own
+    candidates, and prefix sums over one row per range and curve give the rest.
+    """
 
     def on_curves(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,11 +178,27 @@ def _ranks(points: DataFrame, curves: Curves) -> DataFrame:
             for curve, keys in enumerate(curves.keys(_matrix(batch))):
                 yield narrow.append_column("curve", pa.repeat(curve, len(keys))).append_column("key", pa.array(keys))
 
-    keys = points.mapInArrow(on_curves, "vec_id bigint, is_query boolean, point bigint, curve bigint, key bigint")
-    keys = keys.repartitionByRange("curve", "key", "vec_id").withColumn("range", F.spark_partition_id())
-    keys = store(keys, "curve-keys").withColumn("order", F.struct("key", "vec_id", "is_query"))
-    ranked = running_totals(keys, ["curve"], "order", F.col("range"), {"rank": (~F.col("is_query")).cast("int")})
-    return ranked.groupBy("point").agg(F.sort_array(F.collect_list(F.struct("curve", "rank")))["rank"].alias("ranks"))
+    def count_candidates(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for parts in sorted_groups(batches, "curve"):
+            counts = [0]
+            for part in parts:
+                counts = counts[-1] + np.cumsum(~part["is_query"].to_numpy(zero_copy_only=False))
+                yield part.select(["point", "curve"]).append_column("in_range", pa.array(counts))
+
+    keys = points.select("vec_id", "is_query", "point", "vector")
+    keys = keys.mapInArrow(on_curves, "vec_id bigint, is_query boolean, point bigint, curve bigint, key bigint")
+    keys = keys.repartitionByRange("key", "vec_id").sortWithinPartitions("curve", "key", "vec_id", "is_query")
+    counted = keys.mapInArrow(count_candidates, "point bigint, curve bigint, in_range bigint")
+    counted = store(counted.withColumn("range", F.spark_partition_id()), "curve-ranks")
+    sizes = counted.groupBy("curve", "range").agg(F.max("in_range").alias("size"))
+    before = F.sum("size").over(Window.partitionBy("curve").orderBy("range")) - F.col("size")
+    ranked = join_summary(counted, sizes.withColumn("before", before), ["curve", "range"])
+    ranks = F.collect_list(F.struct("curve", (F.col("before") + F.col("in_range")).alias("rank")))
+    return ranked.repartition("point").groupBy("point").agg(F.sort_array(ranks)["rank"].alias("ranks"))
+
+
+def _nearest_per_id(found: DataFrame, asker: str) -> DataFrame:
+    return found.groupBy(asker, "vec_id").agg(F.min("score").alias("score"))
 
 
 def _closest(
@@ -170,9 +208,8 @@ def _closest(
 
     A matrix product draws up a shortlist, with a margin that covers its rounding error.
     """
-    query_ids, ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
+    points, ids = queries["point"].to_numpy(), candidates["vec_id"].to_numpy()
     left, right = _matrix(queries), _matrix(candidates)
-    allowed = allowed & (query_ids[:, None] != ids)
     with np.errstate(over="ignore", invalid="ignore"):
         norms = (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1)
         rough, margin = norms - 2 * left @ right.T, norms * (4 * (left.shape[1] + 2) * np.finfo(float).eps)
@@ -185,7 +222,7 @@ def _closest(
             scores[part] = np.sqrt(((left[asking[part]] - right[found[part]]) ** 2).sum(axis=1))
     order = np.lexsort((ids[found], scores, asking))
     best = order[np.arange(len(order)) - np.searchsorted(asking, asking) < count]
-    answers = {"query_id": query_ids[asking[best]], "vec_id": ids[found[best]], "score": scores[best]}
+    answers = {"point": points[asking[best]], "vec_id": ids[found[best]], "score": scores[best]}
     return asking[best], found[best], pa.record_batch(answers)
 
 
