@@ -136,7 +136,10 @@ def portions(batches: Batches, column: str, limit: int = PORTION_BYTES) -> Itera
             yield from _runs(batch, before[:-1] // limit)
             so_far = before[-1]
 
-    return (pa.concat_batches(list(parts)) for parts in _grouped(numbered()))
+    for parts in _grouped(numbered()):
+        yield pa.concat_batches(list(parts))
+        # Workers outlive their tasks, and Arrow would keep what it has freed from the executor's other processes.
+        pa.default_memory_pool().release_unused()
 
 
 def sorted_groups(batches: Batches, key: str) -> Iterator[Iterator[pa.RecordBatch]]:
