@@ -23,6 +23,7 @@ from cabstand.ingest.deliveries import (
 )
 from cabstand.operators.layout import cluster_by
 from cabstand.schemas import Columns, ddl, quoted
+from cabstand.session import side_by_side
 from cabstand.sources.files import Journal
 from cabstand.sources.tables import empty_partition, local_table, replace_partitions
 
@@ -86,9 +87,10 @@ class Lake:
     def add(self, months: Sequence[LakeMonth], rows: DataFrame, blank_lines: DataFrame) -> None:
         """Store the months, each in place of any earlier delivery."""
         number, entries = self._journal.latest()
-        replace_partitions(rows, self.path, "service", "file_month")
+        tables = {self.path: rows}
         if any(month.blank_lines for month in months):
-            replace_partitions(blank_lines, f"{self.path}/_blank_lines", "service", "file_month")
+            tables[f"{self.path}/_blank_lines"] = blank_lines
+        side_by_side(self.spark, lambda path: replace_partitions(tables[path], path, "service", "file_month"), tables)
         for month in months:
             if not month.row_count:
                 empty_partition(self.spark, f"{self.path}/{month.folder}")

@@ -41,7 +41,8 @@ def read_records(spark: SparkSession, uris: Sequence[str], quoted: bool) -> Data
                 yield pa.record_batch({"part": parts, "position": positions, "text": records})
 
     ship_package(spark)
-    files = local_table(spark, enumerate(uris), {"part": "int", "uri": "string"}).repartitionById(len(uris), "part")
+    tasks = min(len(uris), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    files = local_table(spark, enumerate(uris), {"part": "int", "uri": "string"}).repartitionById(tasks, "part")
     records = files.mapInArrow(unpack, "part bigint, position bigint, text binary")
     return records.selectExpr("part", "position", "string(text) AS line_text")
 
