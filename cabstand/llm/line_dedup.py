@@ -129,11 +129,12 @@ def _sharing_a_segment(distinct: DataFrame) -> DataFrame:
 
 
 def _with_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """Per ``line``: its ``place`` in the corpus and its ``text``."""
+    """Per ``line``: its ``place`` in the corpus and its ``text``. One row each, however often its document repeats."""
     wanted = lines.groupBy("doc").agg(F.collect_list(F.struct("line", "number")).alias("wanted"))
     found = evaluate_once(texts.join(wanted, "doc"), lines=F.split("text", "\n"))
     with_text = F.transform("wanted", lambda line: line.withField("text", F.col("lines")[line["number"]]))
-    return found.select("doc", F.inline(with_text)).select("line", F.struct("doc.*", "number").alias("place"), "text")
+    found = first_per_group(found.select("doc", with_text.alias("found")), ["doc"], ["doc"])
+    return found.select("doc", F.inline("found")).select("line", F.struct("doc.*", "number").alias("place"), "text")
 
 
 def _close_to_earlier(lines: DataFrame, closeness: Closeness) -> DataFrame:

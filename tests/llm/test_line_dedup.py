@@ -97,6 +97,13 @@ def test_thousands_of_lines_with_one_variant_leave_the_earliest(spark):
     assert rows_of(remove_repeated_lines(documents(spark, rows)).where("n_removed = 0"), "doc_id") == [(1,)]
 
 
+def test_a_row_that_repeats_many_thousand_times_is_not_joined_with_itself(spark):
+    line = prose(random.Random(1), 12)
+    rows = [(1, f"{line} more"), *[(None, f"{line}\nown line")] * 50_000]
+    results = remove_repeated_lines(documents(spark, rows)).groupBy("doc_id", "text").count()
+    assert rows_of(results) == [(None, "own line", 50_000), (1, rows[0][1], 1)]
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
 
