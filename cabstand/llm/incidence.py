@@ -45,7 +45,7 @@ def incidence_matrix(docs: DataFrame, width: int, threshold: Fraction) -> tuple[
     # The copies of a text spread over all blocks, and only the first is read there.
     block = F.pmod(F.xxhash64("doc_id", "digest"), F.lit(blocks)).alias("block")
     firsts = members.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).select(block, "digest", "doc_id")
-    by_block = texts.select(block, "digest", "text").groupBy("block")
+    by_block = _thinned(texts, members).select(block, "digest", "text").groupBy("block")
     questions = by_block.cogroup(firsts.groupBy("block")).applyInArrow(lambda a, b: layout.ask(a, b), _QUESTIONS)
     answers = questions.groupBy("bucket").applyInArrow(_answer, _ANSWERS)
     notes = firsts.unionByName(answers, allowMissingColumns=True).groupBy("block")
@@ -64,6 +64,15 @@ def shingle_hashes(texts: pa.Array | pa.ChunkedArray, width: int) -> Ragged:
     return Ragged(hashes[ranges(padded.offsets[:-1], counts)], offsets_of(counts))
 
 
+def _thinned(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Copies under one id, or under none, go to one block. Where they would overfill it, they are reduced to one."""
+    repeats = members.groupBy("doc_id", "digest").agg((F.sum("bytes") - F.max("bytes")).alias("excess"))
+    crowded = store(repeats.where(F.col("excess") > _BLOCK_BYTES).select("digest"), "crowded-texts")
+    if crowded.isEmpty():
+        return texts
+    return texts.join(crowded, "digest", "left_anti").unionByName(texts.join(crowded, "digest", "left_semi").distinct())
+
+
 @dataclass(frozen=True)
 class _Layout:
     width: int

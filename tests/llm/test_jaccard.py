@@ -101,6 +101,17 @@ def test_a_large_group_takes_linear_work_in_small_blocks(spark, own_words):
     assert max(Counter(multiplied).values()) < 150
 
 
+def test_copies_without_an_id_do_not_crowd_one_block(spark, monkeypatch):
+    monkeypatch.setattr(incidence, "_BLOCK_BYTES", 50_000)
+    sent, thinned = [], incidence._thinned
+    monkeypatch.setattr(incidence, "_thinned", lambda *tables: sent.append(thinned(*tables)) or sent[0])
+    text = prose(random.Random(0), 100)
+    rows = [(5, text), (3, f"{text} more"), (8, "alone"), *[(None, text)] * 2000]
+    components = JaccardJoin(documents(spark, rows)).components()
+    assert Counter(rows_of(components)) == {(None, 96, 3): 2000, (3, 97, 3): 1, (5, 96, 3): 1, (8, 1, 8): 1}
+    assert sent[0].count() == 4
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     text = prose(random.Random(0), 100)
     rows = [(3, f"{text} more"), (2, text), (2, text), (2, text.upper()), (None, text)]
