@@ -151,8 +151,8 @@ def _usable(rows: DataFrame) -> DataFrame:
 def _points(vectors: DataFrame, queries: DataFrame, sought: int) -> DataFrame:
     """Of many candidates with one vector, only the first few ids can be in any answer, so the rest need no rank."""
     usual = vectors.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 0
-    copies = vectors.withColumn("copy", F.dense_rank().over(Window.partitionBy(*_DIGEST).orderBy("vec_id")))
-    candidates = first_per_group(copies.where(F.col("copy") <= sought).drop("copy"), [*_DIGEST, "vec_id"], ["vec_id"])
+    once = first_per_group(vectors, [*_DIGEST, "vec_id"], ["vec_id"])
+    candidates = top_per_group(once, _DIGEST, ["vec_id"], sought, "copy").drop("copy")
     asked = first_per_group(queries, _DIGEST, ["vec_id"])
     points = candidates.withColumn("is_query", F.lit(False)).unionByName(asked.withColumn("is_query", F.lit(True)))
     return points.where(F.size("vector") == usual)

@@ -68,6 +68,13 @@ def test_ties_go_to_smaller_ids_however_many_copies_there_are(spark):
     assert rows_of(found) == brute_force(rows, 100)
 
 
+def test_a_row_that_makes_up_most_of_the_table_counts_once(spark):
+    rows = [(vec_id, [1.0, float(vec_id // 15)]) for vec_id in range(30)]
+    table = embeddings(spark, rows + rows[:2] * 5000)
+    found = nearest_neighbours(table, table.where("vec_id % 10 = 0"), Search(window=30))
+    assert rows_of(found) == brute_force(rows, 10)
+
+
 def test_odd_rows_take_no_part(spark):
     usable = [(0, [1.0, 0.0]), (1, [4.0, 4.0]), (2, [1e-30, 0.0]), (3, [-1.0, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 2.0, 3.0]]
