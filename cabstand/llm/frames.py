@@ -4,22 +4,15 @@ from __future__ import annotations
 
 from contextlib import AbstractContextManager
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.llm.arrays import ROW_BYTES
-from cabstand.operators.ranking import running_totals
 from cabstand.session import session_setting
 from cabstand.sources.tables import materialize
 
 WHITE_SPACE = r"\x20\x09-\x0D"
 WORD = f"[^{WHITE_SPACE}]+"
 
-MAX_BLOCKS = 100_000
-"""The most blocks that :func:`in_id_order` makes. A larger corpus gets larger blocks."""
-
 _LAST_ID = 2**63 - 1
 
 
@@ -85,27 +78,3 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     array element. It does not look through a generator.
     """
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
-
-
-def in_id_order(docs: DataFrame, block_bytes: int) -> DataFrame:
-    """``block``, ``doc_id`` and ``text``, with one block of consecutive documents per partition, in ascending order.
-
-    Blocks are cut where the prefix sum of the text sizes passes a multiple of ``block_bytes``. Unlike sampled ranges
-    they are equally heavy, and the same in every run and on every cluster. Equal ids are ordered by text.
-    """
-    if block_bytes < 1:
-        raise ValueError("a block must hold at least one byte")
-    texts = texts_of(docs).withColumn("order", id_order())
-    sizes = texts.groupBy("order").agg(F.sum(F.octet_length("text") + ROW_BYTES).alias("size"))
-    sizes = store(sizes.repartitionByRange("order").withColumn("range", F.spark_partition_id()), "text-sizes")
-    summed = running_totals(sizes, [], "order", F.col("range"), {"bytes": F.col("size")})
-    block = F.expr(f"(bytes - size) DIV greatest({block_bytes}, bytes_total DIV {MAX_BLOCKS} + 1)")
-    firsts = summed.groupBy(block).agg(F.min("order").alias("first")).toArrow()["first"]
-    borders = np.sort(firsts.to_numpy())[1:]
-
-    @F.arrow_udf("int")
-    def block_of(orders: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(borders, orders.to_numpy(), side="right"), pa.int32())
-
-    blocks = texts.withColumn("block", block_of("order")).repartitionById(len(borders) + 1, "block")
-    return blocks.sortWithinPartitions(F.asc_nulls_last("doc_id"), "text").select("block", "doc_id", "text")

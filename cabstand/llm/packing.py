@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.llm.arrays import Batches, Ragged, portions, ranges
-from cabstand.llm.frames import in_id_order
+from cabstand.llm.ordering import in_id_order
 from cabstand.llm.tokens import library_encoder
 from cabstand.shipping import ship_package
 
@@ -53,7 +53,7 @@ def pack(
     ``block_bytes``, and the cuts are optimal for each portion of a block, which is some 700 sequences.
 
     A null or empty text is the end id alone, and a long one spans many sequences. Repeated rows are all packed, equal
-    ids in the order of their texts and null ids last. Other columns are left out; no rows give no pieces.
+    ids by a hash of their texts and null ids last. Other columns are left out; no rows give no pieces.
     """
     definition = Path(tokenizer).read_text("utf-8")
 

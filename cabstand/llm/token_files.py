@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cabstand.llm.arrays import Batches, Ragged, portions, run_offsets
-from cabstand.llm.frames import in_id_order
+from cabstand.llm.ordering import in_id_order
 from cabstand.llm.tokens import ID_TYPE, library_encoder
 from cabstand.shipping import ship_package
 from cabstand.sources.files import Folder, arrow_location
@@ -41,7 +41,7 @@ def write_token_files(
     """Encode every whole text, append ``end_id``, write the shards to a new folder and return its manifest.
 
     A shard holds about ``shard_bytes`` of text. Tasks write their shards side by side; the bases are prefix sums over
-    one row per shard. A null or empty text is the end id alone. Repeated rows are all written, equal ids in the order
+    one row per shard. A null or empty text is the end id alone. Repeated rows are all written, equal ids by a hash
     of their texts. An empty table gives an empty manifest. A folder that holds a finished corpus is refused.
     """
     spark, definition = docs.sparkSession, Path(tokenizer).read_text("utf-8")

@@ -8,6 +8,7 @@ from functools import cache
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -77,5 +78,9 @@ def sample_rows(scale: str = "sf0.001") -> list[tuple]:
 
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
-    """By id, null last, and then by the bytes of the text."""
-    return sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, (row[1] or "").encode()))
+    """By id, null last, and then by Spark's 64-bit hash of the text."""
+
+    def tie(text: str | None) -> int:
+        return int.from_bytes(xxhash.xxh64_digest((text or "").encode(), 42), signed=True)
+
+    return sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, tie(row[1])))

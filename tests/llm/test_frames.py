@@ -1,11 +1,8 @@
 import pyarrow as pa
 import pytest
 
-from cabstand.llm import frames
 from cabstand.llm.arrays import Ragged, portions, word_hashes
-from cabstand.llm.frames import in_id_order, join_summary
-from tests.llm.corpus import documents
-from tests.support import rows_of
+from cabstand.llm.frames import join_summary
 
 
 def test_a_key_with_a_third_of_the_rows_is_split_in_a_join_with_its_summary(spark, capsys):
@@ -26,14 +23,6 @@ def test_a_key_with_a_third_of_the_rows_is_split_in_a_join_with_its_summary(spar
     assert "skew=true" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize(("max_blocks", "rows_per_block"), [(100, 10), (4, 26)])
-def test_blocks_are_consecutive_equally_heavy_and_bounded_in_number(spark, monkeypatch, max_blocks, rows_per_block):
-    monkeypatch.setattr(frames, "MAX_BLOCKS", max_blocks)
-    blocks = in_id_order(documents(spark, [(number**5, "x" * 84) for number in range(100)]), block_bytes=1000)
-    numbers = [block for _, block in rows_of(blocks, "doc_id", "block")]
-    assert numbers == sorted(numbers) and numbers.count(0) == rows_per_block and numbers[-1] < max_blocks
-
-
 @pytest.mark.parametrize("batch_rows", [1, 7, 100])
 def test_portions_do_not_depend_on_the_incoming_batches(batch_rows):
     batches = pa.table({"text": [None, "x" * 500, *["x" * 34] * 9]}).to_batches(batch_rows)
