@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.llm.arrays import Batches, sorted_groups
-from cabstand.llm.frames import join_summary, store, store_numbered
+from cabstand.llm.frames import freeing_shuffles, join_summary, store, store_numbered
 from cabstand.llm.hilbert import Curves
 from cabstand.operators.ranking import first_per_group, top_per_group
 from cabstand.shipping import ship_package
-from cabstand.sources.tables import local_table
+from cabstand.sources.files import freeing_scratch, scratch_folder
+from cabstand.sources.tables import local_table, replace_table
 
 _RESULT = {"query_id": "bigint", "rank": "int", "vec_id": "bigint", "score": "double"}
 _FOUND = "point bigint, vec_id bigint, score double"
@@ -38,7 +40,8 @@ class Search:
 
     Without a window, it is the narrowest that gives ``sample_queries`` queries a recall of ``target_recall``. The
     curves are fitted on ``sample_vectors`` rows. Both samples are chosen by hash, and are all that leaves the
-    executors. A task compares one ``segment`` of consecutive ranks at a time with the queries that reach it.
+    executors. A task compares one ``segment`` of consecutive ranks at a time with the queries that reach it. The
+    vectors are shuffled once per curve, but the disks hold only the shuffles of ``curves_at_once``.
     """
 
     count: int = 10
@@ -48,9 +51,10 @@ class Search:
     sample_queries: int = 128
     sample_vectors: int = 2048
     segment: int = 2048
+    curves_at_once: int = 4
 
     def __post_init__(self) -> None:
-        sizes = (self.count, self.curves, self.sample_queries, self.sample_vectors, self.segment)
+        sizes = (self.count, self.curves, self.sample_queries, self.sample_vectors, self.segment, self.curves_at_once)
         if min(sizes) < 1 or (self.window or 0) < 0 or not 0 < self.target_recall <= 1:
             raise ValueError("sizes must be positive, and the target recall above 0 and at most 1")
 
@@ -75,14 +79,14 @@ class CurveIndex:
     """
 
     def __init__(self, vectors: DataFrame, queries: DataFrame, search: Search = Search()):
-        ship_package(vectors.sparkSession)
+        ship_package(spark := vectors.sparkSession)
         self._search, self._sought, self._queries = search, search.count + 1, _usable(queries)
-        points = store_numbered(_points(_usable(vectors), self._queries, self._sought), "point", "points")
-        sample = _sample(points.where("NOT is_query"), search.sample_vectors)
-        self._points = None
-        if len(sample):
-            ranks = _ranks(points, Curves.fit(_matrix(sample), search.curves))
-            self._points = store(points.join(ranks, "point"), "curve-index")
+        self._points, path = None, scratch_folder(spark, "curve-index")
+        with freeing_scratch(spark), freeing_shuffles(spark):
+            points = store_numbered(_points(_usable(vectors), self._queries, self._sought), "point", "points")
+            if len(sample := _sample(points.where("NOT is_query"), search.sample_vectors)):
+                ranks = _ranks(points, Curves.fit(_matrix(sample), search.curves))
+                self._points = replace_table(points.join(ranks, "point"), path)
 
     def measure_window(self) -> int:
         """The narrowest window within which the sampled queries have the target share of their true neighbours."""
@@ -106,15 +110,17 @@ class CurveIndex:
         """The result of :func:`nearest_neighbours`. A window is widened to hold as many candidates as are sought."""
         if self._points is None:
             return local_table(self._queries.sparkSession, [], _RESULT)
-        found = self._in_windows(max(window, self._sought))
+        curves, step = range(self._search.curves), self._search.curves_at_once
+        sweeps = (self._in_windows(max(window, self._sought), curves[first : first + step]) for first in curves[::step])
+        found = reduce(lambda one, other: one.union(other), (store(sweep, "window-neighbours") for sweep in sweeps))
         merged = top_per_group(_nearest_per_id(found, "point"), ["point"], ["score", "vec_id"], self._sought, "place")
         askers = self._queries.selectExpr(*_DIGEST, "vec_id AS query_id").distinct()
         askers = askers.join(self._points.where("is_query").select(*_DIGEST, "point"), _DIGEST)
         others = _nearest_per_id(join_summary(askers, merged, "point").where("vec_id != query_id"), "query_id")
         return top_per_group(others, ["query_id"], ["score", "vec_id"], self._search.count, "rank").select(*_RESULT)
 
-    def _in_windows(self, window: int) -> DataFrame:
-        """For each query point, the nearest candidates of every stretch of a curve that its window overlaps."""
+    def _in_windows(self, window: int, curves: range) -> DataFrame:
+        """For each query point, the nearest candidates of every stretch of these curves that its window overlaps."""
         sought, segment = self._sought, self._search.segment
 
         def rerank(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -130,11 +136,12 @@ class CurveIndex:
                         near = np.abs(queries["rank"].to_numpy()[:, None] - candidates["rank"].to_numpy()) <= window
                         yield _closest(queries, candidates, sought, near)[2]
 
-        placed = self._points.select("*", F.posexplode("ranks").alias("curve", "rank"))
+        ranks = F.slice("ranks", curves.start + 1, len(curves))
+        placed = self._points.select("*", F.posexplode(ranks).alias("curve", "rank"))
         reach = f"if(is_query, {window}, 0)"
         segments = F.expr(f"sequence(greatest(rank - {reach}, 0) DIV {segment}, (rank + {reach}) DIV {segment})")
         placed = placed.withColumn("segment", F.explode(segments))
-        stretch = (F.col("segment") * self._search.curves + F.col("curve")).alias("stretch")
+        stretch = (F.col("segment") * len(curves) + F.col("curve")).alias("stretch")
         placed = placed.select(stretch, "is_query", "rank", "point", "vec_id", "vector").repartition("stretch")
         return placed.sortWithinPartitions("stretch", "is_query").mapInArrow(rerank, _FOUND)
 

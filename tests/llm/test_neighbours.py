@@ -61,6 +61,13 @@ def test_the_measured_window_holds_for_queries_outside_the_sample(spark):
     assert recall(found, rows, 20) >= 0.9
 
 
+def test_the_result_does_not_depend_on_how_many_curves_are_searched_at_once(spark):
+    table = embeddings(spark, enumerate(np.random.default_rng(2).normal(size=(600, 16)).tolist()))
+    searches = (Search(curves=5, window=12, curves_at_once=at_once) for at_once in (2, 5))
+    in_sweeps, in_one = (rows_of(nearest_neighbours(table, table.where("vec_id < 30"), search)) for search in searches)
+    assert in_sweeps == in_one and len(in_one) == 300
+
+
 def test_ties_go_to_smaller_ids_however_many_copies_there_are(spark):
     rows = [(vec_id, [1.0, 2.0] if vec_id % 3 else [1.0, 3.0]) for vec_id in range(-50, 2000)] + [(3000, [1.0, 2.5])]
     table = embeddings(spark, rows)
