@@ -135,18 +135,22 @@ class _Match:
         return self.name == other.name or kind not in _BARE_LAYOUT and kind == other.name.partition(":")[0]
 
 
-def _match(element: Element, wrapper: Wrapper) -> _Match:
-    """Fill the wrapper's slots, but for template text, menus and furniture. ``KeyError`` if the page does not fit."""
+def _match(element: Element, wrapper: Wrapper, is_revised: bool = False) -> _Match:
+    """Fill the wrapper's slots, but for template text, menus and furniture. ``KeyError`` if the page does not fit.
+
+    If a site's ``article`` elements are mostly constant, they are revisions of one text, and none of it is template.
+    """
+    is_revised = is_revised or element.tag == "article" and wrapper.constant_lead() > 0
     nodes, children, is_heading = {node.name: node for node in wrapper.children}, [], element.tag in HEADINGS
     for child in element.children:
         if isinstance(child, Block):
             slot = nodes[TEXT]
             link_share = slot.linked / slot.chars
             is_menu = link_share >= _MENU_LINK_SHARE and child.linked and not is_heading
-            if not is_menu and not slot.is_template(child.text, is_heading):
+            if not is_menu and (is_revised or not slot.is_template(child.text, is_heading)):
                 prose = 0 if element.tag == "h1" else len(child.text) * (1 - link_share)
                 children.append(_Match(TEXT, TEXT, prose, text=child.text))
-        elif child.mark != "furniture" and (inner := _match(child, nodes[child.name])).children:
+        elif child.mark != "furniture" and (inner := _match(child, nodes[child.name], is_revised)).children:
             children.append(inner)
     match = _Match(element.tag, element.name, 0, children, element.tag == "h1", element.mark == "content")
     for child in children:

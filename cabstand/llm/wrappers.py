@@ -98,6 +98,11 @@ class Wrapper:
         is_notice = is_notice and self.chars == self.pages * sum(self.constants.values())
         return len(self.contents) >= (2 if is_notice else _TEMPLATE_PAGES)
 
+    def constant_lead(self) -> int:
+        """By how many characters, over all pages, the constants under this node outweigh the text that varies."""
+        own = 2 * self.pages * sum(self.constants.values()) - self.chars
+        return own + sum(child.constant_lead() for child in self.children)
+
     def expression(self) -> str:
         """The wrapper as a regular expression over the tokens ``<name>``, ``</>`` and ``#text``."""
         if self.name == TEXT:

@@ -123,6 +123,18 @@ def test_copies_of_one_article_are_no_template():
     assert main_text(site[0], wrapper_of(*site).to_json()) == "Title\nThe one article."
 
 
+def test_revisions_of_one_article_keep_what_they_share():
+    shared = prose(random.Random(0), 40)
+    site = [f"<div>Please log in.</div><article><h1>Title</h1><p>{shared}<p>Update {n}.</article>" for n in range(9)]
+    assert main_text(site[0], wrapper_of(*site).to_json()) == f"Title\n{shared}\nUpdate 0."
+
+
+def test_different_articles_lose_the_notice_that_they_share():
+    stories = [prose(random.Random(seed), 40) for seed in range(8)] + ["Short."]
+    site = [f"<article><p>{story}<p>Did you enjoy this? Tell a friend.</article>" for story in stories]
+    assert [main_text(page, wrapper_of(*site).to_json()) for page in site] == stories
+
+
 def test_a_page_with_a_forgotten_branch_loses_nothing(monkeypatch):
     monkeypatch.setattr(wrappers, "_MAX_NODES", 8)
     site = [f"<p>Same on all pages.</p><p class='{name}'>Only about {name}.</p>" for name in "abcdefghijkl"]
