@@ -12,7 +12,7 @@ from functools import cache
 from typing import Any
 from urllib.parse import quote, unquote
 
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -113,15 +113,13 @@ class Folder:
         return self._relative(found[len(found) - 1]) if found else None
 
     def modification_times(self) -> dict[str, int]:
-        """Every file at any depth, relative to this folder, with its modification time in epoch milliseconds."""
-        times, waiting = {}, [self._child("")]
-        while waiting:
-            for entry in self._system.listStatus(waiting.pop()):
-                if entry.isDirectory():
-                    waiting.append(entry.getPath())
-                else:
-                    times[self._relative(entry)] = entry.getModificationTime()
-        return times
+        """Every file at any depth, relative to this folder, with its modification time in epoch milliseconds.
+
+        Arrow lists the whole tree in one call, where Hadoop would take several calls into the JVM for each file.
+        """
+        system, path = arrow_location(self.uri)
+        entries = system.get_file_info(FileSelector(path, recursive=True))
+        return {entry.path[len(path) + 1 :]: entry.mtime_ns // 1_000_000 for entry in entries if entry.is_file}
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))

@@ -1,3 +1,4 @@
+import os
 from datetime import date, datetime
 from types import SimpleNamespace
 
@@ -177,3 +178,12 @@ def test_a_seed_with_a_wrong_header_or_value_fails(spark, tmp_path, text):
     (tmp_path / "seed.csv").write_text(text)
     with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
         read_seed(spark, str(tmp_path / "seed.csv"), {"code": "bigint", "label": "string"}).collect()
+
+
+def test_a_tree_is_listed_with_its_empty_files_and_odd_names(spark, tmp_path):
+    root, times = tmp_path / "in box%20", {"empty.csv": 1_500_000_000_123, "a=1/b c/d%41.gz": 1_600_000_000_000}
+    for name, millis in times.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).touch()
+        os.utime(root / name, ns=(0, millis * 1_000_000))
+    assert Folder(spark, f"{root}/").modification_times() == times
