@@ -6,9 +6,9 @@ smallest element that holds most of that prose. What the markup itself declares
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import chain, groupby, islice
 from operator import attrgetter, itemgetter
 
@@ -17,14 +17,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.llm.arrays import Batches, portions
-from cabstand.llm.frames import store
+from cabstand.llm.frames import digest, store
 from cabstand.llm.html_tree import HEADINGS, TEXT, Block, Element, parse
 from cabstand.llm.wrappers import Wrapper, infer
 from cabstand.shipping import ship_package
 
-_SALTS = (4096, 64, 1)
-_WRAPPERS = "host string, salt bigint, wrapper string"
+# The last step joins the branches that the one before has split off.
+_SALTS = (4096, 64, 1, 1)
+_GROUP = ("host", "branch", "salt")
+_WRAPPERS = "host string, branch string, salt bigint, articles string, wrapper string"
+_WRAPPER_FIELDS = pa.schema(
+    {"host": pa.string(), "branch": pa.string(), "salt": pa.int64(), "articles": pa.string(), "wrapper": pa.string()}
+)
 _WRAPPERS_AT_ONCE = 256
+# A wrapper with more nodes is kept as one row per branch. The texts are the same either way.
+_MAX_NODES = 2000
+_TEXTS = "page_id bigint, url string, text string"
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 
 _PROSE_TAGS = HEADINGS | {"p", "blockquote", "pre"}
@@ -48,20 +56,39 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
             texts = map(main_text, batch["html"].to_pylist(), (wrapper.as_py() for wrapper in batch["wrapper"]))
             yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
+    def extract_by_branches(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches, "html"):
+            texts = map(_text_by_branches, batch["html"].to_pylist(), (rows.as_py() for rows in batch["branches"]))
+            yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+
     ship_package(pages.sparkSession)
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
-    wrapped = _with_hosts(pages).join(wrappers.select("host", "wrapper"), "host", "left")
-    texts = wrapped.mapInArrow(extract, "page_id bigint, url string, text string")
+    pages, is_host = _with_hosts(pages), F.isnull("branch") if "branch" in wrappers.columns else F.lit(True)
+    hosts, branches = wrappers.where(is_host).select("host", "wrapper"), wrappers.where(~is_host)
+    if branches.isEmpty():
+        texts = pages.join(hosts, "host", "left").mapInArrow(extract, _TEXTS)
+    else:
+        split = hosts.where(F.isnull("wrapper"))
+        wrapped = pages.join(split, "host", "left_anti").join(hosts, "host", "left")
+        branched = _with_branches(pages.join(split, "host", "left_semi"), branches)
+        texts = wrapped.mapInArrow(extract, _TEXTS).union(branched.mapInArrow(extract_by_branches, _TEXTS))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """A stored table of each ``host`` and its ``wrapper`` as JSON, inferred from all of its pages.
 
-    Only the pages' outlines are shuffled. A host is split over thousands of groups, whose wrappers are joined in two
-    more steps. Each group streams through its task in a fixed order, so the result is the same in every run.
+    A wrapper that is too large for one row is null there, and has a further row for each ``branch``. That of an
+    article also holds the constant ``lead`` of everything under it.
+
+    Only the pages' outlines are shuffled. A host is split over thousands of groups, whose wrappers are joined in
+    further steps. Each group streams through its task in a fixed order, so the result is the same in every run.
     """
 
+    @F.arrow_udf("bigint")
+    def constant_lead(texts: pa.Array) -> pa.Array:
+        return pa.array((Wrapper.from_json(text).constant_lead() for text in texts.to_pylist()), pa.int64())
+
     def outline(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "html"):
             wrappers = (Wrapper.of_page(parse(html)).to_json() for html in batch["html"].to_pylist())
@@ -69,20 +96,38 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
     ship_package(pages.sparkSession)
     salted = _with_hosts(pages).select("host", F.xxhash64("page_id", "url").alias("salt"), "html")
-    wrappers = salted.mapInArrow(outline, _WRAPPERS)
+    wrappers, null = salted.mapInArrow(outline, "host string, salt bigint, wrapper string"), F.lit(None).cast("string")
+    wrappers = wrappers.withColumns({"branch": null, "articles": null}).select(_WRAPPER_FIELDS.names)
+    join_groups = partial(_join_groups, max_nodes=_MAX_NODES)
     for salts in _SALTS:
-        groups = wrappers.withColumn("salt", F.pmod("salt", F.lit(salts))).repartition("host", "salt")
-        wrappers = groups.sortWithinPartitions("host", "salt", "wrapper").mapInArrow(_join_groups, _WRAPPERS)
-    return store(wrappers.drop("salt"), "wrappers")
+        groups = wrappers.withColumn("salt", F.pmod("salt", F.lit(salts))).repartition(*_GROUP)
+        wrappers = groups.sortWithinPartitions(*_GROUP, "wrapper").mapInArrow(join_groups, _WRAPPERS)
+    wrappers = store(wrappers.drop("salt"), "joined-wrappers")
+
+    inner = wrappers.where("articles != ''").withColumn("branch", F.explode(F.split("articles", " ")))
+    leads = store(inner.groupBy("host", "branch").agg(F.sum(constant_lead("wrapper")).alias("lead")), "article-leads")
+    branches = wrappers.where(F.isnotnull("branch")).join(leads, ["host", "branch"], "left")
+    wrappers = wrappers.where(F.isnull("branch")).unionByName(branches, allowMissingColumns=True)
+    return store(wrappers.drop("articles"), "wrappers")
 
 
 def main_text(html: str | None, wrapper: str | None = None) -> str:
     """The article of one page, given its host's wrapper as JSON if there is one."""
-    page = parse(html)
+    return _main_text(parse(html), _parsed(wrapper), lambda: _parsed.__wrapped__(wrapper))
+
+
+def _text_by_branches(html: str | None, branches: list[dict]) -> str:
+    page, known = parse(html), {row["branch"]: (row["wrapper"], row["lead"]) for row in branches}
+    excerpt = Wrapper.of_page(page).excerpt(known)
+    return _main_text(page, excerpt, lambda: excerpt)
+
+
+def _main_text(page: Element, wrapper: Wrapper, unshared: Callable[[], Wrapper]) -> str:
+    """``unshared`` gives the wrapper in a form that may be changed, for a page that does not fit."""
     try:
-        root = _match(page, _parsed(wrapper))
+        root = _match(page, wrapper)
     except KeyError:
-        extended = _parsed.__wrapped__(wrapper)
+        extended = unshared()
         extended.generalise(Wrapper.of_page(page))
         root = _match(page, extended)
     return "\n".join(_texts(_article(root)))
@@ -94,18 +139,63 @@ def _with_hosts(pages: DataFrame) -> DataFrame:
     return pages.select(*(F.col(name).cast(kind).alias(name) for name, kind in columns.items()), host)
 
 
-def _join_groups(batches: Batches) -> Iterator[pa.RecordBatch]:
+def _with_branches(pages: DataFrame, branches: DataFrame) -> DataFrame:
+    """Each page with the rows of just those ``branches`` that it has, so that no task holds a whole wrapper."""
+
+    def list_branches(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches, "html"):
+            outlines = (Wrapper.of_page(parse(html)) for html in batch["html"].to_pylist())
+            paths = ([branch for branch, _, _ in outline.branches()] for outline in outlines)
+            yield batch.drop_columns("html").append_column("paths", pa.array(paths, pa.list_(pa.string())))
+
+    keys, pages = ["host", "page"], pages.withColumn("page", digest(F.coalesce("html", F.lit(""))))
+    wanted = pages.select(*keys, "html").mapInArrow(list_branches, "host string, page binary, paths array<string>")
+    found = wanted.select(*keys, F.explode("paths").alias("branch")).join(branches, ["host", "branch"])
+    found = found.groupBy(keys).agg(F.collect_set(F.struct("branch", "wrapper", "lead")).alias("branches"))
+    # Pages share most branches, so the stored table looks far smaller than it would be in a broadcast.
+    return pages.join(store(found, "page-branches").hint("merge"), keys)
+
+
+def _join_groups(batches: Batches, max_nodes: int) -> Iterator[pa.RecordBatch]:
     def joined() -> Iterator[dict]:
         rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in portions(batches, "wrapper"))
-        for (host, salt), group in groupby(rows, itemgetter(0, 1)):
-            texts = map(itemgetter(2), group)
+        for key, group in groupby(rows, itemgetter(0, 1, 2, 3)):
+            row, texts = dict(zip((*_GROUP, "articles"), key)), map(itemgetter(4), group)
             first, *second = islice(texts, 2)
-            wrapper = infer(map(Wrapper.from_json, chain([first], second, texts))).to_json() if second else first
-            yield {"host": host, "salt": salt, "wrapper": wrapper}
+            texts = chain([first], second, texts)
+            if not second:
+                yield row | {"wrapper": first}
+            elif row["branch"] is None:
+                yield from (row | part for part in _join_or_split(texts, max_nodes))
+            else:
+                yield row | {"wrapper": infer(map(Wrapper.from_json, texts)).to_json()}
 
     results = joined()
     while chunk := list(islice(results, _WRAPPERS_AT_ONCE)):
-        yield pa.RecordBatch.from_pylist(chunk)
+        yield pa.RecordBatch.from_pylist(chunk, _WRAPPER_FIELDS)
+
+
+def _join_or_split(texts: Iterable[str | None], max_nodes: int) -> Iterator[dict]:
+    """One row for wrappers of one host. If it grows large, or one of them is split already, a null and the branches."""
+
+    def branch_rows(wrapper: Wrapper) -> Iterator[dict]:
+        for branch, articles, node in wrapper.branches():
+            yield {"branch": branch, "articles": " ".join(articles), "wrapper": node.to_json()}
+
+    result, is_split = Wrapper("body"), False
+    for number, text in enumerate(texts, 1):
+        if text is None:
+            is_split = True
+        else:
+            result.generalise(Wrapper.from_json(text))
+        if number % 32 == 0 and result.size() > max_nodes:
+            yield from branch_rows(result)
+            result, is_split = Wrapper("body"), True
+    if is_split or result.size() > max_nodes:
+        yield from branch_rows(result)
+        yield {"wrapper": None}
+    else:
+        yield {"wrapper": result.to_json()}
 
 
 @lru_cache(maxsize=64)

@@ -6,14 +6,16 @@ A wrapper starts as the token stream of one page, and is generalised by aligning
 - a token that matches an earlier place closes a repeated group;
 - texts that differ become a slot, while those that every page has are constants of the template.
 
-Aligning two wrappers works in the same way, so partial wrappers can be inferred side by side and then joined.
+Aligning two wrappers works in the same way, so partial wrappers can be inferred side by side and then joined. What a
+node knows of its pages depends on its path alone, so a wrapper can also be split into branches that are joined apart.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from hashlib import blake2b
 from zlib import crc32
 
 from cabstand.llm.html_tree import TEXT, Block, Element
@@ -22,7 +24,6 @@ from cabstand.llm.html_tree import TEXT, Block, Element
 _TEMPLATE_PAGES = 5
 # Two such pages are enough for a slot that never holds anything but a short constant.
 _NOTICE_CHARS = 300
-_MAX_NODES = 2000
 
 
 @dataclass(slots=True)
@@ -31,6 +32,7 @@ class Wrapper:
 
     ``pages`` had this node. For a slot, ``chars`` and ``linked`` add up their text, ``constants`` has the length of
     each text that all of them had, by checksum, and ``contents`` has checksums of the first few different pages.
+    In an excerpt, ``lead_elsewhere`` is the constant lead of an article's branches that were left out.
     """
 
     name: str
@@ -43,6 +45,7 @@ class Wrapper:
     constants: dict[str, int] = field(default_factory=dict)
     contents: list[int] = field(default_factory=list)
     children: list[Wrapper] = field(default_factory=list)
+    lead_elsewhere: int = 0
 
     @classmethod
     def of_page(cls, page: Element) -> Wrapper:
@@ -80,15 +83,27 @@ class Wrapper:
             self.linked += other.linked
         self.pages += other.pages
 
-    def forget_rare_branches(self) -> None:
-        """Bound the wrapper's size. A page that has a forgotten branch adds it again for its own extraction."""
-        nodes = [self]
-        for node in nodes:
-            nodes.extend(node.children)
-        if len(nodes) > _MAX_NODES:
-            kept = {id(node) for node in sorted(nodes, key=lambda node: -node.pages)[:_MAX_NODES]}
-            for node in nodes:
-                node.children = [child for child in node.children if id(child) in kept]
+    def size(self) -> int:
+        return 1 + sum(child.size() for child in self.children)
+
+    def branches(self, branch: str = "", articles: Sequence[str] = ()) -> Iterator[tuple[str, Sequence[str], Wrapper]]:
+        """Per node: the digest of its path, those of the articles around it, and the node without its children."""
+        yield branch, articles, replace(self, children=[])
+        if self.name.partition(".")[0] == "article":
+            articles = [*articles, branch]
+        for child in self.children:
+            yield from child.branches(_branch(branch, child.name), articles)
+
+    def excerpt(self, known: Mapping[str, tuple[str, int | None]], branch: str = "") -> Wrapper:
+        """The part of a split wrapper along this one's paths, from each branch's JSON and each article's whole lead."""
+        text, lead = known[branch]
+        node = Wrapper.from_json(text)
+        for child in self.children:
+            if (inner := _branch(branch, child.name)) in known:
+                node.children.append(child.excerpt(known, inner))
+        if lead is not None:
+            node.lead_elsewhere = lead - node.constant_lead()
+        return node
 
     def is_template(self, text: str, is_heading: bool) -> bool:
         """Whether a text in this slot is the site's rather than the page's. A few articles may share a heading."""
@@ -101,7 +116,7 @@ class Wrapper:
     def constant_lead(self) -> int:
         """By how many characters, over all pages, the constants under this node outweigh the text that varies."""
         own = 2 * self.pages * sum(self.constants.values()) - self.chars
-        return own + sum(child.constant_lead() for child in self.children)
+        return own + self.lead_elsewhere + sum(child.constant_lead() for child in self.children)
 
     def expression(self) -> str:
         """The wrapper as a regular expression over the tokens ``<name>``, ``</>`` and ``#text``."""
@@ -146,16 +161,18 @@ class Wrapper:
 
 
 def infer(wrappers: Iterable[Wrapper]) -> Wrapper:
-    """One wrapper for the pages of all."""
+    """One wrapper for the pages of all. They describe whole pages, or else all the same branch."""
     result = Wrapper("body")
-    for number, wrapper in enumerate(wrappers, 1):
+    for wrapper in wrappers:
+        result.name = wrapper.name
         result.generalise(wrapper)
-        if number % 32 == 0:
-            result.forget_rare_branches()
-    result.forget_rare_branches()
     return result
 
 
+def _branch(parent: str, name: str) -> str:
+    return blake2b(f"{parent}/{name}".encode(), digest_size=16).hexdigest()
+
+
 def _group_expression(group: list[Wrapper]) -> str:
     def quantified(node: Wrapper, optional: bool) -> str:
         quantifier = ("*" if optional else "+") if node.repeated else "?" * optional

@@ -7,7 +7,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from cabstand.llm import queries, wrappers
+from cabstand.llm import html_extraction, queries
 from cabstand.llm.html_extraction import extract_main_text, infer_wrappers, main_text
 from cabstand.llm.html_tree import Block, parse
 from cabstand.llm.wrappers import Wrapper, infer
@@ -135,14 +135,49 @@ def test_different_articles_lose_the_notice_that_they_share():
     assert [main_text(page, wrapper_of(*site).to_json()) for page in site] == stories
 
 
-def test_a_page_with_a_forgotten_branch_loses_nothing(monkeypatch):
-    monkeypatch.setattr(wrappers, "_MAX_NODES", 8)
+def test_a_page_with_a_rare_branch_loses_nothing():
     site = [f"<p>Same on all pages.</p><p class='{name}'>Only about {name}.</p>" for name in "abcdefghijkl"]
     wrapper = wrapper_of(*site)
-    assert len(wrapper.children) < 8
+    assert len(wrapper.children) == 13
     assert [main_text(page, wrapper.to_json()) for page in site] == [f"Only about {name}." for name in "abcdefghijkl"]
 
 
+def test_a_host_with_thousands_of_branches_loses_the_notice_of_every_layout(spark):
+    chance, names, rows = random.Random(0), [f"x{one}{other}" for one in "abcdefg" for other in "abcdefg"], []
+    for number, layout in enumerate(names[:30] * 3):
+        story, menu = prose(chance, 30), "".join(f"<li class={name}>Link" for name in names)
+        page = f"<div class={layout}><nav>{menu}</nav><article><p>{story}</p><div>Please log in.</div></article></div>"
+        rows.append((number, None, page, story))
+    site = pages(spark, [row[:3] for row in rows])
+    wrappers = infer_wrappers(site)
+    assert rows_of(extract_main_text(site, wrappers), "page_id", "text") == [(row[0], row[3]) for row in rows]
+    assert wrappers.where("length(wrapper) > 1000").isEmpty()
+
+
+@pytest.mark.parametrize("max_nodes", [8, 25])
+def test_split_wrappers_give_the_texts_of_whole_ones(spark, monkeypatch, max_nodes):
+    monkeypatch.setattr(html_extraction, "_MAX_NODES", max_nodes)
+    chance = random.Random(0)
+    sites = {host: [made_up_page(chance, host)[0] for _ in range(150)] for host in SITES}
+    sites["soup.example"] += [None, "", sites["soup.example"][0]]
+    sites["small.example"] = [f"<div>Please log in.</div><p>Story {number}." for number in (1, 2)]
+    # Whether these articles are revisions of one text is decided by a branch that most of them lack.
+    short = [f"<article><div>Please log in to read on.</div><p class={name}>On {name}.</article>" for name in "abcdefg"]
+    sites["revised.example"], sites["varied.example"] = short, [*short, f"<article><pre>{prose(chance, 200)}</article>"]
+    later = {host: [site[0], f"{site[1]}<dl><dd>A new part.</dl>"] for host, site in sites.items()}
+    whole = {host: wrapper_of(*site).to_json() for host, site in sites.items()}
+
+    def numbered(crawl):
+        return [(n, *row) for n, row in enumerate((host, page) for host, site in crawl.items() for page in site)]
+
+    wrappers = infer_wrappers(pages(spark, numbered(sites)))
+    assert not wrappers.where("branch is not null").isEmpty()
+    assert all(Wrapper.from_json(row.wrapper).size() <= max_nodes for row in wrappers.collect() if row.wrapper)
+    rows = numbered({host: sites[host] + later[host] for host in sites} | {"new.example": short})
+    wanted = [(number, main_text(page, whole.get(host))) for number, host, page in rows]
+    assert rows_of(extract_main_text(pages(spark, rows), wrappers), "page_id", "text") == wanted
+
+
 def test_sites_and_odd_rows(spark):
     chance = random.Random(0)
     rows = [(n, f"https://{host}/{n}", *made_up_page(chance, host)) for n, host in enumerate([*SITES] * 40)]
