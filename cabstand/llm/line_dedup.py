@@ -46,8 +46,9 @@ _VARIANTS_AT_ONCE = 1 << 18
 class Closeness:
     """Two lines are close if ``max_edits`` insertions, deletions or replacements of a ``unit`` turn one into the other.
 
-    Lines with fewer than ``min_length`` units are close only if they are equal, as one edit changes what they say. A
-    line of ``n`` units has about ``n ** max_edits`` variants, so bounds above 1 suit short lines.
+    Lines with fewer than ``min_length`` units are close only if their units are equal, as one edit changes what they
+    say. White space is no part of a word. A line of ``n`` units has about ``n ** max_edits`` variants, so bounds
+    above 1 suit short lines.
     """
 
     max_edits: int = 1
@@ -68,7 +69,7 @@ class Closeness:
 
     def holds(self, one: str, other: str) -> bool:
         units = [line.encode().split() if self.unit == "word" else line for line in (one, other)]
-        return within_edits(*units, self.max_edits)
+        return within_edits(*units, self.max_edits if min(map(len, units)) >= self.min_length else 0)
 
 
 def remove_repeated_lines(docs: DataFrame, closeness: Closeness = Closeness()) -> DataFrame:
@@ -143,7 +144,7 @@ def _close_to_earlier(lines: DataFrame, closeness: Closeness) -> DataFrame:
 
     def emit_variants(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "text"):
-            for rows, keys, places in _variants(closeness.symbols(batch["text"]), closeness.max_edits):
+            for rows, keys, places in _variants(closeness.symbols(batch["text"]), closeness):
                 unused = [pa.nulls(len(rows), pa.int64())] * (len(gaps) - len(places))
                 yield pa.record_batch([batch["line"].take(rows), keys, *places, *unused], ["line", "key", *gaps])
 
@@ -201,7 +202,7 @@ class _Polynomial:
 
 
 def _segment_keys(symbols: Ragged, closeness: Closeness) -> Ragged:
-    """Keys of which close lines share one (Li, Deng, Wang and Feng, 2011); none for a line that is too short.
+    """Keys of which close lines share one (Li, Deng, Wang and Feng, 2011); a short line has one, for all its units.
 
     The shorter line is cut into ``k + 1`` segments. One of them is untouched, and has moved by no more than the
     number of segments before it, as seen from the start, or after it, as seen from the end.
@@ -216,15 +217,23 @@ def _segment_keys(symbols: Ragged, closeness: Closeness) -> Ragged:
             start, end = (np.clip(shorter * at // (bound + 1) + shift, 0, lengths) for at in (segment, segment + 1))
             content = mix(polynomial.stretch(rows, start, end, start)).view(np.int64)
             keys.append(content + shorter * (bound + 1) + segment)
-    return Ragged(np.column_stack(keys).ravel(), offsets_of(is_long * len(keys)))
+    counts, short = np.where(is_long, len(keys), 1), np.flatnonzero(~is_long)
+    values, of_long = np.empty(counts.sum(), np.int64), np.repeat(is_long, counts)
+    values[of_long] = np.column_stack(keys).ravel()
+    values[~of_long] = polynomial.stretch(short, 0, symbols.lengths[short], 0).view(np.int64)
+    return Ragged(values, offsets_of(counts))
 
 
-def _variants(symbols: Ragged, bound: int) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
-    """All variants with up to ``bound`` deletions, in chunks: their rows, their hashes, and where each gap is."""
+def _variants(symbols: Ragged, closeness: Closeness) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
+    """All variants with up to ``max_edits`` deletions, in chunks: their rows, their hashes, and where each gap is.
+
+    A short line is its own only variant. Its hash is scrambled, so that it does not meet what is left of a long line.
+    """
     polynomial, lengths = _Polynomial(symbols), symbols.lengths
     every_row = np.arange(len(symbols))
-    yield every_row, polynomial.stretch(every_row, 0, lengths, 0).view(np.int64), []
-    for length, deletions in product(np.unique(lengths).tolist(), range(1, bound + 1)):
+    whole, is_long = polynomial.stretch(every_row, 0, lengths, 0), lengths >= closeness.min_length
+    yield every_row, np.where(is_long, whole, mix(whole)).view(np.int64), []
+    for length, deletions in product(np.unique(lengths[is_long]).tolist(), range(1, closeness.max_edits + 1)):
         alike = np.flatnonzero(lengths == length)
         choices = combinations(range(length), deletions)
         while chunk := list(chain.from_iterable(islice(choices, _VARIANTS_AT_ONCE // len(alike) + 1))):

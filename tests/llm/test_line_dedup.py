@@ -30,7 +30,7 @@ def brute_force(rows, closeness):
                 len(earlier) >= closeness.min_length and within_edits(units, earlier, closeness.max_edits)
                 for earlier in seen.values()
             )
-            if not line.strip() or not (close or line in seen):
+            if not line.strip() or not (close or units in seen.values()):
                 kept.append(line)
             if line.strip():
                 seen[line] = units
@@ -92,6 +92,24 @@ def test_odd_rows(spark):
     ]
 
 
+@pytest.mark.parametrize("closeness", [Closeness(), Closeness(0), Closeness(2)])
+def test_lines_that_differ_in_white_space_meet_at_every_length(spark, closeness):
+    lines = [prose(random.Random(words), words) for words in range(1, 9)]
+    forms = [lines, [f"{line}\r" for line in lines], ["  " + line.replace(" ", " \t") for line in lines]]
+    rows = list(enumerate(map("\n".join, forms)))
+    assert rows_of(remove_repeated_lines(documents(spark, rows), closeness)) == [
+        (0, rows[0][1], 8, 0),
+        (1, "", 8, 8),
+        (2, "", 8, 8),
+    ]
+
+
+def test_a_short_line_is_close_to_its_own_words_only(spark):
+    staying = ["a b c d e f", "a b c d e", "a b c d x", "a b c d", "b a c d", "ab c d", "g h i j k", "g h i j k l"]
+    rows = [(1, "\n".join([*staying, " a b c d e", "g h i j k m"]))]
+    assert rows_of(remove_repeated_lines(documents(spark, rows))) == [(1, "\n".join(staying), 10, 2)]
+
+
 def test_thousands_of_lines_with_one_variant_leave_the_earliest(spark):
     rows = [(number, f"this page was served to visitor {number} of our site") for number in range(5000, 0, -1)]
     assert rows_of(remove_repeated_lines(documents(spark, rows)).where("n_removed = 0"), "doc_id") == [(1,)]
