@@ -50,8 +50,8 @@ def trip_fact(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def fact_rows(sources: Sources, extra_columns: tuple[str, ...] = (), clustered: bool = False) -> DataFrame:
     """The fact straight from the raw tables, with one shuffle.
 
-    Filters on the service or the pickup time pass through deduplication down to the raw scan, which suits analyses and
-    batches of a few months. To store all of history, have the rows ``clustered`` by time, so that they make few files.
+    Filters on the service or the pickup time pass through deduplication down to the raw scan. Have all but small
+    batches ``clustered`` by time: for one more look at the pickup times, tasks are of bounded size and make few files.
     """
     trips = deduplicate_trips(staged_trips(sources, extra_columns), sources.payment_types, extra_columns, clustered)
     return trip_fact(trips, sources.zones)

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cabstand.functions.labels import surrogate_key
-from cabstand.functions.times import DAY, micros_between, month_of, wall_clock
+from cabstand.functions.times import MINUTE, day_of, epoch_micros
 from cabstand.models.staging import CHARGES, staged_trips
+from cabstand.operators.joins import join_null_safe
+from cabstand.operators.layout import ROWS_PER_TASK
 from cabstand.operators.ranking import first_per_group
 from cabstand.sources.raw import Sources
+from cabstand.sources.tables import local_table
 
 TRIP_KEY = ("vendor_id", "pickup_datetime", "pickup_location_id", "service_type")
 """The feeds have no trip id. Records that agree on these columns, nulls included, describe the same trip."""
@@ -55,8 +60,7 @@ UNKNOWN_PAYMENT_LABEL = "Unknown"
 # Spark's sort compares a prefix of the first column before anything else, so the most selective one goes first.
 _KEY_FOR_SORTING = ("pickup_datetime", "pickup_location_id", "vendor_id", "service_type")
 
-ROWS_PER_SLOT = 2_000_000
-_MAX_CROWDED_TIMES = 1000
+_SLOT_COLUMNS = {"service_type": "string", "_day": "int", "_first_slot": "int", "_slots": "int"}
 
 
 def trip_id() -> Column:
@@ -69,40 +73,66 @@ def keep_preferred(records: DataFrame, preference: Sequence[str] = PREFERENCE) -
 
 
 def keep_preferred_by_time(
-    records: DataFrame, preference: Sequence[str] = PREFERENCE, rows_per_slot: int = ROWS_PER_SLOT
+    records: DataFrame, preference: Sequence[str] = PREFERENCE, rows_per_slot: int = ROWS_PER_TASK
 ) -> DataFrame:
-    """Like :func:`keep_preferred`, with the one shuffle also arranging the trips for a table of many months.
+    """Like :func:`keep_preferred`, in tasks of bounded size that each hold a short stretch of time.
 
-    The shuffle is on the service and a slot of pickup time, which the trip key determines. A first look at the pickup
-    times alone sizes the slots to about ``rows_per_slot``, so each makes a file that covers a short stretch of time.
-    Records of a single time that overfills a slot, as from a stuck meter, go by :func:`keep_preferred` instead.
+    A first look at the pickup times alone deals the days of each service into slots of up to about ``rows_per_slot``
+    records. Each slot is one task, and nothing is sorted before the one shuffle. Records of a single minute that
+    overfills a slot, as from a stuck meter, go by :func:`keep_preferred` instead.
     """
-    slot_micros, is_crowded = _plan_slots(records, rows_per_slot)
-    ordinary = records if is_crowded is None else records.where(~is_crowded)
-    slotted = ordinary.withColumn("_month", month_of("pickup_datetime").cast("timestamp_ntz"))
-    slotted = slotted.withColumn("_slot", F.floor(micros_between("_month", "pickup_datetime") / slot_micros))
-    slotted = slotted.repartition("service_type", "_month", "_slot")
-    trips = first_per_group(slotted, (*_KEY_FOR_SORTING, "_month", "_slot"), _nulls_last(preference))
-    trips = trips.drop("_month", "_slot")
+    spark = records.sparkSession
+    dated = records.withColumn("_day", F.unix_date(day_of("pickup_datetime")))
+    days, is_crowded = _count_days(dated, rows_per_slot)
+    plan, slots = _plan_slots(days, rows_per_slot, spark.sparkContext.defaultParallelism)
+    ordinary = dated if is_crowded is None else dated.where(~is_crowded)
+    slotted = (
+        join_null_safe(ordinary, F.broadcast(local_table(spark, plan, _SLOT_COLUMNS)), ["service_type", "_day"], "left")
+        .select(*records.columns, (F.col("_first_slot") + F.pmod(F.hash(*TRIP_KEY), "_slots")).alias("_slot"))
+        .repartitionById(max(slots, 2), "_slot")
+    )
+    trips = first_per_group(slotted, (*_KEY_FOR_SORTING, "_slot"), _nulls_last(preference)).drop("_slot")
     return trips if is_crowded is None else trips.union(keep_preferred(records.where(is_crowded), preference))
 
 
-def _plan_slots(records: DataFrame, rows_per_slot: int) -> tuple[int, Column | None]:
-    """The length of a slot in microseconds, and a condition for the times too crowded for one, if there are any."""
-    times = records.groupBy("service_type", "pickup_datetime").count()
-    is_crowded = F.col("count") > rows_per_slot
-    time = F.when(is_crowded, F.col("pickup_datetime")).otherwise(month_of("pickup_datetime"))
-    groups = times.groupBy(is_crowded.alias("is_crowded"), time.alias("time"), "service_type")
-    groups = groups.agg(F.sum("count").alias("rows")).withColumn("time", F.col("time").cast("string"))
-    heaviest = groups.orderBy(F.desc("rows")).take(_MAX_CROWDED_TIMES)
-    months = [group for group in heaviest if not group.is_crowded] or heaviest[-1:]
-    busiest_month = months[0].rows if months else 1
-    slot_micros = min(31 * DAY, 31 * DAY * rows_per_slot // busiest_month + 1)
-    crowded = {group.time for group in heaviest if group.is_crowded}
+def _count_days(dated: DataFrame, rows_per_slot: int) -> tuple[list[Row], Column | None]:
+    """The records per service and day, and a condition for the minutes too crowded for a slot, if there are any."""
+    minute = F.floor(epoch_micros("pickup_datetime") / MINUTE)
+    minutes = dated.groupBy("service_type", F.col("_day").alias("day"), minute.alias("minute")).count()
+    groups = (
+        minutes.withColumn("is_crowded", F.col("count") > rows_per_slot)
+        .groupBy("service_type", "day", "is_crowded", F.expr("IF(is_crowded, minute, NULL) AS minute"))
+        .agg(F.sum("count").alias("rows"))
+        .withColumn("month", F.unix_date(F.trunc(F.date_from_unix_date("day"), "month")))
+        .collect()
+    )
+    days = [group for group in groups if not group.is_crowded]
+    crowded = {group.minute for group in groups if group.is_crowded}
     if not crowded:
-        return slot_micros, None
-    is_listed = F.col("pickup_datetime").isin([wall_clock(time) for time in crowded if time])
-    return slot_micros, F.when(F.isnull("pickup_datetime"), None in crowded).otherwise(is_listed)
+        return days, None
+    return days, F.when(F.isnull("pickup_datetime"), None in crowded).otherwise(minute.isin(crowded - {None}))
+
+
+def _plan_slots(days: Sequence[Row], rows_per_slot: int, cores: int) -> tuple[list[tuple], int]:
+    """For each service and day its first slot and its number of slots; and the number of all slots.
+
+    A month that fits into one slot stays together, so that it makes one file. A day that does not gets several.
+    """
+    months = defaultdict(list)
+    for day in sorted(days, key=lambda day: (str(day.service_type), day.day or 0)):
+        months[day.service_type, day.month].append(day)
+    fair_share = min(rows_per_slot, sum(day.rows for day in days) / cores)
+    plan, slots, room = [], 0, 0
+    for month in months.values():
+        fits = sum(day.rows for day in month) <= rows_per_slot
+        for stretch in [month] if fits else ([day] for day in month):
+            rows = sum(day.rows for day in stretch)
+            needed = math.ceil(rows / rows_per_slot)
+            if rows > room:
+                slots, room = slots + needed, fair_share
+            room -= rows
+            plan += [(day.service_type, day.day, slots - needed, needed) for day in stretch]
+    return plan, slots
 
 
 def _nulls_last(columns: Sequence[str]) -> list[str]:

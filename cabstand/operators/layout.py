@@ -1,10 +1,14 @@
-"""Arrange rows for a partitioned write."""
+"""Arrange rows for a partitioned write, or in tasks of bounded size."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+
+# Sorting so many whole trips takes some 300 MB.
+ROWS_PER_TASK = 500_000
 
 
 def cluster_by(rows: DataFrame, *columns: str, derived: Mapping[str, Column] | None = None) -> DataFrame:
@@ -14,3 +18,18 @@ def cluster_by(rows: DataFrame, *columns: str, derived: Mapping[str, Column] | N
     """
     keys = {f"_cluster_{name}": value for name, value in (derived or {}).items()}
     return rows.withColumns(keys).hint("rebalance", *columns, *keys).drop(*keys)
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to keep every core busy, and to give none of them more than about ``ROWS_PER_TASK`` rows."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
+
+
+def spread_by(rows: DataFrame, count: int | None, *columns: str) -> DataFrame:
+    """Shuffle about ``count`` rows on the columns, into tasks of bounded size. Without a count, Spark sizes them.
+
+    Spark goes by compressed bytes, of which narrow rows take a small part of what they need in memory.
+    """
+    if count is None:
+        return rows.repartition(*columns)
+    return rows.repartition(tasks_for(rows.sparkSession, count), *columns)

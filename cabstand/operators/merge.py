@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from operator import call
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabstand.operators.fingerprints import Fingerprints
 from cabstand.operators.joins import join_null_safe
-from cabstand.session import side_by_side
 from cabstand.sources.published import FILE_COLUMN, PublishedTable, Version
+from cabstand.sources.tables import materialize
 
 # Some 50 MB of trip ids.
 MAX_BROADCAST_KEYS = 1_000_000
@@ -30,6 +30,7 @@ class Merge:
     after: Version
     inserted: int
     updated: int
+    updated_keys: DataFrame
 
     @property
     def replaced(self) -> Version:
@@ -37,6 +38,68 @@ class Merge:
         return self.after.only(self.before.paths - self.after.paths)
 
 
+class _Matches:
+    """Where a staged batch has the keys of stored rows. Only keys that share a fingerprint are shuffled and compared.
+
+    ``stored_files`` and ``batch_files`` give the number of matched rows in each file that has some.
+    """
+
+    def __init__(self, table: PublishedTable, before: Version, staged: Version, key: Sequence[str]):
+        self._table, self._key = table, key
+        self.stored_files: dict[str, int] = {}
+        self.batch_files: dict[str, int] = {}
+        self.batch_has_repeats = False
+
+        keys = table.read_with_files(staged).select(*key, FILE_COLUMN, F.lit(True).alias("_is_new"))
+        candidates = before.plus(staged).only(before.overlapping(staged).paths)
+        if candidates.paths:
+            stored = table.read_with_files(candidates).where(table.at_times_of(table.read(staged)))
+            keys = keys.union(stored.select(*key, FILE_COLUMN, F.lit(False)))
+        repeated = Fingerprints.repeated_in(keys, key)
+        places = repeated.pick(keys, key).groupBy(*keys.columns).agg(F.count("*").alias("_rows"))
+        sides = {"_in_batch": "sum(IF(_is_new, _rows, 0))", "_in_table": "sum(IF(_is_new, 0, _rows))"}
+        same_key = Window.partitionBy(*key)
+        self._places = places.withColumns({name: F.expr(total).over(same_key) for name, total in sides.items()})
+        if not repeated.count:
+            return
+        self._places = materialize(self._places, "matched-keys")
+        totals = F.expr("sum(IF(_in_batch > 0 AND _in_table > 0, _rows, 0))"), F.max("_in_batch")
+        for file, is_new, matched, copies in self._places.groupBy(FILE_COLUMN, "_is_new").agg(*totals).collect():
+            self.batch_has_repeats |= copies > 1
+            if matched:
+                (self.batch_files if is_new else self.stored_files)[file] = matched
+
+    def keys_in(self, files: Sequence[str]) -> DataFrame:
+        matched = self._places.where("_in_batch > 0 AND _in_table > 0")
+        return matched.where(F.col(FILE_COLUMN).isin(files)).select(*self._key)
+
+    def taken_out(self, version: Version, files: Mapping[str, int], max_broadcast_keys: int) -> Version:
+        """The version with the files replaced by copies that lack the matched rows."""
+        table = self._table
+        for portion in _portions(files, max_broadcast_keys):
+            stale = version.only(map(table.relative_path, portion))
+            rows, keys = table.read(stale), self.keys_in(portion)
+            if sum(files[file] for file in portion) <= max_broadcast_keys:
+                survivors = join_null_safe(rows, F.broadcast(keys), self._key, "left_anti")
+            else:
+                survivors = table.clustered(join_null_safe(rows, keys, self._key, "left_anti"))
+            version = table.file_by_file(version, stale).without(stale).plus(table.stage(survivors))
+        return version
+
+
+def _portions(matches: Mapping[str, int], limit: int) -> list[list[str]]:
+    """The files in groups of at most ``limit`` matches. A file with more is a group of its own."""
+    portions: list[list[str]] = []
+    room = 0
+    for file in sorted(matches):
+        if matches[file] > room:
+            portions.append([])
+            room = limit
+        portions[-1].append(file)
+        room -= matches[file]
+    return portions
+
+
 def prepare_merge(
     table: PublishedTable, batch: DataFrame, key: Sequence[str], max_broadcast_keys: int = MAX_BROADCAST_KEYS
 ) -> Merge:
@@ -44,41 +107,22 @@ def prepare_merge(
 
     The key must determine a row's partition and time. The batch is computed and written once. Matches are found on the
     key columns alone, within the batch's partitions and times, and only the files that hold a match are rewritten.
-    With at most ``max_broadcast_keys`` matches these files are filtered as they are copied; with more, shuffled.
+    These are filtered as they are copied, ``max_broadcast_keys`` matches at a time; one file with more is shuffled.
     """
     before = table.current()
     staged = table.stage(batch)
     both = before.plus(staged)
-    new_rows = table.read(staged)
-
-    def count_keys() -> tuple[int, int | None]:
-        return tuple(new_rows.groupBy(*key).count().agg(F.count("*"), F.max("count")).first())
-
-    def count_matches() -> dict[str, int]:
-        candidates = both.only(before.overlapping(staged).paths)
-        if not candidates.paths:
-            return {}
-        stored = table.read_with_files(candidates).where(table.at_times_of(new_rows))
-        matching = join_null_safe(stored, new_rows.select(*key), key, "left_semi")
-        return dict(matching.groupBy(FILE_COLUMN).count().collect())
-
-    (keys, most_copies), matches = side_by_side(table.spark, call, [count_keys, count_matches])
-    if keys and most_copies > 1:
+    if not staged.paths:
+        return Merge(before, staged, both, 0, 0, table.read(staged).select(*key))
+    matches = _Matches(table, before, staged, key)
+    if matches.batch_has_repeats:
         raise DuplicateKeyError(f"the batch holds a {', '.join(key)} more than once")
-    updated = sum(matches.values())
-    if not updated:
-        return Merge(before, staged, both, keys, updated)
-
-    stale = both.only(map(table.relative_path, matches))
-    before = table.file_by_file(before, stale)
-    stored, restated = table.read(stale), table.read(staged.overlapping(stale)).select(*key)
-    if updated <= max_broadcast_keys:
-        replaced = join_null_safe(stored.select(*key), restated, key, "left_semi")
-        survivors = join_null_safe(stored, F.broadcast(replaced), key, "left_anti")
-    else:
-        survivors = table.clustered(join_null_safe(stored, restated, key, "left_anti"))
-    after = before.without(stale).plus(staged).plus(table.stage(survivors))
-    return Merge(before, staged, after, keys - updated, updated)
+
+    before = table.file_by_file(before, both.only(map(table.relative_path, matches.stored_files)))
+    after = matches.taken_out(before.plus(staged), matches.stored_files, max_broadcast_keys)
+    updated = sum(matches.stored_files.values())
+    inserted = table.read(staged).count() - updated
+    return Merge(before, staged, after, inserted, updated, matches.keys_in(list(matches.batch_files)))
 
 
 def merge_into(table: PublishedTable, batch: DataFrame, key: Sequence[str]) -> Merge:
@@ -96,7 +140,9 @@ def merge_actions(table: PublishedTable, merge: Merge, key: Sequence[str]) -> Da
     def labelled(version: Version, action: str) -> DataFrame:
         return table.read(version).withColumn("merge_action", F.lit(action))
 
-    old_keys = labelled(merge.replaced, "updated").select(*key, "merge_action")
+    old_keys = merge.updated_keys.withColumn("merge_action", F.lit("updated"))
+    if merge.updated <= MAX_BROADCAST_KEYS:
+        old_keys = F.broadcast(old_keys)
     return (
         join_null_safe(table.read(contested), old_keys, key, "left")
         .fillna({"merge_action": "inserted"})

@@ -216,7 +216,7 @@ def fact_merge_upsert(
     """Store the fact of the earlier files, merge in that of the later ones, and tell what happened to each trip."""
     sources, fact = Sources(spark, location), _fact_store(spark, output)
     fact.rebuild(fact_rows(sources.files_through(stored_through), clustered=True))
-    return merge_actions(fact, fact.merge(fact_rows(sources.files_after(stored_through))), FACT_KEY)
+    return merge_actions(fact, fact.merge(fact_rows(sources.files_after(stored_through), clustered=True)), FACT_KEY)
 
 
 def fact_month_backfill(

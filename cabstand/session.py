@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
+from threading import Lock
 from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
@@ -31,6 +33,10 @@ JOB_ERRORS = (PySparkException, Py4JJavaError)
 """What Spark raises when a plan is invalid or its tasks fail."""
 
 _JOBS_AT_ONCE = 8
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+
+_settings_lock = Lock()
+_earlier_settings: dict[tuple[SparkSession, str], list[str]] = {}
 
 
 def is_read_failure(error: Exception) -> bool:
@@ -50,13 +56,29 @@ def build_session(
 
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a setting for the length of a ``with`` block, where Spark offers no option on the reader or writer."""
-    earlier = spark.conf.get(name)
-    spark.conf.set(name, value)
+    """Change a setting for the length of a ``with`` block, where Spark offers no option on the reader or writer.
+
+    Where blocks of several threads overlap, the last one to end restores the first value.
+    """
+    with _settings_lock:
+        current = spark.conf.get(name)
+        spark.conf.set(name, value)
+        earlier = _earlier_settings.setdefault((spark, name), [])
+        earlier.append(current)
     try:
         yield
     finally:
-        spark.conf.set(name, earlier)
+        with _settings_lock:
+            spark.conf.set(name, earlier.pop())
+            if not earlier:
+                del _earlier_settings[spark, name]
+
+
+def splits_of_at_most(spark: SparkSession, size: int) -> AbstractContextManager[None]:
+    """Within a ``with`` block, a task reads at most so many bytes of files. A smaller setting stays."""
+    number, unit = re.match(r"\s*([0-9]+)([kmgtp]?)", spark.conf.get(_SPLIT_SETTING).lower()).groups()
+    configured = int(number) * 1024 ** "bkmgtp".index(unit or "b")
+    return session_setting(spark, _SPLIT_SETTING, str(min(size, configured)))
 
 
 def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

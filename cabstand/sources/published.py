@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from cabstand.functions.times import around_spans, day_of, epoch_micros
 from cabstand.operators.layout import cluster_by
 from cabstand.schemas import Columns, ddl, quoted
+from cabstand.session import splits_of_at_most
 from cabstand.sources.files import Folder, Journal
-from cabstand.sources.tables import local_table
+from cabstand.sources.tables import LARGE_TABLE, ROW_GROUP_BYTES, local_table
 
 Partition = tuple[str | None, ...]
 """The values of the partition columns, as text."""
@@ -176,12 +177,13 @@ class PublishedTable:
         """Write rows into new folders that no reader sees yet.
 
         Each task makes a file for every partition it has rows of, so they should be :meth:`clustered` or come in that
-        order anyway.
+        order anyway. A task sorts all that it writes, so rows that come straight from files are read in small splits.
         """
         write = f"{WRITE_COLUMN}={self._journal.latest()[0]}-{uuid.uuid4().hex}"
         rows = rows.withColumns(self._derived)
         in_order = rows.sortWithinPartitions(*self.partition_by, self._time) if self._time else rows
-        in_order.write.partitionBy(*self.partition_by).parquet(f"{self._data.uri}/{write}")
+        with splits_of_at_most(self.spark, ROW_GROUP_BYTES):
+            in_order.write.options(**LARGE_TABLE).partitionBy(*self.partition_by).parquet(f"{self._data.uri}/{write}")
         folders = frozenset(self._data.glob(self._folder_pattern(write)))
         self._own_folders |= folders
         return Version(columns=dict(rows.dtypes), paths=folders)

@@ -12,6 +12,12 @@ from pyspark.sql.types import StructType
 from cabstand.schemas import Columns, ddl
 from cabstand.sources.files import Folder, scratch_folder
 
+# Unpacked for a sort, rows take over ten times their size in a file.
+ROW_GROUP_BYTES = 16 << 20
+
+LARGE_TABLE = {"parquet.block.size": str(ROW_GROUP_BYTES)}
+"""How tables with a row per trip are written."""
+
 # What Spark leaves in the folder of a table that it wrote, or was stopped writing.
 _TABLE_ENTRIES = "{part-*,_SUCCESS,_temporary}"
 _VISIBLE_ENTRIES = "[^_.]*"
