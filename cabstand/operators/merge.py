@@ -132,6 +132,18 @@ def merge_into(table: PublishedTable, batch: DataFrame, key: Sequence[str]) -> M
     return merge
 
 
+def insert_unknown(table: PublishedTable, batch: DataFrame, key: Sequence[str]) -> None:
+    """Add the rows whose key is not stored yet. Only the batch's files that hold a known key are written twice."""
+    before = table.current()
+    staged = table.stage(batch)
+    if not before.overlapping(staged).paths:
+        table.publish(before.plus(staged))
+        return
+    matches = _Matches(table, before, staged, key)
+    table.publish(before.plus(matches.taken_out(staged, matches.batch_files, MAX_BROADCAST_KEYS)))
+    table.delete_own(set(map(table.relative_path, matches.batch_files)))
+
+
 def merge_actions(table: PublishedTable, merge: Merge, key: Sequence[str]) -> DataFrame:
     """The table after :func:`merge_into`, each row with its ``merge_action``: 'inserted', 'updated' or 'kept'."""
     batch = merge.after.only(merge.batch.paths)

@@ -16,7 +16,7 @@ from cabstand.functions.times import month_of, wall_clock
 from cabstand.models.dimensions import with_zone_names
 from cabstand.models.fact import FACT_COLUMNS
 from cabstand.operators.conform import SchemaMismatchError, enforce_schema
-from cabstand.operators.merge import Merge, merge_into
+from cabstand.operators.merge import Merge, insert_unknown, merge_into
 from cabstand.plans.months import ServiceMonth, in_service_months, replace_months
 from cabstand.schemas import AMOUNT, SERVICES, Columns
 from cabstand.session import side_by_side
@@ -68,12 +68,7 @@ class FactStore(PublishedTable):
 
     def add_unknown(self, batch: DataFrame) -> None:
         """Add the trips whose id is not stored yet, however late they are. No stored file is rewritten."""
-        current, batch = self.current(), enforce_schema(batch, FACT_COLUMNS)
-        if current.paths:
-            batch = materialize(batch, "fact-batch")
-            rivals = self.read(self.folders_touched_by(batch)).where(self.at_times_of(batch))
-            batch = batch.join(rivals, list(FACT_KEY), "left_anti")
-        self.publish(current.plus(self.stage(batch)))
+        insert_unknown(self, enforce_schema(batch, FACT_COLUMNS), FACT_KEY)
 
     def load_newer(
         self,

@@ -138,7 +138,7 @@ def fact_compaction(
     sources, fact = Sources(spark, location), _fact_store(spark, output)
     between = (sources.files_after(start).files_through(end) for start, end in pairwise(load_ends))
     for files in (sources.files_through(load_ends[0]), *between, sources.files_after(load_ends[-1])):
-        fact.add_unknown(fact_rows(files))
+        fact.add_unknown(fact_rows(files, clustered=True))
     compact(fact, target_bytes)
     return fact.read()
 

@@ -81,11 +81,13 @@ def splits_of_at_most(spark: SparkSession, size: int) -> AbstractContextManager[
     return session_setting(spark, _SPLIT_SETTING, str(min(size, configured)))
 
 
-def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def side_by_side(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = _JOBS_AT_ONCE
+) -> list[Result]:
     """Run independent Spark actions at the same time, so that small ones do not leave the cluster idle.
 
     They keep the caller's job group, tags and context. The results come in the order of ``items``.
     """
-    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in started]

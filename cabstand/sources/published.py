@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from cabstand.functions.times import around_spans, day_of, epoch_micros
 from cabstand.operators.layout import cluster_by
 from cabstand.schemas import Columns, ddl, quoted
-from cabstand.session import splits_of_at_most
+from cabstand.session import side_by_side, splits_of_at_most
 from cabstand.sources.files import Folder, Journal
 from cabstand.sources.tables import LARGE_TABLE, ROW_GROUP_BYTES, local_table
 
@@ -54,6 +54,11 @@ def partition_of(path: str) -> Partition:
     return folder_values(path)[1:]
 
 
+def _new_write(number: int) -> str:
+    """An unused name for a write that is made while the version ``number`` is current."""
+    return f"{WRITE_COLUMN}={number}-{uuid.uuid4().hex}"
+
+
 def _written_after(path: str) -> int:
     """The number of the version that was current when the data was written."""
     numbered = re.match(rf"{WRITE_COLUMN}=([0-9]+)-", path)
@@ -107,6 +112,7 @@ class PublishedTable:
     """A table at ``path``, partitioned by its own columns and by ``derived`` ones, which readers do not see.
 
     If it has a ``time`` column, each file is sorted by that, so that a search for some times skips most of the data.
+    A file that was joined from others holds their sorted runs.
     ``clock`` dates the versions; a replay of history sets its own.
     """
 
@@ -179,7 +185,7 @@ class PublishedTable:
         Each task makes a file for every partition it has rows of, so they should be :meth:`clustered` or come in that
         order anyway. A task sorts all that it writes, so rows that come straight from files are read in small splits.
         """
-        write = f"{WRITE_COLUMN}={self._journal.latest()[0]}-{uuid.uuid4().hex}"
+        write = _new_write(self._journal.latest()[0])
         rows = rows.withColumns(self._derived)
         in_order = rows.sortWithinPartitions(*self.partition_by, self._time) if self._time else rows
         with splits_of_at_most(self.spark, ROW_GROUP_BYTES):
@@ -188,6 +194,23 @@ class PublishedTable:
         self._own_folders |= folders
         return Version(columns=dict(rows.dtypes), paths=folders)
 
+    def stage_joined(self, version: Version, groups: Iterable[Collection[str]]) -> Version:
+        """Copy each group of a version's files, all of one partition, into one file that no reader sees yet.
+
+        A task streams its group straight into the partition's folder, so no row is shuffled or sorted.
+        """
+        number = self._journal.latest()[0]
+
+        def join(files: Collection[str]) -> str:
+            folder = "/".join([_new_write(number), *folder_of(min(files)).split("/")[1:]])
+            rows = self.read(version.only(files)).drop(*self.partition_by)
+            rows.coalesce(1).write.options(**LARGE_TABLE).parquet(f"{self._data.uri}/{folder}")
+            return folder
+
+        folders = side_by_side(self.spark, join, groups, self.spark.sparkContext.defaultParallelism)
+        self._own_folders.update(folders)
+        return version.only(folders)
+
     def publish(self, version: Version) -> None:
         """Make a version the table, in one step. Fails if the table has moved on since the version was derived."""
         record = {"columns": dict(version.columns), "folders": sorted(version.paths), "note": dict(version.note)}

@@ -15,8 +15,8 @@ from cabstand.sources.files import Folder, scratch_folder
 # Unpacked for a sort, rows take over ten times their size in a file.
 ROW_GROUP_BYTES = 16 << 20
 
-LARGE_TABLE = {"parquet.block.size": str(ROW_GROUP_BYTES)}
-"""How tables with a row per trip are written."""
+LARGE_TABLE = {"parquet.block.size": str(ROW_GROUP_BYTES), "compression": "zstd", "parquet.writer.version": "v2"}
+"""How tables with a row per trip are written. Snappy would leave hexadecimal ids at their full size."""
 
 # What Spark leaves in the folder of a table that it wrote, or was stopped writing.
 _TABLE_ENTRIES = "{part-*,_SUCCESS,_temporary}"

@@ -8,9 +8,7 @@ from collections.abc import Mapping
 from datetime import timedelta
 from typing import NamedTuple
 
-from cabstand.sources.files import as_in_metadata
-from cabstand.sources.published import FILE_COLUMN, Partition, PublishedTable, Version, folder_of, partition_of
-from cabstand.sources.tables import local_table
+from cabstand.sources.published import Partition, PublishedTable, folder_of, partition_of
 
 log = logging.getLogger(__name__)
 
@@ -44,10 +42,10 @@ def compact(table: PublishedTable, target_bytes: int = TARGET_FILE_BYTES, max_fo
     version = current
     # Joined files can be much smaller than their parts, and so fit together once more.
     while bins := _bins(sizes, target_bytes):
-        joined = version.only(bins)
-        staged = _rewrite(table, joined, bins)
+        joined = version.only(path for paths in bins for path in paths)
+        staged = table.stage_joined(version, bins)
         version = table.file_by_file(version, joined).without(joined).plus(staged)
-        earlier, sizes = sizes, {path: size for path, size in sizes.items() if path not in bins}
+        earlier, sizes = sizes, {path: size for path, size in sizes.items() if path not in joined.paths}
         sizes |= table.file_sizes(staged)
         if len(sizes) >= len(earlier):
             break
@@ -70,8 +68,8 @@ def expire(table: PublishedTable, retention: timedelta) -> Expiry:
     return Expiry(*([f"{table.data_uri}/{path}" for path in sorted(paths)] for paths in (deleted, expired - deleted)))
 
 
-def _bins(sizes: Mapping[str, int], target_bytes: int) -> dict[str, int]:
-    """The files worth joining, each with the number of the file it goes into."""
+def _bins(sizes: Mapping[str, int], target_bytes: int) -> list[list[str]]:
+    """The files worth joining, grouped by the file they go into."""
     bins: list[list[str]] = []
     room = 0
     for path in sorted(sizes, key=lambda path: (str(partition_of(path)), sizes[path], path)):
@@ -80,11 +78,4 @@ def _bins(sizes: Mapping[str, int], target_bytes: int) -> dict[str, int]:
             room = target_bytes
         bins[-1].append(path)
         room -= sizes[path]
-    return {path: number for number, paths in enumerate(paths for paths in bins if len(paths) > 1) for path in paths}
-
-
-def _rewrite(table: PublishedTable, files: Version, bins: Mapping[str, int]) -> Version:
-    rows = table.read_with_files(files)
-    numbered = [(as_in_metadata(uri), bins[table.relative_path(uri)]) for uri in rows.inputFiles()]
-    rows = rows.join(local_table(table.spark, numbered, {FILE_COLUMN: "string", "_bin": "int"}), FILE_COLUMN, "left")
-    return table.stage(rows.drop(FILE_COLUMN).repartitionById(max(bins.values()) + 1, "_bin").drop("_bin"))
+    return [paths for paths in bins if len(paths) > 1]

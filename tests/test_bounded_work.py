@@ -85,3 +85,8 @@ def test_overlapping_writes_leave_the_split_size_as_it_was(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(name) == "1000"
     assert spark.conf.get(name) == earlier
+
+
+def test_loads_and_their_compaction_shuffle_no_fact_rows(plans_of):
+    plan = plans_of("fact_compaction")
+    assert not shuffles_with(plan, "trip_id", "fare_amount") and not sorts_whole_splits(plan)
