@@ -259,9 +259,9 @@ def fact_restart_after_stop(
     sources, output = Sources(spark, location), output or scratch_folder(spark, "fct_trips")
     first_end, second_end = batch_ends
     batches = {
-        1: fact_rows(sources.files_through(first_end)),
-        2: fact_rows(sources.files_after(first_end).files_through(second_end)),
-        3: fact_rows(sources.files_after(second_end)),
+        1: fact_rows(sources.files_through(first_end), clustered=True),
+        2: fact_rows(sources.files_after(first_end).files_through(second_end), clustered=True),
+        3: fact_rows(sources.files_after(second_end), clustered=True),
     }
     stopped = BatchLoader(FactStore(spark, output))
     stopped.load({1: batches[1]})

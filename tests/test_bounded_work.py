@@ -90,3 +90,7 @@ def test_overlapping_writes_leave_the_split_size_as_it_was(spark):
 def test_loads_and_their_compaction_shuffle_no_fact_rows(plans_of):
     plan = plans_of("fact_compaction")
     assert not shuffles_with(plan, "trip_id", "fare_amount") and not sorts_whole_splits(plan)
+
+
+def test_numbered_batches_are_sorted_in_slots_only(plans_of):
+    assert not sorts_whole_splits(plans_of("fact_restart_after_stop"))
