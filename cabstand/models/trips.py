@@ -180,4 +180,4 @@ def whole_trips(sources: Sources) -> DataFrame:
     """The clean trips with all their columns; from the stored fact if the sources have one."""
     if sources.stored_fact is not None:
         return sources.stored_fact.selectExpr(*TRIP_COLUMNS)
-    return deduplicate_trips(staged_trips(sources), sources.payment_types)
+    return deduplicate_trips(staged_trips(sources), sources.payment_types, clustered=True)

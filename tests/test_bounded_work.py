@@ -94,3 +94,9 @@ def test_loads_and_their_compaction_shuffle_no_fact_rows(plans_of):
 
 def test_numbered_batches_are_sorted_in_slots_only(plans_of):
     assert not sorts_whole_splits(plans_of("fact_restart_after_stop"))
+
+
+def test_no_task_of_a_full_build_gets_more_than_one_slot(sources_of):
+    records = staged_trips(sources_of([trip(NOON + timedelta(hours=hour)) for hour in range(2000)] + [trip(None)]))
+    trips = keep_preferred_by_time(records, rows_per_slot=100)
+    assert largest_task(trips) <= 100 and trips.count() == 2001
