@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 from cabstand.functions.labels import names_that_hold
 from cabstand.functions.times import month_of, wall_clock
 from cabstand.models.dimensions import with_zone_names
-from cabstand.models.fact import FACT_COLUMNS
+from cabstand.models.fact import FACT_COLUMNS, fact_rows, trip_fact
+from cabstand.models.staging import staged_trips
+from cabstand.models.trips import TRIP_KEY, deduplicate_trips
 from cabstand.operators.conform import SchemaMismatchError, enforce_schema
+from cabstand.operators.fingerprints import Fingerprints, fingerprint
+from cabstand.operators.layout import spread_by
 from cabstand.operators.merge import Merge, insert_unknown, merge_into
 from cabstand.plans.months import ServiceMonth, in_service_months, replace_months
 from cabstand.schemas import AMOUNT, SERVICES, Columns
@@ -174,6 +178,20 @@ def offer_candidates(spark: SparkSession, candidates: Mapping[str, DataFrame], f
     return local_table(spark, chain.from_iterable(side_by_side(spark, offer, candidates)), _OUTCOME_COLUMNS)
 
 
+def differing_trips(sources: Sources, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rebuild the fact in full, and return its trips that equal no stored one, and the stored versions of those.
+
+    Trips are taken as equal if the 64-bit hashes of their keys and of all their values agree, so no fact row is
+    shuffled for the comparison. A few equal trips may come along, on both sides.
+    """
+    hashes = {"of_key": fingerprint(TRIP_KEY), "of_values": fingerprint(list(FACT_COLUMNS))}
+    sides, count = (fact_rows(sources, clustered=True), stored), stored.count()
+    new, old = (spread_by(rows.withColumns(hashes).select(*hashes), count, *hashes) for rows in sides)
+    differing = Fingerprints(new.join(old.hint("shuffle_hash"), list(hashes), "left_anti").select("of_key"))
+    trips = deduplicate_trips(differing.pick(staged_trips(sources), TRIP_KEY), sources.payment_types, clustered=True)
+    return trip_fact(trips, sources.zones), differing.pick(stored, TRIP_KEY)
+
+
 def missed_trips(rebuilt: DataFrame, stored: DataFrame) -> DataFrame:
     """The trips of a full rebuild that the stored fact lacks ('missing') or holds with other values ('stale')."""
     compared = sorted(set(FACT_COLUMNS) - set(FACT_KEY))

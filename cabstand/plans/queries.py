@@ -23,7 +23,7 @@ from cabstand.operators.merge import merge_actions
 from cabstand.plans.batch_ledger import BatchLoader
 from cabstand.plans.corrections import apply_corrections
 from cabstand.plans.end_to_end import Site
-from cabstand.plans.fact_store import FACT_KEY, FactStore, missed_trips
+from cabstand.plans.fact_store import FACT_KEY, FactStore, differing_trips, missed_trips
 from cabstand.plans.months import in_service_months, touched_months
 from cabstand.plans.report_store import ReportStore
 from cabstand.plans.revenue_job import run_revenue_job
@@ -113,7 +113,7 @@ def fct_trips_incremental(
     """Replay the routine load after each of the given file months and once at the end; return the fact it leaves."""
     sources, fact = Sources(spark, location), _fact_store(spark, output)
     for seen in (*map(sources.files_through, earlier_runs), sources):
-        fact.load_newer(fact_rows(seen))
+        fact.load_newer(fact_rows(seen, clustered=True))
     return fact.read()
 
 
@@ -123,7 +123,7 @@ def fact_incremental_ignoring_future(
     """Replay routine loads whose mark no pickup after the load time can move; return the fact they leave."""
     sources, fact = Sources(spark, location), _fact_store(spark, output)
     for now, last_file in sorted(loads.items()):
-        fact.load_newer(fact_rows(sources.files_through(last_file)), now=now)
+        fact.load_newer(fact_rows(sources.files_through(last_file), clustered=True), now=now)
     return fact.read()
 
 
@@ -176,7 +176,7 @@ def fact_expire_superseded(
 
 def fact_missed_late_trips(spark: SparkSession, location: str) -> DataFrame:
     """List the trips that the replayed routine load loses or leaves stale, compared with a full rebuild."""
-    return missed_trips(fact_rows(Sources(spark, location)), fct_trips_incremental(spark, location))
+    return missed_trips(*differing_trips(Sources(spark, location), fct_trips_incremental(spark, location)))
 
 
 def fact_incremental_per_service(
@@ -190,7 +190,7 @@ def fact_incremental_per_service(
     sources, fact = Sources(spark, location), _fact_store(spark, output)
     lagging = sources.files_through(green_through, (GREEN,)).files_through(yellow_through, (YELLOW,))
     for run, seen in enumerate((lagging, sources), start=1):
-        rows = fact_rows(seen).withColumn("loaded_in_run", F.lit(run))
+        rows = fact_rows(seen, clustered=True).withColumn("loaded_in_run", F.lit(run))
         fact.load_newer(rows, {**FACT_COLUMNS, "loaded_in_run": "int"}, per_service=True)
     return fact.read()
 
@@ -203,10 +203,10 @@ def fact_append_new_columns(
     History is not rewritten and no column is dropped; each side reads the other's column as null.
     """
     sources, fact = Sources(spark, location), _fact_store(spark, output)
-    fact.load_newer(fact_rows(sources.files_through(changed_after)))
+    fact.load_newer(fact_rows(sources.files_through(changed_after), clustered=True))
     columns = {**FACT_COLUMNS, "congestion_surcharge": AMOUNT}
     del columns["store_and_fwd_flag"]
-    fact.load_newer(fact_rows(sources, ("congestion_surcharge",)).drop("store_and_fwd_flag"), columns)
+    fact.load_newer(fact_rows(sources, ("congestion_surcharge",), clustered=True).drop("store_and_fwd_flag"), columns)
     return fact.read()
 
 

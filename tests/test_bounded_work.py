@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabstand.cli import named_queries
+from cabstand.models.fact import fact_rows
 from cabstand.models.staging import staged_trips
 from cabstand.models.trips import keep_preferred, keep_preferred_by_time
 from cabstand.operators import fingerprints
 from cabstand.operators.merge import DuplicateKeyError, merge_into, prepare_merge
+from cabstand.plans.fact_store import differing_trips, missed_trips
 from cabstand.session import splits_of_at_most
 from cabstand.sources.published import PublishedTable
 from tests.made_up import NOON, trip
@@ -100,3 +102,12 @@ def test_no_task_of_a_full_build_gets_more_than_one_slot(sources_of):
     records = staged_trips(sources_of([trip(NOON + timedelta(hours=hour)) for hour in range(2000)] + [trip(None)]))
     trips = keep_preferred_by_time(records, rows_per_slot=100)
     assert largest_task(trips) <= 100 and trips.count() == 2001
+
+
+def test_only_differing_trips_are_compared_whole_even_if_just_a_null_has_moved(sources_of):
+    equal = [trip(NOON + timedelta(hours=hour)) for hour in range(1, 50)]
+    stored = fact_rows(sources_of([*equal, trip(extra=None, mta_tax=0.5)]))
+    new, old = differing_trips(sources_of([*equal, trip(extra=0.5, mta_tax=None), trip(None)]), stored)
+    assert (new.count(), old.count()) == (2, 1)
+    missed = missed_trips(new, old)
+    assert rows_of(missed, "finding", "changed_columns") == [("missing", []), ("stale", ["extra", "mta_tax"])]
