@@ -8,14 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cabstand.models.fact import FACT_COLUMNS, trip_fact
 from cabstand.models.staging import stage_trips, union_services
-from cabstand.models.trips import PREFERENCE, TRIP_KEY, describe_trips, keep_preferred
+from cabstand.models.trips import PREFERENCE, TRIP_KEY, describe_trips, keep_preferred_by_time
 from cabstand.operators.conform import enforce_schema
-from cabstand.operators.joins import join_null_safe
+from cabstand.operators.fingerprints import Fingerprints
 from cabstand.operators.merge import prepare_merge
 from cabstand.plans.fact_store import FACT_KEY, FactStore
 from cabstand.schemas import GREEN, YELLOW
 from cabstand.sources.published import Version
-from cabstand.sources.tables import materialize
 from cabstand.streaming.landing import MAX_FOLDERS, Landing, once_per_batch
 
 # The fact shows a missing payment code as 0, which would sort first instead of last against a later record.
@@ -50,11 +49,10 @@ class LiveFact:
     def _winners(self, batch: DataFrame) -> DataFrame:
         """The batch's preferred record of each trip, unless the stored one is as good."""
         if not self.table.current().paths:
-            return keep_preferred(batch)
-        # With the size of the keys known, a small batch picks out its stored rivals without a shuffle of the table.
-        keys = materialize(batch.select(*TRIP_KEY).distinct(), "batch-keys")
-        stored = self.table.read(self.table.folders_touched_by(keys)).where(self.table.at_times_of(keys))
+            return keep_preferred_by_time(batch)
+        stored = self.table.read(self.table.folders_touched_by(batch)).where(self.table.at_times_of(batch))
         as_sent = stored.withColumn("payment_type", F.col(_PAYMENT_AS_SENT)).select(*batch.columns)
-        rivals = join_null_safe(as_sent, keys, TRIP_KEY, "left_semi")
+        # A stored trip that merely shares a fingerprint meets no new record, and is dropped again below.
+        rivals = Fingerprints.repeated_in(as_sent.union(batch), TRIP_KEY).pick(as_sent, TRIP_KEY)
         records = batch.selectExpr("*", "true AS is_new").union(rivals.selectExpr("*", "false AS is_new"))
-        return keep_preferred(records, (*PREFERENCE, "is_new")).where("is_new").drop("is_new")
+        return keep_preferred_by_time(records, (*PREFERENCE, "is_new")).where("is_new").drop("is_new")

@@ -15,6 +15,8 @@ from cabstand.operators.merge import DuplicateKeyError, merge_into, prepare_merg
 from cabstand.plans.fact_store import differing_trips, missed_trips
 from cabstand.session import splits_of_at_most
 from cabstand.sources.published import PublishedTable
+from cabstand.streaming.fact import LiveFact
+from cabstand.streaming.landing import Landing
 from tests.made_up import NOON, trip
 from tests.support import assert_equal_frames, rows_of, shuffles, written_plans
 
@@ -111,3 +113,15 @@ def test_only_differing_trips_are_compared_whole_even_if_just_a_null_has_moved(s
     assert (new.count(), old.count()) == (2, 1)
     missed = missed_trips(new, old)
     assert rows_of(missed, "finding", "changed_columns") == [("missing", []), ("stale", ["extra", "mta_tax"])]
+
+
+def test_a_stream_finds_stored_rivals_without_a_shuffle_on_the_trip_key(spark, tmp_path, sources_of):
+    job, landing = LiveFact(spark, str(tmp_path / "fact")), Landing(spark, str(tmp_path / "landing"))
+    records = [trip(NOON, 20), trip(None, 5), trip(NOON, 10), trip(None, 5)]
+    with written_plans() as plans:
+        for sources in (sources_of(records[:2]), sources_of(records[2:])):
+            sources.green.write.mode("append").parquet(f"{landing.folder}/green")
+            sources.yellow.write.mode("append").parquet(f"{landing.folder}/yellow")
+            job.start(landing, sources.zones, sources.payment_types).awaitTermination()
+    assert all("_slot" in shuffle for shuffle in shuffles_with("\n".join(plans), "vendor_id"))
+    assert_equal_frames(job.read(), fact_rows(sources_of(records)))
