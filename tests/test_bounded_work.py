@@ -12,7 +12,7 @@ from cabstand.models.staging import staged_trips
 from cabstand.models.trips import keep_preferred, keep_preferred_by_time
 from cabstand.operators import fingerprints
 from cabstand.operators.merge import DuplicateKeyError, merge_into, prepare_merge
-from cabstand.plans.fact_store import differing_trips, missed_trips
+from cabstand.plans.fact_store import FactStore, differing_trips, missed_trips
 from cabstand.session import splits_of_at_most
 from cabstand.sources.published import PublishedTable
 from cabstand.streaming.fact import LiveFact
@@ -125,3 +125,15 @@ def test_a_stream_finds_stored_rivals_without_a_shuffle_on_the_trip_key(spark, t
             job.start(landing, sources.zones, sources.payment_types).awaitTermination()
     assert all("_slot" in shuffle for shuffle in shuffles_with("\n".join(plans), "vendor_id"))
     assert_equal_frames(job.read(), fact_rows(sources_of(records)))
+
+
+def test_a_task_that_relabels_sorts_a_bounded_share_of_the_files(spark, tmp_path, sources_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    # Makes each tiny file count as one of 10 MB.
+    session.conf.set("spark.sql.files.openCostInBytes", "10m")
+    sources = sources_of([trip(NOON + timedelta(minutes=minute)) for minute in range(60)])
+    fact = FactStore(session, str(tmp_path / "fact"))
+    fact.rebuild(fact_rows(sources).repartition(6))
+    assert fact.relabel(sources.zones.withColumn("zone", F.lit("Renamed"))).count() == 60
+    assert len(fact.file_sizes(fact.current())) == 3
