@@ -167,7 +167,7 @@ def fact_expire_superseded(
         states.append((fact.clock().date(), *totals, fact.read(fact.current().only(fact.stored_files())).count()))
 
     steps = [(day, partial(build, last_file)) for day, last_file in builds]
-    steps += [(merged_on, lambda: fact.merge(fact_rows(sources.files_after(max(builds)[1]))))]
+    steps += [(merged_on, lambda: fact.merge(fact_rows(sources.files_after(max(builds)[1]), clustered=True)))]
     for day, step in sorted(steps + [(day, expire_and_measure) for day in expiries], key=lambda dated: dated[0]):
         fact.clock = partial(datetime.combine, day, time(), UTC)
         step()

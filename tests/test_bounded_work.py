@@ -137,3 +137,7 @@ def test_a_task_that_relabels_sorts_a_bounded_share_of_the_files(spark, tmp_path
     fact.rebuild(fact_rows(sources).repartition(6))
     assert fact.relabel(sources.zones.withColumn("zone", F.lit("Renamed"))).count() == 60
     assert len(fact.file_sizes(fact.current())) == 3
+
+
+def test_builds_and_the_merge_between_expiries_are_sorted_in_slots_only(plans_of):
+    assert not sorts_whole_splits(plans_of("fact_expire_superseded"))
