@@ -26,7 +26,7 @@ from cabstand.session import JOB_ERRORS, side_by_side
 from cabstand.sources.catalog import register_published, register_table
 from cabstand.sources.files import Folder, Journal
 from cabstand.sources.raw import BUILD_LOG, CATALOG_PREFIX, FACT_TABLE, Sources
-from cabstand.sources.tables import local_table, materialize, refresh_table, replace_table
+from cabstand.sources.tables import LARGE_TABLE, local_table, materialize, refresh_table, replace_table
 from cabstand.sources.upkeep import TARGET_FILE_BYTES, Compaction, compact
 
 log = logging.getLogger(__name__)
@@ -282,7 +282,7 @@ class Warehouse:
                 self.fact.load_newer(rows, **loading)
             return self.fact.read()
         # Only the build itself reads the two large tables, so they are not worth writing twice.
-        store = replace_table if model in (UNIONED, TRIPS) else refresh_table
+        store = partial(replace_table, storage=LARGE_TABLE) if model in (UNIONED, TRIPS) else refresh_table
         return store(rows, self._path(model.name))
 
     def _define(self, model: Model) -> DataFrame:

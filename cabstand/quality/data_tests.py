@@ -13,6 +13,7 @@ from typing import ClassVar, NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.operators.fingerprints import Fingerprints
 from cabstand.session import JOB_ERRORS, side_by_side
 from cabstand.sources.tables import local_table, replace_table
 
@@ -76,7 +77,9 @@ class Unique(DataTest):
     name = "unique"
 
     def violations(self, tables: Tables) -> DataFrame:
-        return repeated(tables(self.model).where(F.isnotnull(self.column)), [self.column])
+        key = [self.column]
+        values = tables(self.model).select(*key).where(F.isnotnull(self.column))
+        return repeated(Fingerprints.repeated_in(values, key).pick(values, key), key)
 
 
 class UniqueCombination(DataTest):

@@ -13,6 +13,7 @@ from cabstand.models.trips import keep_preferred, keep_preferred_by_time
 from cabstand.operators import fingerprints
 from cabstand.operators.merge import DuplicateKeyError, merge_into, prepare_merge
 from cabstand.plans.fact_store import FactStore, differing_trips, missed_trips
+from cabstand.plans.warehouse import Target, Warehouse
 from cabstand.session import splits_of_at_most
 from cabstand.sources.published import PublishedTable
 from cabstand.streaming.fact import LiveFact
@@ -141,3 +142,14 @@ def test_a_task_that_relabels_sorts_a_bounded_share_of_the_files(spark, tmp_path
 
 def test_builds_and_the_merge_between_expiries_are_sorted_in_slots_only(plans_of):
     assert not sorts_whole_splits(plans_of("fact_expire_superseded"))
+
+
+def test_large_models_are_stored_densely_and_tested_without_a_shuffle_of_their_ids(spark, tables, tmp_path):
+    warehouse = Warehouse(spark, Target.named("prod", tables, str(tmp_path)))
+    warehouse.build()
+    for name in ("trips_unioned", "trips_deduplicated", "fct_trips"):
+        assert all(file.endswith(".zstd.parquet") for file in warehouse.table(name).inputFiles())
+    with written_plans() as plans:
+        warehouse.test(["fct_trips"])
+    plan = "\n".join(plans)
+    assert shuffles_with(plan, "_fingerprint") and not shuffles_with(plan, "trip_id")
