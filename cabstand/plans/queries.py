@@ -230,7 +230,7 @@ def fact_month_backfill(
     """Store the fact of the earlier files, then rebuild some pickup months of one service to take in late rows."""
     sources, fact = Sources(spark, location), _fact_store(spark, output)
     fact.rebuild(fact_rows(sources.files_through(stored_through), clustered=True))
-    fact.backfill(fact_rows(sources), {(service.label, month) for month in months})
+    fact.backfill(fact_rows(sources, clustered=True), {(service.label, month) for month in months})
     return fact.read()
 
 

@@ -168,7 +168,7 @@ class Warehouse:
             raise ValueError(f"target {self.target.name} was built with other settings; build it first")
         _, last_run = self._log.latest()
         in_step = REPORT.name in last_run.get("built", ()) and last_run["fact_version"] == self.fact.current().number
-        self.fact.backfill(fact_rows(self.sources), months)
+        self.fact.backfill(fact_rows(self.sources, clustered=True), months)
         self._run_and_log([(VENDORS, REPORT._replace(define=patched_report) if in_step else REPORT)], self._store)
 
     def relabel(self) -> DataFrame:

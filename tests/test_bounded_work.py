@@ -153,3 +153,7 @@ def test_large_models_are_stored_densely_and_tested_without_a_shuffle_of_their_i
         warehouse.test(["fct_trips"])
     plan = "\n".join(plans)
     assert shuffles_with(plan, "_fingerprint") and not shuffles_with(plan, "trip_id")
+
+
+def test_a_backfill_is_sorted_in_slots_only(plans_of):
+    assert not sorts_whole_splits(plans_of("fact_month_backfill"))
