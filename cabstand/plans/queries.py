@@ -245,7 +245,7 @@ def fact_refresh_touched_months(
     runs = [*map(sources.files_through, earlier_runs), sources]
     fact.rebuild(fact_rows(runs[0], clustered=True))
     for loaded_through, seen in zip(earlier_runs, runs[1:]):
-        fact.backfill(fact_rows(seen), touched_months(seen.files_after(loaded_through)))
+        fact.backfill(fact_rows(seen, clustered=True), touched_months(seen.files_after(loaded_through)))
     return fact.read()
 
 

@@ -157,3 +157,7 @@ def test_large_models_are_stored_densely_and_tested_without_a_shuffle_of_their_i
 
 def test_a_backfill_is_sorted_in_slots_only(plans_of):
     assert not sorts_whole_splits(plans_of("fact_month_backfill"))
+
+
+def test_touched_months_are_sorted_in_slots_only(plans_of):
+    assert not sorts_whole_splits(plans_of("fact_refresh_touched_months"))
