@@ -150,7 +150,12 @@ def clean_trips(sources: Sources, *columns: str) -> DataFrame:
     records = staged_trips(sources)
     if not decisive:
         return records.selectExpr(*TRIP_KEY).distinct()
-    return keep_preferred(records, decisive).selectExpr(*TRIP_KEY, *columns)
+    return keep_preferred_by_time(records, decisive).selectExpr(*TRIP_KEY, *columns)
+
+
+def most_trips(sources: Sources) -> int:
+    """An upper bound on the number of clean trips, which takes no deduplication."""
+    return (sources.records if sources.stored_fact is None else sources.stored_fact).count()
 
 
 def describe_trips(trips: DataFrame, payment_types: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabstand.models.trips import clean_trips
+from cabstand.models.trips import clean_trips, most_trips
 from cabstand.sources.raw import Sources
 from cabstand.traffic import demand, routes
 from cabstand.traffic.concurrency import daily_peaks
@@ -57,7 +57,8 @@ def peak_concurrent_trips(spark: SparkSession, location: str) -> DataFrame:
 
 def wait_to_next_pickup(spark: SparkSession, location: str) -> DataFrame:
     """How long a vehicle that drops off in a zone waits until the next fare starts there."""
-    return waits_after_dropoff(clean_trips(Sources.at(spark, location), *_DROPOFF))
+    sources = Sources.at(spark, location)
+    return waits_after_dropoff(clean_trips(sources, *_DROPOFF), most_trips(sources))
 
 
 def poolable_trips(spark: SparkSession, location: str) -> DataFrame:

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.numbers import floor_div, share
 from cabstand.functions.times import HOUR, SECOND, epoch_micros
+from cabstand.operators.layout import spread_by
 from cabstand.traffic.routes import trip_ends
 
 
-def waits_after_dropoff(trips: DataFrame) -> DataFrame:
+def waits_after_dropoff(trips: DataFrame, trip_count: int | None = None) -> DataFrame:
     """Per service, zone and hour of day: the dropoffs, those followed by a pickup within an hour, and their mean wait.
 
     This is a forward as-of join, done as one sort per zone and clock hour, so a busy zone spreads over many tasks.
     Only waits of up to an hour count, so all that an hour needs from outside is the first pickup of the next.
+    ``trip_count``, which may be rough, sizes the tasks.
     """
     place = ("service_type", "location_id")
     is_pickup = F.col("direction") == "from"
@@ -24,6 +26,7 @@ def waits_after_dropoff(trips: DataFrame) -> DataFrame:
         .withColumn("hours_back", F.explode(F.when(is_pickup, F.lit([0, 1])).otherwise(F.lit([0]))))
         .withColumn("hour", floor_div("time", HOUR) - F.col("hours_back"))
     )
+    events = spread_by(events, trip_count and 3 * trip_count, "hour", *place)
     # Events at one instant become one row, and so do all the pickups lent to the hour before.
     instants = events.groupBy("hour", *place, F.expr("IF(hours_back = 0, time, NULL)")).agg(
         F.min("time").alias("time"),

@@ -10,12 +10,13 @@ from cabstand.cli import named_queries
 from cabstand.models.fact import fact_rows
 from cabstand.models.staging import staged_trips
 from cabstand.models.trips import keep_preferred, keep_preferred_by_time
-from cabstand.operators import fingerprints
+from cabstand.operators import fingerprints, layout
 from cabstand.operators.merge import DuplicateKeyError, merge_into, prepare_merge
 from cabstand.plans.fact_store import FactStore, differing_trips, missed_trips
 from cabstand.plans.warehouse import Target, Warehouse
 from cabstand.session import splits_of_at_most
 from cabstand.sources.published import PublishedTable
+from cabstand.sources.raw import Sources
 from cabstand.streaming.fact import LiveFact
 from cabstand.streaming.landing import Landing
 from tests.made_up import NOON, trip
@@ -41,6 +42,18 @@ def plans_of(spark, tables):
     return run
 
 
+@pytest.fixture
+def tasks_grow_with_trips(spark, tables, plans_of, monkeypatch):
+    """Whether a query has one shuffle of the column, into as many tasks as the ends of its trips call for."""
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", Sources(spark, tables).records.count() // 20)
+
+    def check(name: str, column: str) -> bool:
+        found = shuffles_with(plans_of(name), column, "REPARTITION_BY_NUM", "hashpartitioning")
+        return len(found) == 1 and int(re.search(r", (\d+)\), REPARTITION", found[0])[1]) >= 40
+
+    return check
+
+
 def numbered(ids, value: str):
     return ids.selectExpr("id", "'a' AS part", f"'{value}' AS value")
 
@@ -161,3 +174,7 @@ def test_a_backfill_is_sorted_in_slots_only(plans_of):
 
 def test_touched_months_are_sorted_in_slots_only(plans_of):
     assert not sorts_whole_splits(plans_of("fact_refresh_touched_months"))
+
+
+def test_waits_are_found_in_tasks_of_bounded_size(tasks_grow_with_trips):
+    assert tasks_grow_with_trips("wait_to_next_pickup", "hour")
