@@ -178,3 +178,7 @@ def test_touched_months_are_sorted_in_slots_only(plans_of):
 
 def test_waits_are_found_in_tasks_of_bounded_size(tasks_grow_with_trips):
     assert tasks_grow_with_trips("wait_to_next_pickup", "hour")
+
+
+def test_the_search_for_missing_values_sorts_in_slots_only(plans_of):
+    assert not sorts_whole_splits(plans_of("check_not_null_rows"))
