@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cabstand.functions.numbers import floor_div
 from cabstand.functions.times import MINUTE, day_of, epoch_micros
 from cabstand.models.trips import ROUTE
+from cabstand.operators.layout import spread_by
 from cabstand.traffic.routes import trip_ends
 
 _STAND = ("location_id", "pickup_date", "service_type")
@@ -24,7 +25,9 @@ _AFTER_PIECE = """(queue, piece) -> named_struct(
     'supply', least(queue.supply + piece.if_empty.supply, queue.handovers + piece.if_full.supply))"""
 
 
-def minimum_chains(trips: DataFrame, max_wait: int = 30 * MINUTE, piece_size: int = 10_000) -> DataFrame:
+def minimum_chains(
+    trips: DataFrame, max_wait: int = 30 * MINUTE, piece_size: int = 10_000, trip_count: int | None = None
+) -> DataFrame:
     """Per service and pickup date, the trips and the true minimum number of chains that hold each exactly once.
 
     A trip may follow one that ended in its pickup zone at most ``max_wait`` microseconds earlier. Every such handover
@@ -34,10 +37,12 @@ def minimum_chains(trips: DataFrame, max_wait: int = 30 * MINUTE, piece_size: in
     A queue is sequential, yet it is run in pieces of at most ``piece_size`` instants. Each piece is run twice: opening
     with no vehicle and with unlimited ones. Opening with ``w``, each outcome is the smaller of the first plus ``w``
     and the second, so the pieces can be chained exactly afterwards.
+
+    ``trip_count``, which may be rough, sizes the tasks.
     """
     instants = "sort_array(collect_list(struct(time, arrivals, departures, recent_arrivals))) AS instants"
     pieces = (
-        _queue_events(trips, max_wait)
+        _queue_events(trips, max_wait, trip_count)
         .groupBy("block", *_STAND, F.expr(f"place DIV {piece_size} AS piece"))
         .agg(F.expr("sum(departures) AS trips"), F.expr(instants))
         .selectExpr(
@@ -54,7 +59,7 @@ def minimum_chains(trips: DataFrame, max_wait: int = 30 * MINUTE, piece_size: in
     )
 
 
-def _queue_events(trips: DataFrame, max_wait: int) -> DataFrame:
+def _queue_events(trips: DataFrame, max_wait: int, trip_count: int | None) -> DataFrame:
     """Per queue and instant, the arrivals, the departures, and the arrivals of the last ``max_wait``.
 
     Each queue is cut into blocks of time that are sorted in parallel; ``place`` numbers the instants of a block.
@@ -67,10 +72,13 @@ def _queue_events(trips: DataFrame, max_wait: int) -> DataFrame:
     expired = F.sum("arrivals").over(in_order.rangeBetween(Window.unboundedPreceding, -max_wait - 1))
     recent_arrivals = F.sum("arrivals").over(in_order) - F.coalesce(expired, F.lit(0))
     usable = trips.dropna(subset=ROUTE).where("dropoff_datetime > pickup_datetime")
-    return (
+    events = (
         trip_ends(usable.withColumn("pickup_date", day_of("pickup_datetime")))
         .withColumn("time", epoch_micros("time"))
         .withColumn("block", F.explode(F.sequence(floor_div("time", width), last_block)))
+    )
+    return (
+        spread_by(events, trip_count and 2 * trip_count, "block", *_STAND)
         .groupBy("block", *_STAND, "time")
         .agg(F.count_if(arrives).alias("arrivals"), F.count_if(~arrives).alias("departures"))
         .withColumns({"recent_arrivals": recent_arrivals, "place": F.row_number().over(in_order)})

@@ -68,4 +68,5 @@ def poolable_trips(spark: SparkSession, location: str) -> DataFrame:
 
 def minimum_fleet_chains(spark: SparkSession, location: str) -> DataFrame:
     """The fewest vehicle runs that could have served each day's trips without moving empty between zones."""
-    return minimum_chains(clean_trips(Sources.at(spark, location), *_DROPOFF))
+    sources = Sources.at(spark, location)
+    return minimum_chains(clean_trips(sources, *_DROPOFF), trip_count=most_trips(sources))

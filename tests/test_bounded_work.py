@@ -182,3 +182,7 @@ def test_waits_are_found_in_tasks_of_bounded_size(tasks_grow_with_trips):
 
 def test_the_search_for_missing_values_sorts_in_slots_only(plans_of):
     assert not sorts_whole_splits(plans_of("check_not_null_rows"))
+
+
+def test_queues_are_run_in_tasks_of_bounded_size(tasks_grow_with_trips):
+    assert tasks_grow_with_trips("minimum_fleet_chains", "block")
