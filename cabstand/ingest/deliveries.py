@@ -162,7 +162,8 @@ class Inbox:
         parts = [(row.file_id, f"{self._folder.uri}/{name}") for row in entries for name in self._parts[row.entry]]
         if not parts:
             return Contents(local_table(self._spark, [], HEADER_COLUMNS), local_table(self._spark, [], LINE_COLUMNS))
-        text = materialize(read_records(self._spark, [uri for _, uri in parts], self.quoted), "delivered-lines")
+        records = read_records(self._spark, [uri for _, uri in parts], self.quoted)
+        text = materialize(records, "delivered-lines", compression="zstd")
         text = text.join(self._locate_parts(text, parts), "part")
 
         # Parts that disagree on the header cannot be read as one delivery.

@@ -66,14 +66,14 @@ def empty_partition(spark: SparkSession, path: str) -> None:
         replace_table(local_table(spark, [], {"line_id": "bigint"}), path)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Compute the rows once, into the shared scratch area.
 
     The result outlives any executor and starts a fresh lineage. Its size is known, so Spark can tell whether it is
     small enough to broadcast.
     """
     path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,5 +1,6 @@
 """What one task holds must not grow with the tables, and whole trips are shuffled only once. All rows are made up."""
 
+import gzip
 import re
 from datetime import timedelta
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabstand.cli import named_queries
+from cabstand.ingest.deliveries import Inbox
 from cabstand.models.fact import fact_rows
 from cabstand.models.staging import staged_trips
 from cabstand.models.trips import keep_preferred, keep_preferred_by_time
@@ -186,3 +188,11 @@ def test_the_search_for_missing_values_sorts_in_slots_only(plans_of):
 
 def test_queues_are_run_in_tasks_of_bounded_size(tasks_grow_with_trips):
     assert tasks_grow_with_trips("minimum_fleet_chains", "block")
+
+
+def test_unpacked_deliveries_are_kept_densely(spark, tmp_path):
+    (tmp_path / "month.csv.gz").write_bytes(gzip.compress(b'place,fare\n"a,\nb",1\n'))
+    inbox = Inbox(spark, str(tmp_path), quoted=True)
+    lines = inbox.open(inbox.files).lines
+    assert rows_of(lines, "line_text") == [('"a,\nb",1',)]
+    assert {file.split(".")[-2] for file in lines.inputFiles()} == {"zstd"}
