@@ -6,23 +6,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.functions.times import day_of
+from cabstand.operators.layout import spread_by
 
 
-def daily_peaks(trips: DataFrame) -> DataFrame:
+def daily_peaks(trips: DataFrame, trip_count: int | None = None) -> DataFrame:
     """Per service and date, the most trips under way at one instant and when that was first reached.
 
     A trip is under way from its pickup up to but excluding its dropoff, however many days that spans. The count is a
     running sum over all pickups and dropoffs of a service. To keep that out of a single task, each minute and then
     each day is reduced to its net change and its highest point, and only the days are chained.
+    ``trip_count``, which may be rough, sizes the tasks.
     """
-    instants = (
+    events = (
         trips.where("dropoff_datetime > pickup_datetime")
         .selectExpr("service_type", "stack(2, pickup_datetime, 1, dropoff_datetime, -1) AS (start, change)")
-        .groupBy("service_type", "start")
+        .withColumns({"day": day_of("start"), "minute": F.expr("60 * hour(start) + minute(start)")})
+    )
+    instants = (
+        spread_by(events, trip_count and 2 * trip_count, "day", "minute", "service_type")
+        .groupBy("day", "minute", "service_type", "start")
         .agg(F.sum("change").alias("change"))
         .selectExpr("*", "change AS rise", "start AS risen_at")
     )
-    minutes = _join_stretches(instants, day_of("start"), F.expr("60 * hour(start) + minute(start)"))
+    minutes = _join_stretches(instants, F.col("day"), F.col("minute"))
     days = _join_stretches(minutes, day_of("start")).withColumn("day", day_of("start"))
 
     calendar = Window.partitionBy("service_type").orderBy("day")

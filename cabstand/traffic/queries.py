@@ -52,7 +52,8 @@ def zone_net_flow_hourly(spark: SparkSession, location: str) -> DataFrame:
 
 def peak_concurrent_trips(spark: SparkSession, location: str) -> DataFrame:
     """For each service and day, the greatest number of trips under way at once."""
-    return daily_peaks(clean_trips(Sources.at(spark, location), "dropoff_datetime"))
+    sources = Sources.at(spark, location)
+    return daily_peaks(clean_trips(sources, "dropoff_datetime"), most_trips(sources))
 
 
 def wait_to_next_pickup(spark: SparkSession, location: str) -> DataFrame:

@@ -196,3 +196,7 @@ def test_unpacked_deliveries_are_kept_densely(spark, tmp_path):
     lines = inbox.open(inbox.files).lines
     assert rows_of(lines, "line_text") == [('"a,\nb",1',)]
     assert {file.split(".")[-2] for file in lines.inputFiles()} == {"zstd"}
+
+
+def test_minutes_are_reduced_in_tasks_of_bounded_size(tasks_grow_with_trips):
+    assert tasks_grow_with_trips("peak_concurrent_trips", "minute")
