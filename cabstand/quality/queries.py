@@ -14,8 +14,10 @@ from cabstand.quality import fares, findings, profiles, reconciliation
 from cabstand.quality.echoes import echo_groups
 from cabstand.quality.freshness import freshness
 from cabstand.quality.plausibility import screen_trips
+from cabstand.session import splits_of_at_most
 from cabstand.sources.files import scratch_folder
 from cabstand.sources.raw import Sources
+from cabstand.sources.tables import ROW_GROUP_BYTES, materialize
 
 CHECK_TIMES = (datetime(2019, 7, 1, 12), datetime(2019, 7, 2, 12), datetime(2019, 7, 3, 12), datetime(2021, 1, 2, 12))
 
@@ -27,7 +29,10 @@ def source_freshness(spark: SparkSession, location: str, check_times: Sequence[d
 
 def check_not_null_rows(spark: SparkSession, location: str) -> DataFrame:
     """List the clean trips that lack a required value."""
-    return findings.missing_values(clean_trips(Sources.at(spark, location), "total_amount"))
+    trips = clean_trips(Sources.at(spark, location), "total_amount")
+    # A task that shuffles into many slots holds all that it reads, and splits are cut only when the rows are computed.
+    with splits_of_at_most(spark, ROW_GROUP_BYTES):
+        return materialize(findings.missing_values(trips), "missing-values")
 
 
 def check_unique_trip_keys(spark: SparkSession, location: str) -> DataFrame:

@@ -200,3 +200,20 @@ def test_unpacked_deliveries_are_kept_densely(spark, tmp_path):
 
 def test_minutes_are_reduced_in_tasks_of_bounded_size(tasks_grow_with_trips):
     assert tasks_grow_with_trips("peak_concurrent_trips", "minute")
+
+
+def test_a_task_that_searches_for_missing_values_shuffles_a_bounded_share_of_the_files(spark, tmp_path, sources_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    # Makes each tiny file count as one of 10 MB.
+    session.conf.set("spark.sql.files.openCostInBytes", "10m")
+    sources = sources_of([trip(NOON + timedelta(minutes=minute)) for minute in range(60)] + [trip(None)])
+    sources.yellow.repartition(30).write.parquet(str(tmp_path / "yellow_tripdata.parquet"))
+    sources.green.write.parquet(str(tmp_path / "green_tripdata.parquet"))
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    found = named_queries()["check_not_null_rows"](session, str(tmp_path))
+    assert rows_of(found, "column_name") == [("pickup_datetime",)]
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    assert max(stage.numTasks for stage in stages if stage) >= 15
